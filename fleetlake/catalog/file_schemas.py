@@ -55,16 +55,14 @@ def compared_types(old: ColumnOrName, new: ColumnOrName) -> Column:
     return F.map_values(F.map_zip_with(column_types(old), column_types(new), side_by_side))
 
 
-def type_drift(objects: DataFrame) -> DataFrame:
+def type_drift(files: DataFrame) -> DataFrame:
     """The columns whose type differs from that in the dataset's directly preceding file.
 
     Files are ordered by the digits of their day folder, as text, and then by key. Whole footers
     are compared first, so only the few files that differ are taken apart.
     """
-    files = readable(objects).select(
-        "dataset", day_folder_digits("object_key").alias("date_text"), "object_key", "footer"
-    )
-    ordered = OrderedGroups.of(files, ["dataset"], ["date_text", "object_key"])
+    dated = files.select("dataset", day_folder_digits("object_key").alias("date_text"), "object_key", "footer")
+    ordered = OrderedGroups.of(dated, ["dataset"], ["date_text", "object_key"])
     return (
         ordered.scan(footer_before=previous("footer"))
         .rows.where(F.col("footer_before") != F.col("footer"))

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from fleetlake.catalog import crawlers, file_schemas, roles, tables
 from fleetlake.filesystem import join_path
-from fleetlake.functions.object_keys import day_folder_digits, safe_folder_name
+from fleetlake.functions.object_keys import day_folder_digits
 from fleetlake.plans.evaluation import concurrently
 from fleetlake.plans.metrics import JobResult, finished
 from fleetlake.plans.scratch import materialize, materialize_measured
+from fleetlake.sinks.documents import publish_documents
 from fleetlake.sinks.staging import is_published
-from fleetlake.sinks.tables import CSV, TEXT, publish
+from fleetlake.sinks.tables import CSV, publish, quarantine_of
+from fleetlake.sources.lines import read_numbered_lines
 from fleetlake.sources.manifest import read_footers
 from fleetlake.sources.tables import API_PAGES, CRAWL_RUNS, LAKE_FILES, ROLE_LINES
 
@@ -22,10 +24,19 @@ def report_schema_drift(
 ) -> JobResult:
     """Write the columns whose type changes from one file of a dataset to the next."""
     objects = file_schemas.dataset_objects(LAKE_FILES.read(spark, listing), bucket, prefix)
-    report = publish(file_schemas.type_drift(objects), target)
+    report = publish(file_schemas.type_drift(file_schemas.readable(objects)), target)
     return finished("report_schema_drift", report.read(), type_changes=report.rows_written)
 
 
+def report_folder_drift(spark: SparkSession, source: str, target: str) -> JobResult:
+    """Write the type changes of the one dataset under ``source``, read from its files' footers."""
+    files = read_footers(spark, source).select(
+        F.lit(source).alias("dataset"), F.col("relative_path").alias("object_key"), "footer"
+    )
+    report = publish(file_schemas.type_drift(materialize(files)), target)
+    return finished("report_folder_drift", report.read(), type_changes=report.rows_written)
+
+
 def list_footer_columns(spark: SparkSession, source: str, target: str) -> JobResult:
     """Write one row per Parquet file under ``source`` and column, and sum them up per day folder.
 
@@ -82,13 +93,10 @@ def write_ingestion_configs(spark: SparkSession, page_source: str, target: str)
     key = ("database_name", "table_name")
     current = tables.current_tables(API_PAGES.read(spark, page_source), *key)
     configs = materialize(current.select(*key, tables.ingestion_fields().alias("fields")))
-    documents = configs.select(
-        *[safe_folder_name(name).alias(name) for name in key],
-        F.to_json("fields", {"ignoreNullFields": "false", "pretty": "true"}).alias("document"),
-    )
-    written = publish(documents, target, key, TEXT)
+    document = F.to_json("fields", {"ignoreNullFields": "false", "pretty": "true"})
+    written = publish_documents(configs.withColumn("document", document), target, key, "document")
     fields = configs.select(*key, F.inline("fields").alias("field_index", "field_name", "field_type"))
-    return finished("write_ingestion_configs", fields, tables=written.rows_written)
+    return finished("write_ingestion_configs", fields, tables=written)
 
 
 def report_crawler_durations(
@@ -107,14 +115,17 @@ def report_crawler_durations(
 
 
 def convert_role_sheet(spark: SparkSession, source: str, target: str) -> JobResult:
-    """Replace the role table with the filled-down sheet; bad lines go to ``<target>_quarantine``."""
-    lines = ROLE_LINES.read(spark, source)
-    quarantine = f"{target.rstrip('/')}_quarantine"
+    """Replace the role table with the filled-down sheet; bad lines go to ``<target>_quarantine``.
+
+    The source is the ``.csv`` file itself or a Parquet table of its numbered lines.
+    """
+    read = read_numbered_lines if source.lower().endswith(".csv") else ROLE_LINES.read
+    lines = read(spark, source)
     written = concurrently(
         spark,
         {
             "rows_written": partial(publish, roles.filled_roles(lines), target),
-            "lines_rejected": partial(publish, roles.rejected_lines(lines), quarantine),
+            "lines_rejected": partial(publish, roles.rejected_lines(lines), quarantine_of(target)),
         },
     )
     counts = {name: table.rows_written for name, table in written.items()}

@@ -45,6 +45,16 @@ def malformed(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).drop("parsed")
 
 
+def malformed_versions(availability: DataFrame) -> DataFrame:
+    """Each malformed version once, with its first unreadable value and its number of copies."""
+    faulty_values = [F.when(F.col("reason") == f"bad_{name}", F.col(name)) for name in _parsed_fields()]
+    return (
+        malformed(check(availability))
+        .groupBy("sys_id", "sys_mod_count", "reason", F.coalesce(*faulty_values).alias("raw_value"))
+        .agg(F.count("*").alias("copies"))
+    )
+
+
 def in_daily_load(run_date: date) -> Column:
     """Whether a checked row is a daily record that changed yesterday or today."""
     start = F.col("parsed.start_time")

@@ -26,7 +26,7 @@ from fleetlake.plans.evaluation import concurrently
 from fleetlake.plans.metrics import JobResult, finished
 from fleetlake.plans.scratch import materialize, materialize_measured
 from fleetlake.sinks.staging import is_published
-from fleetlake.sinks.tables import CSV, JSON_LINES, publish, write_files
+from fleetlake.sinks.tables import CSV, JSON_LINES, publish, quarantine_of, write_files
 from fleetlake.sources import pages
 from fleetlake.sources.tables import API_PAGES, OUTAGES
 
@@ -41,10 +41,6 @@ CSV_COLUMNS = (
 )
 
 
-def quarantine_of(target: str) -> str:
-    return f"{target.rstrip('/')}_quarantine"
-
-
 def alerts_of(target: str) -> str:
     return f"{target.rstrip('/')}_alerts"
 

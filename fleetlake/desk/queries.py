@@ -8,11 +8,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.desk import availability, causes, downtime, jobs, outages, services
+from fleetlake.desk import availability, causes, downtime, jobs, offerings, outages, services
 from fleetlake.desk.landing import PAGED_AVAILABILITY, PAGED_OUTAGES
-from fleetlake.desk.offerings import current_offerings
+from fleetlake.functions.text import joined_line
 from fleetlake.plans.scratch import scratch_folder
-from fleetlake.sources.pages import ENDPOINTS, audit_pages
+from fleetlake.sources.pages import ENDPOINTS, OFFERING_PAGES, audit_pages, judge_pages
 from fleetlake.sources.tables import API_PAGES, AVAILABILITY, DEFAULT_RUN_DATE, OUTAGES
 
 
@@ -64,6 +64,25 @@ def outage_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.quarantine_outages(spark, OUTAGES.location(data_dir), target).rows
 
 
+def availability_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The availability versions that cannot be loaded, each with the value that is at fault."""
+    return availability.malformed_versions(AVAILABILITY.load(spark, data_dir))
+
+
+def desk_plain_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loadable row of the three flat tables as one unquoted, comma-joined line."""
+    flat_tables = {
+        "outages": outages.flatten(outages.check(OUTAGES.load(spark, data_dir))),
+        "availability": availability.flatten(availability.check(AVAILABILITY.load(spark, data_dir))),
+        "offerings": offerings.flatten(judge_pages(API_PAGES.load(spark, data_dir), OFFERING_PAGES)),
+    }
+    lines = [
+        rows.select(F.lit(name).alias("table_name"), joined_line(*rows.columns).alias("plain_line"))
+        for name, rows in flat_tables.items()
+    ]
+    return reduce(DataFrame.unionByName, lines)
+
+
 def outages_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the outages as CSV that survives commas, quotes and line breaks, and read it back."""
     target = f"{scratch_folder(spark, 'desk')}/csv"
@@ -117,4 +136,4 @@ def outage_cause_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _offerings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_offerings(API_PAGES.load(spark, data_dir))
+    return offerings.current_offerings(API_PAGES.load(spark, data_dir))

@@ -9,11 +9,11 @@ from fleetlake.files import backlog
 from fleetlake.files.deliveries import Buckets, delivery_files, has_role
 from fleetlake.filesystem import FileSystem, join_path
 from fleetlake.functions.columns import total
-from fleetlake.functions.object_keys import safe_folder_name
 from fleetlake.plans.metrics import JobResult, finished, measure
 from fleetlake.plans.scratch import materialize, materialize_measured
+from fleetlake.sinks.documents import publish_documents, publish_lines
 from fleetlake.sinks.staging import is_published
-from fleetlake.sinks.tables import JSON_LINES, TEXT, publish, write_files
+from fleetlake.sinks.tables import JSON_LINES, publish, write_files
 from fleetlake.sources.tables import LAKE_FILES
 
 LEGACY_SINCE = date(2023, 11, 1)
@@ -44,7 +44,7 @@ def emit_backlog_events(
         emitted=F.count("*"),
     )
     documents = backlog.batch_events(backlog.in_batches(batch, limit), buckets.inbound)
-    _publish_per_feed(documents.select("feed", "event"), join_path(output, "events"))
+    publish_documents(documents, join_path(output, "events"), ["feed"], "event")
     if not dry_run:
         dispatched = batch.select("object_key", "feed", F.current_timestamp().alias("dispatched_at"))
         write_files(dispatched, join_path(output, "dispatched"))
@@ -75,16 +75,10 @@ def emit_legacy_events(
         LAKE_FILES.read(spark, listing), input_bucket, output_bucket, modified_from
     )
     events = materialize(queue.withColumn("event_json", backlog.object_event(input_bucket)))
-    lines = events.select("feed", "queue_no", "event_json")
-    written = _publish_per_feed(lines, output, order_by="queue_no")
+    written = publish_lines(events, output, ["feed"], "queue_no", "event_json")
     return finished("emit_legacy_events", events, backlog=written)
 
 
-def _publish_per_feed(lines: DataFrame, target: str, order_by: str | None = None) -> int:
-    in_folders = lines.withColumn("feed", safe_folder_name("feed"))
-    return publish(in_folders, target, ["feed"], TEXT, order_by).rows_written
-
-
 def drain_backlog(
     spark: SparkSession,
     listing: str,

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.files import deliveries, dev_sample, dispatch, inventory
-from fleetlake.files.relayout import LayoutRule, relayout_by_date
+from fleetlake.files.relayout import relayout_by_date
 from fleetlake.plans.scratch import scratch_folder
 from fleetlake.sources.tables import DEFAULT_RUN_DATE, LAKE_FILES
 
@@ -33,25 +33,26 @@ def file_backlog_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_date_relayout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves that put processed files into the day folder of the date in their name."""
-    planned = _relayout(spark, data_dir, LayoutRule("processed"))
-    return planned.where("outcome = 'move'").drop("outcome")
+    source, work = LAKE_FILES.location(data_dir), scratch_folder(spark, "relayout")
+    planned = relayout_by_date(spark, source, f"{work}/listing", work, bucket="processed")
+    return planned.rows.where("outcome = 'move'").drop("outcome")
 
 
 def file_date_relayout_shifted(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each inbound file when reports are filed one day after their date."""
-    rule = LayoutRule(
-        "inbound",
+    work = scratch_folder(spark, "relayout")
+    planned = relayout_by_date(
+        spark,
+        source=LAKE_FILES.location(data_dir),
+        target=f"{work}/listing",
+        reports=work,
+        bucket="inbound",
         date_pattern=r"\d{4}_\d{2}_\d{2}",
         date_format="yyyy_MM_dd",
         day_shift=1,
         skip_prefix=deliveries.ERROR_PREFIX,
     )
-    return _relayout(spark, data_dir, rule).select("source_key", "outcome", "target_key")
-
-
-def _relayout(spark: SparkSession, data_dir: str, rule: LayoutRule) -> DataFrame:
-    work = scratch_folder(spark, "relayout")
-    return relayout_by_date(spark, LAKE_FILES.location(data_dir), f"{work}/listing", work, rule).rows
+    return planned.rows.select("source_key", "outcome", "target_key")
 
 
 def price_dev_refresh(

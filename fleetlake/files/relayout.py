@@ -90,15 +90,23 @@ def relayout_by_date(
     source: str,
     target: str,
     reports: str,
-    rule: LayoutRule,
+    bucket: str,
+    date_pattern: str = LayoutRule.date_pattern,
+    date_format: str = LayoutRule.date_format,
+    day_shift: int = 0,
+    source_prefix: str = "",
+    skip_prefix: str | None = None,
+    target_prefix: str | None = None,
     dry_run: bool = False,
 ) -> JobResult:
     """Plan the moves for the listing at ``source`` and store the resulting listing at ``target``.
 
     The plan goes to ``reports/plan`` and names with impossible dates to ``reports/quarantine``;
     a dry run writes only these. With the same location as source and target, the listing is
-    maintained in place and a rerun plans only the files whose target is still missing.
+    maintained in place and a rerun plans only the files whose target is still missing. The other
+    parameters are those of ``LayoutRule``.
     """
+    rule = LayoutRule(bucket, date_pattern, date_format, day_shift, source_prefix, skip_prefix, target_prefix)
     Staging(spark, target).settle()
     listing = LAKE_FILES.read(spark, source)
     outcome = F.col("outcome")

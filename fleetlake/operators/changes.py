@@ -49,6 +49,7 @@ def upsert(stored: DataFrame, arriving: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def _without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The leading hash lets a sort-merge join compare one number instead of the whole key."""
     key_hash = fingerprint(keys).alias("_key_hash")
     kept = lookup(
         rows.select("*", key_hash),

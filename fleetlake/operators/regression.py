@@ -7,34 +7,44 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.columns import ColumnOrName, as_column
+from fleetlake.functions.columns import ColumnOrName
+from fleetlake.plans.evaluation import cached
+
+_LEAST_ROWS_PER_TASK = 40_000
+_MOST_ROWS_PER_TASK = 5_000_000
+
+
+def trait(name: str, value: ColumnOrName) -> Column:
+    """A number that stands for "``name`` has this value"; null is a value of its own."""
+    return F.xxhash64(F.lit(name), value)
 
 
 def traits(values: Mapping[str, ColumnOrName]) -> Column:
-    """The array of ``name=value`` texts that describes a row; null is a value of its own."""
-    texts = [
-        F.concat_ws("=", F.lit(name), as_column(value).cast("string"))
-        for name, value in values.items()
-    ]
-    return F.array(*texts)
+    """The array of traits that describes a row."""
+    return F.array(*[trait(name, value) for name, value in values.items()])
 
 
 def fit_trait_effects(
-    training: DataFrame, penalty: float, slots: int = 1 << 16, iterations: int = 25
+    training: DataFrame, row_count: int, prior_rows: float, slots: int = 1 << 16, iterations: int = 20
 ) -> Callable[[DataFrame], DataFrame]:
-    """Fit ``label`` as a sum of one ridge-shrunk effect per entry of ``traits``.
+    """Fit ``label`` as a sum of one effect per entry of ``traits``, by ridge regression.
 
-    The traits are hashed into ``slots`` weights, so the model has the same size for any data and
-    needs no vocabulary. Returns the function that adds ``prediction`` to rows with ``traits``.
+    Each effect is shrunk as ``prior_rows`` more rows without it would do. The traits are hashed
+    into ``slots`` weights, so the model has the same size for any data and needs no vocabulary.
+    Returns the function that adds ``prediction`` to rows with ``traits``.
     """
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=slots, binary=True)
     regression = LinearRegression(
         solver="l-bfgs",
-        regParam=penalty,
+        regParam=prior_rows / row_count,
         standardization=False,
         maxIter=iterations,
-        tol=1e-4,
-        aggregationDepth=3,
+        tol=1e-3,
     )
-    model = regression.fit(hashing.transform(training.select("traits", "label")))
+    # Every iteration is a job that returns one gradient per task, so tasks are few and even.
+    cores = training.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, row_count // _LEAST_ROWS_PER_TASK), row_count // _MOST_ROWS_PER_TASK, 1)
+    examples = hashing.transform(training.select("traits", "label").repartition(tasks))
+    with cached(examples.drop("traits")) as kept:
+        model = regression.fit(kept)
     return lambda rows: model.transform(hashing.transform(rows)).drop("features")

@@ -13,7 +13,15 @@ from fleetlake.operators.changes import apply_changes, changes_between
 from fleetlake.plans.metrics import JobResult, finished
 from fleetlake.plans.scratch import materialize_measured
 from fleetlake.pricing.mart import COUNTRY, full_mart, monitored_part
-from fleetlake.pricing.quotes import OFFER_KEY, WINDOW_DAYS, best_quotes, in_window, is_upcoming
+from fleetlake.pricing.quotes import (
+    OFFER_TEXTS,
+    PACKED_OFFER_KEY,
+    WINDOW_DAYS,
+    in_window,
+    is_upcoming,
+    packed_best_quotes,
+    unpack_offers,
+)
 from fleetlake.sinks.staging import Staging, is_published
 from fleetlake.sinks.tables import publish, publish_day_folders, write_files
 from fleetlake.sources.day_folders import read_day_window, window_days
@@ -160,35 +168,35 @@ def relayout_by_shop_day(spark: SparkSession, source: str, target: str) -> JobRe
     return finished("relayout_by_shop_day", report, rows_written=written.rows_written)
 
 
-def best_prices_of(quotes: DataFrame, run_date: date) -> DataFrame:
-    """The best quote of each upcoming offer in that day's window."""
-    return best_quotes(quotes.where(in_window(run_date) & is_upcoming(run_date)))
-
-
 def store_best_prices(spark: SparkSession, run_date: date, source: str, table: str) -> JobResult:
     """Create or replace the table of best prices that ``update_best_prices`` then maintains."""
-    stored = publish(best_prices_of(QUOTES.read(spark, source), run_date), table)
+    stored = publish(unpack_offers(_best_prices(spark, run_date, source)), table)
     return finished("store_best_prices", stored.read(), rows_written=stored.rows_written)
 
 
 def update_best_prices(spark: SparkSession, run_date: date, source: str, table: str) -> JobResult:
     """Bring the stored best prices up to the run date, and return the offers that changed."""
-    current = best_prices_of(QUOTES.read(spark, source), run_date)
+    current = _best_prices(spark, run_date, source)
     if not is_published(spark, table):
-        publish(current.limit(0), table)
-    stored = spark.read.schema(current.schema).parquet(table)
+        publish(unpack_offers(current).limit(0), table)
+    stored = OFFER_TEXTS.pack(spark.read.parquet(table))
     changes, counts = materialize_measured(
-        changes_between(stored, current, OFFER_KEY),
+        changes_between(stored, current, PACKED_OFFER_KEY),
         inserts=F.count_if(F.col("change_kind") == "insert"),
         updates=F.count_if(F.col("change_kind") == "update"),
         deletes=F.count_if(F.col("change_kind") == "delete"),
     )
     if any(counts.values()):
-        publish(apply_changes(stored, changes, OFFER_KEY), table)
+        publish(unpack_offers(apply_changes(stored, changes, PACKED_OFFER_KEY)), table)
     report = changes.select(
-        *OFFER_KEY,
+        *PACKED_OFFER_KEY,
         "change_kind",
         F.col("old.final_price").alias("old_price"),
         F.col("new.final_price").alias("new_price"),
     )
-    return finished("update_best_prices", report, **counts)
+    return finished("update_best_prices", unpack_offers(report), **counts)
+
+
+def _best_prices(spark: SparkSession, run_date: date, source: str) -> DataFrame:
+    """The best quote of each upcoming offer in that day's window."""
+    return packed_best_quotes(QUOTES.read(spark, source).where(in_window(run_date) & is_upcoming(run_date)))

@@ -9,8 +9,10 @@ from fleetlake.functions.columns import named
 from fleetlake.functions.times import midnight, week_start
 from fleetlake.operators.best_rows import best_rows
 from fleetlake.operators.joins import lookup
+from fleetlake.operators.packing import PackedTexts
 from fleetlake.pricing.quotes import (
-    OFFER_KEY,
+    OFFER_TEXTS,
+    OFFER_TIMES,
     OWN_BRAND,
     best_quotes,
     euro_quotes,
@@ -73,20 +75,21 @@ def weekly_index(positions: DataFrame, branches: DataFrame) -> DataFrame:
 
 def channel_parity(quotes: DataFrame) -> DataFrame:
     """Per seller and country of sale, how GDS prices compare with simultaneous other ones."""
-    product = [name for name in OFFER_KEY if name != "channel"]
+    product = PackedTexts("product", [name for name in OFFER_TEXTS.columns if name != "channel"])
     via_gds = F.col("channel") == "GDS"
     gds, other = F.col("gds_price"), F.col("other_price")
     pairs = (
-        euro_quotes(quotes)
+        product.pack(euro_quotes(quotes))
         .where(F.col("shop_date_time").isNotNull())
-        .groupBy("shop_date_time", *product)
+        .groupBy(product.name, *OFFER_TIMES, "shop_date_time")
         .agg(
             F.min(F.when(via_gds, F.col("price"))).alias("gds_price"),
             F.min(F.when(~via_gds, F.col("price"))).alias("other_price"),
         )
         .where(gds.isNotNull() & other.isNotNull())
     )
-    return pairs.groupBy("competitor", "point_of_sales").agg(
+    by_seller = product.unpack(pairs).groupBy("competitor", "point_of_sales")
+    return by_seller.agg(
         F.count("*").alias("pairs"),
         F.count_if(gds > other).alias("gds_dearer"),
         F.count_if(gds < other).alias("gds_cheaper"),

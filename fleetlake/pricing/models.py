@@ -40,8 +40,7 @@ def expected_prices(quotes: DataFrame, score_from: date) -> JobResult:
     later = described.where(F.col("folder_date") >= score_from)
     trained_on = measure(training, quotes=F.count("*"), mean=F.avg("label"))
     if trained_on["quotes"]:
-        # The penalty shrinks each effect as three more quotes at the average price would.
-        scored = fit_trait_effects(training, penalty=3 / trained_on["quotes"])(later)
+        scored = fit_trait_effects(training, trained_on["quotes"], prior_rows=3)(later)
         estimate = F.least(F.greatest("prediction", F.lit(-10)), F.lit(math.log(MAX_EURO_PRICE)))
     else:
         scored, estimate = later, F.lit(None)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.text import whole_number
 from fleetlake.functions.times import midnight
 from fleetlake.operators.best_rows import best_rows
+from fleetlake.operators.packing import PackedTexts
 
 OWN_BRAND = "Ownbrand"
 WINDOW_DAYS = 16
@@ -41,6 +42,11 @@ OFFER_KEY = (
     "mapped_mileage",
 )
 
+OFFER_TIMES = ("pickup_date_time", "return_date_time")
+OFFER_TEXTS = PackedTexts("offer_texts", [name for name in OFFER_KEY if name not in OFFER_TIMES])
+PACKED_OFFER_KEY = (OFFER_TEXTS.name, *OFFER_TIMES)
+BEST_QUOTE = ("created_at", "shop_date_time", "final_price")
+
 
 def channel() -> Column:
     """``GDS`` for prices shopped through a global distribution system, else ``No GDS``."""
@@ -87,13 +93,23 @@ def euro_quotes(quotes: DataFrame) -> DataFrame:
 def best_quotes(quotes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Per offer, the quote loaded last, then seen last, then cheapest.
 
-    Returns the offer, ``created_at``, ``shop_date_time``, ``final_price`` and the ``carry``
-    columns. These also break the remaining ties, so a rerun keeps the same quote.
+    Returns the ``OFFER_KEY``, ``BEST_QUOTE`` and ``carry`` columns. The latter also break the
+    remaining ties, so a rerun keeps the same quote.
     """
-    priced = quotes.withColumns({"channel": channel(), "final_price": final_price()})
-    needed = priced.select(*OFFER_KEY, "created_at", "shop_date_time", "final_price", *carry)
+    return unpack_offers(packed_best_quotes(quotes, carry))
+
+
+def packed_best_quotes(quotes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """``best_quotes`` with the ``PACKED_OFFER_KEY``, for callers that go on to join by offer."""
+    priced = OFFER_TEXTS.pack(quotes.withColumns({"channel": channel(), "final_price": final_price()}))
     order = [F.desc("created_at"), F.desc("shop_date_time"), "final_price", *carry]
-    return best_rows(needed, OFFER_KEY, order)
+    return best_rows(priced.select(*PACKED_OFFER_KEY, *BEST_QUOTE, *carry), PACKED_OFFER_KEY, order)
+
+
+def unpack_offers(rows: DataFrame) -> DataFrame:
+    """The rows with the ``OFFER_KEY`` columns in front, in place of the packed key."""
+    others = [name for name in rows.columns if name not in PACKED_OFFER_KEY]
+    return OFFER_TEXTS.unpack(rows).select(*OFFER_KEY, *others)
 
 
 def quote_merit() -> Column:

@@ -12,7 +12,7 @@ from fleetlake.sources.pages import OFFERING_PAGES, judge_pages
 from fleetlake.tracker.fields import EPIC_KEY
 
 
-def mart_relations(spark: SparkSession, data_dir: str) -> list[Relation]:
+def _mart_relations(spark: SparkSession, data_dir: str) -> list[Relation]:
     """The relations that the price, tracker and service-desk marts join along."""
     quotes, issues = tables.QUOTES.load(spark, data_dir), tables.ISSUES.load(spark, data_dir)
     branches = live(tables.BRANCHES.load(spark, data_dir))
@@ -35,4 +35,4 @@ def relation_orphans(spark: SparkSession, data_dir: str, dangling: str | None =
     The dangling keys themselves are written to the location ``dangling``.
     """
     target = dangling or f"{scratch_folder(spark, 'relations')}/dangling"
-    return check_relations(mart_relations(spark, data_dir), target).rows
+    return check_relations(_mart_relations(spark, data_dir), target).rows

@@ -16,9 +16,33 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The streams accept rows however late, so their state must be able to outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
+def local_settings(cores: int, memory: str) -> dict[str, str]:
+    """Settings for batch work on one machine, where no cluster configuration supplies them."""
+    jvm_options = (
+        "-XX:+IgnoreUnrecognizedVMOptions",
+        "-XX:+UseParallelGC",
+        "-XX:+UseTransparentHugePages",
+        # The code generated for wide rows is otherwise too long to be compiled.
+        "-XX:-DontCompileHugeMethods",
+        "-XX:ReservedCodeCacheSize=512m",
+    )
+    return {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": " ".join(jvm_options),
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.ui.showConsoleProgress": "false",
+    }
+
+
 def build_session(
     name: str = "fleetlake",
     master: str | None = None,

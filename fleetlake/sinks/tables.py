@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from fleetlake.filesystem import join_path
 from fleetlake.sinks.staging import Staging
 
+DAY_FOLDERS = ("year", "month", "day")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -18,7 +19,7 @@ class FileFormat:
     """A file format with the options under which reading returns exactly what was written."""
 
     name: str
-    options: Mapping[str, str]
+    options: Mapping[str, str | int]
 
 
 PARQUET = FileFormat("parquet", {"compression": "snappy"})
@@ -63,15 +64,11 @@ def publish(
     target: str,
     partition_by: Sequence[str] = (),
     file_format: FileFormat = PARQUET,
-    order_by: str | None = None,
+    rebalance: bool = True,
 ) -> Published:
-    """Replace the whole target. The rows may be read from the target itself.
-
-    With ``order_by``, the files of each folder hold the rows in the order of that column when
-    they are read by name. The column itself is not written.
-    """
+    """Replace the whole target. The rows may be read from the target itself."""
     staging = Staging.begin(rows.sparkSession, target)
-    written = write_files(rows, staging.folder, partition_by, file_format, order_by)
+    written = write_files(rows, staging.folder, partition_by, file_format, rebalance)
     if partition_by and not written:
         empty_part = join_path(*[f"{name}={_NULL_PARTITION}" for name in partition_by])
         _keep_schema(rows.drop(*partition_by), join_path(staging.folder, empty_part), file_format)
@@ -107,9 +104,19 @@ def replace_partitions(
 
 def publish_day_folders(rows: DataFrame, target: str, day: Column) -> Published:
     """Replace the target with the rows in zero-padded ``year=/month=/day=`` folders."""
-    parts = F.split(day.cast("string"), "-")
-    folders = {name: parts[index] for index, name in enumerate(["year", "month", "day"])}
-    return publish(rows.withColumns(folders), target, list(folders))
+    return publish(in_day_folders(rows, day), target, DAY_FOLDERS, rebalance=False)
+
+
+def in_day_folders(rows: DataFrame, day: Column) -> DataFrame:
+    """Rebalance the rows by date and add the ``DAY_FOLDERS`` columns as zero-padded text."""
+    parts = F.split(F.col("_date").cast("string"), "-")
+    folders = {name: parts[index] for index, name in enumerate(DAY_FOLDERS)}
+    return rows.withColumn("_date", day).hint("rebalance", "_date").withColumns(folders).drop("_date")
+
+
+def quarantine_of(target: str) -> str:
+    """Where the rows that a table's load rejects are kept."""
+    return f"{target.rstrip('/')}_quarantine"
 
 
 def write_files(
@@ -117,16 +124,14 @@ def write_files(
     folder: str,
     partition_by: Sequence[str] = (),
     file_format: FileFormat = PARQUET,
-    order_by: str | None = None,
+    rebalance: bool = True,
 ) -> int:
     """Add the rows to a folder and count them on the way.
 
-    Partitioned output is rebalanced: a small partition becomes one file and a large one is
-    written by many tasks.
+    Partitioned output is rebalanced, unless the caller has arranged the rows already: a small
+    partition becomes one file and a large one is written by many tasks.
     """
-    if order_by:
-        rows = rows.orderBy(*partition_by, order_by).drop(order_by)
-    elif partition_by:
+    if partition_by and rebalance:
         rows = rows.hint("rebalance", *partition_by)
     observation = Observation()
     counted = rows.observe(observation, F.count(F.lit(1)).alias("rows"))

@@ -1,7 +1,7 @@
 """Listing a folder tree and reading Parquet footers on the executors.
 
-Spark's file sources hold the whole listing in one process and hide empty files. Here each level
-of the tree is a DataFrame of folders that the next job lists in parallel, through Arrow's file
+Spark's file sources hold the whole listing in one process and hide empty files. Here the
+folders still to be listed are a DataFrame that tasks work off in parallel, through Arrow's file
 systems. The task functions are self-contained, so executors do not need this package.
 """
 
@@ -18,6 +18,7 @@ from fleetlake.plans.scratch import materialize_measured
 
 _ENTRY = "relative_path string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
 _FOOTER = "relative_path string, row_count bigint, footer array<struct<name string, type string>>"
+DESCENTS_PER_TASK = 256
 _PATHS_PER_TASK = 1000
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -68,8 +69,13 @@ def list_files(
 
 
 def _walk(spark: SparkSession, root: str, prefix: str) -> DataFrame:
+    """All files whose path starts with the prefix.
+
+    A task descends into a limited number of subfolders itself and hands the rest to the next
+    job, so a small tree takes one job and a large one fans out over the cluster.
+    """
     location = ArrowRoot.of(spark, root)
-    store_uri, root_folder = location.store_uri, location.folder
+    store_uri, root_folder, descents = location.store_uri, location.folder, DESCENTS_PER_TASK
 
     def list_folders(batches):
         import pyarrow
@@ -77,33 +83,36 @@ def _walk(spark: SparkSession, root: str, prefix: str) -> DataFrame:
 
         store, store_path = fs.FileSystem.from_uri(store_uri)
         base = store_path.rstrip("/") + root_folder
-        for batch in batches:
-            for folder in batch.column(0).to_pylist():
-                found = store.get_file_info(fs.FileSelector(base + folder, allow_not_found=True))
-                lead = f"{folder}/" if folder else ""
-                times = [(entry.mtime_ns or 0) // 1000 for entry in found]
-                if found:
-                    yield pyarrow.record_batch(
-                        {
-                            "relative_path": [lead + entry.base_name for entry in found],
-                            "is_folder": [entry.type == fs.FileType.Directory for entry in found],
-                            "size_bytes": [entry.size or 0 for entry in found],
-                            "modified_at": pyarrow.array(times, pyarrow.timestamp("us")),
-                        }
-                    )
-
-    folders = spark.range(1, numPartitions=1).select(F.lit(prefix.rpartition("/")[0]))
-    levels = []
+        queue = [folder for batch in batches for folder in batch.column(0).to_pylist()]
+        most_folders = len(queue) + descents
+        for folder in queue:
+            entries = []
+            for found in store.get_file_info(fs.FileSelector(base + folder, allow_not_found=True)):
+                path = f"{folder}/{found.base_name}" if folder else found.base_name
+                is_folder = found.type == fs.FileType.Directory
+                if not path.startswith(prefix):
+                    continue
+                if is_folder and len(queue) < most_folders:
+                    queue.append(path)
+                else:
+                    entries.append((path, is_folder, found.size or 0, (found.mtime_ns or 0) // 1000))
+            if entries:
+                types = (pyarrow.string(), pyarrow.bool_(), pyarrow.int64(), pyarrow.timestamp("us"))
+                yield pyarrow.record_batch(
+                    list(map(pyarrow.array, zip(*entries), types)),
+                    names=["relative_path", "is_folder", "size_bytes", "modified_at"],
+                )
+
+    folders = spark.range(1, numPartitions=1).select(F.lit(prefix.rpartition("/")[0]).alias("folder"))
+    files = []
     while True:
-        entries = folders.toDF("relative_path").mapInArrow(list_folders, _ENTRY)
-        level, measured = materialize_measured(
-            entries.where(F.col("relative_path").startswith(prefix)),
-            folders=F.count_if("is_folder"),
+        entries, left = materialize_measured(
+            folders.mapInArrow(list_folders, _ENTRY), folders=F.count_if("is_folder")
         )
-        levels.append(level.where(~F.col("is_folder")))
-        if not measured["folders"]:
-            return reduce(DataFrame.unionByName, levels)
-        folders = _spread_paths(level.where("is_folder"), measured["folders"])
+        files.append(entries.where(~F.col("is_folder")))
+        if not left["folders"]:
+            return reduce(DataFrame.unionByName, files)
+        folders = _spread_paths(entries.where("is_folder"), left["folders"])
 
 
 def _spread_paths(entries: DataFrame, count: int) -> DataFrame:

@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.desk import availability, outages
-from fleetlake.desk.jobs import quarantine_of
 from fleetlake.desk.landing import PAGE_COLUMNS, PAGED_OUTAGES
 from fleetlake.functions.text import is_filled
 from fleetlake.operators.best_rows import best_rows
 from fleetlake.operators.intervals import merge_intervals
 from fleetlake.plans.evaluation import cached
 from fleetlake.plans.metrics import JobResult, finished
-from fleetlake.plans.scratch import materialize
+from fleetlake.sinks.tables import quarantine_of
 from fleetlake.sources.pages import stream_page_files
 from fleetlake.sources.tables import AVAILABILITY, OUTAGES
 from fleetlake.streaming.batch_tables import UpsertTable, append_batch, read_appended
-from fleetlake.streaming.running import FILES_PER_BATCH, arriving_rows, drain
+from fleetlake.streaming.running import FILES_PER_BATCH, arriving_rows, drain, first_arrivals
 
 
 def append_outages(
@@ -33,7 +32,7 @@ def append_outages(
         .withColumn("faulty_page", F.when(kind != "data", F.concat_ws(" page ", kind, "page_file")))
         .drop(*PAGE_COLUMNS)
     )
-    checked = outages.check(_first_arrivals(landed, *outages.VERSION_KEY, "faulty_page"))
+    checked = outages.check(first_arrivals(landed, *outages.VERSION_KEY, "faulty_page"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -46,25 +45,6 @@ def append_outages(
     return finished("append_outages", rows, batches=batches)
 
 
-def _first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
-    """One row per key, emitted only by the batch in which that key first appears.
-
-    A streaming ``dropDuplicates`` would shuffle every copy to one task. An aggregation merges the
-    copies before the shuffle, and a key is new as long as all its rows bear one batch's time.
-    """
-    others = [name for name in stream.columns if name not in keys]
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(
-            F.first(F.struct(*others)).alias("row"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-        .where("is_new")
-        .select(*keys, "row.*")
-    )
-
-
 def upsert_availability(
     spark: SparkSession, source: str, target: str, files_per_batch: int = FILES_PER_BATCH
 ) -> JobResult:
@@ -96,24 +76,30 @@ def detect_outage_bursts(
 ) -> JobResult:
     """Find each service's bursts: outages that begin at most ``max_gap_minutes`` after another.
 
-    The stream keeps one row per service and time slot of that length, since all outages of a slot
-    belong to one burst. Neighbouring slots are joined when the table is read, so a late outage
-    can still merge two bursts without any stored row being withdrawn.
+    The stream counts each outage once and stores it condensed into time slots of that length,
+    since all outages of a slot belong to one burst. Neighbouring slots are joined when the table is
+    read, so a late outage can still merge two bursts without any stored row being withdrawn.
     """
     beginnings = (
         arriving_rows(spark, OUTAGES, source, files_per_batch)
-        .select("cmdb_ci", "outage_number", outages.utc_time("begin_time").alias("begin"))
-        .where(is_filled("cmdb_ci") & F.col("begin").isNotNull())
+        .select("cmdb_ci", "outage_number", outages.utc_time("begin_time").alias("began"))
+        .where(is_filled("cmdb_ci") & F.col("began").isNotNull())
     )
-    table = UpsertTable(spark, target, beginnings.schema, beginnings.columns)
+
+    def in_slots(events: DataFrame) -> DataFrame:
+        return (
+            events.groupBy("cmdb_ci", F.window("began", f"{max_gap_minutes} minutes"))
+            .agg(F.min("began").alias("begin"), F.max("began").alias("end"), F.count("*").alias("members"))
+            .drop("window")
+        )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.distinct(), batch_id)
+        append_batch(in_slots(batch), target, batch_id)
 
-    batches = drain(beginnings, target, write_batch)
-    events = materialize(table.read()).withColumns({"end": F.col("begin"), "members": F.lit(1)})
+    batches = drain(first_arrivals(beginnings, *beginnings.columns), target, write_batch)
+    slots = read_appended(spark, target, in_slots(beginnings).schema)
     bursts = (
-        merge_intervals(events, ["cmdb_ci"], max_gap_minutes * 60)
+        merge_intervals(slots, ["cmdb_ci"], max_gap_minutes * 60, sample_from=slots)
         .where(F.col("members") > 1)
         .select(
             "cmdb_ci",

@@ -3,8 +3,16 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.functions.columns import fingerprint
 from fleetlake.plans.metrics import JobResult, finished
-from fleetlake.pricing.quotes import OFFER_KEY, channel, final_price, quote_merit
+from fleetlake.pricing.quotes import (
+    OFFER_TEXTS,
+    PACKED_OFFER_KEY,
+    channel,
+    final_price,
+    quote_merit,
+    unpack_offers,
+)
 from fleetlake.sources.tables import QUOTES
 from fleetlake.streaming.batch_tables import UpsertTable
 from fleetlake.streaming.running import FILES_PER_BATCH, arriving_rows, drain
@@ -15,16 +23,16 @@ def track_best_offers(
 ) -> JobResult:
     """Keep each offer's best quote and its number of quotes current while price files arrive."""
     quote = F.struct("created_at", "shop_date_time", final_price().alias("final_price"))
+    quotes = arriving_rows(spark, QUOTES, source, files_per_batch).withColumn("channel", channel())
     offers = (
-        arriving_rows(spark, QUOTES, source, files_per_batch)
-        .withColumn("channel", channel())
-        .groupBy(*OFFER_KEY)
+        OFFER_TEXTS.pack(quotes)
+        .groupBy(fingerprint(PACKED_OFFER_KEY).alias("offer_hash"), *PACKED_OFFER_KEY)
         .agg(F.max_by(quote, quote_merit()).alias("best"), F.count("*").alias("quotes_seen"))
-        .select(*OFFER_KEY, "best.*", "quotes_seen")
+        .select(*PACKED_OFFER_KEY, "best.*", "quotes_seen")
     )
-    table = UpsertTable(spark, target, offers.schema, OFFER_KEY)
+    table = UpsertTable(spark, target, offers.schema, PACKED_OFFER_KEY)
     batches = drain(offers, target, table.upsert)
-    return finished("track_best_offers", table.read(), batches=batches)
+    return finished("track_best_offers", unpack_offers(table.read()), batches=batches)
 
 
 def monitor_quote_hours(

@@ -1,10 +1,9 @@
 """The streaming jobs, backfilled from a folder of raw tables.
 
-Each replays a whole table as arriving files, mixed and in several batches, and returns the
-stored table that the stream leaves behind.
+Each replays a whole table as arriving files, in several batches, and returns the stored table
+that the stream leaves behind.
 """
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlake.desk.landing import PAGED_OUTAGES
 from fleetlake.plans.metrics import JobResult
 from fleetlake.plans.scratch import scratch_folder
+from fleetlake.sinks.pages import PAGE_ROWS
 from fleetlake.sources.tables import AVAILABILITY, ISSUES, LAKE_FILES, OUTAGES, QUOTES, RawTable
 from fleetlake.streaming import desk, files, prices, tracker
-from fleetlake.streaming.running import deal, replay
+from fleetlake.streaming.replay import per_batch, replay
 
 BATCHES = 3
 
@@ -32,9 +32,10 @@ def stream_quote_windows(spark: SparkSession, data_dir: str, batches: int = BATC
 def stream_outage_ingest(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The outage table, appended page by page with each version exactly once."""
     work = scratch_folder(spark, "stream")
-    pages = PAGED_OUTAGES.land(deal(OUTAGES.load(spark, data_dir), batches), f"{work}/pages")
-    files_per_batch = max(1, math.ceil(pages / batches))
-    return desk.append_outages(spark, f"{work}/pages", f"{work}/table", files_per_batch).rows
+    outages = OUTAGES.load(spark, data_dir)
+    page_rows = min(PAGE_ROWS, per_batch(outages.count(), batches))
+    pages = PAGED_OUTAGES.land(outages, f"{work}/pages", page_rows)
+    return desk.append_outages(spark, f"{work}/pages", f"{work}/table", per_batch(pages, batches)).rows
 
 
 def stream_availability_upsert(

@@ -1,12 +1,11 @@
 """Reading arriving files as a stream and working them off batch by batch."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlake.filesystem import join_path
-from fleetlake.sinks.tables import publish
 from fleetlake.sources.tables import RawTable
 
 FILES_PER_BATCH = 1000
@@ -18,6 +17,22 @@ def arriving_rows(spark: SparkSession, table: RawTable, source: str, files_per_b
     return reader.parquet(source)
 
 
+def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
+    """One row per key, emitted only by the batch in which that key first appears.
+
+    A streaming ``dropDuplicates`` would shuffle every copy to one task. An aggregation merges the
+    copies before the shuffle, and a key is new as long as all its rows bear one batch's time.
+    """
+    others = [F.first(name).alias(name) for name in stream.columns if name not in keys]
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*keys)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"), *others)
+        .where("is_new")
+        .select(stream.columns)
+    )
+
+
 def drain(stream: DataFrame, target: str, write_batch: Callable[[DataFrame, int], None]) -> int:
     """Process everything that has arrived, then stop; return the number of batches.
 
@@ -42,15 +57,3 @@ def drain(stream: DataFrame, target: str, write_batch: Callable[[DataFrame, int]
     finally:
         query.stop()
     return len(batch_ids)
-
-
-def deal(rows: DataFrame, batches: int) -> DataFrame:
-    """Mix a stored table's rows and split them into enough parts for that many batches."""
-    return rows.repartition(batches * max(1, math.ceil(rows.rdd.getNumPartitions() / batches)))
-
-
-def replay(rows: DataFrame, folder: str, batches: int) -> int:
-    """Write a stored table as arriving files, to backfill a stream; return the files per batch."""
-    dealt = deal(rows, batches)
-    written = publish(dealt, folder)
-    return max(1, math.ceil(len(written.read().inputFiles()) / batches))

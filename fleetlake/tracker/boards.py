@@ -5,14 +5,15 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.errors import JobError
 from fleetlake.functions.text import whole_number
 from fleetlake.functions.times import midnight, tracker_time
-from fleetlake.operators.joins import lookup
 from fleetlake.sinks.pages import land_pages
 from fleetlake.sources.tables import BOARDS
 from fleetlake.tracker.changelog import ON_BOARD, last_copies
 
 LOOK_BACK = timedelta(days=365)
+MAX_BOARDS_PER_RUN = 100_000
 
 
 def read_board_config(spark: SparkSession, location: str) -> DataFrame:
@@ -32,6 +33,14 @@ def write_board_config(boards: DataFrame, location: str) -> None:
     land_pages(boards, location, "boards")
 
 
+def configured_ids(boards: DataFrame) -> list[int]:
+    """The ids in a hand-kept board configuration, which name the folders that a run replaces."""
+    found = boards.select("board_id").take(MAX_BOARDS_PER_RUN + 1)
+    if len(found) > MAX_BOARDS_PER_RUN:
+        raise JobError(f"split the configuration into runs of at most {MAX_BOARDS_PER_RUN} boards")
+    return [board.board_id for board in found]
+
+
 def last_touched() -> Column:
     """The later of an issue's readable creation and update times."""
     return F.greatest(tracker_time("issue_fields.created"), tracker_time("issue_fields.updated"))

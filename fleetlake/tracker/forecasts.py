@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.columns import named
 from fleetlake.functions.times import midnight, tracker_time
 from fleetlake.operators.joins import lookup
-from fleetlake.operators.regression import fit_trait_effects, traits
+from fleetlake.operators.regression import fit_trait_effects, trait, traits
 from fleetlake.plans.metrics import JobResult, finished, measure
 from fleetlake.plans.scratch import materialize, materialize_measured
 from fleetlake.tracker.changelog import ACROSS_BOARDS, last_copies, status_changes
@@ -136,8 +136,7 @@ def expected_durations(issues: DataFrame, split_date: date) -> JobResult:
     )
     new_issues = described.where(F.col("created") >= midnight(split_date))
     if trained_on["issues"]:
-        # The penalty shrinks each effect as ten more issues of average length would.
-        predict = fit_trait_effects(described.where(is_training), 10 / trained_on["issues"])
+        predict = fit_trait_effects(described.where(is_training), trained_on["issues"], prior_rows=10)
         scored, days = predict(new_issues), F.expm1(F.greatest("prediction", F.lit(0)))
     else:
         scored, days = new_issues, F.lit(None).cast("double")
@@ -153,7 +152,7 @@ def _issue_traits() -> Column:
     fields = F.col("issue_fields")
 
     def tagged(kind: str, values: Column) -> Column:
-        return F.transform(values, lambda value: F.concat_ws("=", F.lit(kind), value))
+        return F.transform(values, lambda value: trait(kind, value))
 
     single = traits(
         {

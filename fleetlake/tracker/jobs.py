@@ -4,7 +4,7 @@ All tables are partitioned by board. A run replaces the boards it was given, als
 and leaves the files of other boards alone.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -21,7 +21,7 @@ from fleetlake.sinks.tables import Published, publish, replace_partitions
 from fleetlake.sources.pages import SPRINT_PAGES, failed_fetch_pages, judge_pages
 from fleetlake.sources.tables import API_PAGES, ISSUES
 from fleetlake.tracker import marts, snapshots, sprints, validation
-from fleetlake.tracker.boards import issues_in_scope, read_board_config
+from fleetlake.tracker.boards import configured_ids, issues_in_scope, read_board_config
 from fleetlake.tracker.changelog import ON_BOARD, last_copies
 from fleetlake.tracker.epics import with_epic_names
 
@@ -38,6 +38,17 @@ _BOARD_COLUMNS = {
     HISTORY_TABLE: "efsc_board_id",
 }
 
+_SUMMARY_FIGURES = (
+    "sprint_rows",
+    "bridge_rows",
+    "issue_rows",
+    "history_rows",
+    "with_epic_name",
+    "with_column",
+    "working_days",
+    "rejected_issues",
+)
+
 Writes = dict[str, Callable[[], Published]]
 
 
@@ -65,7 +76,7 @@ def run_board_marts(
     board, taken from the written tables.
     """
     boards = read_board_config(spark, board_config)
-    board_ids = _board_ids(boards)
+    board_ids = configured_ids(boards)
     all_issues = ISSUES.read(spark, issue_source)
     scoped = with_epic_names(issues_in_scope(all_issues, boards, run_date), all_issues)
     checked = validation.with_violations(scoped.drop("epic_key", "name_source"))
@@ -112,7 +123,7 @@ def run_board_marts(
 def rebuild_board_marts(spark: SparkSession, board_config: str, raw: str, output: str) -> JobResult:
     """Rebuild the four tables of the configured boards from their raw snapshots alone."""
     boards = read_board_config(spark, board_config)
-    board_ids = _board_ids(boards)
+    board_ids = configured_ids(boards)
     configured = F.col("board_id").isin(board_ids)
     issues = snapshots.read_issue_snapshot(spark, join_path(raw, "issues")).where(configured)
     usable = snapshots.read_sprint_snapshot(spark, join_path(raw, "sprints")).where(configured)
@@ -169,9 +180,15 @@ def archive_issues(spark: SparkSession, source: str, target: str) -> JobResult:
     return finished("archive_issues", inventory, rows_written=written.rows_written)
 
 
-def load_issue_statuses(issues: DataFrame, table: str, load_no: int = 1) -> JobResult:
+def import_issue_documents(spark: SparkSession, source: str, target: str) -> JobResult:
+    """Build the raw issue table from the tracker's own JSON, one ``<board id>.json`` per board."""
+    written = publish(snapshots.read_issue_documents(spark, source), target)
+    return finished("import_issue_documents", written.read(), rows_written=written.rows_written)
+
+
+def load_issue_statuses(spark: SparkSession, source: str, table: str, load_no: int = 1) -> JobResult:
     """Replace the table of issue statuses with every fetched copy."""
-    rows = issues.select(
+    rows = ISSUES.read(spark, source).select(
         "fetch_seq",
         *ON_BOARD,
         F.col("issue_fields.status.name").alias("status_name"),
@@ -181,26 +198,21 @@ def load_issue_statuses(issues: DataFrame, table: str, load_no: int = 1) -> JobR
     return finished("load_issue_statuses", written.read(), rows_written=written.rows_written)
 
 
-def reload_open_issues(issues: DataFrame, boards: DataFrame, table: str, load_no: int) -> JobResult:
+def reload_open_issues(
+    spark: SparkSession, source: str, table: str, board_ids: Sequence[int], load_no: int
+) -> JobResult:
     """In the table of issue statuses, replace the given boards by their unresolved issues."""
     latest = last_copies(
-        issues.join(boards, "board_id", "left_semi"),
+        ISSUES.read(spark, source).where(F.col("board_id").isin(*board_ids)),
         ON_BOARD,
         status_name="issue_fields.status.name",
         is_open=F.col("issue_fields.resolution.name").isNull(),
     )
-    rows = latest.where("is_open").select(
-        "fetch_seq", *ON_BOARD, "status_name", F.lit(load_no).alias("load_no")
-    )
-    written = replace_partitions(rows, table, "board_id", _board_ids(boards))
+    rows = latest.where("is_open").select("fetch_seq", *ON_BOARD, "status_name", F.lit(load_no).alias("load_no"))
+    written = replace_partitions(rows, table, "board_id", board_ids)
     return finished("reload_open_issues", written.read(), rows_written=written.rows_written)
 
 
-def _board_ids(boards: DataFrame) -> list[int]:
-    """The partitions to replace: one per entry of the hand-kept configuration."""
-    return [board.board_id for board in boards.select("board_id").collect()]
-
-
 def _sprint_quarantine_writes(judged_pages: DataFrame, output: str) -> Writes:
     unusable = sprints.delivered_sprints(judged_pages).where(~sprints.is_usable())
     failed = failed_fetch_pages(judged_pages)
@@ -258,13 +270,9 @@ def _board_summary(
         ),
         rejected.select("board_id", one.alias("rejected_issues")),
     ]
-    figures = (
-        *("sprint_rows", "bridge_rows", "issue_rows", "history_rows"),
-        *("with_epic_name", "with_column", "working_days", "rejected_issues"),
-    )
     sums = (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
         .groupBy("board_id")
-        .agg(*named({figure: total(figure) for figure in figures}))
+        .agg(*named({figure: total(figure) for figure in _SUMMARY_FIGURES}))
     )
     return boards.select("board_id").join(sums, "board_id", "left").fillna(0)

@@ -20,7 +20,18 @@ def board_marts_run(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Write the raw snapshots and the four mart tables, and count what each board got."""
+    return _run_marts(spark, data_dir, run_date, scratch_folder(spark, "tracker"))
+
+
+def board_marts_rebuild(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Build the four mart tables anew from the raw snapshots alone, and count what each board got."""
     work = scratch_folder(spark, "tracker")
+    _run_marts(spark, data_dir, run_date, work)
+    rebuilt = jobs.rebuild_board_marts(spark, f"{work}/config", f"{work}/raw", f"{work}/rebuilt")
+    return rebuilt.rows.drop("rejected_issues")
+
+
+def _run_marts(spark: SparkSession, data_dir: str, run_date: date, work: str) -> DataFrame:
     boards.write_board_config(BOARDS.load(spark, data_dir), f"{work}/config")
     return jobs.run_board_marts(
         spark,
@@ -39,6 +50,12 @@ def sprint_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_sprints(spark, API_PAGES.location(data_dir), output).rows
 
 
+def sprint_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sprint once, however many boards share it, so that the bridge can be joined to it."""
+    judged = judge_pages(API_PAGES.load(spark, data_dir), SPRINT_PAGES)
+    return sprints.directory(sprints.delivered_sprints(judged))
+
+
 def issue_sprint_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bridge between issues and every sprint they were ever in."""
     return _written(marts.sprint_bridge(ISSUES.load(spark, data_dir)), jobs.BRIDGE_TABLE)
@@ -68,10 +85,10 @@ def tracker_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def board_partial_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all issue statuses, then reload only the kanban boards with their open issues."""
-    issues, table = ISSUES.load(spark, data_dir), f"{scratch_folder(spark, 'tracker')}/statuses"
-    jobs.load_issue_statuses(issues, table)
-    kanban_boards = BOARDS.load(spark, data_dir).where("is_kanban")
-    return jobs.reload_open_issues(issues, kanban_boards, table, load_no=2).rows
+    source, table = ISSUES.location(data_dir), f"{scratch_folder(spark, 'tracker')}/statuses"
+    jobs.load_issue_statuses(spark, source, table)
+    kanban_ids = boards.configured_ids(BOARDS.load(spark, data_dir).where("is_kanban"))
+    return jobs.reload_open_issues(spark, source, table, kanban_ids, load_no=2).rows
 
 
 def issue_scope(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

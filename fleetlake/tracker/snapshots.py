@@ -8,10 +8,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from fleetlake.sinks.tables import JSON_LINES, Published, publish, replace_partitions
 from fleetlake.sources.tables import ISSUES
+from fleetlake.tracker.fields import STORY_POINTS
 from fleetlake.tracker.sprints import SPRINT_FIELDS
 
 # The tracker's own names for the fields that the raw table calls differently.
@@ -54,6 +55,27 @@ def read_sprint_snapshot(
     return _read(spark, location, _SPRINT_SCHEMA, board_id)
 
 
+def read_issue_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Files ``<board id>.json`` that hold ``{"issues": [...]}``, shaped like the raw table.
+
+    ``fetch_seq`` follows the board and then the place in its list. Unknown fields are ignored; a
+    value of the wrong type fails the job.
+    """
+    schema = StructType.fromDDL(ISSUES.schema)
+    sent = _in_source_names(schema)
+    issue = StructType([StructField("id", StringType()), sent["key"], sent["fields"], sent["changelog"]])
+    documents = spark.read.schema(StructType().add("issues", ArrayType(issue))).json(
+        location, multiLine=True, mode="FAILFAST"
+    )
+    board_id = F.substring_index("_metadata.file_name", ".", 1).cast("bigint")
+    issues = documents.select(board_id.alias("board_id"), F.posexplode("issues").alias("place", "issue"))
+    fetch_seq = F.shiftleft("board_id", 32) + F.col("place")
+    rows = issues.select(
+        fetch_seq.alias("fetch_seq"), "issue.id", "board_id", "issue.key", "issue.fields", "issue.changelog"
+    )
+    return _converted(rows, schema)
+
+
 def issue_inventory(issues: DataFrame) -> DataFrame:
     """Per issue copy, the figures by which a snapshot can be compared with its source."""
     histories = F.col("changelog.histories")
@@ -64,7 +86,7 @@ def issue_inventory(issues: DataFrame) -> DataFrame:
         "issue_id",
         "issue_key",
         F.col("issue_fields.summary").alias("summary"),
-        F.col("issue_fields.customfield_10002").alias("story_points"),
+        F.col(STORY_POINTS).alias("story_points"),
         F.array_size("issue_fields.labels").alias("label_count"),
         F.array_size(histories).alias("history_count"),
         F.coalesce(items, F.lit(0)).cast("bigint").alias("item_count"),

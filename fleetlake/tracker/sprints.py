@@ -42,6 +42,20 @@ def sprint_records(sprints: DataFrame, *carry: str) -> DataFrame:
     )
 
 
+def directory(sprints: DataFrame) -> DataFrame:
+    """Each sprint once, as it was delivered last, with the number of boards that show it."""
+    records = sprint_records(sprints, "page_id", "position")
+    details = [name for name in records.columns if name.startswith("edsr_") and name != "edsr_id"]
+    return (
+        records.groupBy("edsr_id")
+        .agg(
+            F.max_by(F.struct(*details), F.struct("page_id", "position")).alias("latest"),
+            F.count_distinct("board_id").alias("board_count"),
+        )
+        .select("edsr_id", "latest.*", "board_count")
+    )
+
+
 def velocity(sprints: DataFrame, issues: DataFrame) -> DataFrame:
     """Per board and sprint, the issues that were ever in it, finished in it or moved on.
 
