@@ -9,7 +9,6 @@ from fleetlake.functions.columns import total
 from fleetlake.functions.text import is_filled
 from fleetlake.functions.times import berlin_to_utc, seconds_between
 from fleetlake.operators.intervals import merge_intervals, with_covered_seconds
-from fleetlake.operators.joins import lookup
 
 
 def episodes(outages: DataFrame) -> DataFrame:
