@@ -37,9 +37,9 @@ def longest_runs_by_day(runs: DataFrame, year: int, month: int) -> DataFrame:
 
 
 def slow_runs(runs: DataFrame, history: int = 10, factor: int = 3) -> DataFrame:
-    """The runs that took over ``factor`` times the mean of the crawler's ``history`` before them."""
+    """The runs that took over ``factor`` times the mean of the ``history`` runs before them."""
     timed = completed_runs(runs).where(F.col("duration_seconds") >= 0)
-    ordered = OrderedGroups.of(timed.distinct(), ["crawler"], ["start_time", "crawl_id"], timed)
+    ordered = OrderedGroups.of(timed.distinct(), ["crawler"], ["start_time", "crawl_id"])
     recent_seconds = F.aggregate("recent", F.lit(0).cast("bigint"), lambda sum_, run: sum_ + run)
     return (
         ordered.scan(recent=preceding_values("duration_seconds", history))

@@ -31,7 +31,7 @@ def complete_entries(columns: ColumnOrName) -> Column:
 
 
 def column_types(columns: ColumnOrName) -> Column:
-    """A list of ``name`` and ``type`` as a map in list order; of a repeated name the last counts."""
+    """A list of ``name`` and ``type`` as an ordered map; of a repeated name the last counts."""
 
     def without_repeats(entries: Column) -> Column:
         def is_last_of_name(entry: Column, index: Column) -> Column:
@@ -61,7 +61,8 @@ def type_drift(files: DataFrame) -> DataFrame:
     Files are ordered by the digits of their day folder, as text, and then by key. Whole footers
     are compared first, so only the few files that differ are taken apart.
     """
-    dated = files.select("dataset", day_folder_digits("object_key").alias("date_text"), "object_key", "footer")
+    date_text = day_folder_digits("object_key").alias("date_text")
+    dated = files.select("dataset", date_text, "object_key", "footer")
     ordered = OrderedGroups.of(dated, ["dataset"], ["date_text", "object_key"])
     return (
         ordered.scan(footer_before=previous("footer"))
@@ -90,7 +91,7 @@ def repair_plan(objects: DataFrame) -> DataFrame:
         .where(F.col("types") > 1)
     )
     repairs = (
-        lookup(columns.where(F.col("type") != "string"), conflicts, ["dataset", "name"], "left_semi")
+        lookup(columns.where("type != 'string'"), conflicts, ["dataset", "name"], "left_semi")
         .groupBy(*variant)
         .agg(
             F.array_join(F.sort_array(F.collect_list("name")), ",").alias("repair_columns"),

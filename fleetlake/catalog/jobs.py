@@ -11,7 +11,7 @@ from fleetlake.functions.object_keys import day_folder_digits
 from fleetlake.plans.evaluation import concurrently
 from fleetlake.plans.metrics import JobResult, finished
 from fleetlake.plans.scratch import materialize, materialize_measured
-from fleetlake.sinks.documents import publish_documents
+from fleetlake.sinks.documents import document_path, publish_documents
 from fleetlake.sinks.staging import is_published
 from fleetlake.sinks.tables import CSV, publish, quarantine_of
 from fleetlake.sources.lines import read_numbered_lines
@@ -33,7 +33,7 @@ def report_folder_drift(spark: SparkSession, source: str, target: str) -> JobRes
     files = read_footers(spark, source).select(
         F.lit(source).alias("dataset"), F.col("relative_path").alias("object_key"), "footer"
     )
-    report = publish(file_schemas.type_drift(materialize(files)), target)
+    report = publish(file_schemas.type_drift(files), target)
     return finished("report_folder_drift", report.read(), type_changes=report.rows_written)
 
 
@@ -42,7 +42,8 @@ def list_footer_columns(spark: SparkSession, source: str, target: str) -> JobRes
 
     Only footers are read, so this works on files that no single schema can read.
     """
-    columns = read_footers(spark, source).select("relative_path", "row_count", F.posexplode("footer"))
+    footers = read_footers(spark, source)
+    columns = footers.select("relative_path", "row_count", F.posexplode("footer"))
     listing = columns.select(
         "relative_path",
         day_folder_digits("relative_path").alias("date_text"),
@@ -89,14 +90,14 @@ def refresh_catalog(
 
 
 def write_ingestion_configs(spark: SparkSession, page_source: str, target: str) -> JobResult:
-    """Write each catalog table's numbered fields as a JSON list, in a folder of its own."""
+    """Write each catalog table's numbered fields as a JSON list, to ``<database>/<table>.json``."""
     key = ("database_name", "table_name")
     current = tables.current_tables(API_PAGES.read(spark, page_source), *key)
     configs = materialize(current.select(*key, tables.ingestion_fields().alias("fields")))
     document = F.to_json("fields", {"ignoreNullFields": "false", "pretty": "true"})
-    written = publish_documents(configs.withColumn("document", document), target, key, "document")
-    fields = configs.select(*key, F.inline("fields").alias("field_index", "field_name", "field_type"))
-    return finished("write_ingestion_configs", fields, tables=written)
+    written = publish_documents(configs, target, document_path(*key), document)
+    fields = F.inline("fields").alias("field_index", "field_name", "field_type")
+    return finished("write_ingestion_configs", configs.select(*key, fields), tables=written)
 
 
 def report_crawler_durations(
@@ -108,10 +109,14 @@ def report_crawler_durations(
         **{name: F.count(name) for name in crawlers.DAY_COLUMNS.values()},
     )
     days = [
-        F.col(name).alias(str(day)) for day, name in crawlers.DAY_COLUMNS.items() if runs_per_day[name]
+        F.col(name).alias(str(day))
+        for day, name in crawlers.DAY_COLUMNS.items()
+        if runs_per_day[name]
     ]
     written = publish(report.select("crawler", *days).orderBy("crawler"), target, file_format=CSV)
-    return finished("report_crawler_durations", report, crawlers=written.rows_written, days=len(days))
+    return finished(
+        "report_crawler_durations", report, crawlers=written.rows_written, days=len(days)
+    )
 
 
 def convert_role_sheet(spark: SparkSession, source: str, target: str) -> JobResult:

@@ -1,5 +1,6 @@
 """Repairing a Parquet dataset whose files disagree on the types of some columns."""
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import groupby
@@ -19,6 +20,7 @@ from fleetlake.sinks.tables import write_files
 from fleetlake.sources.manifest import read_footers
 
 _FOLDER = "repaired_folder"
+_GLOB_CHARACTER = re.compile(r"[\\\[\]{}*?]")
 
 
 def repair_as_text(
@@ -68,7 +70,10 @@ def _sources_to_rewrite(files: DataFrame) -> DataFrame:
     """What to read, by ``folder``: the folder itself if its files agree, else each file."""
     folders = (
         files.groupBy("folder")
-        .agg(F.bool_or("is_wrong").alias("needs_repair"), F.count_distinct("variant").alias("variants"))
+        .agg(
+            F.bool_or("is_wrong").alias("needs_repair"),
+            F.count_distinct("variant").alias("variants"),
+        )
         .where("needs_repair")
     )
     path = F.when(F.col("variants") == 1, F.col("folder")).otherwise(F.col("relative_path"))
@@ -92,31 +97,31 @@ def _in_waves(sources: DataFrame, folders_per_swap: int) -> Iterator[list[Row]]:
 def _rewrite(
     spark: SparkSession, location: str, sources: list[Row], columns: Sequence[str], depth: int
 ) -> int:
+    """One write per schema variant. Rows keep their folder, so nothing is shuffled."""
     staging = Staging.begin(spark, location)
     paths_by_variant = defaultdict(list)
     for source in sources:
-        paths_by_variant[source.variant].append(join_path(staging.target, source.path))
+        path = join_path(staging.target, source.path)
+        paths_by_variant[source.variant].append(_GLOB_CHARACTER.sub(r"\\\g<0>", path))
 
-    # The file's URI escapes special characters, but a plus sign in it is no space.
-    file_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    folder = parent_folder(F.substring_index(file_path, "/", -depth - 1))
+    relative_uri = F.substring_index("_metadata.file_path", "/", -depth - 1)
+    folder = {_FOLDER: F.substring_index(relative_uri, "/", depth)} if depth else {}
     written = 0
     for paths in paths_by_variant.values():
         rows = spark.read.option("recursiveFileLookup", True).parquet(*paths)
-        as_text = {name: F.col(f"`{name}`").cast("string") for name in columns if name in rows.columns}
-        if depth:
-            repaired = rows.withColumns({**as_text, _FOLDER: folder})
-            written += write_files(repaired, staging.folder, [_FOLDER])
-        else:
-            written += write_files(rows.withColumns(as_text), staging.folder)
+        present = [name for name in columns if name in rows.columns]
+        as_text = {name: F.col(f"`{name}`").cast("string") for name in present}
+        repaired = rows.withColumns(as_text | folder)
+        written += write_files(repaired, staging.folder, list(folder), rebalance=False)
     staging.commit(_staged_folders(staging, sources) if depth else None)
     return written
 
 
 def _staged_folders(staging: Staging, sources: list[Row]) -> dict[str, str]:
     """Staged folder -> dataset folder; one whose files had no rows is replaced by an empty one."""
+    # The name is escaped twice: as part of a URI and as a partition value.
     staged = {
-        unquote(name.removeprefix(f"{_FOLDER}=")): name
+        unquote(unquote(name.removeprefix(f"{_FOLDER}="))) + "/": name
         for name in staging.store.folders(staging.folder)
     }
     for number, folder in enumerate({source.folder for source in sources}.difference(staged)):

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.functions.columns import named
 from fleetlake.functions.text import is_filled, strip
 from fleetlake.operators.joins import lookup
 from fleetlake.operators.ordered import OrderedGroups, last_known
@@ -15,37 +16,44 @@ _CELL = r'("(?:[^"]++|"")*+"|[^,"]*+)'
 _LINE = rf"^{_CELL}(?:,{_CELL})?(?:,{_CELL})?\z"
 
 
-def _body(lines: DataFrame) -> DataFrame:
-    header_no = lines.select(F.min("line_no")).scalar()
-    return lines.where(F.col("line_no") > header_no)
-
-
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines with more than three cells or with misplaced quotes."""
-    return _body(lines).where(~F.col("line_text").rlike(_LINE))
+    return _split_body(lines).where(F.col("cells").isNull()).drop("cells")
 
 
 def filled_roles(lines: DataFrame) -> DataFrame:
     """One complete row per line that has any cell, each column filled from the lines above.
 
-    Filling comes before stripping, so a cell of blanks is carried down and ends as ``''``.
+    Only a cell without any character is empty: one of blanks is carried down, as ``''``.
     """
-    cells = {name: _cell(number) for number, name in enumerate(CELLS, start=1)}
-    parsed = with_computed(_body(lines), **cells).drop("line_text").dropna("all", subset=CELLS)
-    sheet = OrderedGroups.of(parsed, [], ["line_no"], sample_from=lines)
-    return sheet.scan(**{name: last_known(name) for name in CELLS}).rows.select(
-        "line_no",
-        strip("business_area").alias("business_area"),
-        F.lower(strip("database_name")).alias("database_name"),
-        strip("role_name").alias("role_name"),
+    cells = {
+        name: strip(F.nullif(F.get("cells", index), F.lit(""))) for index, name in enumerate(CELLS)
+    }
+    written = (
+        _split_body(lines)
+        .where(F.concat_ws("", "cells") != "")
+        .select("line_no", *named(cells))
+        .withColumn("database_name", F.lower("database_name"))
     )
+    sheet = OrderedGroups.of(written, [], ["line_no"])
+    return sheet.scan(**{name: last_known(name) for name in CELLS}).rows
+
 
+def _split_body(lines: DataFrame) -> DataFrame:
+    """The lines below the header with their unquoted ``cells``, null for a rejected line."""
+    line = F.col("line_text")
 
-def _cell(number: int) -> Column:
-    """The cell's text without its quoting; null if it is empty or the line is rejected."""
-    written = F.regexp_extract("line_text", _LINE, number)
-    unquoted = F.replace(F.regexp_replace(written, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
-    return F.nullif(unquoted, F.lit(""))
+    def unquoted(number: int) -> Column:
+        cell = F.regexp_extract(line, _LINE, number)
+        return F.replace(F.regexp_replace(cell, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
+
+    plain_cells = F.split(line, ",")
+    quoted_cells = F.array(*[unquoted(index + 1) for index in range(len(CELLS))])
+    cells = F.when(line.contains('"'), F.when(line.rlike(_LINE), quoted_cells)).when(
+        F.size(plain_cells) <= len(CELLS), plain_cells
+    )
+    header_no = lines.select(F.min("line_no")).scalar()
+    return with_computed(lines.where(F.col("line_no") > header_no), cells=cells)
 
 
 def table_access(roles: DataFrame, catalog_records: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def current_tables(pages: DataFrame, *key: str) -> DataFrame:
 
 
 def ingestion_fields() -> Column:
-    """A table's columns as the ingestion service wants them: ``index``, ``name``, ``field_type``."""
+    """A table's columns as the ingestion service wants them: index, name and field_type."""
 
     def numbered(column: Column, position: Column) -> Column:
         return F.struct(
@@ -69,7 +69,8 @@ def compare_with_files(catalog: DataFrame, objects: DataFrame) -> DataFrame:
     compared = compared_types(
         in_lower_case(F.coalesce("columns", F.array())), in_lower_case(F.col("footer"))
     )
-    return catalog.join(newest, "table_name", "full").withColumn("compared", compared).drop("footer")
+    both = catalog.join(newest, "table_name", "full")
+    return both.withColumn("compared", compared).drop("footer")
 
 
 def schema_changes(comparison: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def schema_changes(comparison: DataFrame) -> DataFrame:
 
 
 def refreshed_catalog(comparison: DataFrame) -> DataFrame:
-    """The catalog with new and changed columns applied; removed ones stay, as older files have them."""
+    """The catalog with new and changed columns applied; removed ones stay for the older files."""
 
     def refreshed(column: Column) -> Column:
         newest_type = F.coalesce(column["new_type"], column["old_type"])

@@ -19,7 +19,7 @@ from fleetlake.catalog.repair import repair_as_text
 from fleetlake.desk import jobs as desk_jobs
 from fleetlake.desk import queries as desk_queries
 from fleetlake.errors import JobError
-from fleetlake.files import dispatch
+from fleetlake.files import dispatch, storage
 from fleetlake.files import queries as file_queries
 from fleetlake.files.dev_sample import refresh_dev_sample
 from fleetlake.files.relayout import relayout_by_date
@@ -64,6 +64,8 @@ JOBS = (
     desk_jobs.quarantine_outages,
     desk_jobs.export_outages_csv,
     list_files,
+    storage.list_bucket,
+    storage.copy_planned_files,
     dispatch.emit_backlog_events,
     dispatch.emit_legacy_events,
     dispatch.drain_backlog,
@@ -129,7 +131,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="fleetlake", description="Jobs and queries of the data lake.")
+    parser = argparse.ArgumentParser("fleetlake", description="Jobs and queries of the data lake.")
     commands = parser.add_subparsers(required=True, metavar="NAME")
     for function in (*JOBS, *QUERIES.values()):
         description = inspect.getdoc(function)

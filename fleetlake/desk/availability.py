@@ -20,6 +20,8 @@ FIRST_LOADED_START = "2023-11-14 23:59:59"
 # Flat column -> its name in the published availability table.
 STORED_NAMES = {"start_utc": "start", "end_utc": "end", "period_type": "type"}
 
+_PERCENT = r"^\d++(\.\d++)?\z"
+
 
 def _parsed_fields() -> dict[str, Column]:
     percent = F.col("scheduled_availability")
@@ -28,7 +30,7 @@ def _parsed_fields() -> dict[str, Column]:
         "end_time": times.dashed_time("end_time"),
         "absolute_downtime": times.epoch_seconds(times.dashed_time("absolute_downtime")),
         "scheduled_downtime": times.epoch_seconds(times.dashed_time("scheduled_downtime")),
-        "scheduled_availability": F.when(percent.rlike(r"^\d++(\.\d++)?\z"), percent.cast("double")),
+        "scheduled_availability": F.when(percent.rlike(_PERCENT), percent.cast("double")),
     }
 
 
@@ -47,7 +49,9 @@ def malformed(checked: DataFrame) -> DataFrame:
 
 def malformed_versions(availability: DataFrame) -> DataFrame:
     """Each malformed version once, with its first unreadable value and its number of copies."""
-    faulty_values = [F.when(F.col("reason") == f"bad_{name}", F.col(name)) for name in _parsed_fields()]
+    faulty_values = [
+        F.when(F.col("reason") == f"bad_{name}", F.col(name)) for name in _parsed_fields()
+    ]
     return (
         malformed(check(availability))
         .groupBy("sys_id", "sys_mod_count", "reason", F.coalesce(*faulty_values).alias("raw_value"))

@@ -77,7 +77,8 @@ def _symptom(description: Column) -> Column:
 def _machines(description: Column) -> Column:
     """The reported workstation and the hosts that the description mentions."""
     hosts = F.regexp_extract_all(F.coalesce(description, F.lit("")), F.lit(_HOST))
-    return F.array_distinct(F.filter(F.array_append(hosts, F.lower(strip(workstation()))), is_filled))
+    machines = F.array_append(hosts, F.lower(strip(workstation())))
+    return F.array_distinct(F.filter(machines, is_filled))
 
 
 def _unlikely_neighbours(described: DataFrame, max_gap_seconds: int, budget: float) -> DataFrame:
@@ -87,7 +88,8 @@ def _unlikely_neighbours(described: DataFrame, max_gap_seconds: int, budget: flo
         F.transform("machines", lambda machine: F.concat(F.lit("machine "), machine)),
         F.concat(F.lit("symptom "), words),
     )
-    sightings = described.select("outage_number", "begin_utc", F.explode(clues).alias("clue")).dropna()
+    clue = F.explode(clues).alias("clue")
+    sightings = described.select("outage_number", "begin_utc", clue).dropna()
     ordered = OrderedGroups.of(sightings, ["clue"], ["begin_utc", "outage_number"]).scan(
         before=previous(F.struct("outage_number", "begin_utc")), frequency=group_sum(F.lit(1))
     )

@@ -16,8 +16,7 @@ def episodes(outages: DataFrame) -> DataFrame:
     timed = latest_versions(
         outages, "cmdb_ci", begin=utc_time("begin_time"), end=utc_time("end_time"), members=F.lit(1)
     ).where(is_filled("cmdb_ci") & (F.col("end") >= F.col("begin")))
-    all_versions = outages.withColumn("begin", utc_time("begin_time"))
-    return merge_intervals(timed, ["cmdb_ci"], sample_from=all_versions).select(
+    return merge_intervals(timed, ["cmdb_ci"]).select(
         "cmdb_ci",
         F.col("begin").alias("episode_begin"),
         F.col("end").alias("episode_end"),

@@ -10,13 +10,13 @@ from datetime import date, timedelta
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.desk import availability, offerings, outages
 from fleetlake.desk.landing import PAGE_COLUMNS, PAGED_AVAILABILITY, PAGED_OUTAGES
 from fleetlake.errors import RejectedRowsError, SourceError
-from fleetlake.functions.columns import named
+from fleetlake.functions.columns import named, total
 from fleetlake.functions.text import joined_line
 from fleetlake.functions.times import midnight, yesterday_or_today
 from fleetlake.operators.best_rows import best_rows
@@ -48,10 +48,12 @@ def alerts_of(target: str) -> str:
 def load_outages(spark: SparkSession, source: str, target: str, strict: bool = False) -> JobResult:
     """Replace the outage table with every loadable version in the page files under ``source``."""
     landed = PAGED_OUTAGES.rows_of(pages.read_page_files(spark, source))
+    is_dropped = F.col("reason").eqNullSafe(outages.NOTHING_EXPORTED)
     checked, counts = _read_all_pages(
         outages.check(landed),
-        rows_dropped=F.count_if(F.col("reason") == outages.NOTHING_EXPORTED),
-        rows_quarantined=F.count_if(outages.is_faulty() & (F.col("page_kind") == "data")),
+        needed=~is_dropped,
+        rows_dropped=is_dropped,
+        rows_quarantined=outages.is_faulty(),
     )
     if strict and counts["rows_quarantined"]:
         raise RejectedRowsError(f"{counts['rows_quarantined']} outage rows cannot be loaded")
@@ -67,21 +69,24 @@ def load_availability(
 
     If the page files under ``source`` cannot be read, an alert is added to ``<target>_alerts``.
     """
+    is_malformed = F.col("reason").isNotNull()
     with _alert_on_failure(spark, "load_availability", source, alerts_of(target)):
         landed = PAGED_AVAILABILITY.rows_of(pages.read_page_files(spark, source))
         checked, counts = _read_all_pages(
             availability.check(landed),
-            rows_quarantined=F.count_if(F.col("reason").isNotNull() & (F.col("page_kind") == "data")),
+            needed=is_malformed | availability.in_daily_load(run_date),
+            rows_quarantined=is_malformed,
         )
     if strict and counts["rows_quarantined"]:
         raise RejectedRowsError(f"{counts['rows_quarantined']} availability rows are malformed")
-    flat = availability.flatten(checked.where(availability.in_daily_load(run_date)))
-    malformed = availability.malformed(checked)
+    flat, malformed = availability.flatten(checked), availability.malformed(checked)
     rows, written = _replace_table(flat, availability.STORED_NAMES, malformed, target)
     return finished("load_availability", rows, **counts, rows_written=written)
 
 
-def load_offerings(spark: SparkSession, source: str, target: str, strict: bool = False) -> JobResult:
+def load_offerings(
+    spark: SparkSession, source: str, target: str, strict: bool = False
+) -> JobResult:
     """Replace the offering table with what the page table at ``source`` delivers.
 
     The pages of a fetch that ended in an error or a broken page are quarantined together.
@@ -89,28 +94,39 @@ def load_offerings(spark: SparkSession, source: str, target: str, strict: bool =
     judged, counts = materialize_measured(
         pages.judge_pages(API_PAGES.read(spark, source), pages.OFFERING_PAGES),
         pages_read=F.count("*"),
-        rows_read=F.coalesce(F.sum(F.array_size("elements")), F.lit(0)),
+        rows_read=total(F.array_size("elements")),
         pages_quarantined=F.count_if(F.col("fetch_outcome") == "failed"),
     )
     if strict and counts["pages_quarantined"]:
         raise SourceError(f"{counts['pages_quarantined']} offering pages belong to failed fetches")
-    failed = pages.failed_fetch_pages(judged)
-    rows, written = _replace_table(offerings.flatten(judged), offerings.STORED_NAMES, failed, target)
+    flat, failed = offerings.flatten(judged), pages.failed_fetch_pages(judged)
+    rows, written = _replace_table(flat, offerings.STORED_NAMES, failed, target)
     return finished("load_offerings", rows, **counts, rows_written=written)
 
 
-def _read_all_pages(checked: DataFrame, **counts: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Parse the page files once; an error page or a broken one fails the run."""
+def _read_all_pages(
+    checked: DataFrame, needed: Column, **conditions: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Parse the page files once: keep the ``needed`` rows and count those under each condition.
+
+    An error page, a broken one or a file without any content fails the run.
+    """
     is_row, is_fault = F.col("page_kind") == "data", F.col("page_kind").isin(*pages.FAULTY_KINDS)
-    stored, measured = materialize_measured(
-        checked,
-        first_fault=F.min(F.when(is_fault, F.concat_ws(" page ", "page_kind", "page_file"))),
-        rows_read=F.count_if(is_row),
-        **counts,
-    )
-    if fault := measured.pop("first_fault"):
+    figures = {
+        "first_fault": F.min(F.when(is_fault, F.concat_ws(" page ", "page_kind", "page_file"))),
+        "pages_read": F.count_if("opens_page"),
+        "rows_read": F.count_if(is_row),
+        **{name: F.count_if(is_row & condition) for name, condition in conditions.items()},
+    }
+    observation = Observation()
+    observed = checked.observe(observation, *named(figures))
+    stored = materialize(observed.where(is_row & needed).drop(*PAGE_COLUMNS))
+    counts = dict(observation.get)
+    if fault := counts.pop("first_fault"):
         raise SourceError(fault)
-    return stored.where(is_row).drop(*PAGE_COLUMNS), measured
+    if blank_files := len(checked.inputFiles()) - counts["pages_read"]:
+        raise SourceError(f"{blank_files} page files have no content")
+    return stored, counts
 
 
 def _replace_table(
@@ -146,7 +162,8 @@ def _alert_on_failure(spark: SparkSession, job: str, source: str, alerts: str) -
 def store_outages(spark: SparkSession, run_date: date, source: str, table: str) -> JobResult:
     """Start the table of current outages from the raw rows that precede the run date's delta."""
     older = F.col("sys_updated_on") < midnight(run_date - timedelta(days=1))
-    stored = publish(_latest_loadable(outages.check(OUTAGES.read(spark, source).where(older))), table)
+    checked = outages.check(OUTAGES.read(spark, source).where(older))
+    stored = publish(_latest_loadable(checked), table)
     return finished("store_outages", stored.read(), rows_written=stored.rows_written)
 
 
@@ -170,8 +187,9 @@ def merge_outage_delta(spark: SparkSession, run_date: date, source: str, table:
     action = F.when(F.col("stored_version").isNull(), "inserted").when(
         F.col("sys_mod_count") > F.col("stored_version"), "updated"
     )
+    compared = lookup(delta, stored_versions, key).withColumn("merge_action", action)
     changes, counts = materialize_measured(
-        lookup(delta, stored_versions, key).withColumn("merge_action", action).where(action.isNotNull()),
+        compared.where(F.col("merge_action").isNotNull()),
         inserted=F.count_if(F.col("merge_action") == "inserted"),
         updated=F.count_if(F.col("merge_action") == "updated"),
     )
@@ -193,7 +211,8 @@ def quarantine_outages(spark: SparkSession, source: str, target: str) -> JobResu
     written = publish(outages.with_reason_only(left_out), target)
     versions = (
         written.read()
-        .groupBy(*outages.VERSION_KEY, "reason", F.col("u_custom_export_fields").alias("raw_export"))
+        .withColumnRenamed("u_custom_export_fields", "raw_export")
+        .groupBy(*outages.VERSION_KEY, "reason", "raw_export")
         .agg(F.count("*").alias("copies"))
         .select(*outages.VERSION_KEY, "reason", "copies", "raw_export")
     )

@@ -11,7 +11,7 @@ from fleetlake.sinks.pages import PAGE_ROWS, land_pages
 from fleetlake.sources.pages import Endpoint, page_file_records
 from fleetlake.sources.tables import AVAILABILITY, OUTAGES, RawTable
 
-PAGE_COLUMNS = ("page_file", "page_kind")
+PAGE_COLUMNS = ("page_file", "page_kind", "opens_page")
 
 
 @dataclass(frozen=True)
@@ -28,10 +28,11 @@ class PagedTable:
 
     def land(self, rows: DataFrame, target: str, page_rows: int = PAGE_ROWS) -> int:
         """Write raw rows as page files, and return how many there are."""
-        records = rows.select(
-            [F.col(column.name).cast(field.dataType).alias(field.name) for column, field in self._pairs()]
-        )
-        return land_pages(records, target, self._endpoint.list_key, page_rows)
+        fields = [
+            F.col(column.name).cast(field.dataType).alias(field.name)
+            for column, field in self._pairs()
+        ]
+        return land_pages(rows.select(fields), target, self._endpoint.list_key, page_rows)
 
     def rows_of(self, page_files: DataFrame) -> DataFrame:
         """The raw rows in page files, batch or stream, with the ``PAGE_COLUMNS``.

@@ -70,20 +70,28 @@ def check(outages: DataFrame) -> DataFrame:
     parsed = with_computed(
         outages,
         export=export_fields(),
-        export_keys=F.json_object_keys("u_custom_export_fields"),
         begin_utc=_utc_text("begin_time"),
         end_utc=_utc_text("end_time"),
     )
-    missing_keys = F.array_except(F.lit(list(_EXPORT_KEYS.values())), "export_keys")
-    reason = (
-        F.when(F.col("export").isNull(), "not_object")
-        .when(F.size("export_keys") == 0, NOTHING_EXPORTED)
-        .when(F.size(missing_keys) > 0, "missing_key")
-        .when(text.whole_number("export.duration_seconds").isNull(), "bad_duration")
-        .when(F.col("begin_utc").isNull(), "bad_begin")
-        .when(F.col("end_utc").isNull(), "bad_end")
+    reason = F.coalesce(
+        F.when(F.col("export").isNull(), "not_object"),
+        _key_fault(),
+        F.when(text.whole_number("export.duration_seconds").isNull(), "bad_duration"),
+        F.when(F.col("begin_utc").isNull(), "bad_begin"),
+        F.when(F.col("end_utc").isNull(), "bad_end"),
     )
-    return with_computed(parsed, reason=reason).drop("export_keys")
+    return with_computed(parsed, reason=reason)
+
+
+def _key_fault() -> Column:
+    """A key may hold null but must be there; only a null value takes a second look at the JSON."""
+
+    def fault_of(keys: Column) -> Column:
+        missing = F.array_except(F.lit(list(_EXPORT_KEYS.values())), keys)
+        return F.when(F.size(keys) == 0, NOTHING_EXPORTED).when(F.size(missing) > 0, "missing_key")
+
+    any_null = F.concat(*[F.col("export")[key] for key in _EXPORT_KEYS.values()]).isNull()
+    return F.when(any_null, fault_of(F.json_object_keys("u_custom_export_fields")))
 
 
 def _utc_text(berlin_text: str) -> Column:

@@ -54,7 +54,9 @@ def page_envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [audit_pages(pages, endpoint) for endpoint in ENDPOINTS])
 
 
-def outage_scope(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def outage_scope(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Which outages belong to the full load and which to the daily delta, and why."""
     return outages.load_scope(OUTAGES.load(spark, data_dir), _offerings(spark, data_dir), run_date)
 
@@ -72,10 +74,11 @@ def availability_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def desk_plain_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loadable row of the three flat tables as one unquoted, comma-joined line."""
+    records, pages = AVAILABILITY.load(spark, data_dir), API_PAGES.load(spark, data_dir)
     flat_tables = {
         "outages": outages.flatten(outages.check(OUTAGES.load(spark, data_dir))),
-        "availability": availability.flatten(availability.check(AVAILABILITY.load(spark, data_dir))),
-        "offerings": offerings.flatten(judge_pages(API_PAGES.load(spark, data_dir), OFFERING_PAGES)),
+        "availability": availability.flatten(availability.check(records)),
+        "offerings": offerings.flatten(judge_pages(pages, OFFERING_PAGES)),
     }
     lines = [
         rows.select(F.lit(name).alias("table_name"), joined_line(*rows.columns).alias("plain_line"))

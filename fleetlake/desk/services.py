@@ -11,7 +11,8 @@ from fleetlake.plans.scratch import materialize
 
 
 def _parent_links(offerings: DataFrame) -> DataFrame:
-    return offerings.select(F.col("name").alias("node"), F.nullif("parent", F.lit("")).alias("parent"))
+    parent = F.nullif("parent", F.lit(""))
+    return offerings.select(F.col("name").alias("node"), parent.alias("parent"))
 
 
 def hierarchy(offerings: DataFrame) -> DataFrame:
@@ -40,7 +41,8 @@ def outage_rollup(offerings: DataFrame, outages: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.count("*").alias("outages"), F.count_if("is_open").alias("open_outages"))
     )
-    weighted = services.join(counts, "node", "left").fillna(0).withColumn("size", F.lit(1).cast("bigint"))
+    one = F.lit(1).cast("bigint")
+    weighted = services.join(counts, "node", "left").fillna(0).withColumn("size", one)
     return family_totals(weighted, ["size", "outages", "open_outages"]).select(
         F.col("node").alias("service_name"),
         F.col("size").alias("family_size"),
@@ -56,16 +58,16 @@ def impact_groups(outages: DataFrame) -> DataFrame:
     An outage links each of its services to the least of them, which connects them all with one
     edge per service instead of one per pair.
     """
-    named_services = F.flatten(F.array_compact(F.array(F.array(strip("cmdb_ci")), affected_services())))
+    named_services = F.array_prepend(F.coalesce(affected_services(), F.array()), strip("cmdb_ci"))
     latest = latest_versions(outages, services=F.filter(named_services, is_filled))
     edges = materialize(
-        latest.select(F.explode("services").alias("a"), F.array_min("services").alias("b")).distinct()
+        latest.selectExpr("explode(services) AS a", "array_min(services) AS b").distinct()
     )
     members = (
         edges.select(F.col("a").alias("node"))
         .distinct()
         .join(connected_components(edges), "node", "left")
-        .select(F.col("node").alias("service_name"), F.coalesce("component", "node").alias("group_name"))
+        .selectExpr("node AS service_name", "coalesce(component, node) AS group_name")
     )
     sizes = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
     return lookup(members, sizes, ["group_name"])

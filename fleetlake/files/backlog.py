@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.files.deliveries import Buckets, delivery_files, has_role
+from fleetlake.functions.columns import named
 from fleetlake.functions.object_keys import file_name, top_folder
 from fleetlake.functions.times import midnight
 from fleetlake.operators.joins import lookup
@@ -31,7 +32,8 @@ def backlog_queue(listing: DataFrame, buckets: Buckets = Buckets()) -> DataFrame
     )
     held = listing.where(F.col("bucket_name") == buckets.hold).select("object_key")
 
-    unprocessed = lookup(inputs, traces, ["feed", "stem"]).where(~F.col("has_output").eqNullSafe(True))
+    traced = lookup(inputs, traces, ["feed", "stem"])
+    unprocessed = traced.where(~F.col("has_output").eqNullSafe(True))
     has_error_copy = F.col("has_output").isNotNull()
     backlog = (
         lookup(unprocessed, feeds_with_errors, ["feed"])
@@ -39,7 +41,7 @@ def backlog_queue(listing: DataFrame, buckets: Buckets = Buckets()) -> DataFrame
         .join(held, "object_key", "left_anti")
         .select("object_key", "feed", "size_bytes")
     )
-    queue = OrderedGroups.of(backlog, ["feed"], ["object_key"], sample_from=inputs)
+    queue = OrderedGroups.of(backlog, ["feed"], ["object_key"])
     return queue.scan(queue_no=row_number(), backlog_files=group_sum(F.lit(1))).rows
 
 
@@ -69,7 +71,7 @@ def legacy_queue(
         .distinct()
     )
     backlog = lookup(candidates, done, ["feed", "base_name"], how="left_anti")
-    queue = OrderedGroups.of(backlog, ["feed"], ["object_key"], sample_from=candidates)
+    queue = OrderedGroups.of(backlog, ["feed"], ["object_key"])
     return queue.scan(queue_no=row_number()).rows
 
 
@@ -82,7 +84,7 @@ def object_event(bucket: str) -> Column:
     """The notification that an object store sends when the row's object arrives."""
     announced = F.struct(
         F.struct(F.lit(bucket).alias("name")).alias("bucket"),
-        F.struct(F.col("object_key").alias("key"), F.col("size_bytes").alias("size")).alias("object"),
+        F.struct(*named({"key": "object_key", "size": "size_bytes"})).alias("object"),
     )
     return event_document(F.array(F.struct(announced.alias("s3"))))
 

@@ -9,7 +9,6 @@ from fleetlake.functions.columns import named, total
 from fleetlake.functions.object_keys import stem, top_folder
 from fleetlake.functions.times import seconds_between
 from fleetlake.operators.quantiles import distribution, quantile
-from fleetlake.plans.scratch import materialize
 
 ERROR_PREFIX = "ERROR/"
 
@@ -74,10 +73,8 @@ def delivery_states(tallies: DataFrame) -> DataFrame:
 
 def feed_summary(listing: DataFrame, buckets: Buckets = Buckets()) -> DataFrame:
     """Per feed: arrivals, deliveries sent twice, those without output, and the median delay."""
-    deliveries = materialize(
-        delivery_states(tally(delivery_files(listing, buckets)))
-        .withColumn("delay", seconds_between("first_input", "first_output"))
-        .drop("stem")
+    deliveries = delivery_states(tally(delivery_files(listing, buckets))).withColumn(
+        "delay", seconds_between("first_input", "first_output")
     )
     unprocessed = F.col("output_files") == 0
     sums = {

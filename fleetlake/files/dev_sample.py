@@ -1,6 +1,6 @@
 """Refreshing the development area with a few of the newest production files.
 
-Like the re-layout, this maintains a listing and writes the lists for a storage tool to act on.
+Like the re-layout, this maintains a listing and writes the plan that ``copy_planned_files`` takes.
 """
 
 import re
@@ -40,7 +40,8 @@ def refresh_dev_sample(
     objects = LAKE_FILES.read(spark, listing).withColumn("day", _day_of(dataset))
 
     def in_bucket(bucket: str) -> DataFrame:
-        return objects.where(F.col("bucket_name") == bucket).select("object_key", "size_bytes", "day")
+        own = objects.where(F.col("bucket_name") == bucket)
+        return own.select("object_key", "size_bytes", "day")
 
     stored_location = join_path(output, "listing")
     if not is_published(spark, stored_location):
@@ -49,7 +50,10 @@ def refresh_dev_sample(
 
     refreshed_days = [day.isoformat() for day in window_days(run_date, days)]
     is_refreshed = F.col("day").isin(refreshed_days)
-    sample = best_rows(in_bucket(prod_bucket).where(is_refreshed), ["day"], ["object_key"], files_per_day)
+    newest = in_bucket(prod_bucket).where(is_refreshed)
+    sample = best_rows(newest, ["day"], ["object_key"], files_per_day).withColumns(
+        {"source_key": F.col("object_key"), "target_key": F.col("object_key")}
+    )
     lists = concurrently(
         spark,
         {
@@ -57,7 +61,8 @@ def refresh_dev_sample(
             "copied": partial(publish, sample, join_path(output, "copies")),
         },
     )
-    refreshed = replace_partitions(lists["copied"].read(), stored_location, "day", refreshed_days)
+    copies = lists["copied"].read().select(stored.columns)
+    refreshed = replace_partitions(copies, stored_location, "day", refreshed_days)
     origin = F.when(is_refreshed, "copied").otherwise("kept")
     return finished(
         "refresh_dev_sample",

@@ -10,8 +10,8 @@ from fleetlake.files.deliveries import Buckets, delivery_files, has_role
 from fleetlake.filesystem import FileSystem, join_path
 from fleetlake.functions.columns import total
 from fleetlake.plans.metrics import JobResult, finished, measure
-from fleetlake.plans.scratch import materialize, materialize_measured
-from fleetlake.sinks.documents import publish_documents, publish_lines
+from fleetlake.plans.scratch import materialize_measured
+from fleetlake.sinks.documents import document_path, publish_documents
 from fleetlake.sinks.staging import is_published
 from fleetlake.sinks.tables import JSON_LINES, publish, write_files
 from fleetlake.sources.tables import LAKE_FILES
@@ -33,8 +33,8 @@ def emit_backlog_events(
 ) -> JobResult:
     """Write one event document per feed for the first ``limit`` files of its backlog.
 
-    The documents replace ``output/events``. Unless this is a dry run, the files are also logged
-    in ``output/dispatched``. A file leaves the backlog only when its output appears.
+    The documents are ``output/events/<feed>.json``. Unless this is a dry run, the files are also
+    logged in ``output/dispatched``. A file leaves the backlog only when its output appears.
     """
     buckets = Buckets(inbound_bucket, processed_bucket, hold_bucket)
     objects = LAKE_FILES.read(spark, listing)
@@ -44,10 +44,10 @@ def emit_backlog_events(
         emitted=F.count("*"),
     )
     documents = backlog.batch_events(backlog.in_batches(batch, limit), buckets.inbound)
-    publish_documents(documents, join_path(output, "events"), ["feed"], "event")
+    publish_documents(documents, join_path(output, "events"), document_path("feed"), "event")
     if not dry_run:
-        dispatched = batch.select("object_key", "feed", F.current_timestamp().alias("dispatched_at"))
-        write_files(dispatched, join_path(output, "dispatched"))
+        now = F.current_timestamp().alias("dispatched_at")
+        write_files(batch.select("object_key", "feed", now), join_path(output, "dispatched"))
 
     counts = measure(
         delivery_files(objects, buckets),
@@ -69,14 +69,27 @@ def emit_legacy_events(
     input_bucket: str = "legacy-in",
     output_bucket: str = "legacy-out",
     modified_from: date = LEGACY_SINCE,
+    events_per_file: int = 1000,
 ) -> JobResult:
-    """Write the whole backlog of the older feeds as flat events, one line each, in queue order."""
+    """Write the whole backlog of the older feeds as flat events, one line each.
+
+    The files of the folder ``output/<feed>``, taken by name, hold the events in queue order.
+    """
     queue = backlog.legacy_queue(
         LAKE_FILES.read(spark, listing), input_bucket, output_bucket, modified_from
     )
-    events = materialize(queue.withColumn("event_json", backlog.object_event(input_bucket)))
-    written = publish_lines(events, output, ["feed"], "queue_no", "event_json")
-    return finished("emit_legacy_events", events, backlog=written)
+    events, sizes = materialize_measured(
+        queue.withColumn("event_json", backlog.object_event(input_bucket)), backlog=F.count("*")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("queue_no", "event_json")))["event_json"]
+    files = (
+        backlog.in_batches(events, events_per_file)
+        .groupBy("feed", F.format_string("%012d", "batch_no").alias("name"))
+        .agg(F.concat_ws("\n", in_order, F.lit("")).alias("lines"))
+    )
+    path = document_path("feed", "name", extension=".jsonl")
+    written = publish_documents(files, output, path, "lines")
+    return finished("emit_legacy_events", events, **sizes, files_written=written)
 
 
 def drain_backlog(
@@ -113,14 +126,14 @@ def drain_backlog(
     while last_done < last_planned and waves != max_waves:
         wave = f"first_batch={last_done + 1}"
         due = plan.where(F.col("batch_no").between(last_done + 1, last_done + batches_per_wave))
-        sent = _send_once(backlog.batch_events(due, inbound_bucket), join_path(output, "outbox", wave))
+        events = backlog.batch_events(due, inbound_bucket)
+        sent = _send_once(events, join_path(output, "outbox", wave))
         files = sent.select("feed", "batch_no", F.inline("files")).select(plan.columns)
         logged = publish(files, join_path(ledger_location, wave))
         last_done = _last_batch(logged.read())
         waves, dispatched = waves + 1, dispatched + logged.rows_written
-    return finished(
-        "drain_backlog", ledger(), waves=waves, dispatched=dispatched, done=last_done >= last_planned
-    )
+    done = last_done >= last_planned
+    return finished("drain_backlog", ledger(), waves=waves, dispatched=dispatched, done=done)
 
 
 def _last_batch(files: DataFrame) -> int:

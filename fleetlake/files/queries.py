@@ -71,7 +71,8 @@ def file_name_search(
     modified_from: date = date(2023, 11, 1),
 ) -> DataFrame:
     """The files whose name contains a text, numbered in name order with their running size."""
-    return inventory.search_names(LAKE_FILES.load(spark, data_dir), bucket, name_part, modified_from)
+    listing = LAKE_FILES.load(spark, data_dir)
+    return inventory.search_names(listing, bucket, name_part, modified_from)
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

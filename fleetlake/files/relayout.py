@@ -1,7 +1,7 @@
 """Sorting files into the day folder of the date in their name.
 
-The job works on the listing. It writes the move plan for a storage tool to carry out, and the
-listing as it is afterwards; it does not touch the objects themselves.
+The job works on the listing. It writes the move plan, which ``copy_planned_files`` takes, and the
+listing as it is after the moves; it does not touch the objects themselves.
 """
 
 from dataclasses import dataclass
@@ -106,7 +106,9 @@ def relayout_by_date(
     maintained in place and a rerun plans only the files whose target is still missing. The other
     parameters are those of ``LayoutRule``.
     """
-    rule = LayoutRule(bucket, date_pattern, date_format, day_shift, source_prefix, skip_prefix, target_prefix)
+    rule = LayoutRule(
+        bucket, date_pattern, date_format, day_shift, source_prefix, skip_prefix, target_prefix
+    )
     Staging(spark, target).settle()
     listing = LAKE_FILES.read(spark, source)
     outcome = F.col("outcome")
@@ -114,7 +116,11 @@ def relayout_by_date(
         plan_moves(listing, rule), **{name: F.count_if(outcome == name) for name in OUTCOMES}
     )
     report = planned.select(
-        F.col("object_key").alias("source_key"), "outcome", "target_key", "target_date", "size_bytes"
+        F.col("object_key").alias("source_key"),
+        "outcome",
+        "target_key",
+        "target_date",
+        "size_bytes",
     )
     outputs = {
         join_path(reports, "plan"): report.where(outcome == "move"),

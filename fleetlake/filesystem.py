@@ -1,7 +1,16 @@
-"""Folder operations through the Hadoop file system that Spark itself reads and writes with."""
+"""Files and folders that are not read or written as tables.
 
+A job reaches them through the Hadoop file system that Spark itself uses, its tasks through
+Arrow's file systems.
+"""
+
+from collections.abc import Callable
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def join_path(root: str, *parts: str) -> str:
     """Join path parts with single slashes; empty parts are skipped."""
@@ -63,3 +72,22 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+def task_access(spark: SparkSession, root: str) -> Callable[[], tuple[fs.FileSystem, str]]:
+    """A function that gives a task the file system of ``root`` and its path there, ending in "/".
+
+    It is sent along with the task, so executors do not need this package.
+    """
+    scheme, _, path = FileSystem(spark, root).qualified(root).partition(":")
+    authority = ""
+    if path.startswith("//"):
+        authority, _, path = path[2:].partition("/")
+    store_uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
+    folder = f"/{path.strip('/')}/".replace("//", "/")
+
+    def open_root() -> tuple[fs.FileSystem, str]:
+        store, store_path = fs.FileSystem.from_uri(store_uri)
+        return store, store_path.rstrip("/") + folder
+
+    return open_root

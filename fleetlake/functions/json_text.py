@@ -24,7 +24,8 @@ _NEXT_NON_INTEGER = rf'\G((?:[^"\d-]++|{_STRING}|{_INTEGER})*+)({_NUMBER})(?=\s*
 def parse_strict(text: ColumnOrName, data_type: str) -> Column:
     """The text's value as ``data_type``; null unless all of it is one JSON value of that type."""
     framed = F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(framed, f"found array<{data_type}>, closed boolean, corrupt string", _STRICT)
+    frame_type = f"found array<{data_type}>, closed boolean, corrupt string"
+    parsed = F.from_json(framed, frame_type, _STRICT)
 
     def only_value(frame: Column) -> Column:
         intact = frame["closed"] & frame["corrupt"].isNull() & (F.size(frame["found"]) == 1)

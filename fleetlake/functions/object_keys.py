@@ -55,8 +55,8 @@ def day_folder_path(day: date) -> str:
     return f"year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
 
 
-def safe_folder_name(value: ColumnOrName) -> Column:
-    """A folder name for any text: plain names stay, others are shortened and get a digest.
+def safe_name(value: ColumnOrName) -> Column:
+    """A file or folder name for any text: plain names stay, others get a label and a digest.
 
     Names from the data can be empty, too long for the file system or contain ``..``.
     """

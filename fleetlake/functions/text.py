@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from fleetlake.functions.columns import ColumnOrName, as_column
 
 _WHOLE_NUMBER = r"^ *+[+-]?[0-9]++ *+\z"
-_SPACE = r"\p{IsWhite_Space}"
-_LEADING_SPACE = rf"^{_SPACE}++"
-# The look-behind keeps the search linear in texts with long inner runs of white space.
-_TRAILING_SPACE = rf"(?<!{_SPACE}){_SPACE}++\z"
+
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def whole_number(text: ColumnOrName, data_type: str = "bigint") -> Column:
@@ -27,15 +29,15 @@ def is_filled(text: ColumnOrName) -> Column:
 
 
 def strip(text: ColumnOrName) -> Column:
-    return F.regexp_replace(text, f"{_LEADING_SPACE}|{_TRAILING_SPACE}", "")
+    return F.trim(text, F.lit(WHITE_SPACE))
 
 
 def strip_start(text: ColumnOrName) -> Column:
-    return F.regexp_replace(text, _LEADING_SPACE, "")
+    return F.ltrim(text, F.lit(WHITE_SPACE))
 
 
 def strip_end(text: ColumnOrName) -> Column:
-    return F.regexp_replace(text, _TRAILING_SPACE, "")
+    return F.rtrim(text, F.lit(WHITE_SPACE))
 
 
 def capitalize(text: ColumnOrName) -> Column:
@@ -61,7 +63,7 @@ def joined_line(*values: ColumnOrName, separator: str = ",") -> Column:
 
 def mask_parameters(text: ColumnOrName) -> Column:
     """Hide whatever follows an ``=`` up to the next white space."""
-    return F.regexp_replace(text, f"=[^{_SPACE}]++", "=****")
+    return F.regexp_replace(text, f"=[^{WHITE_SPACE}]++", "=****")
 
 
 def mask_identifier(text: ColumnOrName, visible: int = 4) -> Column:

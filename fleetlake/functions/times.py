@@ -15,7 +15,7 @@ _YEAR = r"(?!0000)\d{4}"
 _CLOCK = r"\d\d:\d\d:\d\d"
 _TRACKER_TIME = rf"^{_YEAR}-\d\d-\d\dT{_CLOCK}\.\d{{1,6}}(?:Z|\+0000)\z"
 _DASHED_TIME = rf"^{_YEAR}-\d\d-\d\d {_CLOCK}\z"
-_DOTTED_TIME = rf"^(\d\d)\.(\d\d)\.({_YEAR}) ({_CLOCK})\z"
+_DOTTED_TIME = rf"^\d\d\.\d\d\.{_YEAR} {_CLOCK}\z"
 
 _EPOCH = date(1970, 1, 1)
 _WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -46,7 +46,8 @@ def dashed_time(text: ColumnOrName) -> Column:
 def dotted_time(text: ColumnOrName) -> Column:
     """Read exactly ``dd.MM.yyyy HH:mm:ss``, else null."""
     text = as_column(text)
-    reordered = F.regexp_replace(text, _DOTTED_TIME, "$3-$2-$1 $4")
+    day = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+    reordered = F.concat(day, text.substr(11, 9))
     return F.when(text.rlike(_DOTTED_TIME), reordered.try_cast("timestamp_ntz"))
 
 

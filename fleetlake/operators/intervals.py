@@ -7,27 +7,22 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.times import epoch_seconds
 from fleetlake.operators.ordered import OrderedGroups, last_known, max_before, running_sum
-from fleetlake.plans.scratch import materialize
 
 
 def merge_intervals(
-    intervals: DataFrame,
-    keys: Sequence[str],
-    max_gap_seconds: int = 0,
-    sample_from: DataFrame | None = None,
+    intervals: DataFrame, keys: Sequence[str], max_gap_seconds: int = 0
 ) -> DataFrame:
     """Merge each key's intervals that overlap or lie at most ``max_gap_seconds`` apart.
 
     Input and output have the keys, ``begin``, ``end`` and ``members``, which is summed. The
     output also has ``previous_end``, the end of the key's preceding merged interval.
-    ``sample_from`` is as in ``OrderedGroups.of``.
     """
     merged = [F.max("end").alias("end"), F.sum("members").alias("members")]
     by_begin = intervals.groupBy(*keys, "begin").agg(*merged)
     gap = F.col("begin") - F.col("reach")
     opens = gap.isNull() | (gap > F.make_dt_interval(secs=F.lit(max_gap_seconds)))
     labelled = (
-        OrderedGroups.of(by_begin, keys, ["begin"], sample_from)
+        OrderedGroups.of(by_begin, keys, ["begin"])
         .scan(reach=max_before("end"))
         .scan(first_begin=last_known(F.when(opens, F.col("begin"))))
         .rows
@@ -57,7 +52,7 @@ def with_covered_seconds(periods: DataFrame, disjoint: DataFrame, keys: Sequence
 
     probes = periods.select("*", end_points("_probe"))
     edges = disjoint.select(*keys, end_points("_edge"))
-    time_line = materialize(probes.unionByName(edges, allowMissingColumns=True))
+    time_line = probes.unionByName(edges, allowMissingColumns=True)
     # The hash spreads the many periods that start at the same moment.
     spread = time_line.withColumn("_tie", F.xxhash64(*periods.columns))
     swept = (

@@ -11,6 +11,7 @@ cuts decide only how the work is spread: any choice of them gives the same, exac
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql.types import ArrayType
 
 from fleetlake.functions.columns import ColumnOrName, as_column, fingerprint, named
 from fleetlake.operators.joins import lookup
+from fleetlake.plans.scratch import materialize_measured
 
 SLICE_ROWS_SETTING = "spark.fleetlake.minSliceRows"
 DEFAULT_SLICE_ROWS = 20_000
@@ -53,36 +55,25 @@ class OrderedGroups:
     is_cut: Column | None
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        sample_from: DataFrame | None = None,
-    ) -> "OrderedGroups":
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Group by ``keys`` (null equals null) and order ascending by ``order``, nulls first.
 
-        This runs one sampling job. If ``rows`` is costly to compute, ``sample_from`` can name
-        a cheaper superset with the same key and order columns, such as the rows before a join
-        or before copies were removed.
+        The rows are computed once, now; the sample, the digests and the windows each read just
+        the columns they need from the written copy.
         """
-        position = F.struct(fingerprint(keys).alias("_group"), *order)
-        sampled = rows if sample_from is None else sample_from
-        cuts = _choose_cuts(sampled.select(position.alias("_position")))
-
-        placed = rows.withColumn("_position", position)
-        group = F.col("_position._group")
-        if keys and not cuts:
-            return cls(placed.withColumns({"_group": group, "_slice": F.lit(0)}), tuple(keys), None)
-
-        cut_groups = ", ".join(str(value) for value in {cut.group for cut in cuts})
-        is_cut = F.expr(f"_group IN ({cut_groups})") if keys else F.lit(True)
+        grouped = rows.withColumn("_group", fingerprint(keys))
+        stored, measured = materialize_measured(grouped, count=F.count("*"))
+        placed = stored.withColumn("_position", F.struct("_group", *order))
+        cuts = _choose_cuts(placed, measured["count"])
+        if not cuts:
+            return cls(placed.withColumn("_slice", F.lit(0)), tuple(keys), None)
+
+        cut_groups = ", ".join({str(cut.group) for cut in cuts})
+        is_cut = F.expr(f"_group IN ({cut_groups})")
         cut_list = F.lit("[" + ",".join(cut.position for cut in cuts) + "]")
         cut_points = F.from_json(cut_list, ArrayType(placed.schema["_position"].dataType))
         slice_no = _count_not_above(F.sort_array(cut_points), len(cuts), F.col("_position"))
-        sliced = placed.withColumn("_group", group).withColumn(
-            "_slice", F.when(is_cut, slice_no).otherwise(0)
-        )
+        sliced = placed.withColumn("_slice", F.when(is_cut, slice_no).otherwise(0))
         return cls(sliced, tuple(keys), is_cut)
 
     @property
@@ -131,30 +122,26 @@ class OrderedGroups:
         return slices.select(*slice_keys, *named(carried))
 
 
-def _choose_cuts(positions: DataFrame) -> list[Row]:
-    """Every so-manieth position of each group in a sample of bounded size, as JSON text."""
-    spark = positions.sparkSession
+def _choose_cuts(placed: DataFrame, row_count: int) -> list[Row]:
+    """Evenly spaced positions, as JSON text, in the groups that are larger than a slice."""
+    spark = placed.sparkSession
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     partitions = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     )
-    sample_size = min(_SLICES_PER_PARTITION * partitions, MAX_CUTS) * _SAMPLES_PER_SLICE
+    slices = min(_SLICES_PER_PARTITION * partitions, row_count // slice_rows, MAX_CUTS)
+    if slices < 2:
+        return []
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     sample = (
-        positions.sample(stride / slice_rows, seed=1)
-        .withColumn("lot", F.rand(2) * sample_size)
-        .groupBy(F.floor("lot"))
-        .agg(F.min_by("_position", "lot").alias("_position"))
-    )
-    group = F.col("_position._group")
-    numbered = sample.withColumn(
-        "number", F.row_number().over(Window.partitionBy(group).orderBy("_position"))
-    )
-    return (
-        numbered.where(F.col("number") % stride == 0)
-        .select(group.alias("group"), F.to_json("_position").alias("position"))
-        .take(MAX_CUTS)
+        placed.select("_position")
+        .sample(slices * stride / row_count, seed=1)
+        .orderBy("_position")
+        .selectExpr("_position._group AS group", "to_json(_position) AS position")
+        .take(MAX_CUTS * stride)
     )
+    by_group = groupby(sample, key=lambda sampled: sampled.group)
+    return [cut for _, members in by_group for cut in list(members)[stride::stride]]
 
 
 def _count_not_above(ascending: Column, length: int, value: Column) -> Column:

@@ -50,4 +50,5 @@ class PackedTexts:
             f"if({is_json} OR _parts[{index}] != {_NULL_MARK}, _parts[{index}], NULL) AS `{name}`"
             for index, name in enumerate(self.columns)
         ]
-        return rows.withColumn("_parts", F.expr(parts)).selectExpr("*", *values).drop("_parts", self.name)
+        unpacked = rows.withColumn("_parts", F.expr(parts)).selectExpr("*", *values)
+        return unpacked.drop("_parts", self.name)

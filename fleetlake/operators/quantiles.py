@@ -22,7 +22,7 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, **partials: C
     ``groupBy(keys)`` can finish them without a second pass over the rows.
     """
     counted = rows.groupBy(*keys, value).agg(F.count(value).alias("frequency"), *named(partials))
-    ordered = OrderedGroups.of(counted, keys, [value], sample_from=rows)
+    ordered = OrderedGroups.of(counted, keys, [value])
     return ordered.scan(_reached=running_sum("frequency"), _size=group_sum("frequency")).rows
 
 

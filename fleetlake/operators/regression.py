@@ -25,26 +25,34 @@ def traits(values: Mapping[str, ColumnOrName]) -> Column:
 
 
 def fit_trait_effects(
-    training: DataFrame, row_count: int, prior_rows: float, slots: int = 1 << 16, iterations: int = 20
+    training: DataFrame,
+    row_count: int,
+    prior_rows: float,
+    slots: int = 1 << 16,
+    iterations: int = 20,
 ) -> Callable[[DataFrame], DataFrame]:
     """Fit ``label`` as a sum of one effect per entry of ``traits``, by ridge regression.
 
     Each effect is shrunk as ``prior_rows`` more rows without it would do. The traits are hashed
     into ``slots`` weights, so the model has the same size for any data and needs no vocabulary.
+    Rows with equal traits become one weighted example before the shuffle.
     Returns the function that adds ``prediction`` to rows with ``traits``.
     """
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=slots, binary=True)
     regression = LinearRegression(
+        weightCol="weight",
         solver="l-bfgs",
         regParam=prior_rows / row_count,
         standardization=False,
         maxIter=iterations,
         tol=1e-3,
     )
-    # Every iteration is a job that returns one gradient per task, so tasks are few and even.
+    examples = training.groupBy("traits").agg(
+        F.avg("label").alias("label"), F.count("*").alias("weight")
+    )
+    # Every iteration is a job that returns one gradient per task, so the tasks are kept few.
     cores = training.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, row_count // _LEAST_ROWS_PER_TASK), row_count // _MOST_ROWS_PER_TASK, 1)
-    examples = hashing.transform(training.select("traits", "label").repartition(tasks))
-    with cached(examples.drop("traits")) as kept:
+    with cached(hashing.transform(examples.coalesce(tasks)).drop("traits")) as kept:
         model = regression.fit(kept)
     return lambda rows: model.transform(hashing.transform(rows)).drop("features")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.filesystem import join_path
 from fleetlake.functions.columns import total
-from fleetlake.functions.object_keys import day_folder, safe_folder_name
+from fleetlake.functions.object_keys import day_folder, safe_name
 from fleetlake.functions.times import date_of
 from fleetlake.operators.changes import apply_changes, changes_between
 from fleetlake.plans.metrics import JobResult, finished
@@ -28,10 +28,12 @@ from fleetlake.sources.day_folders import read_day_window, window_days
 from fleetlake.sources.tables import QUOTES
 
 
-def store_quotes_by_day(spark: SparkSession, source: str, target: str) -> JobResult:
+def store_quotes_by_day(
+    spark: SparkSession, source: str, target: str, rebalance: bool = False
+) -> JobResult:
     """Lay a flat quote table out in the day folders that the daily jobs read."""
     quotes = QUOTES.read(spark, source)
-    stored = publish_day_folders(quotes, target, F.col("folder_date"))
+    stored = publish_day_folders(quotes, target, F.col("folder_date"), rebalance)
     return finished("store_quotes_by_day", stored.read(), rows_written=stored.rows_written)
 
 
@@ -130,7 +132,7 @@ def export_countries(
         raise ValueError("the template must contain {country}")
     limited = monitored_part(spark.read.parquet(full_target), spark.table(monitoring_table))
     batch = Staging.begin(spark, template.format(country="all~countries"))
-    write_files(limited.withColumn("dataset", safe_folder_name(COUNTRY)), batch.folder, ["dataset"])
+    write_files(limited.withColumn("dataset", safe_name(COUNTRY)), batch.folder, ["dataset"])
 
     locations = []
     for folder in batch.store.folders(batch.folder):
@@ -150,14 +152,16 @@ def export_countries(
     return finished("export_countries", totals, datasets=len(locations))
 
 
-def relayout_by_shop_day(spark: SparkSession, source: str, target: str) -> JobResult:
+def relayout_by_shop_day(
+    spark: SparkSession, source: str, target: str, rebalance: bool = False
+) -> JobResult:
     """Rewrite the quotes into folders of the day they were seen, and count each new folder.
 
     A quote without a shop time stays in its day. ``folder_date`` remains a column, so the
     delivery day is not lost.
     """
     shop_day = F.coalesce(date_of("shop_date_time"), "folder_date")
-    written = publish_day_folders(QUOTES.read(spark, source), target, shop_day)
+    written = publish_day_folders(QUOTES.read(spark, source), target, shop_day, rebalance)
     origins = written.read().groupBy("year", "month", "day", "folder_date").count()
     folder = F.format_string("year=%s/month=%s/day=%s", "year", "month", "day")
     report = origins.groupBy(folder.alias("folder")).agg(
@@ -199,4 +203,5 @@ def update_best_prices(spark: SparkSession, run_date: date, source: str, table:
 
 def _best_prices(spark: SparkSession, run_date: date, source: str) -> DataFrame:
     """The best quote of each upcoming offer in that day's window."""
-    return packed_best_quotes(QUOTES.read(spark, source).where(in_window(run_date) & is_upcoming(run_date)))
+    quotes = QUOTES.read(spark, source)
+    return packed_best_quotes(quotes.where(in_window(run_date) & is_upcoming(run_date)))

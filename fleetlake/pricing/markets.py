@@ -63,7 +63,9 @@ def weekly_index(positions: DataFrame, branches: DataFrame) -> DataFrame:
     """
     contested = positions.dropna(subset=["rival_price", "pickup_date_time"])
     placed = lookup(
-        contested.withColumn("brnc_code", station_code()), _branch_countries(branches), ["brnc_code"]
+        contested.withColumn("brnc_code", station_code()),
+        _branch_countries(branches),
+        ["brnc_code"],
     )
     log_ratio = F.ln(F.col("own_price") / F.col("rival_price"))
     return placed.groupBy("country", week_start("pickup_date_time").alias("week_start")).agg(

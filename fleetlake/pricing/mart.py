@@ -163,7 +163,8 @@ def _label_columns(price: Column) -> dict[str, ColumnOrName]:
 def _drive_label(class_code: Column) -> Column:
     """``E`` for electric, ``H`` for hybrid and ``O`` for other vehicles."""
     fuel = F.substring(class_code, 4, 1)
-    electric = class_code.endswith("E") | ((fuel == "C") & ~class_code.isin(*CONVENTIONAL_C_CLASSES))
+    electric_c = (fuel == "C") & ~class_code.isin(*CONVENTIONAL_C_CLASSES)
+    electric = class_code.endswith("E") | electric_c
     return F.when(electric, "E").when(fuel == "H", "H").otherwise("O")
 
 

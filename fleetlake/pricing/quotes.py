@@ -101,7 +101,8 @@ def best_quotes(quotes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def packed_best_quotes(quotes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """``best_quotes`` with the ``PACKED_OFFER_KEY``, for callers that go on to join by offer."""
-    priced = OFFER_TEXTS.pack(quotes.withColumns({"channel": channel(), "final_price": final_price()}))
+    derived = {"channel": channel(), "final_price": final_price()}
+    priced = OFFER_TEXTS.pack(quotes.withColumns(derived))
     order = [F.desc("created_at"), F.desc("shop_date_time"), "final_price", *carry]
     return best_rows(priced.select(*PACKED_OFFER_KEY, *BEST_QUOTE, *carry), PACKED_OFFER_KEY, order)
 

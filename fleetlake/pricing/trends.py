@@ -7,7 +7,13 @@ from fleetlake.functions.times import date_of
 from fleetlake.operators.joins import lookup
 from fleetlake.operators.ordered import OrderedGroups, following, group_sum, previous, row_number
 from fleetlake.operators.quantiles import distribution, median
-from fleetlake.pricing.quotes import OFFER_TEXTS, PACKED_OFFER_KEY, euro_quotes, rental_days, unpack_offers
+from fleetlake.pricing.quotes import (
+    OFFER_TEXTS,
+    PACKED_OFFER_KEY,
+    euro_quotes,
+    rental_days,
+    unpack_offers,
+)
 
 PEER_KEY = ("pickup_station", "mapped_scrs", "length_of_rent")
 
@@ -18,11 +24,14 @@ def price_periods(quotes: DataFrame) -> DataFrame:
     An observation is an offer's lowest euro price at one shop time. Only the observations that
     open a period are kept; the next one of them gives the period's end and its length.
     """
-    seen = OFFER_TEXTS.pack(euro_quotes(quotes)).withColumnRenamed("shop_date_time", "valid_from")
-    seen = seen.where(F.col("valid_from").isNotNull())
-    observations = seen.groupBy(*PACKED_OFFER_KEY, "valid_from").agg(F.min("price").alias("price"))
+    observations = (
+        OFFER_TEXTS.pack(euro_quotes(quotes))
+        .where(F.col("shop_date_time").isNotNull())
+        .groupBy(*PACKED_OFFER_KEY, F.col("shop_date_time").alias("valid_from"))
+        .agg(F.min("price").alias("price"))
+    )
     openings = (
-        OrderedGroups.of(observations, PACKED_OFFER_KEY, ["valid_from"], sample_from=seen)
+        OrderedGroups.of(observations, PACKED_OFFER_KEY, ["valid_from"])
         .scan(previous_price=previous("price"), number=row_number(), last=group_sum(F.lit(1)))
         .where(~F.col("price").eqNullSafe(F.col("previous_price")))
         .scan(next=following(F.struct("valid_from", "number")))

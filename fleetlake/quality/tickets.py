@@ -27,7 +27,8 @@ def ticket_overview(
             F.struct(F.count("*").alias("rows"), newest_entry.alias("newest")).alias("history")
         ),
         "complaint_id": complaints.select(
-            F.col("stcp_id").alias("complaint_id"), F.struct("stcp_category_text").alias("complaint")
+            F.col("stcp_id").alias("complaint_id"),
+            F.struct("stcp_category_text").alias("complaint"),
         ),
         "reason_id": reasons.select(
             F.col("stcr_id").alias("reason_id"), F.struct("stcr_reason_text").alias("reason")
@@ -41,7 +42,8 @@ def ticket_overview(
     )
     for key, table in linked.items():
         joined = lookup(joined, table, [key])
-    broken_links = sum(F.col(name).isNull().cast("int") for name in ("history", "complaint", "reason"))
+    links = ("history", "complaint", "reason")
+    broken_links = sum(F.col(link).isNull().cast("int") for link in links)
     return joined.select(
         "ticket_id",
         F.col("complaint.stcp_category_text").alias("complaint_category"),

@@ -1,29 +1,44 @@
-"""Text files for other services to pick up, in one folder per feed, table or the like."""
-
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
-
-from fleetlake.functions.object_keys import safe_folder_name
-from fleetlake.sinks.tables import TEXT, publish
-
-
-def publish_documents(rows: DataFrame, target: str, folders: Sequence[str], text: str) -> int:
-    """Write one file per row, in a folder named by the row's ``folders`` columns; count them.
-
-    Creating a file costs far more than its few bytes suggest, so all cores take part.
-    """
-    documents = _in_safe_folders(rows, folders).select(*folders, text)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    spread = documents.repartition(cores, *folders)
-    return publish(spread, target, folders, TEXT, rebalance=False).rows_written
-
-
-def publish_lines(rows: DataFrame, target: str, folders: Sequence[str], order: str, text: str) -> int:
-    """Write one line per row, so that a folder's files, taken by name, hold them in ``order``."""
-    lines = _in_safe_folders(rows, folders).orderBy(*folders, order).select(*folders, text)
-    return publish(lines, target, folders, TEXT, rebalance=False).rows_written
-
-
-def _in_safe_folders(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
-    return rows.withColumns({name: safe_folder_name(name) for name in folders})
+"""Named text files for other services to pick up, one per row.
+
+Spark's own writers cannot name a file, and they commit files one after the other. Here each task
+writes its documents straight into the staging folder; a retried task just writes them again.
+"""
+
+import pyarrow
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetlake.filesystem import task_access
+from fleetlake.functions.columns import ColumnOrName, named
+from fleetlake.functions.object_keys import safe_name
+from fleetlake.sinks.staging import Staging
+
+
+def document_path(*names: ColumnOrName, extension: str = ".json") -> Column:
+    """``first/…/last.json`` from texts of the data, whatever characters they hold."""
+    return F.concat(F.concat_ws("/", *map(safe_name, names)), F.lit(extension))
+
+
+def publish_documents(rows: DataFrame, target: str, path: Column, text: ColumnOrName) -> int:
+    """Replace the target with one UTF-8 file per row, at its unique ``path``; count the files."""
+    spark = rows.sparkSession
+    staging = Staging.begin(spark, target)
+    staging.store.make_folder(staging.folder)
+    open_folder = task_access(spark, staging.folder)
+
+    def write_documents(batches):
+        store, base = open_folder()
+        for batch in batches:
+            for document in batch.to_pylist():
+                file = base + document["path"]
+                store.create_dir(file.rpartition("/")[0])
+                with store.open_output_stream(file, compression=None) as stream:
+                    stream.write((document["text"] or "").encode())
+            yield pyarrow.record_batch({"files": [batch.num_rows]})
+
+    # A file costs a request however few bytes it has, so all cores take part.
+    documents = rows.select(named({"path": path, "text": text}))
+    spread = documents.repartition(spark.sparkContext.defaultParallelism, "path")
+    (written,) = spread.mapInArrow(write_documents, "files bigint").agg(F.sum("files")).first()
+    staging.commit()
+    return written or 0

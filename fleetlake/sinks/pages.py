@@ -1,12 +1,13 @@
 """Landing rows as the JSON response pages that a paged listing would have sent."""
 
+import pyarrow
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.sinks.tables import FileFormat, publish
+from fleetlake.sinks.tables import TEXT_FILE_PER_ROW, publish
 
 PAGE_ROWS = 10_000
-_ONE_PAGE_PER_FILE = FileFormat("text", {"maxRecordsPerFile": "1"})
 
 
 def land_pages(rows: DataFrame, target: str, list_key: str, page_rows: int = PAGE_ROWS) -> int:
@@ -15,13 +16,18 @@ def land_pages(rows: DataFrame, target: str, list_key: str, page_rows: int = PAG
     Each task pages the rows it reads, so nothing is numbered or shuffled.
     """
 
-    def paginate(batches):
-        import pyarrow
+    def page_of(records: list[str]) -> pyarrow.RecordBatch:
+        return pyarrow.record_batch({"body": [f'{{"{list_key}":[{",".join(records)}]}}']})
 
+    def paginate(batches):
+        has_rows = False
         for batch in batches:
             for start in range(0, batch.num_rows, page_rows):
-                listed = ",".join(batch.column(0).slice(start, page_rows).to_pylist())
-                yield pyarrow.record_batch({"body": [f'{{"{list_key}":[{listed}]}}']})
+                has_rows = True
+                yield page_of(batch.column(0).slice(start, page_rows).to_pylist())
+        # The first task always leaves a file, and a blank one would count as a broken page.
+        if not has_rows and TaskContext.get().partitionId() == 0:
+            yield page_of([])
 
     pages = rows.select(F.to_json(F.struct("*"))).mapInArrow(paginate, "body string")
-    return publish(pages, target, file_format=_ONE_PAGE_PER_FILE).rows_written
+    return publish(pages, target, file_format=TEXT_FILE_PER_ROW).rows_written

@@ -23,7 +23,7 @@ class FileFormat:
 
 
 PARQUET = FileFormat("parquet", {"compression": "snappy"})
-TEXT = FileFormat("text", {})
+TEXT_FILE_PER_ROW = FileFormat("text", {"maxRecordsPerFile": 1})
 JSON_LINES = FileFormat(
     "json", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST"}
 )
@@ -102,16 +102,22 @@ def replace_partitions(
     return Published(rows.sparkSession, staging.target, rows.schema, file_format, written)
 
 
-def publish_day_folders(rows: DataFrame, target: str, day: Column) -> Published:
-    """Replace the target with the rows in zero-padded ``year=/month=/day=`` folders."""
-    return publish(in_day_folders(rows, day), target, DAY_FOLDERS, rebalance=False)
+def publish_day_folders(
+    rows: DataFrame, target: str, day: Column, rebalance: bool = False
+) -> Published:
+    """Replace the target with the rows in zero-padded ``year=/month=/day=`` folders.
+
+    A table that grew day by day has few days in each file, so by default nothing is shuffled and
+    a busy day is written by all the tasks that read it. ``rebalance`` gives fewer, larger files
+    for a source whose files each span many days.
+    """
+    return publish(in_day_folders(rows, day), target, DAY_FOLDERS, rebalance=rebalance)
 
 
 def in_day_folders(rows: DataFrame, day: Column) -> DataFrame:
-    """Rebalance the rows by date and add the ``DAY_FOLDERS`` columns as zero-padded text."""
-    parts = F.split(F.col("_date").cast("string"), "-")
-    folders = {name: parts[index] for index, name in enumerate(DAY_FOLDERS)}
-    return rows.withColumn("_date", day).hint("rebalance", "_date").withColumns(folders).drop("_date")
+    """Add the ``DAY_FOLDERS`` columns as zero-padded text."""
+    parts = F.split(day.cast("string"), "-")
+    return rows.withColumns({name: parts[index] for index, name in enumerate(DAY_FOLDERS)})
 
 
 def quarantine_of(target: str) -> str:

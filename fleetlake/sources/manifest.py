@@ -1,43 +1,31 @@
 """Listing a folder tree and reading Parquet footers on the executors.
 
 Spark's file sources hold the whole listing in one process and hide empty files. Here the
-folders still to be listed are a DataFrame that tasks work off in parallel, through Arrow's file
-systems. The task functions are self-contained, so executors do not need this package.
+folders still to be listed are a DataFrame that tasks work off in parallel.
 """
 
-from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
+import pyarrow
+from pyarrow import fs, parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from fleetlake.filesystem import FileSystem
+from fleetlake.filesystem import task_access
 from fleetlake.functions.object_keys import file_name
 from fleetlake.plans.scratch import materialize_measured
 
-_ENTRY = "relative_path string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
-_FOOTER = "relative_path string, row_count bigint, footer array<struct<name string, type string>>"
 DESCENTS_PER_TASK = 256
 _PATHS_PER_TASK = 1000
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
-
-@dataclass(frozen=True)
-class ArrowRoot:
-    store_uri: str
-    """The file system, as ``pyarrow.fs.FileSystem.from_uri`` takes it."""
-    folder: str
-    """The root's path in it, with a slash at both ends."""
-
-    @classmethod
-    def of(cls, spark: SparkSession, root: str) -> "ArrowRoot":
-        scheme, _, path = FileSystem(spark, root).qualified(root).partition(":")
-        authority = ""
-        if path.startswith("//"):
-            authority, _, path = path[2:].partition("/")
-        folder = f"/{path.strip('/')}/".replace("//", "/")
-        return cls(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/", folder)
+_ENTRY = "relative_path string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
+_FOOTER = """
+    relative_path string, row_count bigint, footer array<struct<name string, type string>>,
+    fault string
+"""
+# The names that Spark's readers skip: markers such as _SUCCESS and anything hidden.
+_NO_DATA_FILE = r"(^|/)(\.|_[^/=]*(/|\z))"
 
 
 def list_files(
@@ -74,20 +62,18 @@ def _walk(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     A task descends into a limited number of subfolders itself and hands the rest to the next
     job, so a small tree takes one job and a large one fans out over the cluster.
     """
-    location = ArrowRoot.of(spark, root)
-    store_uri, root_folder, descents = location.store_uri, location.folder, DESCENTS_PER_TASK
+    open_root, descents = task_access(spark, root), DESCENTS_PER_TASK
+    names = ["relative_path", "is_folder", "size_bytes", "modified_at"]
+    types = [pyarrow.string(), pyarrow.bool_(), pyarrow.int64(), pyarrow.timestamp("us")]
 
     def list_folders(batches):
-        import pyarrow
-        from pyarrow import fs
-
-        store, store_path = fs.FileSystem.from_uri(store_uri)
-        base = store_path.rstrip("/") + root_folder
+        store, base = open_root()
         queue = [folder for batch in batches for folder in batch.column(0).to_pylist()]
         most_folders = len(queue) + descents
         for folder in queue:
             entries = []
-            for found in store.get_file_info(fs.FileSelector(base + folder, allow_not_found=True)):
+            selector = fs.FileSelector(base + folder, allow_not_found=True)
+            for found in store.get_file_info(selector):
                 path = f"{folder}/{found.base_name}" if folder else found.base_name
                 is_folder = found.type == fs.FileType.Directory
                 if not path.startswith(prefix):
@@ -95,15 +81,13 @@ def _walk(spark: SparkSession, root: str, prefix: str) -> DataFrame:
                 if is_folder and len(queue) < most_folders:
                     queue.append(path)
                 else:
-                    entries.append((path, is_folder, found.size or 0, (found.mtime_ns or 0) // 1000))
+                    microseconds = (found.mtime_ns or 0) // 1000
+                    entries.append((path, is_folder, found.size or 0, microseconds))
             if entries:
-                types = (pyarrow.string(), pyarrow.bool_(), pyarrow.int64(), pyarrow.timestamp("us"))
-                yield pyarrow.record_batch(
-                    list(map(pyarrow.array, zip(*entries), types)),
-                    names=["relative_path", "is_folder", "size_bytes", "modified_at"],
-                )
+                yield pyarrow.record_batch(list(map(pyarrow.array, zip(*entries), types)), names)
 
-    folders = spark.range(1, numPartitions=1).select(F.lit(prefix.rpartition("/")[0]).alias("folder"))
+    start = F.lit(prefix.rpartition("/")[0])
+    folders = spark.range(1, numPartitions=1).select(start.alias("relative_path"))
     files = []
     while True:
         entries, left = materialize_measured(
@@ -112,47 +96,58 @@ def _walk(spark: SparkSession, root: str, prefix: str) -> DataFrame:
         files.append(entries.where(~F.col("is_folder")))
         if not left["folders"]:
             return reduce(DataFrame.unionByName, files)
-        folders = _spread_paths(entries.where("is_folder"), left["folders"])
+        folders = spread_paths(entries.where("is_folder").select("relative_path"), left["folders"])
 
 
-def _spread_paths(entries: DataFrame, count: int) -> DataFrame:
+def spread_paths(paths: DataFrame, count: int) -> DataFrame:
     """Size tasks by the number of requests; the bytes of a path say nothing about its cost."""
-    cores = entries.sparkSession.sparkContext.defaultParallelism
+    cores = paths.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(count, cores), count // _PATHS_PER_TASK)
-    return entries.select("relative_path").repartition(tasks, "relative_path")
+    return paths.repartition(tasks, *paths.columns)
 
 
-def read_footers(spark: SparkSession, root: str) -> DataFrame:
-    """The schema and declared row count of every data file under ``root``, from its footer.
+def try_read_footers(files: DataFrame, root: str) -> DataFrame:
+    """Open the footers of the data files in a manifest of ``root``, without reading any rows.
 
-    Returns ``relative_path``, ``row_count`` and ``footer``, the columns' names and Spark types in
-    order. Files that Spark would skip (hidden names and markers) are skipped; any other file
-    that is not readable Parquet fails the job.
+    Returns ``relative_path``, the declared ``row_count`` and ``footer``, the columns' names and
+    Spark types in order. For a file that is not readable Parquet, ``fault`` says why instead.
     """
-    location = ArrowRoot.of(spark, root)
-    store_uri, root_folder = location.store_uri, location.folder
+    open_root = task_access(files.sparkSession, root)
+    entry = pyarrow.struct({"name": pyarrow.string(), "type": pyarrow.string()})
+    schema = pyarrow.schema(
+        {
+            "relative_path": pyarrow.string(),
+            "row_count": pyarrow.int64(),
+            "footer": pyarrow.list_(entry),
+            "fault": pyarrow.string(),
+        }
+    )
 
     def open_footers(batches):
-        import pyarrow
-        from pyarrow import fs, parquet
-        from pyspark.sql.pandas.types import from_arrow_type
+        store, base = open_root()
 
         def describe(path):
             try:
                 metadata = parquet.read_metadata(base + path, filesystem=store)
             except (OSError, pyarrow.ArrowException) as error:
-                raise OSError(f"unreadable Parquet file {path}: {error}") from error
+                return {"relative_path": path, "fault": f"unreadable Parquet file {path}: {error}"}
             footer = [
                 {"name": field.name, "type": from_arrow_type(field.type, True).simpleString()}
                 for field in metadata.schema.to_arrow_schema()
             ]
             return {"relative_path": path, "row_count": metadata.num_rows, "footer": footer}
 
-        store, store_path = fs.FileSystem.from_uri(store_uri)
-        base = store_path.rstrip("/") + root_folder
         for batch in batches:
-            yield pyarrow.RecordBatch.from_pylist(list(map(describe, batch.column(0).to_pylist())))
+            described = [describe(path) for path in batch.column(0).to_pylist()]
+            yield pyarrow.RecordBatch.from_pylist(described, schema)
 
-    hidden = F.col("relative_path").rlike(r"(^|/)(\.|_[^/=]*(/|\z))")
-    files = list_files(spark, root).where(~hidden)
-    return _spread_paths(files, files.count()).mapInArrow(open_footers, _FOOTER)
+    holds_data = (F.col("size_bytes") > 0) & ~F.col("relative_path").rlike(_NO_DATA_FILE)
+    paths = files.where(holds_data).select("relative_path")
+    return spread_paths(paths, paths.count()).mapInArrow(open_footers, _FOOTER)
+
+
+def read_footers(spark: SparkSession, root: str) -> DataFrame:
+    """``try_read_footers`` for a whole dataset, in which an unreadable file fails the job."""
+    footers = try_read_footers(list_files(spark, root), root)
+    readable_or_fail = F.assert_true(F.col("fault").isNull(), F.col("fault")).isNull()
+    return footers.where(readable_or_fail).drop("fault")

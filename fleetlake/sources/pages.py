@@ -130,14 +130,8 @@ def read_page_files(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.text(location, wholetext=True)
 
 
-def stream_page_files(spark: SparkSession, location: str, files_per_batch: int) -> DataFrame:
-    """``read_page_files`` as a stream that takes the oldest unread files first."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(location, wholetext=True)
-
-
 def page_file_records(files: DataFrame, endpoint: Endpoint, fields: str) -> DataFrame:
-    """One row per listed ``record``, with ``page_file`` and ``page_kind``.
+    """One row per listed ``record``, with ``page_file``, ``page_kind`` and ``opens_page``.
 
     A page without records keeps one row with a null record, so that faults show up in the same
     pass. A page whose records do not fit the declared ``fields`` is broken.
@@ -149,8 +143,10 @@ def page_file_records(files: DataFrame, endpoint: Endpoint, fields: str) -> Data
     )
     records = F.col("document")[endpoint.list_key]
     kind = _page_kind(body, F.col("document").isNotNull(), records, endpoint)
-    return with_computed(pages, page_kind=kind).select(
-        "page_file",
-        "page_kind",
-        F.explode_outer(F.when(F.col("page_kind") == "data", records)).alias("record"),
+    listed = F.posexplode_outer(F.when(F.col("page_kind") == "data", records))
+    return (
+        with_computed(pages, page_kind=kind)
+        .select("page_file", "page_kind", listed.alias("position", "record"))
+        .withColumn("opens_page", F.coalesce("position", F.lit(0)) == 0)
+        .drop("position")
     )

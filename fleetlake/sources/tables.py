@@ -128,3 +128,18 @@ CRAWL_RUNS = RawTable(
 )
 
 ROLE_LINES = RawTable("role_lines", "line_no bigint, line_text string")
+
+RAW_TABLES = (
+    QUOTES,
+    BRANCHES,
+    VEHICLE_GROUPS,
+    PRICE_MONITORING,
+    BOARDS,
+    ISSUES,
+    OUTAGES,
+    AVAILABILITY,
+    API_PAGES,
+    LAKE_FILES,
+    CRAWL_RUNS,
+    ROLE_LINES,
+)

@@ -58,7 +58,7 @@ class UpsertTable:
             return [int(name.removeprefix(kind)) for name in names if name.startswith(kind)]
 
         covered = max(batch_ids("snapshot-"), default=-1)
-        current = [f"changes-{batch_id}" for batch_id in batch_ids("changes-") if batch_id > covered]
+        current = [f"changes-{number}" for number in batch_ids("changes-") if number > covered]
         if covered >= 0:
             current.append(f"snapshot-{covered}")
         reader = self.spark.read.schema(StructType(list(self.schema)).add("batch_id", "long"))

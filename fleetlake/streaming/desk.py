@@ -11,10 +11,15 @@ from fleetlake.operators.intervals import merge_intervals
 from fleetlake.plans.evaluation import cached
 from fleetlake.plans.metrics import JobResult, finished
 from fleetlake.sinks.tables import quarantine_of
-from fleetlake.sources.pages import stream_page_files
 from fleetlake.sources.tables import AVAILABILITY, OUTAGES
 from fleetlake.streaming.batch_tables import UpsertTable, append_batch, read_appended
-from fleetlake.streaming.running import FILES_PER_BATCH, arriving_rows, drain, first_arrivals
+from fleetlake.streaming.running import (
+    FILES_PER_BATCH,
+    arriving_pages,
+    arriving_rows,
+    drain,
+    first_arrivals,
+)
 
 
 def append_outages(
@@ -27,7 +32,7 @@ def append_outages(
     """
     kind = F.col("page_kind")
     landed = (
-        PAGED_OUTAGES.rows_of(stream_page_files(spark, source, files_per_batch))
+        PAGED_OUTAGES.rows_of(arriving_pages(spark, source, files_per_batch))
         .where(kind != "empty")
         .withColumn("faulty_page", F.when(kind != "data", F.concat_ws(" page ", kind, "page_file")))
         .drop(*PAGE_COLUMNS)
@@ -77,8 +82,8 @@ def detect_outage_bursts(
     """Find each service's bursts: outages that begin at most ``max_gap_minutes`` after another.
 
     The stream counts each outage once and stores it condensed into time slots of that length,
-    since all outages of a slot belong to one burst. Neighbouring slots are joined when the table is
-    read, so a late outage can still merge two bursts without any stored row being withdrawn.
+    since all outages of a slot belong to one burst. Neighbouring slots are joined when the table
+    is read, so a late outage can still merge two bursts without any stored row being withdrawn.
     """
     beginnings = (
         arriving_rows(spark, OUTAGES, source, files_per_batch)
@@ -89,7 +94,11 @@ def detect_outage_bursts(
     def in_slots(events: DataFrame) -> DataFrame:
         return (
             events.groupBy("cmdb_ci", F.window("began", f"{max_gap_minutes} minutes"))
-            .agg(F.min("began").alias("begin"), F.max("began").alias("end"), F.count("*").alias("members"))
+            .agg(
+                F.min("began").alias("begin"),
+                F.max("began").alias("end"),
+                F.count("*").alias("members"),
+            )
             .drop("window")
         )
 
@@ -99,7 +108,7 @@ def detect_outage_bursts(
     batches = drain(first_arrivals(beginnings, *beginnings.columns), target, write_batch)
     slots = read_appended(spark, target, in_slots(beginnings).schema)
     bursts = (
-        merge_intervals(slots, ["cmdb_ci"], max_gap_minutes * 60, sample_from=slots)
+        merge_intervals(slots, ["cmdb_ci"], max_gap_minutes * 60)
         .where(F.col("members") > 1)
         .select(
             "cmdb_ci",

@@ -17,6 +17,15 @@ from fleetlake.sources.tables import QUOTES
 from fleetlake.streaming.batch_tables import UpsertTable
 from fleetlake.streaming.running import FILES_PER_BATCH, arriving_rows, drain
 
+# All that the hourly monitor needs of a quote.
+MONITORED_COLUMNS = (
+    "competitor",
+    "shop_date_time",
+    "created_at",
+    "original_price",
+    "converted_price",
+)
+
 
 def track_best_offers(
     spark: SparkSession, source: str, target: str, files_per_batch: int = FILES_PER_BATCH
@@ -45,6 +54,7 @@ def monitor_quote_hours(
     is_late = F.col("created_at") - F.col("shop_date_time") > F.expr("INTERVAL 24 HOURS")
     hours = (
         arriving_rows(spark, QUOTES, source, files_per_batch)
+        .select(*MONITORED_COLUMNS)
         .groupBy("competitor", F.window("shop_date_time", "1 hour")["start"].alias("window_start"))
         .agg(
             F.count("*").alias("quotes"),

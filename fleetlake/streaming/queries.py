@@ -4,65 +4,57 @@ Each replays a whole table as arriving files, in several batches, and returns th
 that the stream leaves behind.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.desk.landing import PAGED_OUTAGES
-from fleetlake.plans.metrics import JobResult
 from fleetlake.plans.scratch import scratch_folder
 from fleetlake.sinks.pages import PAGE_ROWS
-from fleetlake.sources.tables import AVAILABILITY, ISSUES, LAKE_FILES, OUTAGES, QUOTES, RawTable
+from fleetlake.sources.tables import AVAILABILITY, ISSUES, LAKE_FILES, OUTAGES, QUOTES
 from fleetlake.streaming import desk, files, prices, tracker
-from fleetlake.streaming.replay import per_batch, replay
+from fleetlake.streaming.replay import backfill, per_batch
+from fleetlake.streaming.running import FILES_PER_BATCH
 
 BATCHES = 3
 
 
 def stream_best_offer(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The best quote per offer, kept current while price files arrive."""
-    return _backfill(prices.track_best_offers, QUOTES, spark, data_dir, batches)
+    return backfill(spark, prices.track_best_offers, QUOTES, data_dir, batches)
 
 
 def stream_quote_windows(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The price feed per seller and hour of observation, late loads included."""
-    return _backfill(prices.monitor_quote_hours, QUOTES, spark, data_dir, batches)
+    columns = prices.MONITORED_COLUMNS
+    return backfill(spark, prices.monitor_quote_hours, QUOTES, data_dir, batches, columns)
 
 
 def stream_outage_ingest(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The outage table, appended page by page with each version exactly once."""
     work = scratch_folder(spark, "stream")
     outages = OUTAGES.load(spark, data_dir)
-    page_rows = min(PAGE_ROWS, per_batch(outages.count(), batches))
+    page_rows = per_batch(outages.count(), batches, PAGE_ROWS)
     pages = PAGED_OUTAGES.land(outages, f"{work}/pages", page_rows)
-    return desk.append_outages(spark, f"{work}/pages", f"{work}/table", per_batch(pages, batches)).rows
+    files_per_batch = per_batch(pages, batches, FILES_PER_BATCH)
+    return desk.append_outages(spark, f"{work}/pages", f"{work}/table", files_per_batch).rows
 
 
 def stream_availability_upsert(
     spark: SparkSession, data_dir: str, batches: int = BATCHES
 ) -> DataFrame:
     """The full availability history, maintained from a stream of recalculated records."""
-    return _backfill(desk.upsert_availability, AVAILABILITY, spark, data_dir, batches)
+    return backfill(spark, desk.upsert_availability, AVAILABILITY, data_dir, batches)
 
 
 def stream_outage_bursts(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Flapping services: bursts of outages that begin within an hour of each other."""
-    return _backfill(desk.detect_outage_bursts, OUTAGES, spark, data_dir, batches)
+    return backfill(spark, desk.detect_outage_bursts, OUTAGES, data_dir, batches)
 
 
 def stream_file_matching(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Every delivery's state, from input, output and error notifications in any order."""
-    return _backfill(files.track_deliveries, LAKE_FILES, spark, data_dir, batches)
+    return backfill(spark, files.track_deliveries, LAKE_FILES, data_dir, batches)
 
 
 def stream_status_history(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The status history, kept current while fresh copies of issues arrive."""
-    return _backfill(tracker.track_status_history, ISSUES, spark, data_dir, batches)
-
-
-def _backfill(
-    job: Callable[..., JobResult], table: RawTable, spark: SparkSession, data_dir: str, batches: int
-) -> DataFrame:
-    work = scratch_folder(spark, "stream")
-    files_per_batch = replay(table.load(spark, data_dir), f"{work}/arrivals", batches)
-    return job(spark, f"{work}/arrivals", f"{work}/table", files_per_batch).rows
+    return backfill(spark, tracker.track_status_history, ISSUES, data_dir, batches)

@@ -1,24 +1,48 @@
-"""Turning a stored table into arriving files, to backfill a stream from it."""
+"""Backfilling a stream from a stored table."""
 
 import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.sinks.tables import FileFormat, publish
+from fleetlake.plans.metrics import JobResult
+from fleetlake.plans.scratch import scratch_folder
+from fleetlake.sinks.tables import FileFormat, write_files
+from fleetlake.sources.tables import RawTable
+from fleetlake.streaming.running import FILES_PER_BATCH
 
 _LEAST_ROWS_PER_TASK = 20_000
 
 
-def per_batch(total: int, batches: int) -> int:
+def backfill(
+    spark: SparkSession,
+    job: Callable[[SparkSession, str, str, int], JobResult],
+    table: RawTable,
+    data_dir: str,
+    batches: int,
+    columns: Sequence[str] = ("*",),
+) -> DataFrame:
+    """Run a streaming job over a whole table in about that many batches; return what it stores.
+
+    The stream reads the table's own files. Only a table with fewer files than batches is first
+    copied into smaller ones, with the ``columns`` that the job reads.
+    """
+    work, source = scratch_folder(spark, "stream"), table.location(data_dir)
+    if len(table.read(spark, source).inputFiles()) < batches:
+        source = f"{work}/arrivals"
+        _write_smaller_files(table.load(spark, data_dir).select(*columns), source, batches)
+    files = len(table.read(spark, source).inputFiles())
+    return job(spark, source, f"{work}/table", per_batch(files, batches, FILES_PER_BATCH)).rows
+
+
+def per_batch(total: int, batches: int, at_most: float = math.inf) -> int:
     """How many rows or files each of that many batches has to take."""
-    return max(1, math.ceil(total / batches))
+    return max(1, min(math.ceil(total / batches), at_most))
 
 
-def replay(rows: DataFrame, folder: str, batches: int) -> int:
-    """Write the rows as enough Parquet files for that many batches; return the files per batch."""
+def _write_smaller_files(rows: DataFrame, folder: str, batches: int) -> None:
     batch_rows = per_batch(rows.count(), batches)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks_per_batch = min(cores, math.ceil(batch_rows / _LEAST_ROWS_PER_TASK))
-    file_rows = math.ceil(batch_rows / tasks_per_batch)
-    written = publish(rows, folder, file_format=FileFormat("parquet", {"maxRecordsPerFile": file_rows}))
-    return per_batch(len(written.read().inputFiles()), batches)
+    options = {"maxRecordsPerFile": math.ceil(batch_rows / tasks_per_batch)}
+    write_files(rows, folder, file_format=FileFormat("parquet", options))

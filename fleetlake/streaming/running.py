@@ -4,17 +4,31 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fleetlake.filesystem import join_path
 from fleetlake.sources.tables import RawTable
 
 FILES_PER_BATCH = 1000
 
+# By default Spark skips a file that arrives with a modification time of more than a week ago.
+_ANY_FILE_AGE = "36500d"
 
-def arriving_rows(spark: SparkSession, table: RawTable, source: str, files_per_batch: int) -> DataFrame:
+
+def arriving_rows(
+    spark: SparkSession, table: RawTable, source: str, files_per_batch: int
+) -> DataFrame:
     """The Parquet files under ``source`` as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    return _oldest_files_first(spark, files_per_batch).schema(table.schema).parquet(source)
+
+
+def arriving_pages(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
+    """The page files under ``source`` as a stream of one row each."""
+    return _oldest_files_first(spark, files_per_batch).text(source, wholetext=True)
+
+
+def _oldest_files_first(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
 
 
 def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from fleetlake.errors import JobError
 from fleetlake.functions.text import whole_number
 from fleetlake.functions.times import midnight, tracker_time
-from fleetlake.sinks.pages import land_pages
+from fleetlake.sinks.tables import TEXT_FILE_PER_ROW, publish
 from fleetlake.sources.tables import BOARDS
 from fleetlake.tracker.changelog import ON_BOARD, last_copies
 
 LOOK_BACK = timedelta(days=365)
 MAX_BOARDS_PER_RUN = 100_000
+_BOARD_IDS_PER_FILE = 10_000
 
 
 def read_board_config(spark: SparkSession, location: str) -> DataFrame:
@@ -30,7 +31,9 @@ def read_board_config(spark: SparkSession, location: str) -> DataFrame:
 
 def write_board_config(boards: DataFrame, location: str) -> None:
     """Write a table of boards in the form that ``read_board_config`` takes."""
-    land_pages(boards, location, "boards")
+    document = F.to_json(F.struct(F.collect_list(F.struct(*boards.columns)).alias("boards")))
+    files = boards.groupBy(F.floor(F.col("board_id") / _BOARD_IDS_PER_FILE).alias("file_no"))
+    publish(files.agg(document).drop("file_no"), location, file_format=TEXT_FILE_PER_ROW)
 
 
 def configured_ids(boards: DataFrame) -> list[int]:

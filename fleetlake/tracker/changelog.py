@@ -55,7 +55,7 @@ def stays() -> Column:
 
     def entries_of(changes: Column) -> Column:
         opening = entry(changes[0]["from_status"], F.col("issue_fields.created"))
-        later = F.transform(changes, lambda change: entry(change["to_status"], change["changed_at"]))
+        later = F.transform(changes, lambda move: entry(move["to_status"], move["changed_at"]))
         return F.when(F.size(changes) > 0, F.concat(F.array(opening), later))
 
     def closed(entries: Column) -> Column:

@@ -16,7 +16,8 @@ def with_epic_names(issues: DataFrame, all_issues: DataFrame) -> DataFrame:
     An issue that links to an epic takes the name of that epic's last copy in ``all_issues``; one
     without a link keeps its own. Links are followed one step only.
     """
-    linked = lookup(issues.withColumn("epic_key", F.col(EPIC_KEY)), _epics(all_issues), ["epic_key"])
+    linking = issues.withColumn("epic_key", F.col(EPIC_KEY))
+    linked = lookup(linking, _epics(all_issues), ["epic_key"])
     unlinked = F.col("epic_key").isNull()
     name = F.when(unlinked, F.col(EPIC_NAME)).otherwise(F.col("epic.name"))
     source = F.when(unlinked, "own").when(F.col("epic").isNull(), "missing").otherwise("epic")

@@ -127,7 +127,9 @@ def cumulative_flow(issues: DataFrame, first_day: date, last_day: date) -> DataF
     ).where(F.col("since") < F.col("until"))
 
     steps = F.stack(F.lit(2), "since", F.lit(1), "until", F.lit(-1)).alias("day", "step")
-    changes = disjoint.select(*_STATUS, steps).groupBy(*_STATUS, "day").agg(F.sum("step").alias("step"))
+    changes = (
+        disjoint.select(*_STATUS, steps).groupBy(*_STATUS, "day").agg(F.sum("step").alias("step"))
+    )
     by_day = Window.partitionBy(*_STATUS).orderBy("day")
     levels = changes.withColumns(
         {"issue_count": F.sum("step").over(by_day), "next_change": F.lead("day").over(by_day)}

@@ -136,7 +136,8 @@ def expected_durations(issues: DataFrame, split_date: date) -> JobResult:
     )
     new_issues = described.where(F.col("created") >= midnight(split_date))
     if trained_on["issues"]:
-        predict = fit_trait_effects(described.where(is_training), trained_on["issues"], prior_rows=10)
+        training = described.where(is_training)
+        predict = fit_trait_effects(training, trained_on["issues"], prior_rows=10)
         scored, days = predict(new_issues), F.expm1(F.greatest("prediction", F.lit(0)))
     else:
         scored, days = new_issues, F.lit(None).cast("double")

@@ -155,8 +155,9 @@ def validate_issues(
 
     The metrics count the rows per broken rule. Strict mode fails before anything is written.
     """
-    checked, per_rule = materialize_measured(
-        validation.with_violations(ISSUES.read(spark, source)),
+    checked = validation.with_violations(ISSUES.read(spark, source))
+    invalid, per_rule = materialize_measured(
+        checked.where(~validation.is_valid()),
         **{rule: F.count(F.col("violations")[rule]) for rule in validation.rule_breaches()},
     )
     if strict and any(per_rule.values()):
@@ -166,7 +167,7 @@ def validate_issues(
         spark,
         {
             "valid": partial(publish, valid, target),
-            "quarantined": partial(publish, checked.where(~validation.is_valid()), quarantine),
+            "quarantined": partial(publish, invalid, quarantine),
         },
     )
     violations = validation.violation_rows(written["quarantined"].read())
@@ -186,7 +187,9 @@ def import_issue_documents(spark: SparkSession, source: str, target: str) -> Job
     return finished("import_issue_documents", written.read(), rows_written=written.rows_written)
 
 
-def load_issue_statuses(spark: SparkSession, source: str, table: str, load_no: int = 1) -> JobResult:
+def load_issue_statuses(
+    spark: SparkSession, source: str, table: str, load_no: int = 1
+) -> JobResult:
     """Replace the table of issue statuses with every fetched copy."""
     rows = ISSUES.read(spark, source).select(
         "fetch_seq",
@@ -208,7 +211,9 @@ def reload_open_issues(
         status_name="issue_fields.status.name",
         is_open=F.col("issue_fields.resolution.name").isNull(),
     )
-    rows = latest.where("is_open").select("fetch_seq", *ON_BOARD, "status_name", F.lit(load_no).alias("load_no"))
+    rows = latest.where("is_open").select(
+        "fetch_seq", *ON_BOARD, "status_name", F.lit(load_no).alias("load_no")
+    )
     written = replace_partitions(rows, table, "board_id", board_ids)
     return finished("reload_open_issues", written.read(), rows_written=written.rows_written)
 

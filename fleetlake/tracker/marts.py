@@ -14,11 +14,12 @@ from fleetlake.tracker.changelog import (
     sprint_mentions,
     stays,
 )
+from fleetlake.tracker.epics import with_epic_names
 from fleetlake.tracker.fields import ENVIRONMENT, STORY_POINTS
 
 
 def issue_records(issues: DataFrame, boards: DataFrame) -> DataFrame:
-    """The flat issue dimension, from issues that have been given their ``epic_name``.
+    """The flat issue dimension. Issues that bring no ``epic_name`` find it among each other.
 
     Every fetched copy stays a row, but all copies show the active sprint of the last one.
     """
@@ -49,8 +50,11 @@ def issue_records(issues: DataFrame, boards: DataFrame) -> DataFrame:
         "edir_project_key": fields["project"]["key"],
     }
     active = last_copies(issues, ON_BOARD, active_sprint_id=active_sprint(sprint_mentions()))
+    copies = issues if "epic_name" in issues.columns else with_epic_names(issues, issues)
     placed = lookup(
-        issues.withColumn("status_id", status_id()), status_columns(boards), ["board_id", "status_id"]
+        copies.withColumn("status_id", status_id()),
+        status_columns(boards),
+        ["board_id", "status_id"],
     )
     return lookup(placed, active.drop("fetch_seq"), ON_BOARD).select(named(columns))
 

@@ -23,8 +23,10 @@ def board_marts_run(
     return _run_marts(spark, data_dir, run_date, scratch_folder(spark, "tracker"))
 
 
-def board_marts_rebuild(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Build the four mart tables anew from the raw snapshots alone, and count what each board got."""
+def board_marts_rebuild(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Build the four mart tables anew from the raw snapshots alone, and count each board's rows."""
     work = scratch_folder(spark, "tracker")
     _run_marts(spark, data_dir, run_date, work)
     rebuilt = jobs.rebuild_board_marts(spark, f"{work}/config", f"{work}/raw", f"{work}/rebuilt")
@@ -63,9 +65,8 @@ def issue_sprint_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def issue_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 19-column issue dimension, flattened from the nested issues."""
-    issues = ISSUES.load(spark, data_dir)
-    named_issues = epics.with_epic_names(issues, issues)
-    return _written(marts.issue_records(named_issues, BOARDS.load(spark, data_dir)), jobs.ISSUE_TABLE)
+    records = marts.issue_records(ISSUES.load(spark, data_dir), BOARDS.load(spark, data_dir))
+    return _written(records, jobs.ISSUE_TABLE)
 
 
 def issue_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

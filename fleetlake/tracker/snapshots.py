@@ -32,7 +32,9 @@ _ISSUE_SCHEMA = f"{ISSUES.schema}, epic_name string"
 _SPRINT_SCHEMA = f"page_id bigint, position int, board_id bigint, {SPRINT_FIELDS}"
 
 
-def write_snapshot(rows: DataFrame, target: str, board_ids: Iterable[int] | None = None) -> Published:
+def write_snapshot(
+    rows: DataFrame, target: str, board_ids: Iterable[int] | None = None
+) -> Published:
     """Replace the snapshot of issues or sprints: all of it, or that of the given boards."""
     records = _converted(rows, _in_source_names(rows.schema))
     if board_ids is None:
@@ -40,7 +42,9 @@ def write_snapshot(rows: DataFrame, target: str, board_ids: Iterable[int] | None
     return replace_partitions(records, target, "board_id", board_ids, JSON_LINES)
 
 
-def read_issue_snapshot(spark: SparkSession, location: str, board_id: int | None = None) -> DataFrame:
+def read_issue_snapshot(
+    spark: SparkSession, location: str, board_id: int | None = None
+) -> DataFrame:
     """The issues of all boards or of one, shaped like the raw table plus ``epic_name``.
 
     The epic's name is archived with its issues because the epic may be out of every board's scope.
@@ -63,17 +67,16 @@ def read_issue_documents(spark: SparkSession, location: str) -> DataFrame:
     """
     schema = StructType.fromDDL(ISSUES.schema)
     sent = _in_source_names(schema)
-    issue = StructType([StructField("id", StringType()), sent["key"], sent["fields"], sent["changelog"]])
+    parts = ("key", "fields", "changelog")
+    issue = StructType([StructField("id", StringType()), *[sent[part] for part in parts]])
     documents = spark.read.schema(StructType().add("issues", ArrayType(issue))).json(
         location, multiLine=True, mode="FAILFAST"
     )
     board_id = F.substring_index("_metadata.file_name", ".", 1).cast("bigint")
-    issues = documents.select(board_id.alias("board_id"), F.posexplode("issues").alias("place", "issue"))
-    fetch_seq = F.shiftleft("board_id", 32) + F.col("place")
-    rows = issues.select(
-        fetch_seq.alias("fetch_seq"), "issue.id", "board_id", "issue.key", "issue.fields", "issue.changelog"
-    )
-    return _converted(rows, schema)
+    listed = documents.select(board_id.alias("board_id"), F.posexplode("issues"))
+    fetch_seq = F.shiftleft("board_id", 32) + F.col("pos")
+    issues = listed.select(fetch_seq.alias("fetch_seq"), "board_id", "col.*")
+    return _converted(issues.select(sent.names), schema)
 
 
 def issue_inventory(issues: DataFrame) -> DataFrame:
@@ -106,12 +109,10 @@ def _in_source_names(data_type: DataType) -> DataType:
     if isinstance(data_type, ArrayType):
         return ArrayType(_in_source_names(data_type.elementType))
     if isinstance(data_type, StructType):
-        return StructType(
-            [
-                StructField(_SOURCE_NAMES.get(field.name, field.name), _in_source_names(field.dataType))
-                for field in data_type
-            ]
-        )
+        renamed = StructType()
+        for field in data_type:
+            renamed.add(_SOURCE_NAMES.get(field.name, field.name), _in_source_names(field.dataType))
+        return renamed
     return data_type
 
 

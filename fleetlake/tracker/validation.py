@@ -22,7 +22,7 @@ def rule_breaches() -> dict[str, Column]:
     return {
         "summary": fields["summary"].isNull().cast("int"),
         "project": fields["project"]["key"].isNull().cast("int"),
-        "name": nameless(singles) + nameless(fields["components"]) + nameless(fields["fix_versions"]),
+        "name": sum(map(nameless, [singles, fields["components"], fields["fix_versions"]])),
         "priority_id": lacks(fields["priority"], "id").cast("int"),
         "environment": lacks(fields["customfield_11115"], "value").cast("int"),
         "histories": lacks(log, "histories").cast("int"),
