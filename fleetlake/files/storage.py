@@ -12,7 +12,8 @@ from fleetlake.errors import JobError
 from fleetlake.filesystem import task_access
 from fleetlake.plans.metrics import JobResult, finished
 from fleetlake.plans.scratch import materialize_measured
-from fleetlake.sinks.tables import replace_partitions
+from fleetlake.sinks.staging import is_published
+from fleetlake.sinks.tables import publish
 from fleetlake.sources.manifest import list_files, spread_paths, try_read_footers
 from fleetlake.sources.tables import LAKE_FILES
 
@@ -31,7 +32,10 @@ def list_bucket(
         .withColumn("bucket_name", F.lit(bucket))
         .to(StructType.fromDDL(LAKE_FILES.schema))
     )
-    written = replace_partitions(objects, listing, "bucket_name", [bucket])
+    if is_published(spark, listing):
+        other_buckets = LAKE_FILES.read(spark, listing).where(F.col("bucket_name") != bucket)
+        objects = objects.unionByName(other_buckets)
+    written = publish(objects, listing)
     return finished("list_bucket", written.read(), objects=written.rows_written)
 
 

@@ -277,9 +277,8 @@ def _lake_files(dice: Dice) -> list[Record]:
             + ["processed", "hold", "legacy-in", "legacy-out", "prices-prod", "prices-dev"]
         )
         top = dice.mostly(dice.one_of("quotes/", "trips/", "cars/"), "", "/", 'a "b".é/')
-        stem = dice.one_of("a_LIST_", "b-b", "c") + dice.one_of(
-            "", "-1", "2025-01-07", "2025-02-30 2025-01-07", "2024_12_31", "9999_12_31", "2023_02_29"
-        )
+        dates = ("2025-01-07", "2025-02-30 2025-01-07", "2024_12_31", "9999_12_31", "2023_02_29")
+        stem = dice.one_of("a_LIST_", "b-b", "c") + dice.one_of("", "-1", *dates)
         name = dice.rarely(stem + dice.one_of(".csv", "_timestamp=1.csv", "_timestamp=2"), "")
         error_prefix = dice.mostly("", "ERROR/") if top == "trips/" else ""
         footer = dice.rarely([_column(dice) for _ in range(dice.randint(0, 4))], None)
