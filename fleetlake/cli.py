@@ -7,6 +7,7 @@ import argparse
 import inspect
 import json
 import logging
+import os
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -27,7 +28,7 @@ from fleetlake.plans.metrics import JobResult
 from fleetlake.pricing import jobs as price_jobs
 from fleetlake.pricing import queries as price_queries
 from fleetlake.quality import queries as quality_queries
-from fleetlake.session import build_session
+from fleetlake.session import build_session, local_settings
 from fleetlake.sinks.tables import CSV, JSON_LINES, PARQUET, publish
 from fleetlake.sources.manifest import list_files
 from fleetlake.streaming import desk as desk_streams
@@ -110,12 +111,17 @@ _VALUE_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. A job prints its metrics as JSON; a query shows or saves its rows."""
     options = vars(build_parser().parse_args(argv))
-    command, master = options.pop("command"), options.pop("master")
+    command, local_memory = options.pop("command"), options.pop("local")
     save_to, save_as = options.pop("save_to"), options.pop("save_as")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fleetlake").setLevel(logging.INFO)
+    if local_memory:
+        settings = local_settings(os.cpu_count(), local_memory)
+        spark = build_session(command.__name__, "local[*]", settings)
+    else:
+        spark = build_session(command.__name__)
     try:
-        result = command(build_session(command.__name__, master), **options)
+        result = command(spark, **options)
     except JobError as error:
         print(f"{command.__name__} failed: {error}", file=sys.stderr)
         return 1
@@ -147,7 +153,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     _, *parameters = inspect.signature(function).parameters.values()
     for parameter in parameters:
         command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option_settings(parameter))
-    command.add_argument("--master", help="Spark master; by default that of spark-submit")
+    command.add_argument("--local", metavar="MEMORY", help="run on this machine, with 8g or so")
     command.add_argument("--save-to", help="location at which to publish the returned rows")
     command.add_argument("--save-as", choices=_FORMATS, default=PARQUET.name)
 

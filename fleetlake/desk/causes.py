@@ -22,6 +22,9 @@ from fleetlake.plans.scratch import materialize, materialize_measured
 _HOST = r"(?:https?://|\bhost=)([a-z0-9-]++)"
 _NOT_PART_OF_SYMPTOM = r"(?U)(?<!\S)(?:(?:at\s++)?https?://|[^\s=]*+=)\S*+|\([^()]*+\)"
 
+# A table that spans little more than one incident would make that incident look ordinary.
+_LEAST_HISTORY_SECONDS = 90 * 86_400
+
 
 def cause_groups(
     outages: DataFrame, max_gap_seconds: int = 6 * 3600, chance: float = 0.01
@@ -39,13 +42,12 @@ def cause_groups(
             symptom=_symptom(F.lower("short_description")),
             machines=_machines(F.lower("short_description")),
         ),
-        seconds=seconds_between(F.min("begin_utc"), F.max("begin_utc")),
         # The central nine tenths are a measure of length that a mistyped year cannot stretch.
         central_seconds=seconds_between(
             F.percentile_approx("begin_utc", 0.05), F.percentile_approx("begin_utc", 0.95)
         ),
     )
-    history_seconds = min(history["seconds"] or 0, (history["central_seconds"] or 0) / 0.9)
+    history_seconds = max((history["central_seconds"] or 0) / 0.9, _LEAST_HISTORY_SECONDS)
     links = _unlikely_neighbours(described, max_gap_seconds, chance * history_seconds)
     components = connected_components(links).withColumnRenamed("node", "outage_number")
     members = materialize(

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.files.deliveries import Buckets, delivery_files, has_role
+from fleetlake.files.deliveries import DeliveryScope, delivery_files, has_role
 from fleetlake.functions.columns import named
 from fleetlake.functions.object_keys import file_name, top_folder
 from fleetlake.functions.times import midnight
@@ -13,14 +13,14 @@ from fleetlake.operators.joins import lookup
 from fleetlake.operators.ordered import OrderedGroups, group_sum, row_number
 
 
-def backlog_queue(listing: DataFrame, buckets: Buckets = Buckets()) -> DataFrame:
+def backlog_queue(listing: DataFrame, scope: DeliveryScope = DeliveryScope()) -> DataFrame:
     """Every feed's backlog, numbered by ``queue_no`` in key order, with its ``backlog_files``.
 
     An input is in the backlog if its feed has no output with its stem and its key is not on
     hold. In a feed that keeps error copies, only inputs that have one count: the others are
     taken to be still on their way.
     """
-    files = delivery_files(listing, buckets)
+    files = delivery_files(listing, scope)
     inputs = files.where(has_role("input")).select("object_key", "feed", "stem", "size_bytes")
     traces = (
         files.where(~has_role("input"))
@@ -30,7 +30,7 @@ def backlog_queue(listing: DataFrame, buckets: Buckets = Buckets()) -> DataFrame
     feeds_with_errors = (
         files.where(has_role("error")).select("feed", F.lit(True).alias("keeps_errors")).distinct()
     )
-    held = listing.where(F.col("bucket_name") == buckets.hold).select("object_key")
+    held = listing.where(F.col("bucket_name") == scope.hold).select("object_key")
 
     traced = lookup(inputs, traces, ["feed", "stem"])
     unprocessed = traced.where(~F.col("has_output").eqNullSafe(True))

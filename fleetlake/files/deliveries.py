@@ -1,5 +1,6 @@
 """Deliveries: input files, their outputs and their error copies, matched by feed and stem."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,34 +15,37 @@ ERROR_PREFIX = "ERROR/"
 
 
 @dataclass(frozen=True)
-class Buckets:
+class DeliveryScope:
     inbound: str = "inbound"
     """Holds the inputs and, under ``ERROR/``, copies of those that failed."""
     processed: str = "processed"
     """Holds the outputs."""
     hold: str = "hold"
     """Holds the keys of inputs that must not be sent again."""
+    feeds: Sequence[str] = ()
+    """The feeds to look at; by default all."""
 
 
-def delivery_files(listing: DataFrame, buckets: Buckets = Buckets()) -> DataFrame:
+def delivery_files(listing: DataFrame, scope: DeliveryScope = DeliveryScope()) -> DataFrame:
     """The objects that belong to a delivery, with ``feed``, ``stem`` and ``role``.
 
     The role is input, output or error. An empty file is no input, but still counts as an output
     or error copy.
     """
     key, bucket = F.col("object_key"), F.col("bucket_name")
-    is_error = (bucket == buckets.inbound) & key.startswith(ERROR_PREFIX)
+    is_error = (bucket == scope.inbound) & key.startswith(ERROR_PREFIX)
     role = (
         F.when(is_error, "error")
-        .when(bucket == buckets.processed, "output")
+        .when(bucket == scope.processed, "output")
         .when(F.col("size_bytes") > 0, "input")
     )
     feed_key = F.when(is_error, F.substr(key, F.lit(len(ERROR_PREFIX) + 1))).otherwise(key)
-    return (
-        listing.where(bucket.isin(buckets.inbound, buckets.processed))
+    files = (
+        listing.where(bucket.isin(scope.inbound, scope.processed))
         .withColumns({"feed": top_folder(feed_key), "stem": stem(key), "role": role})
         .where(F.col("role").isNotNull())
     )
+    return files.where(F.col("feed").isin(*scope.feeds)) if scope.feeds else files
 
 
 def has_role(role: str) -> Column:
@@ -71,9 +75,9 @@ def delivery_states(tallies: DataFrame) -> DataFrame:
     return tallies.where(F.col("input_files") > 0).withColumn("file_state", state)
 
 
-def feed_summary(listing: DataFrame, buckets: Buckets = Buckets()) -> DataFrame:
+def feed_summary(listing: DataFrame, scope: DeliveryScope = DeliveryScope()) -> DataFrame:
     """Per feed: arrivals, deliveries sent twice, those without output, and the median delay."""
-    deliveries = delivery_states(tally(delivery_files(listing, buckets))).withColumn(
+    deliveries = delivery_states(tally(delivery_files(listing, scope))).withColumn(
         "delay", seconds_between("first_input", "first_output")
     )
     unprocessed = F.col("output_files") == 0

@@ -1,12 +1,13 @@
 """The jobs that hand backlogs to the file processor, through an outbox of event documents."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.files import backlog
-from fleetlake.files.deliveries import Buckets, delivery_files, has_role
+from fleetlake.files.deliveries import DeliveryScope, delivery_files, has_role
 from fleetlake.filesystem import FileSystem, join_path
 from fleetlake.functions.columns import total
 from fleetlake.plans.metrics import JobResult, finished, measure
@@ -25,9 +26,10 @@ def emit_backlog_events(
     spark: SparkSession,
     listing: str,
     output: str,
-    inbound_bucket: str = Buckets.inbound,
-    processed_bucket: str = Buckets.processed,
-    hold_bucket: str = Buckets.hold,
+    inbound_bucket: str = DeliveryScope.inbound,
+    processed_bucket: str = DeliveryScope.processed,
+    hold_bucket: str = DeliveryScope.hold,
+    feeds: Sequence[str] = (),
     limit: int = 20,
     dry_run: bool = False,
 ) -> JobResult:
@@ -35,27 +37,28 @@ def emit_backlog_events(
 
     The documents are ``output/events/<feed>.json``. Unless this is a dry run, the files are also
     logged in ``output/dispatched``. A file leaves the backlog only when its output appears.
+    ``feeds`` limits the run to the named ones.
     """
-    buckets = Buckets(inbound_bucket, processed_bucket, hold_bucket)
+    scope = DeliveryScope(inbound_bucket, processed_bucket, hold_bucket, feeds)
     objects = LAKE_FILES.read(spark, listing)
     batch, sizes = materialize_measured(
-        backlog.backlog_queue(objects, buckets).where(F.col("queue_no") <= limit),
+        backlog.backlog_queue(objects, scope).where(F.col("queue_no") <= limit),
         backlog=total(F.when(F.col("queue_no") == 1, F.col("backlog_files"))),
         emitted=F.count("*"),
     )
-    documents = backlog.batch_events(backlog.in_batches(batch, limit), buckets.inbound)
+    documents = backlog.batch_events(backlog.in_batches(batch, limit), scope.inbound)
     publish_documents(documents, join_path(output, "events"), document_path("feed"), "event")
     if not dry_run:
         now = F.current_timestamp().alias("dispatched_at")
         write_files(batch.select("object_key", "feed", now), join_path(output, "dispatched"))
 
     counts = measure(
-        delivery_files(objects, buckets),
+        delivery_files(objects, scope),
         inputs=F.count_if(has_role("input")),
         outputs=F.count_if(has_role("output")),
         error_copies=F.count_if(has_role("error")),
     )
-    event = backlog.event_document(F.array(backlog.queue_message(buckets.inbound)))
+    event = backlog.event_document(F.array(backlog.queue_message(scope.inbound)))
     rows = batch.select(
         "object_key", "feed", "queue_no", "size_bytes", "backlog_files", event.alias("event_json")
     )
@@ -96,9 +99,10 @@ def drain_backlog(
     spark: SparkSession,
     listing: str,
     output: str,
-    inbound_bucket: str = Buckets.inbound,
-    processed_bucket: str = Buckets.processed,
-    hold_bucket: str = Buckets.hold,
+    inbound_bucket: str = DeliveryScope.inbound,
+    processed_bucket: str = DeliveryScope.processed,
+    hold_bucket: str = DeliveryScope.hold,
+    feeds: Sequence[str] = (),
     batch_size: int = 10,
     batches_per_wave: int = 100_000,
     max_waves: int | None = None,
@@ -112,8 +116,8 @@ def drain_backlog(
     """
     plan_location, ledger_location = join_path(output, "plan"), join_path(output, "ledger")
     if not is_published(spark, plan_location):
-        buckets = Buckets(inbound_bucket, processed_bucket, hold_bucket)
-        queue = backlog.backlog_queue(LAKE_FILES.read(spark, listing), buckets)
+        scope = DeliveryScope(inbound_bucket, processed_bucket, hold_bucket, feeds)
+        queue = backlog.backlog_queue(LAKE_FILES.read(spark, listing), scope)
         publish(backlog.in_batches(queue, batch_size), plan_location)
     plan = spark.read.schema(_LEDGER_SCHEMA).parquet(plan_location)
     FileSystem(spark, ledger_location).make_folder(ledger_location)

@@ -77,12 +77,13 @@ def _is_real(day: Column) -> Column:
     return F.year(day).between(date.min.year, date.max.year)
 
 
-def listing_after(listing: DataFrame, moves: DataFrame) -> DataFrame:
+def listing_after(listing: DataFrame, bucket: str, moves: DataFrame) -> DataFrame:
     """The listing once the moves are made in key order; a later one overwrites a shared target."""
-    staying = listing.join(moves, ["bucket_name", "object_key"], "left_anti")
+    in_bucket = F.col("bucket_name") == bucket
+    staying = listing.where(in_bucket).join(moves, "object_key", "left_anti")
     arrived = best_rows(moves, ["target_key"], [F.desc("object_key")])
     moved = arrived.withColumn("object_key", F.col("target_key")).select(listing.columns)
-    return moved.unionByName(staying)
+    return moved.unionByName(staying).unionByName(listing.where(~in_bucket))
 
 
 def relayout_by_date(
@@ -127,6 +128,6 @@ def relayout_by_date(
         join_path(reports, "quarantine"): report.where(outcome == "bad_date"),
     }
     if not dry_run:
-        outputs[target] = listing_after(listing, planned.where(outcome == "move"))
+        outputs[target] = listing_after(listing, bucket, planned.where(outcome == "move"))
     concurrently(spark, {place: partial(publish, rows, place) for place, rows in outputs.items()})
     return finished("relayout_by_date", report, **counts)

@@ -32,6 +32,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._store.exists(self._path(path))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether any path matches the glob pattern."""
+        return bool(self._store.globStatus(self._path(pattern)))
+
     def folders(self, path: str) -> list[str]:
         """Names of the folders directly under ``path``."""
         entries = self._store.listStatus(self._path(path))

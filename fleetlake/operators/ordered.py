@@ -38,12 +38,14 @@ class Scan:
 
     inside: Callable[[WindowSpec], Column]
     """Its value over the rows of one slice."""
-    digest: Callable[[Column], Column]
-    """The aggregate that stands for a slice; it is given the ``inside`` column."""
+    digest: Callable[[Column, Column], Column]
+    """The aggregate that stands for a slice, from each row's position and ``inside`` value."""
     across: Callable[[Column, WindowSpec], Column]
     """What a slice takes over from the digests of its group."""
     merge: Callable[[Column, Column], Column]
-    """The result from ``inside`` and ``across``; the latter is null in an uncut group."""
+    """``inside`` and ``across`` combined; the latter is null in an uncut group."""
+    result: Callable[[Column], Column] = as_column
+    """The final form of the combined value."""
 
 
 @dataclass(frozen=True)
@@ -51,8 +53,10 @@ class OrderedGroups:
     """Rows whose groups are cut into slices; several scans share one shuffle."""
 
     sliced: DataFrame
-    keys: tuple[str, ...]
+    keys: Sequence[str]
+    order: Sequence[str]
     is_cut: Column | None
+    """Whether a row's group has several slices; none if no group has."""
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
@@ -63,22 +67,23 @@ class OrderedGroups:
         """
         grouped = rows.withColumn("_group", fingerprint(keys))
         stored, measured = materialize_measured(grouped, count=F.count("*"))
-        placed = stored.withColumn("_position", F.struct("_group", *order))
-        cuts = _choose_cuts(placed, measured["count"])
+        position = F.struct("_group", *order)
+        positions = stored.select(position.alias("position"))
+        cuts = _choose_cuts(positions, measured["count"])
         if not cuts:
-            return cls(placed.withColumn("_slice", F.lit(0)), tuple(keys), None)
+            return cls(stored.withColumn("_slice", F.lit(0)), keys, order, None)
 
         cut_groups = ", ".join({str(cut.group) for cut in cuts})
         is_cut = F.expr(f"_group IN ({cut_groups})")
         cut_list = F.lit("[" + ",".join(cut.position for cut in cuts) + "]")
-        cut_points = F.from_json(cut_list, ArrayType(placed.schema["_position"].dataType))
-        slice_no = _count_not_above(F.sort_array(cut_points), len(cuts), F.col("_position"))
-        sliced = placed.withColumn("_slice", F.when(is_cut, slice_no).otherwise(0))
-        return cls(sliced, tuple(keys), is_cut)
+        cut_points = F.from_json(cut_list, ArrayType(positions.schema["position"].dataType))
+        slice_no = _count_not_above(F.sort_array(cut_points), len(cuts), position)
+        sliced = stored.withColumn("_slice", F.when(is_cut, slice_no).otherwise(0))
+        return cls(sliced, keys, order, is_cut)
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop("_position", "_group", "_slice")
+        return self.sliced.drop("_group", "_slice")
 
     def where(self, condition: Column) -> "OrderedGroups":
         return replace(self, sliced=self.sliced.where(condition))
@@ -86,32 +91,28 @@ class OrderedGroups:
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """Add, or replace, one column per keyword."""
         slice_keys = ["_group", "_slice", *self.keys]
-        in_slice = Window.partitionBy(*slice_keys).orderBy("_position")
-        rows = self.sliced.withColumns(
-            {f"_inside_{name}": scan.inside(in_slice) for name, scan in scans.items()}
-        )
+        in_slice = Window.partitionBy(*slice_keys).orderBy(*self.order)
+        inside = {name: scan.inside(in_slice) for name, scan in scans.items()}
         if self.is_cut is None:
-            rows = rows.withColumns(
-                {
-                    f"_across_{name}": F.lit(None).cast(rows.schema[f"_inside_{name}"].dataType)
-                    for name in scans
-                }
-            )
-        else:
-            # A cut group has one slice more than cuts, so there are at most 2 * MAX_CUTS rows.
-            carried = F.broadcast(self._carried(rows, slice_keys, scans))
-            rows = lookup(rows, carried, slice_keys, match_nulls=True)
+            results = {name: scan.result(inside[name]) for name, scan in scans.items()}
+            return replace(self, sliced=self.sliced.withColumns(results))
+
+        rows = self.sliced.withColumns({f"_inside_{name}": inside[name] for name in scans})
+        # A cut group has one slice more than cuts, so there are at most 2 * MAX_CUTS rows.
+        carried = F.broadcast(self._carried(rows, slice_keys, scans))
         results = {
-            name: scan.merge(F.col(f"_inside_{name}"), F.col(f"_across_{name}"))
+            name: scan.result(scan.merge(F.col(f"_inside_{name}"), F.col(f"_across_{name}")))
             for name, scan in scans.items()
         }
         helpers = [f"_{part}_{name}" for name in scans for part in ("inside", "across")]
-        return replace(self, sliced=rows.withColumns(results).drop(*helpers))
+        joined = lookup(rows, carried, slice_keys, match_nulls=True)
+        return replace(self, sliced=joined.withColumns(results).drop(*helpers))
 
     def _carried(self, rows: DataFrame, slice_keys: list[str], scans: dict[str, Scan]) -> DataFrame:
         """One row per slice of a cut group, with what the group's other slices add to it."""
         digests = {
-            f"_digest_{name}": scan.digest(F.col(f"_inside_{name}")) for name, scan in scans.items()
+            f"_digest_{name}": scan.digest(F.struct(*self.order), F.col(f"_inside_{name}"))
+            for name, scan in scans.items()
         }
         in_group = Window.partitionBy("_group", *self.keys).orderBy("_slice")
         carried = {
@@ -122,9 +123,9 @@ class OrderedGroups:
         return slices.select(*slice_keys, *named(carried))
 
 
-def _choose_cuts(placed: DataFrame, row_count: int) -> list[Row]:
+def _choose_cuts(positions: DataFrame, row_count: int) -> list[Row]:
     """Evenly spaced positions, as JSON text, in the groups that are larger than a slice."""
-    spark = placed.sparkSession
+    spark = positions.sparkSession
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     partitions = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
@@ -134,10 +135,9 @@ def _choose_cuts(placed: DataFrame, row_count: int) -> list[Row]:
         return []
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     sample = (
-        placed.select("_position")
-        .sample(slices * stride / row_count, seed=1)
-        .orderBy("_position")
-        .selectExpr("_position._group AS group", "to_json(_position) AS position")
+        positions.sample(slices * stride / row_count, seed=1)
+        .orderBy("position")
+        .selectExpr("position._group AS group", "to_json(position) AS position")
         .take(MAX_CUTS * stride)
     )
     by_group = groupby(sample, key=lambda sampled: sampled.group)
@@ -163,7 +163,7 @@ def running_sum(value: ColumnOrName) -> Scan:
     """The sum up to and including the row; nulls add nothing."""
     return Scan(
         inside=lambda rows: F.sum(value).over(rows.rowsBetween(*_THROUGH)),
-        digest=lambda _: F.sum(value),
+        digest=lambda *_: F.sum(value),
         across=lambda digest, slices: F.sum(digest).over(slices.rowsBetween(*_BEFORE)),
         merge=lambda inside, across: F.coalesce(inside + across, inside, across),
     )
@@ -173,7 +173,7 @@ def group_sum(value: ColumnOrName) -> Scan:
     """The sum over the row's whole group."""
     return Scan(
         inside=lambda rows: F.sum(value).over(rows.rowsBetween(*_WHOLE)),
-        digest=lambda _: F.sum(value),
+        digest=lambda *_: F.sum(value),
         across=lambda digest, slices: F.sum(digest).over(slices.rowsBetween(*_WHOLE)),
         merge=lambda inside, across: F.coalesce(across, inside),
     )
@@ -183,7 +183,7 @@ def max_before(value: ColumnOrName) -> Scan:
     """The greatest value among the earlier rows."""
     return Scan(
         inside=lambda rows: F.max(value).over(rows.rowsBetween(*_BEFORE)),
-        digest=lambda _: F.max(value),
+        digest=lambda *_: F.max(value),
         across=lambda digest, slices: F.max(digest).over(slices.rowsBetween(*_BEFORE)),
         merge=F.greatest,
     )
@@ -191,10 +191,10 @@ def max_before(value: ColumnOrName) -> Scan:
 
 def last_known(value: ColumnOrName) -> Scan:
     """The row's value or, if that is null, the nearest earlier one that is not."""
-    known_at = F.when(as_column(value).isNotNull(), F.col("_position"))
+    is_known = as_column(value).isNotNull()
     return Scan(
         inside=lambda rows: F.last(value, True).over(rows.rowsBetween(*_THROUGH)),
-        digest=lambda _: F.max_by(value, known_at),
+        digest=lambda position, _: F.max_by(value, F.when(is_known, position)),
         across=lambda digest, slices: F.last(digest, True).over(slices.rowsBetween(*_BEFORE)),
         merge=F.coalesce,
     )
@@ -215,9 +215,10 @@ def _neighbour(value: ColumnOrName, shift: Callable, at_edge: Callable) -> Scan:
     boxed = F.struct(as_column(value).alias("value"))
     return Scan(
         inside=lambda rows: shift(boxed).over(rows),
-        digest=lambda _: at_edge(boxed, "_position"),
+        digest=lambda position, _: at_edge(boxed, position),
         across=lambda digest, slices: shift(digest).over(slices),
-        merge=lambda inside, across: F.coalesce(inside, across)["value"],
+        merge=F.coalesce,
+        result=lambda neighbour: neighbour["value"],
     )
 
 
@@ -227,9 +228,12 @@ def preceding_values(value: ColumnOrName, count: int) -> Scan:
     def newest(values: Column) -> Column:
         return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)
 
+    def last_of_slice(position: Column, inside: Column) -> Column:
+        return F.max_by(newest(F.concat(inside, F.array(value))), position)
+
     return Scan(
         inside=lambda rows: F.collect_list(value).over(rows.rowsBetween(-count, -1)),
-        digest=lambda inside: F.max_by(newest(F.concat(inside, F.array(value))), "_position"),
+        digest=last_of_slice,
         across=lambda digest, slices: F.flatten(
             F.collect_list(digest).over(slices.rowsBetween(-count, -1))
         ),

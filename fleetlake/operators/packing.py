@@ -41,14 +41,11 @@ class PackedTexts:
 
     def unpack(self, rows: DataFrame) -> DataFrame:
         """Replace the packed column by the original ones."""
-        is_json = f"endswith(`{self.name}`, ']')"
         parts = f"""
-            CASE WHEN {is_json} THEN from_json(`{self.name}`, 'array<string>')
-            ELSE split(`{self.name}`, {_SEPARATOR}) END
+            CASE WHEN endswith(`{self.name}`, ']') THEN from_json(`{self.name}`, 'array<string>')
+            ELSE transform(split(`{self.name}`, {_SEPARATOR}), part -> nullif(part, {_NULL_MARK}))
+            END
         """
-        values = [
-            f"if({is_json} OR _parts[{index}] != {_NULL_MARK}, _parts[{index}], NULL) AS `{name}`"
-            for index, name in enumerate(self.columns)
-        ]
+        values = [f"get(_parts, {index}) AS `{name}`" for index, name in enumerate(self.columns)]
         unpacked = rows.withColumn("_parts", F.expr(parts)).selectExpr("*", *values)
         return unpacked.drop("_parts", self.name)

@@ -17,7 +17,6 @@ from fleetlake.pricing.quotes import (
     OFFER_TEXTS,
     PACKED_OFFER_KEY,
     WINDOW_DAYS,
-    in_window,
     is_upcoming,
     packed_best_quotes,
     unpack_offers,
@@ -38,7 +37,7 @@ def store_quotes_by_day(
 
 
 def read_quote_window(spark: SparkSession, run_date: date, source: str) -> DataFrame:
-    """The quotes in the day folders of the run date and the 15 days before it."""
+    """The quotes of the run date and the 15 days before it, from day folders or a flat table."""
     return read_day_window(spark, source, QUOTES.schema, run_date, WINDOW_DAYS)
 
 
@@ -71,7 +70,7 @@ def publish_full_mart(
     branches_table: str = "branches",
     vehicle_groups_table: str = "vehicle_groups",
 ) -> JobResult:
-    """Build the day's price mart from the day folders and replace the published one."""
+    """Build the day's price mart from the last 16 days of quotes and replace the published one."""
     mart = full_mart(
         read_quote_window(spark, run_date, source),
         spark.table(branches_table),
@@ -203,5 +202,5 @@ def update_best_prices(spark: SparkSession, run_date: date, source: str, table:
 
 def _best_prices(spark: SparkSession, run_date: date, source: str) -> DataFrame:
     """The best quote of each upcoming offer in that day's window."""
-    quotes = QUOTES.read(spark, source)
-    return packed_best_quotes(quotes.where(in_window(run_date) & is_upcoming(run_date)))
+    quotes = read_quote_window(spark, run_date, source)
+    return packed_best_quotes(quotes.where(is_upcoming(run_date)))

@@ -26,7 +26,9 @@ def price_mart_full(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Publish the 52-column competitor price mart from the last 16 day folders."""
-    return _publish_full_mart(spark, data_dir, run_date, scratch_folder(spark, "prices"))
+    work = scratch_folder(spark, "prices")
+    jobs.store_quotes_by_day(spark, QUOTES.location(data_dir), f"{work}/quotes")
+    return _publish_full_mart(spark, data_dir, run_date, f"{work}/quotes", f"{work}/full")
 
 
 def price_mart_limited(
@@ -34,7 +36,7 @@ def price_mart_limited(
 ) -> DataFrame:
     """Publish the price mart's monitored rows, in one folder per branch country."""
     work = scratch_folder(spark, "prices")
-    _publish_full_mart(spark, data_dir, run_date, work)
+    _publish_full_mart(spark, data_dir, run_date, QUOTES.location(data_dir), f"{work}/full")
     with temporary_view(PRICE_MONITORING.load(spark, data_dir), "monitoring") as monitoring:
         return jobs.publish_limited_mart(spark, f"{work}/full", f"{work}/limited", monitoring).rows
 
@@ -44,20 +46,20 @@ def price_country_exports(
 ) -> DataFrame:
     """Deliver the monitored mart as one dataset per country and return the control totals."""
     work = scratch_folder(spark, "prices")
-    _publish_full_mart(spark, data_dir, run_date, work)
+    _publish_full_mart(spark, data_dir, run_date, QUOTES.location(data_dir), f"{work}/full")
     template = f"{work}/limited_{{country}}"
     with temporary_view(PRICE_MONITORING.load(spark, data_dir), "monitoring") as monitoring:
         return jobs.export_countries(spark, f"{work}/full", template, monitoring).rows
 
 
-def _publish_full_mart(spark: SparkSession, data_dir: str, run_date: date, work: str) -> DataFrame:
-    days = f"{work}/quotes"
-    jobs.store_quotes_by_day(spark, QUOTES.location(data_dir), days)
+def _publish_full_mart(
+    spark: SparkSession, data_dir: str, run_date: date, source: str, target: str
+) -> DataFrame:
     with (
         temporary_view(BRANCHES.load(spark, data_dir), "branches") as branches,
         temporary_view(VEHICLE_GROUPS.load(spark, data_dir), "vehicle_groups") as groups,
     ):
-        return jobs.publish_full_mart(spark, run_date, days, f"{work}/full", branches, groups).rows
+        return jobs.publish_full_mart(spark, run_date, source, target, branches, groups).rows
 
 
 def price_day_window(

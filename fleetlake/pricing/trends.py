@@ -7,6 +7,7 @@ from fleetlake.functions.times import date_of
 from fleetlake.operators.joins import lookup
 from fleetlake.operators.ordered import OrderedGroups, following, group_sum, previous, row_number
 from fleetlake.operators.quantiles import distribution, median
+from fleetlake.plans.scratch import materialize
 from fleetlake.pricing.quotes import (
     OFFER_TEXTS,
     PACKED_OFFER_KEY,
@@ -73,11 +74,11 @@ def outliers(quotes: DataFrame, factor: float = 5, min_peers: int = 5) -> DataFr
     """Euro quotes more than ``factor`` times above or below the median of their peers.
 
     Peers share station, vehicle size and rental length. Only the peer groups whose lowest or
-    highest price is that far out are joined back to the quotes.
+    highest price is that far out are joined back; while they are few, no quote is shuffled for it.
     """
     priced = euro_quotes(quotes).select(*PEER_KEY, "competitor", "shop_date_time", "price")
     middle = F.col("peer_median")
-    suspect_groups = (
+    suspect_groups = materialize(
         distribution(priced, PEER_KEY, "price")
         .groupBy(*PEER_KEY)
         .agg(

@@ -1,4 +1,4 @@
-"""Reading a window of days from a dataset in ``year=/month=/day=`` folders."""
+"""Reading a window of days from a dataset that grows day by day."""
 
 from datetime import date, timedelta
 
@@ -17,13 +17,18 @@ def window_days(last_day: date, days: int) -> list[date]:
 def read_day_window(
     spark: SparkSession, root: str, schema: str, last_day: date, days: int
 ) -> DataFrame:
-    """Read the window's folders, skipping missing ones; ``folder_date`` is each row's folder.
+    """The rows whose ``folder_date``, a column of the schema, lies in the window.
 
-    Only these folders are listed, however many years the dataset holds. A window without any
-    gives an empty DataFrame.
+    In a dataset of ``year=/month=/day=`` folders that date is the folder's, and only the window's
+    folders are listed, however many years there are. Missing ones are skipped, even if all are.
+    A flat table is filtered instead.
     """
-    store = FileSystem(spark, root)
-    folders = [join_path(root, day_folder_path(day)) for day in window_days(last_day, days)]
+    store, window = FileSystem(spark, root), window_days(last_day, days)
+    if store.exists(root) and not store.has_match(join_path(root, "year=*")):
+        flat = spark.read.schema(schema).parquet(root)
+        return flat.where(F.col("folder_date").between(window[0], window[-1]))
+
+    folders = [join_path(root, day_folder_path(day)) for day in window]
     present = [folder for folder in folders if store.exists(folder)]
     with_folder = f"{schema}, year int, month int, day int"
     if present:

@@ -11,7 +11,7 @@ from fleetlake.plans.scratch import scratch_folder
 from fleetlake.sinks.pages import PAGE_ROWS
 from fleetlake.sources.tables import AVAILABILITY, ISSUES, LAKE_FILES, OUTAGES, QUOTES
 from fleetlake.streaming import desk, files, prices, tracker
-from fleetlake.streaming.replay import backfill, per_batch
+from fleetlake.streaming.replay import backfill, per_batch, state_sized_for
 from fleetlake.streaming.running import FILES_PER_BATCH
 
 BATCHES = 3
@@ -32,10 +32,11 @@ def stream_outage_ingest(spark: SparkSession, data_dir: str, batches: int = BATC
     """The outage table, appended page by page with each version exactly once."""
     work = scratch_folder(spark, "stream")
     outages = OUTAGES.load(spark, data_dir)
-    page_rows = per_batch(outages.count(), batches, PAGE_ROWS)
-    pages = PAGED_OUTAGES.land(outages, f"{work}/pages", page_rows)
+    row_count = outages.count()
+    pages = PAGED_OUTAGES.land(outages, f"{work}/pages", per_batch(row_count, batches, PAGE_ROWS))
     files_per_batch = per_batch(pages, batches, FILES_PER_BATCH)
-    return desk.append_outages(spark, f"{work}/pages", f"{work}/table", files_per_batch).rows
+    with state_sized_for(spark, row_count):
+        return desk.append_outages(spark, f"{work}/pages", f"{work}/table", files_per_batch).rows
 
 
 def stream_availability_upsert(

@@ -1,7 +1,8 @@
 """Backfilling a stream from a stored table."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from fleetlake.sources.tables import RawTable
 from fleetlake.streaming.running import FILES_PER_BATCH
 
 _LEAST_ROWS_PER_TASK = 20_000
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def backfill(
@@ -28,11 +30,14 @@ def backfill(
     copied into smaller ones, with the ``columns`` that the job reads.
     """
     work, source = scratch_folder(spark, "stream"), table.location(data_dir)
-    if len(table.read(spark, source).inputFiles()) < batches:
+    rows = table.read(spark, source)
+    row_count = rows.count()
+    if len(rows.inputFiles()) < batches:
         source = f"{work}/arrivals"
-        _write_smaller_files(table.load(spark, data_dir).select(*columns), source, batches)
+        _write_smaller_files(rows.select(*columns), source, per_batch(row_count, batches))
     files = len(table.read(spark, source).inputFiles())
-    return job(spark, source, f"{work}/table", per_batch(files, batches, FILES_PER_BATCH)).rows
+    with state_sized_for(spark, row_count):
+        return job(spark, source, f"{work}/table", per_batch(files, batches, FILES_PER_BATCH)).rows
 
 
 def per_batch(total: int, batches: int, at_most: float = math.inf) -> int:
@@ -40,8 +45,22 @@ def per_batch(total: int, batches: int, at_most: float = math.inf) -> int:
     return max(1, min(math.ceil(total / batches), at_most))
 
 
-def _write_smaller_files(rows: DataFrame, folder: str, batches: int) -> None:
-    batch_rows = per_batch(rows.count(), batches)
+@contextmanager
+def state_sized_for(spark: SparkSession, row_count: int) -> Iterator[None]:
+    """Give the streams started in the block no more partitions than that many rows can use.
+
+    Spark does not merge small partitions in a stateful stream, and each one writes its own state
+    files in every batch.
+    """
+    configured = int(spark.conf.get(_PARTITIONS))
+    spark.conf.set(_PARTITIONS, min(configured, 2 + row_count // _LEAST_ROWS_PER_TASK))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, configured)
+
+
+def _write_smaller_files(rows: DataFrame, folder: str, batch_rows: int) -> None:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks_per_batch = min(cores, math.ceil(batch_rows / _LEAST_ROWS_PER_TASK))
     options = {"maxRecordsPerFile": math.ceil(batch_rows / tasks_per_batch)}

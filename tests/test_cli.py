@@ -1,7 +1,9 @@
 """The command line."""
 
 import json
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -32,6 +34,12 @@ def test_every_command_explains_itself(capsys):
         assert command.__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_the_documentation_lists_exactly_the_commands():
+    listed = (Path(__file__).parents[1] / "docs/commands.md").read_text(encoding="utf-8")
+    commands = {command.__name__ for command in cli.JOBS} | cli.QUERIES.keys()
+    assert set(re.findall(r"^\| `(\w+)`", listed, re.MULTILINE)) == commands
+
+
 def test_a_job_prints_its_metrics(run, tmp_path, capsys):
     listing = store(tmp_path, LAKE_FILES, [lake_file("inbound", "cars/a.csv")])
     assert run(f"emit_backlog_events --listing {listing} --output {tmp_path}/out --dry-run") == 0

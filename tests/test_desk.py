@@ -212,6 +212,18 @@ def test_the_day_of_the_autumn_clock_change_has_25_hours(spark):
     assert tuples(found, "reported_seconds", "outage_seconds") == [(426, 25 * 3600)]
 
 
+def test_one_incident_is_one_group_even_in_a_short_history(spark):
+    def failing(number, symptom):
+        begin, export = f"07.11.2024 11:{number}0:00", export_json(workstation=f"desk-{number}")
+        fields = {"short_description": symptom, "u_custom_export_fields": export}
+        return outage(f"OUT{number}", cmdb_ci=f"Service {number}", begin_time=begin, **fields)
+
+    symptoms = ["Login fails", "LOGIN fails (revised)", "Printer offline", "login fails code=7"]
+    rows = frame(spark, OUTAGES.schema, [failing(*numbered) for numbered in enumerate(symptoms)])
+    found = tuples(causes.cause_groups(rows), "cause_group", "group_services", "first_symptom")
+    assert found == [("OUT0", 3, "login fails")] * 3 + [("OUT2", 1, "printer offline")]
+
+
 def test_planted_common_causes_are_found_among_unrelated_outages(spark):
     # The descriptions and workstation names are made up for the test.
     dice = random.Random(7)

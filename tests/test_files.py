@@ -64,8 +64,8 @@ def test_a_dry_run_writes_the_events_but_marks_nothing(spark, tmp_path, listing)
     announced = {"bucket": {"name": "inbound"}, "object": {"key": WAITING[0], "size": 10}}
     assert json.loads(message["body"]) == {"Records": [{"s3": announced}]}
     assert not (tmp_path / "out/dispatched").exists()
-    emit()
-    assert spark.read.parquet(str(tmp_path / "out/dispatched")).count() == 4
+    emit(feeds=["cars"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/dispatched"), "object_key") == [(WAITING[0],)]
 
 
 @pytest.mark.parametrize("stop_before", ["outbox/first_batch=3", "ledger/first_batch=3"])

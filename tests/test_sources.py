@@ -9,7 +9,7 @@ from pyarrow import parquet
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fleetlake.sinks.tables import publish_day_folders
+from fleetlake.sinks.tables import publish, publish_day_folders
 from fleetlake.sources import manifest, pages
 from fleetlake.sources.day_folders import read_day_window
 from fleetlake.sources.lines import read_numbered_lines
@@ -25,14 +25,18 @@ def test_the_declared_schema_is_that_of_the_sample(spark, samples, table):
 
 
 def test_a_day_window_opens_only_its_own_folders(spark, tmp_path):
-    root, days = str(tmp_path / "days"), [date(2024, 12, 30), date(2024, 12, 31), date(2025, 1, 2)]
-    publish_day_folders(frame(spark, "seen date", zip(days)), root, F.col("seen"))
-    window = read_day_window(spark, root, "seen date", date(2025, 1, 2), days=3)
-    assert tuples(window) == [(day, day) for day in days[1:]]
+    schema = "seen date, folder_date date"
+    days = [(day, day) for day in (date(2024, 12, 30), date(2024, 12, 31), date(2025, 1, 2))]
+    root = publish_day_folders(frame(spark, schema, days), f"{tmp_path}/days", F.col("seen"))
+    window = read_day_window(spark, root.location, schema, date(2025, 1, 2), days=3)
+    assert tuples(window) == days[1:]
     assert len(window.inputFiles()) == 2
-    nothing = read_day_window(spark, root, "seen date", date(2030, 1, 1), days=3)
+    nothing = read_day_window(spark, root.location, schema, date(2030, 1, 1), days=3)
     assert (nothing.dtypes, nothing.count()) == (window.dtypes, 0)
 
+    flat = publish(frame(spark, schema, days), f"{tmp_path}/flat")
+    assert tuples(read_day_window(spark, flat.location, schema, date(2025, 1, 2), 3)) == days[1:]
+
 
 def test_lines_keep_their_order_across_many_tasks(spark, tmp_path):
     lines = [f"line {number}" for number in range(3000)]
