@@ -8,6 +8,7 @@ from fleetlake.functions.object_keys import day_folder_digits, top_folder
 from fleetlake.operators.best_rows import best_rows
 from fleetlake.operators.joins import lookup
 from fleetlake.operators.ordered import OrderedGroups, previous
+from fleetlake.plans.scratch import materialize
 
 
 def dataset_objects(listing: DataFrame, bucket: str, prefix: str = "") -> DataFrame:
@@ -90,7 +91,7 @@ def repair_plan(objects: DataFrame) -> DataFrame:
         .agg(F.count_distinct("type").alias("types"))
         .where(F.col("types") > 1)
     )
-    repairs = (
+    repairs = materialize(
         lookup(columns.where("type != 'string'"), conflicts, ["dataset", "name"], "left_semi")
         .groupBy(*variant)
         .agg(

@@ -7,7 +7,8 @@ WITH newest AS (
 ),
 in_file AS (
     SELECT dataset, lower(entry.name) AS column_name, arg_max(entry.type, place) AS new_type
-    FROM (SELECT dataset, unnest(footer) AS entry, generate_subscripts(footer, 1) AS place FROM newest)
+    FROM (SELECT dataset, unnest(footer) AS entry, generate_subscripts(footer, 1) AS place
+        FROM newest)
     WHERE entry.name IS NOT NULL AND entry.type IS NOT NULL
     GROUP BY ALL
 ),

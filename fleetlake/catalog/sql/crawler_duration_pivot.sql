@@ -1,5 +1,6 @@
 PIVOT (
-    SELECT crawler, 'day_' || day(start_time) AS day, date_sub('second', start_time, end_time) AS took
+    SELECT crawler, 'day_' || day(start_time) AS day,
+        date_sub('second', start_time, end_time) AS took
     FROM crawl_runs
     WHERE run_state = 'COMPLETED' AND strftime(start_time, '%Y-%m') = '2024-05'
         AND end_time IS NOT NULL

@@ -50,6 +50,7 @@ JOBS = (
     price_jobs.store_best_prices,
     price_jobs.update_best_prices,
     tracker_jobs.import_issue_documents,
+    tracker_jobs.import_sprint_documents,
     tracker_jobs.run_board_marts,
     tracker_jobs.rebuild_board_marts,
     tracker_jobs.load_sprints,

@@ -5,7 +5,7 @@ clue that occurs n times in a history of length T recurs within a gap g with a p
 about n * g / T, so a rare clue (one workstation) links outages that are hours apart, while a
 common one (``pc``, a stock phrase) links only near-simultaneous ones. No stop list is needed,
 and groups do not swell as the table grows. Each outage is compared only with the one before it
-under each clue, and the groups are the connected components of these links.
+under each clue, which gives runs of linked outages; runs that share an outage form one group.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from fleetlake.functions.text import is_filled, strip
 from fleetlake.functions.times import seconds_between
 from fleetlake.operators.graphs import connected_components
 from fleetlake.operators.joins import lookup
-from fleetlake.operators.ordered import OrderedGroups, group_sum, previous
+from fleetlake.operators.ordered import OrderedGroups, group_sum, last_known, previous
 from fleetlake.plans.scratch import materialize, materialize_measured
 
 _HOST = r"(?:https?://|\bhost=)([a-z0-9-]++)"
@@ -48,7 +48,7 @@ def cause_groups(
         ),
     )
     history_seconds = max((history["central_seconds"] or 0) / 0.9, _LEAST_HISTORY_SECONDS)
-    links = _unlikely_neighbours(described, max_gap_seconds, chance * history_seconds)
+    links = _links_in_runs(described, max_gap_seconds, chance * history_seconds)
     components = connected_components(links).withColumnRenamed("node", "outage_number")
     members = materialize(
         described.join(components, "outage_number", "left").select(
@@ -83,8 +83,8 @@ def _machines(description: Column) -> Column:
     return F.array_distinct(F.filter(machines, is_filled))
 
 
-def _unlikely_neighbours(described: DataFrame, max_gap_seconds: int, budget: float) -> DataFrame:
-    """Edges between outages that follow each other under a clue; gap * frequency <= ``budget``."""
+def _links_in_runs(described: DataFrame, max_gap_seconds: int, budget: float) -> DataFrame:
+    """Edges from each outage to the first of its run, in which gap * frequency <= ``budget``."""
     words = F.array_join(F.array_sort(F.array_distinct(F.split("symptom", " "))), " ")
     clues = F.array_append(
         F.transform("machines", lambda machine: F.concat(F.lit("machine "), machine)),
@@ -98,6 +98,6 @@ def _unlikely_neighbours(described: DataFrame, max_gap_seconds: int, budget: flo
     gap = seconds_between("before.begin_utc", "begin_utc")
     # Times are whole seconds, so even equal ones may lie up to a second apart.
     unlikely = (gap <= max_gap_seconds) & ((gap + 1.0) * F.col("frequency") <= budget)
-    return ordered.rows.where(unlikely).select(
-        F.col("outage_number").alias("a"), F.col("before.outage_number").alias("b")
-    )
+    opener = F.when(~unlikely.eqNullSafe(True), F.col("outage_number"))
+    runs = ordered.scan(first_of_run=last_known(opener)).rows
+    return runs.selectExpr("outage_number AS a", "first_of_run AS b")

@@ -1,7 +1,8 @@
 """The service-desk jobs that read from and write to storage locations.
 
 A load checks its whole input before it replaces the target. Rows that cannot be loaded go to
-``<target>_quarantine``; in strict mode they fail the run instead and the old table stays.
+``<target>_quarantine``; in strict mode they fail the run instead and the old table stays. Missing
+texts stay null, unless a consumer needs a ``null_text`` such as ``None`` in their place.
 """
 
 from collections.abc import Iterator, Mapping
@@ -45,7 +46,13 @@ def alerts_of(target: str) -> str:
     return f"{target.rstrip('/')}_alerts"
 
 
-def load_outages(spark: SparkSession, source: str, target: str, strict: bool = False) -> JobResult:
+def load_outages(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    strict: bool = False,
+    null_text: str | None = None,
+) -> JobResult:
     """Replace the outage table with every loadable version in the page files under ``source``."""
     landed = PAGED_OUTAGES.rows_of(pages.read_page_files(spark, source))
     is_dropped = F.col("reason").eqNullSafe(outages.NOTHING_EXPORTED)
@@ -58,12 +65,18 @@ def load_outages(spark: SparkSession, source: str, target: str, strict: bool = F
     if strict and counts["rows_quarantined"]:
         raise RejectedRowsError(f"{counts['rows_quarantined']} outage rows cannot be loaded")
     faulty = outages.with_reason_only(checked.where(outages.is_faulty()))
-    rows, written = _replace_table(outages.flatten(checked), outages.STORED_NAMES, faulty, target)
+    flat = outages.flatten(checked)
+    rows, written = _replace_table(flat, outages.STORED_NAMES, faulty, target, null_text)
     return finished("load_outages", rows, **counts, rows_written=written)
 
 
 def load_availability(
-    spark: SparkSession, run_date: date, source: str, target: str, strict: bool = False
+    spark: SparkSession,
+    run_date: date,
+    source: str,
+    target: str,
+    strict: bool = False,
+    null_text: str | None = None,
 ) -> JobResult:
     """Replace the availability table with the daily records that changed yesterday or today.
 
@@ -80,12 +93,16 @@ def load_availability(
     if strict and counts["rows_quarantined"]:
         raise RejectedRowsError(f"{counts['rows_quarantined']} availability rows are malformed")
     flat, malformed = availability.flatten(checked), availability.malformed(checked)
-    rows, written = _replace_table(flat, availability.STORED_NAMES, malformed, target)
+    rows, written = _replace_table(flat, availability.STORED_NAMES, malformed, target, null_text)
     return finished("load_availability", rows, **counts, rows_written=written)
 
 
 def load_offerings(
-    spark: SparkSession, source: str, target: str, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    strict: bool = False,
+    null_text: str | None = None,
 ) -> JobResult:
     """Replace the offering table with what the page table at ``source`` delivers.
 
@@ -100,7 +117,7 @@ def load_offerings(
     if strict and counts["pages_quarantined"]:
         raise SourceError(f"{counts['pages_quarantined']} offering pages belong to failed fetches")
     flat, failed = offerings.flatten(judged), pages.failed_fetch_pages(judged)
-    rows, written = _replace_table(flat, offerings.STORED_NAMES, failed, target)
+    rows, written = _replace_table(flat, offerings.STORED_NAMES, failed, target, null_text)
     return finished("load_offerings", rows, **counts, rows_written=written)
 
 
@@ -130,9 +147,15 @@ def _read_all_pages(
 
 
 def _replace_table(
-    flat: DataFrame, stored_names: Mapping[str, str], rejected: DataFrame, target: str
+    flat: DataFrame,
+    stored_names: Mapping[str, str],
+    rejected: DataFrame,
+    target: str,
+    null_text: str | None,
 ) -> tuple[DataFrame, int]:
     """Publish a table under its stored column names, and its quarantine; read the table back."""
+    if null_text is not None:
+        flat = flat.fillna(null_text)
     table = concurrently(
         flat.sparkSession,
         {

@@ -1,13 +1,16 @@
 WITH fields AS (
     SELECT sys_id, sys_mod_count, copies, unnest([1, 2, 3, 4, 5]) AS field_no,
         unnest([
-            'start_time', 'end_time', 'absolute_downtime', 'scheduled_downtime', 'scheduled_availability'
+            'start_time', 'end_time', 'absolute_downtime', 'scheduled_downtime',
+            'scheduled_availability'
         ]) AS field,
-        unnest([start_time, end_time, absolute_downtime, scheduled_downtime, scheduled_availability])
+        unnest([start_time, end_time, absolute_downtime, scheduled_downtime,
+            scheduled_availability])
             AS raw_value
     FROM (SELECT *, count(*) OVER (PARTITION BY sys_id, sys_mod_count) AS copies FROM availability)
 )
-SELECT DISTINCT ON (sys_id, sys_mod_count) sys_id, sys_mod_count, 'bad_' || field AS reason, raw_value, copies
+SELECT DISTINCT ON (sys_id, sys_mod_count) sys_id, sys_mod_count, 'bad_' || field AS reason,
+    raw_value, copies
 FROM fields
 WHERE if(
     field_no = 5,

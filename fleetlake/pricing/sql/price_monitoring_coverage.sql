@@ -1,6 +1,7 @@
 -- uses: quote_facts, live_branches
 WITH watched AS (
-    SELECT DISTINCT ycpr_country AS country, lengths.ycpr_lor AS rental_days, classes.ycpr_crs AS crs
+    SELECT DISTINCT ycpr_country AS country, lengths.ycpr_lor AS rental_days,
+        classes.ycpr_crs AS crs
     FROM (FROM price_monitoring WHERE list_name = 'lor' AND ycpr_lor IS NOT NULL) AS lengths
     JOIN (FROM price_monitoring WHERE list_name = 'crs' AND ycpr_crs IS NOT NULL) AS classes
         USING (ycpr_country)

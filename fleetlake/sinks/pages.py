@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from fleetlake.sinks.tables import TEXT_FILE_PER_ROW, publish
 
 PAGE_ROWS = 10_000
+PAGE_BYTES = 8 * 1024 * 1024
 
 
 def land_pages(rows: DataFrame, target: str, list_key: str, page_rows: int = PAGE_ROWS) -> int:
     """Write files ``{list_key: [record, …]}`` of at most ``page_rows`` records; return how many.
 
-    Each task pages the rows it reads, so nothing is numbered or shuffled.
+    Each task pages the rows it reads, so nothing is numbered or shuffled. A reader has to hold a
+    whole page, so very long records get pages of about ``PAGE_BYTES``.
     """
 
     def page_of(records: list[str]) -> pyarrow.RecordBatch:
@@ -22,9 +24,10 @@ def land_pages(rows: DataFrame, target: str, list_key: str, page_rows: int = PAG
     def paginate(batches):
         has_rows = False
         for batch in batches:
-            for start in range(0, batch.num_rows, page_rows):
+            step = min(page_rows, 1 + PAGE_BYTES * batch.num_rows // (1 + batch.nbytes))
+            for start in range(0, batch.num_rows, step):
                 has_rows = True
-                yield page_of(batch.column(0).slice(start, page_rows).to_pylist())
+                yield page_of(batch.column(0).slice(start, step).to_pylist())
         # The first task always leaves a file, and a blank one would count as a broken page.
         if not has_rows and TaskContext.get().partitionId() == 0:
             yield page_of([])

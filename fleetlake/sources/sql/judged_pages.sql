@@ -1,7 +1,7 @@
 WITH parsed AS (
     SELECT page_id, endpoint, fetch_id, board_id,
-        CASE endpoint WHEN 'sprints' THEN 'values' WHEN 'offerings' THEN 'result' ELSE 'TableList' END
-            AS list_key,
+        CASE endpoint WHEN 'sprints' THEN 'values' WHEN 'offerings' THEN 'result'
+            ELSE 'TableList' END AS list_key,
         if(endpoint = 'sprints', 'errorMessages', 'error') AS error_key,
         if(json_valid(body), body, 'null')::JSON AS document
     FROM api_pages

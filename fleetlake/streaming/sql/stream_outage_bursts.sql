@@ -1,7 +1,8 @@
 -- uses: outage_facts
 WITH spaced AS (
     SELECT cmdb_ci, began,
-        began > lag(began) OVER (PARTITION BY cmdb_ci ORDER BY began) + INTERVAL 1 HOUR AS after_pause
+        began > lag(began) OVER (PARTITION BY cmdb_ci ORDER BY began) + INTERVAL 1 HOUR
+            AS after_pause
     FROM (SELECT DISTINCT cmdb_ci, outage_number, began FROM outage_facts)
     WHERE cmdb_ci != '' AND began IS NOT NULL
 ),

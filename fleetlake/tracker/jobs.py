@@ -187,6 +187,12 @@ def import_issue_documents(spark: SparkSession, source: str, target: str) -> Job
     return finished("import_issue_documents", written.read(), rows_written=written.rows_written)
 
 
+def import_sprint_documents(spark: SparkSession, source: str, target: str) -> JobResult:
+    """Build a table of sprint pages from the tracker's own JSON, one file per board."""
+    written = publish(snapshots.read_sprint_documents(spark, source), target)
+    return finished("import_sprint_documents", written.read(), rows_written=written.rows_written)
+
+
 def load_issue_statuses(
     spark: SparkSession, source: str, table: str, load_no: int = 1
 ) -> JobResult:

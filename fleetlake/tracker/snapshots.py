@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
+from fleetlake.functions.columns import named
 from fleetlake.sinks.tables import JSON_LINES, Published, publish, replace_partitions
+from fleetlake.sources.pages import SPRINT_PAGES
 from fleetlake.sources.tables import ISSUES
 from fleetlake.tracker.fields import STORY_POINTS
 from fleetlake.tracker.sprints import SPRINT_FIELDS
@@ -69,16 +71,34 @@ def read_issue_documents(spark: SparkSession, location: str) -> DataFrame:
     sent = _in_source_names(schema)
     parts = ("key", "fields", "changelog")
     issue = StructType([StructField("id", StringType()), *[sent[part] for part in parts]])
-    documents = spark.read.schema(StructType().add("issues", ArrayType(issue))).json(
-        location, multiLine=True, mode="FAILFAST"
-    )
-    board_id = F.substring_index("_metadata.file_name", ".", 1).cast("bigint")
-    listed = documents.select(board_id.alias("board_id"), F.posexplode("issues"))
+    documents = _read_board_documents(spark, location, "issues", issue)
+    listed = documents.select("board_id", F.posexplode("issues"))
     fetch_seq = F.shiftleft("board_id", 32) + F.col("pos")
     issues = listed.select(fetch_seq.alias("fetch_seq"), "board_id", "col.*")
     return _converted(issues.select(sent.names), schema)
 
 
+def read_sprint_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Files ``<board id>.json`` that hold ``{"sprints": [...]}``, as one landed page each."""
+    documents = _read_board_documents(spark, location, "sprints", StructType.fromDDL(SPRINT_FIELDS))
+    page = {
+        "page_id": "board_id",
+        "fetch_id": "board_id",
+        "endpoint": F.lit(SPRINT_PAGES.name),
+        "board_id": "board_id",
+        "body": F.to_json(F.struct(F.col("sprints").alias(SPRINT_PAGES.list_key))),
+    }
+    return documents.select(named(page))
+
+
+def _read_board_documents(
+    spark: SparkSession, location: str, list_key: str, record: StructType
+) -> DataFrame:
+    reader = spark.read.schema(StructType().add(list_key, ArrayType(record)))
+    board_id = F.substring_index("_metadata.file_name", ".", 1).cast("bigint")
+    return reader.json(location, multiLine=True, mode="FAILFAST").withColumn("board_id", board_id)
+
+
 def issue_inventory(issues: DataFrame) -> DataFrame:
     """Per issue copy, the figures by which a snapshot can be compared with its source."""
     histories = F.col("changelog.histories")

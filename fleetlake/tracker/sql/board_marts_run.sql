@@ -12,14 +12,16 @@ WITH accepted AS (
 entries AS (
     SELECT board_id, 'sprint' AS kind FROM usable_sprints
     UNION ALL BY NAME
-    SELECT board_id, 'bridge' AS kind FROM accepted JOIN copy_sprints USING (fetch_seq) WHERE is_latest
+    SELECT board_id, 'bridge' AS kind FROM accepted JOIN copy_sprints USING (fetch_seq)
+        WHERE is_latest
     UNION ALL BY NAME
     SELECT board_id, 'issue' AS kind, epic_name, column_name FROM accepted
     UNION ALL BY NAME
     SELECT board_id, 'stay' AS kind, working_days AS days
     FROM accepted JOIN copy_stays USING (fetch_seq, board_id) WHERE is_latest
     UNION ALL BY NAME
-    SELECT board_id, 'rejected' AS kind FROM issue_scope SEMI JOIN issue_validation USING (fetch_seq)
+    SELECT board_id, 'rejected' AS kind FROM issue_scope
+        SEMI JOIN issue_validation USING (fetch_seq)
 )
 SELECT board_id,
     count(*) FILTER (kind = 'sprint') AS sprint_rows,

@@ -15,7 +15,8 @@ WITH counted AS (
                 IF thing IS NOT NULL AND thing.name IS NULL
             ]),
             if(fields.priority IS NOT NULL AND fields.priority.id IS NULL, 1, 0),
-            if(fields.customfield_11115 IS NOT NULL AND fields.customfield_11115.value IS NULL, 1, 0),
+            if(fields.customfield_11115 IS NOT NULL
+                AND fields.customfield_11115.value IS NULL, 1, 0),
             if(changelog IS NOT NULL AND changelog.histories IS NULL, 1, 0),
             len([history FOR history IN changelog.histories IF history.created IS NULL])
         ]) AS violations

@@ -147,6 +147,12 @@ def test_offerings_of_a_failed_fetch_are_quarantined_together(spark, tmp_path, t
     assert tuples(spark.read.parquet(quarantine_of(target)), "page_id") == [(1,), (2,)]
 
 
+def test_missing_texts_can_be_spelled_out(spark, tmp_path, target):
+    pages = store(tmp_path, API_PAGES, [page(1, "offerings", {"result": [{"name": ""}]})])
+    loaded = jobs.load_offerings(spark, pages, target, null_text="None").rows
+    assert tuples(loaded, "name", "parent_service_classification") == [("", "None")]
+
+
 def test_a_delta_merge_survives_a_stop_and_may_be_repeated(spark, tmp_path, target):
     today = partial(outage, sys_updated_on=datetime(2025, 1, 8, 12))
     rows = [

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetlake.errors import JobError
 from fleetlake.plans.scratch import materialize, shared_folder
 from fleetlake.sinks.documents import document_path, publish_documents
-from fleetlake.sinks.pages import land_pages
+from fleetlake.sinks.pages import PAGE_BYTES, land_pages
 from fleetlake.sinks.staging import Staging, is_published
 from fleetlake.sinks.tables import CSV, publish, publish_day_folders, replace_partitions
 from tests.faults import Stopped, failing_once, stop_at_move
@@ -108,6 +108,11 @@ def test_pages_hold_at_most_the_given_number_of_rows(spark, tmp_path):
     assert sorted(record["id"] for records in pages for record in records) == list(range(25))
 
 
+def test_very_long_records_get_shorter_pages(spark, tmp_path):
+    long_rows = spark.range(30, numPartitions=1).select(F.repeat(F.lit("x"), PAGE_BYTES // 10))
+    assert land_pages(long_rows, str(tmp_path / "pages"), "result") == 3
+
+
 def test_a_retried_task_is_written_and_counted_once(spark, tmp_path):
     written = publish(failing_once(spark.range(50_000)), str(tmp_path / "table"))
     assert written.rows_written == written.read().count() == 50_000

@@ -212,6 +212,14 @@ def test_the_trackers_own_documents_become_raw_issues(spark, tmp_path):
         jobs.import_issue_documents(spark, str(document), table)
 
 
+def test_sprint_documents_become_pages_of_their_board(spark, tmp_path):
+    sprint = {"id": 34, "name": "December", "startDate": "2024-12-02T09:00:00.000Z", "synced": True}
+    (tmp_path / "35.json").write_text(json.dumps({"sprints": [sprint]}))
+    jobs.import_sprint_documents(spark, f"{tmp_path}/35.json", f"{tmp_path}/pages")
+    loaded = jobs.load_sprints(spark, f"{tmp_path}/pages", f"{tmp_path}/marts").rows
+    assert tuples(loaded) == [(35, 34, "December", datetime(2024, 12, 2, 9), None, None, None)]
+
+
 def test_reloading_a_board_keeps_only_its_open_issues(spark, tmp_path):
     done = {"resolution": {"name": "Done"}}
     issues = [issue(1, 7), issue(2, 7), issue(3, 8, 2, **done), issue(4, 9, 3, **done)]
