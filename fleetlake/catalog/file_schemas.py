@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.columns import ColumnOrName, let
+from fleetlake.functions.columns import ColumnOrName, let, named
 from fleetlake.functions.object_keys import day_folder_digits, top_folder
 from fleetlake.operators.best_rows import best_rows
 from fleetlake.operators.joins import lookup
 from fleetlake.operators.ordered import OrderedGroups, previous
-from fleetlake.plans.scratch import materialize
 
 
 def dataset_objects(listing: DataFrame, bucket: str, prefix: str = "") -> DataFrame:
@@ -34,13 +33,18 @@ def complete_entries(columns: ColumnOrName) -> Column:
 def column_types(columns: ColumnOrName) -> Column:
     """A list of ``name`` and ``type`` as an ordered map; of a repeated name the last counts."""
 
-    def without_repeats(entries: Column) -> Column:
-        def is_last_of_name(entry: Column, index: Column) -> Column:
-            later = F.slice(entries["name"], index + 2, F.size(entries))
-            return ~F.array_contains(later, entry["name"])
+    def last_of_each_name(by_name: Column) -> Column:
+        def ends_its_name(entry: Column, index: Column) -> Column:
+            return ~F.get(by_name, index + 1)["name"].eqNullSafe(entry["name"])
+
+        return F.sort_array(F.filter(by_name, ends_its_name)["place"])
 
-        all_distinct = F.size(F.array_distinct(entries["name"])) == F.size(entries)
-        return F.when(all_distinct, entries).otherwise(F.filter(entries, is_last_of_name))
+    def without_repeats(entries: Column) -> Column:
+        names = entries["name"]
+        placed = F.transform(names, lambda name, at: F.struct(*named({"name": name, "place": at})))
+        kept = let(F.sort_array(placed), last_of_each_name)
+        all_distinct = F.size(F.array_distinct(names)) == F.size(entries)
+        return F.when(all_distinct, entries).otherwise(F.transform(kept, lambda at: entries[at]))
 
     return F.map_from_entries(let(complete_entries(columns), without_repeats))
 
@@ -80,10 +84,12 @@ def repair_plan(objects: DataFrame) -> DataFrame:
     A dataset has many files but few distinct footers, so the conflicts are found among those.
     """
     files = readable(objects)
-    variant = ["dataset", "footer"]
+    digest = F.sha2(F.to_json("footer"), 256).alias("footer_digest")
+    variant = ["dataset", "footer_digest"]
     columns = (
-        files.select(*variant)
+        files.select("dataset", "footer")
         .distinct()
+        .select("dataset", digest, "footer")
         .select(*variant, F.explode(column_types("footer")).alias("name", "type"))
     )
     conflicts = (
@@ -91,7 +97,7 @@ def repair_plan(objects: DataFrame) -> DataFrame:
         .agg(F.count_distinct("type").alias("types"))
         .where(F.col("types") > 1)
     )
-    repairs = materialize(
+    repairs = (
         lookup(columns.where("type != 'string'"), conflicts, ["dataset", "name"], "left_semi")
         .groupBy(*variant)
         .agg(
@@ -99,7 +105,7 @@ def repair_plan(objects: DataFrame) -> DataFrame:
             F.count("*").alias("column_count"),
         )
     )
-    return lookup(files, repairs, variant, how="inner").select(
+    return lookup(files.select("*", digest), repairs, variant, how="inner").select(
         "object_key", "dataset", "repair_columns", "column_count", "size_bytes"
     )
 

@@ -76,13 +76,14 @@ def compare_with_files(catalog: DataFrame, objects: DataFrame) -> DataFrame:
 def schema_changes(comparison: DataFrame) -> DataFrame:
     """One row per column that differs: to create, add or change, or only to log as removed."""
     kind = (
-        F.when(F.col("columns").isNull(), "create")
+        F.when(F.col("is_new"), "create")
         .when(F.col("old_type").isNull(), "add")
         .when(F.col("new_type").isNull(), "log")
         .otherwise("change")
     )
     return (
-        comparison.select("table_name", "columns", F.inline("compared"))
+        comparison.withColumn("is_new", F.col("columns").isNull())
+        .select("table_name", "is_new", F.inline("compared"))
         .where(~F.col("old_type").eqNullSafe(F.col("new_type")))
         .select(
             F.col("table_name").alias("dataset"),

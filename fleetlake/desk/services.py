@@ -60,9 +60,8 @@ def impact_groups(outages: DataFrame) -> DataFrame:
     """
     named_services = F.array_prepend(F.coalesce(affected_services(), F.array()), strip("cmdb_ci"))
     latest = latest_versions(outages, services=F.filter(named_services, is_filled))
-    edges = materialize(
-        latest.selectExpr("explode(services) AS a", "array_min(services) AS b").distinct()
-    )
+    anchored = latest.withColumn("b", F.array_min("services"))
+    edges = materialize(anchored.select(F.explode("services").alias("a"), "b").distinct())
     members = (
         edges.select(F.col("a").alias("node"))
         .distinct()

@@ -149,4 +149,4 @@ def _send_once(events: DataFrame, outbox: str) -> DataFrame:
     spark = events.sparkSession
     if not is_published(spark, outbox):
         publish(events, outbox, file_format=JSON_LINES)
-    return spark.read.schema(events.schema).json(outbox, mode="FAILFAST")
+    return spark.read.schema(events.schema).options(**JSON_LINES.options).json(outbox)

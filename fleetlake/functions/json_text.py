@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import ColumnOrName, let
 
+# By default the parser rejects texts of over 20 million characters and numbers of over 1000 digits.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
+
 _STRICT = {
+    **ANY_LENGTH,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",

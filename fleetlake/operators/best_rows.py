@@ -14,10 +14,14 @@ def best_rows(
     """Keep the first ``keep`` whole rows per key; null keys are equal to each other.
 
     Spark applies a small limit like this on both sides of the shuffle, so even a key with a
-    third of all rows sends only ``keep`` of them from each task. The leading hash lets the sorts
-    compare one number instead of many similar texts.
+    third of all rows sends only ``keep`` of them from each task.
+
+    Text keys get a leading hash, so that the sorts compare one number instead of many similar
+    texts. Other keys do not, so that later steps on those keys can reuse the partitioning.
     """
-    group = Window.partitionBy("_key_hash", *keys).orderBy(*order)
+    types = dict(rows.dtypes)
+    leading = ["_key_hash"] if any(types[key] == "string" for key in keys) else []
+    group = Window.partitionBy(*leading, *keys).orderBy(*order)
     return (
         rows.withColumn("_key_hash", fingerprint(keys))
         .withColumn("_rank", F.row_number().over(group))

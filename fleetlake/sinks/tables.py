@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake.filesystem import join_path
+from fleetlake.functions.json_text import ANY_LENGTH
 from fleetlake.sinks.staging import Staging
 
 DAY_FOLDERS = ("year", "month", "day")
@@ -25,7 +26,8 @@ class FileFormat:
 PARQUET = FileFormat("parquet", {"compression": "snappy"})
 TEXT_FILE_PER_ROW = FileFormat("text", {"maxRecordsPerFile": 1})
 JSON_LINES = FileFormat(
-    "json", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST"}
+    "json",
+    {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST", **ANY_LENGTH},
 )
 CSV = FileFormat(
     "csv",

@@ -95,8 +95,9 @@ def _read_board_documents(
     spark: SparkSession, location: str, list_key: str, record: StructType
 ) -> DataFrame:
     reader = spark.read.schema(StructType().add(list_key, ArrayType(record)))
+    documents = reader.options(**JSON_LINES.options).json(location, multiLine=True)
     board_id = F.substring_index("_metadata.file_name", ".", 1).cast("bigint")
-    return reader.json(location, multiLine=True, mode="FAILFAST").withColumn("board_id", board_id)
+    return documents.withColumn("board_id", board_id)
 
 
 def issue_inventory(issues: DataFrame) -> DataFrame:

@@ -73,19 +73,17 @@ def velocity(sprints: DataFrame, issues: DataFrame) -> DataFrame:
             F.coalesce("edsr_complete_datm", "edsr_end_datm").alias("end"),
         ).alias("sprint"),
     )
-    memberships = last_copies(
+    copies = last_copies(
         issues,
         ON_BOARD,
         mentions=sprint_mentions(),
         points=STORY_POINTS,
         resolved_at=tracker_time("issue_fields.resolutiondate"),
-    ).select(
-        "board_id",
-        "issue_id",
-        "points",
-        "resolved_at",
-        active_sprint("mentions").alias("last_sprint_id"),
-        F.explode(F.array_distinct("mentions")).alias("sprint_id"),
+    )
+    memberships = (
+        copies.withColumn("last_sprint_id", active_sprint("mentions"))
+        .withColumn("sprint_id", F.explode(F.array_distinct("mentions")))
+        .drop("mentions")
     )
     members = lookup(memberships, latest, key, how="inner")
     completed = F.col("resolved_at").between(F.col("sprint.start"), F.col("sprint.end"))

@@ -9,12 +9,12 @@ import pytest
 from pyarrow import parquet
 from pyspark.errors import PySparkException
 
-from fleetlake.catalog import jobs
+from fleetlake.catalog import file_schemas, jobs
 from fleetlake.catalog.repair import repair_as_text
 from fleetlake.sinks.tables import quarantine_of
 from fleetlake.sources.tables import API_PAGES, CRAWL_RUNS, LAKE_FILES
 from tests.faults import Stopped, stop_at_move
-from tests.records import files_under, lake_file, page, store, tuples
+from tests.records import files_under, frame, lake_file, page, store, tuples
 
 
 def test_drift_compares_a_file_only_with_the_one_before_it(spark, tmp_path):
@@ -30,6 +30,18 @@ def test_drift_compares_a_file_only_with_the_one_before_it(spark, tmp_path):
     assert tuples(report.drop("object_key")) == [("km", "trips", "20240104", "double", "string")]
 
 
+def test_very_wide_footers_with_repeated_names_are_compared_whole(spark):
+    wide = [(f"c{number}", "int") for number in range(20_000)]
+    objects = [
+        lake_file("lake", "trips/1", footer=wide * 2),
+        lake_file("lake", "trips/2", footer=[("c5", "string"), *wide, ("c7", "string")]),
+    ]
+    files = file_schemas.dataset_objects(frame(spark, LAKE_FILES.schema, objects), "lake")
+    assert tuples(file_schemas.type_drift(files), "column_name") == [("c7",)]
+    planned = tuples(file_schemas.repair_plan(files), "object_key", "repair_columns")
+    assert planned == [("trips/1", "c7")]
+
+
 @pytest.fixture
 def dataset(tmp_path):
     """Day 1 is all numbers, day 2 all text, day 3 has both and day 4 a file without rows."""

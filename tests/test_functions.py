@@ -156,6 +156,14 @@ def test_patterns_cope_with_very_long_texts(spark):
     assert quoted == document.replace("2.50", '"2.50"')
 
 
+def test_strict_json_has_no_limit_on_the_length_of_values(spark):
+    digit = F.col("id").cast("string")
+    long_text, long_number = F.repeat(digit, 21_000_000), F.repeat(digit, 2000)
+    document = F.concat(F.lit('["'), long_text, F.lit('", '), long_number, F.lit("]"))
+    lengths = F.transform(json_text.parse_strict(document, "array<string>"), F.length)
+    assert spark.range(7, 8).select(lengths).first()[0] == [21_000_000, 2000]
+
+
 def test_safe_names_are_distinct_short_and_stay_in_their_folder(spark):
     names = ["trips", "", "..", "a/b", "a-b", "a b", "_hidden", "x" * 300, "x" * 301]
     found = evaluate(spark, object_keys.safe_name, "name string", names)

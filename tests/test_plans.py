@@ -59,6 +59,11 @@ def test_the_status_history_reads_only_the_nested_fields_it_needs(spark, data_di
     assert "issue_fields:struct<created:string>" in plan
 
 
+def test_the_flow_report_reuses_the_partitioning_by_issue(spark, data_dir, plan_of):
+    plan = plan_of(QUERIES["board_cumulative_flow"](spark, data_dir))
+    assert len(re.findall(r"hashpartitioning\(.*issue_id", plan)) == 1
+
+
 def test_the_export_json_is_parsed_once_per_row(spark, data_dir, plan_of):
     plan = plan_of(outages.flatten(outages.check(OUTAGES.load(spark, data_dir))))
     assert plan.count("from_json") == 1
