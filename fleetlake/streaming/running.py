@@ -10,6 +10,7 @@ from fleetlake.filesystem import join_path
 from fleetlake.sources.tables import RawTable
 
 FILES_PER_BATCH = 1000
+_SALTS = 256
 
 # By default Spark skips a file that arrives with a modification time of more than a week ago.
 _ANY_FILE_AGE = "36500d"
@@ -32,19 +33,13 @@ def _oldest_files_first(spark: SparkSession, files_per_batch: int) -> DataStream
 
 
 def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
-    """One row per key, emitted only by the batch in which that key first appears.
+    """One row per key, from the batch in which it first appears; the state holds only keys.
 
-    A streaming ``dropDuplicates`` would shuffle every copy to one task. An aggregation merges the
-    copies before the shuffle, and a key is new as long as all its rows bear one batch's time.
+    The copies are thinned out under a salted key first, so that those of a hot key do not all
+    meet in one task. Which salt a row gets has no effect on the result.
     """
-    others = [F.first(name).alias(name) for name in stream.columns if name not in keys]
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"), *others)
-        .where("is_new")
-        .select(stream.columns)
-    )
+    salted = stream.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return salted.dropDuplicates([*keys, "_salt"]).dropDuplicates(list(keys)).drop("_salt")
 
 
 def drain(stream: DataFrame, target: str, write_batch: Callable[[DataFrame, int], None]) -> int:
