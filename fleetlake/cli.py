@@ -28,6 +28,7 @@ from fleetlake.plans.metrics import JobResult
 from fleetlake.pricing import jobs as price_jobs
 from fleetlake.pricing import queries as price_queries
 from fleetlake.quality import queries as quality_queries
+from fleetlake.quality.tickets import publish_ticket_overview
 from fleetlake.session import build_session, local_settings
 from fleetlake.sinks.tables import CSV, JSON_LINES, PARQUET, publish
 from fleetlake.sources.manifest import list_files
@@ -81,6 +82,7 @@ JOBS = (
     catalog_jobs.write_ingestion_configs,
     catalog_jobs.report_crawler_durations,
     catalog_jobs.convert_role_sheet,
+    publish_ticket_overview,
     price_streams.track_best_offers,
     price_streams.monitor_quote_hours,
     desk_streams.append_outages,

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from fleetlake.operators.joins import lookup
 from fleetlake.plans.scratch import materialize, materialize_measured
 
+# The jumps of a pass share one shuffle of the table, and together quadruple the reach.
+_JUMPS_PER_PASS = 3
+
 
 def resolve_roots(links: DataFrame) -> DataFrame:
-    """Follow ``node`` -> ``parent`` links to their end, by pointer doubling.
+    """Follow ``node`` -> ``parent`` links to their end, by pointer jumping.
 
     A chain ends at a node whose parent is null or at a parent that is no node. Returns ``node``,
     ``root``, ``depth`` and ``cyclic``; root and depth are null if the chain never ends.
@@ -34,15 +37,9 @@ def resolve_roots(links: DataFrame) -> DataFrame:
         if measured["open"] in (0, open_before):
             break
         open_before = measured["open"]
-        above = state.select(
-            F.col("node").alias("top"), F.struct("top", "depth", "climbing").alias("above")
-        )
-        advanced = lookup(state.where(climbing), above, ["top"]).select(
-            "node",
-            F.coalesce("above.top", "top").alias("top"),
-            (F.col("depth") + F.coalesce("above.depth", F.lit(0))).alias("depth"),
-            F.coalesce("above.climbing", F.lit(False)).alias("climbing"),
-        )
+        advanced = state.where(climbing)
+        for _ in range(_JUMPS_PER_PASS):
+            advanced = _jump(advanced, state)
         state = state.where(~climbing).unionByName(advanced).hint("rebalance", "node")
     return state.select(
         "node",
@@ -52,6 +49,17 @@ def resolve_roots(links: DataFrame) -> DataFrame:
     )
 
 
+def _jump(climbers: DataFrame, state: DataFrame) -> DataFrame:
+    """Extend each chain by as much as its ``top`` has climbed; a finished chain stays as it is."""
+    above = state.selectExpr("node AS top", "struct(top, depth, climbing) AS above")
+    return lookup(climbers, above, ["top"]).selectExpr(
+        "node",
+        "coalesce(above.top, top) AS top",
+        "depth + coalesce(above.depth, 0) AS depth",
+        "coalesce(above.climbing, false) AS climbing",
+    )
+
+
 def family_totals(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
     """Sum the ``weights`` over each node and all nodes whose ``parent`` links lead to it.
 

@@ -7,11 +7,52 @@ The model has three relations, all stored as text in the ticket:
     stst_status_history_id  -> history.stsh_id (string), with one row per stsh_index
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.filesystem import join_path
 from fleetlake.functions.text import whole_number
 from fleetlake.operators.joins import lookup
+from fleetlake.plans.metrics import JobResult, finished
+from fleetlake.quality.relations import Relation, check_relations
+from fleetlake.sinks.tables import publish
+from fleetlake.sources.tables import RawTable
+
+# The four tables of the model, with the columns that are read here.
+TICKETS = RawTable(
+    "tickets",
+    """
+    stst_id string, stst_complaint_id string, stst_reason_id string, stst_status_history_id string
+    """,
+)
+COMPLAINTS = RawTable("complaints", "stcp_id bigint, stcp_category_text string")
+REASONS = RawTable("complaint_reasons", "stcr_id string, stcr_reason_text string")
+HISTORY = RawTable(
+    "ticket_status_history",
+    "stsh_id string, stsh_index int, stsh_change_datm timestamp_ntz, stsh_status string",
+)
+
+
+def publish_ticket_overview(spark: SparkSession, source: str, output: str) -> JobResult:
+    """Join each support ticket to what it links to, and list the links that dangle.
+
+    ``source`` is the folder with the four tables. The results go to ``output/tickets`` and
+    ``output/dangling``.
+    """
+    tickets, complaints, reasons, history = (
+        table.load(spark, source) for table in (TICKETS, COMPLAINTS, REASONS, HISTORY)
+    )
+    relations = [
+        Relation("complaint", tickets, "stst_complaint_id", complaints, "stcp_id", whole_number),
+        Relation("reason", tickets, "stst_reason_id", reasons, "stcr_id"),
+        Relation("history", tickets, "stst_status_history_id", history, "stsh_id"),
+    ]
+    checked = check_relations(relations, join_path(output, "dangling"))
+    overview = ticket_overview(tickets, complaints, reasons, history)
+    written = publish(overview, join_path(output, "tickets"))
+    return finished(
+        "publish_ticket_overview", written.read(), tickets=written.rows_written, **checked.metrics
+    )
 
 
 def ticket_overview(

@@ -3,9 +3,9 @@
 from datetime import datetime
 
 from fleetlake.functions.text import whole_number
+from fleetlake.quality import tickets
 from fleetlake.quality.relations import Relation, check_relations
-from fleetlake.quality.tickets import ticket_overview
-from tests.records import frame, tuples
+from tests.records import frame, store, tuples
 
 
 def test_missing_dangling_and_ambiguous_keys_are_told_apart(spark, tmp_path):
@@ -25,22 +25,18 @@ def test_missing_dangling_and_ambiguous_keys_are_told_apart(spark, tmp_path):
     assert tuples(dangling, "stored_key", "child_rows") == [("3", 2), ("x", 1)]
 
 
-def test_a_ticket_stays_one_row_whatever_its_links_find(spark):
-    tickets = frame(
-        spark,
-        "stst_id string, stst_complaint_id string, stst_reason_id string,"
-        " stst_status_history_id string",
-        [("linked", "07", "late", "h"), ("blank", "8", "late", "x"), ("lost", "n/a", None, None)],
-    )
-    complaints = frame(spark, "stcp_id bigint, stcp_category_text string", [(7, "Car"), (8, None)])
-    reasons = frame(spark, "stcr_id string, stcr_reason_text string", [("late", "Late"), {}])
-    history = frame(
-        spark,
-        "stsh_id string, stsh_index int, stsh_change_datm timestamp_ntz, stsh_status string",
-        [("h", 1, datetime(2025, 1, 2), "open"), ("h", 2, None, "closed"), ("h", None, None, "z")],
-    )
-    assert tuples(ticket_overview(tickets, complaints, reasons, history)) == [
+def test_a_ticket_stays_one_row_whatever_its_links_find(spark, tmp_path):
+    links = [("linked", "07", "late", "h"), ("blank", "8", "late", "x"), ("lost", "n/a")]
+    history = [("h", 1, datetime(2025, 1, 2), "open"), ("h", 2, None, "closed"), ("h",)]
+    store(tmp_path, tickets.TICKETS, links)
+    store(tmp_path, tickets.COMPLAINTS, [(7, "Car"), (8, None)])
+    store(tmp_path, tickets.REASONS, [("late", "Late"), (None, "Unnamed")])
+    store(tmp_path, tickets.HISTORY, history)
+    overview = tickets.publish_ticket_overview(spark, str(tmp_path), f"{tmp_path}/out").rows
+    assert tuples(overview) == [
         ("blank", None, "Late", 0, None, 1),
         ("linked", "Car", "Late", 3, "closed", 0),
         ("lost", None, None, 0, None, 3),
     ]
+    dangling = tuples(spark.read.parquet(f"{tmp_path}/out/dangling"))
+    assert dangling == [("complaint", "n/a", 1), ("history", "x", 1)]
