@@ -21,8 +21,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    # The second number lets a failed task try again, as it would on a cluster.
-    session = build_session("tests", "local[*,2]", settings)
+    # As on a cluster, a failed task gets another attempt, and tasks cannot import this package.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("executor"))
+        session = build_session("tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
