@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetlake.operators.joins import lookup
 from fleetlake.plans.scratch import materialize, materialize_measured
 
-# The jumps of a pass share one shuffle of the table, and together quadruple the reach.
+# The jumps of a pass share one shuffle of the links, and together quadruple the reach.
 _JUMPS_PER_PASS = 3
 
 
@@ -149,11 +149,16 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each edge's lower end on to that end's own least neighbour."""
+    """Move each edge's lower end on to that end's own least neighbour, several times.
+
+    If the last of these jumps moves nothing, no lower end has a lesser neighbour any more.
+    """
     onward = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup(edges, onward, ["low"]).select(
-        "high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved")
-    )
+    for _ in range(_JUMPS_PER_PASS):
+        edges = lookup(edges, onward, ["low"]).selectExpr(
+            "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
+        )
+    return edges
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

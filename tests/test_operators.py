@@ -205,10 +205,12 @@ def test_family_totals_count_each_member_once_also_on_cycles(spark, parents):
     assert dict(tuples(graphs.family_totals(weighted, ["weight"]), "node", "weight")) == expected
 
 
-def test_components_equal_merging_sets(spark):
-    dice = random.Random(4)
-    path = dice.sample(range(100, 200), 60)
-    edges = [(dice.randrange(60), dice.randrange(60)) for _ in range(40)] + [*zip(path, path[1:])]
+@pytest.mark.parametrize("random_edges", [20, 40, 150])
+def test_components_equal_merging_sets(spark, random_edges):
+    dice = random.Random(random_edges)
+    edges = [(dice.randrange(60), dice.randrange(60)) for _ in range(random_edges)]
+    for path in (dice.sample(range(100, 200), 60), range(200, 300)):
+        edges += zip(path, path[1:])
     members = {node: {node} for edge in edges for node in edge}
     for a, b in edges:
         members |= dict.fromkeys(members[a] | members[b], members[a] | members[b])
