@@ -46,8 +46,9 @@ def latest_delivery_first() -> list[Column]:
 
 def audit_pages(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
     """Every page of the endpoint with its kind, its fetch's outcome and its record counts."""
-    listed = F.when(F.col("page_kind") == "data", F.size("elements")).otherwise(0).cast("bigint")
-    counted = _opened(pages, endpoint).withColumn("listed", listed).drop("body", "elements")
+    length = F.size(list_elements(F.col("list_text")))
+    listed = F.when(F.col("page_kind") == "data", length).otherwise(0).cast("bigint")
+    counted = _opened(pages, endpoint).withColumn("listed", listed).drop("body", "list_text")
     return _with_fetch_outcome(counted, endpoint).select(
         "page_id",
         "endpoint",
@@ -61,7 +62,8 @@ def audit_pages(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
 
 def judge_pages(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
     """The endpoint's pages with ``elements``, ``page_kind``, ``fetch_outcome`` and ``delivers``."""
-    return _with_fetch_outcome(_opened(pages, endpoint), endpoint)
+    judged = _with_fetch_outcome(_opened(pages, endpoint), endpoint)
+    return with_computed(judged, elements=list_elements(F.col("list_text"))).drop("list_text")
 
 
 def delivered_records(judged: DataFrame, fields: str) -> DataFrame:
@@ -83,22 +85,24 @@ def failed_fetch_pages(judged: DataFrame) -> DataFrame:
 
 
 def _opened(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
-    body = F.col("body")
+    """Add ``page_kind`` and ``list_text``, the list of records as compact JSON or null."""
+    body, value = F.col("body"), F.col("document")[endpoint.list_key]
     own = pages.where(F.col("endpoint") == endpoint.name)
     document = parse_strict(keep_number_text(body), f"struct<`{endpoint.list_key}` string>")
-    opens_list = body.rlike(rf'"{re.escape(endpoint.list_key)}"\s*:\s*\[')
-    elements = F.when(opens_list, list_elements(F.col("document")[endpoint.list_key]))
-    listed = with_computed(with_computed(own, document=document), elements=elements)
-    kind = _page_kind(body, F.col("document").isNotNull(), F.col("elements"), endpoint)
+    is_list = value.startswith("[") & body.rlike(rf'"{re.escape(endpoint.list_key)}"\s*:\s*\[')
+    listed = with_computed(own, document=document).withColumn("list_text", F.when(is_list, value))
+    kind = _page_kind(body, F.col("document").isNotNull(), F.col("list_text") != "[]", endpoint)
     return with_computed(listed, page_kind=kind).drop("document")
 
 
-def _page_kind(body: Column, is_object: Column, elements: Column, endpoint: Endpoint) -> Column:
+def _page_kind(body: Column, is_object: Column, has_records: Column, endpoint: Endpoint) -> Column:
+    """``has_records`` is null where the page has no list at all."""
+
     def by_keys(keys: Column) -> Column:
         return (
             F.when(F.array_contains(keys, endpoint.error_key), "error")
-            .when(F.size(elements) > 0, "data")
-            .when(elements.isNotNull() | ~F.array_contains(keys, endpoint.list_key), "empty")
+            .when(has_records, "data")
+            .when(~has_records | ~F.array_contains(keys, endpoint.list_key), "empty")
         )
 
     return F.coalesce(F.when(is_object, let(F.json_object_keys(body), by_keys)), F.lit("broken"))
@@ -142,7 +146,7 @@ def page_file_records(files: DataFrame, endpoint: Endpoint, fields: str) -> Data
         files.select(body, F.col("_metadata.file_path").alias("page_file")), document=document
     )
     records = F.col("document")[endpoint.list_key]
-    kind = _page_kind(body, F.col("document").isNotNull(), records, endpoint)
+    kind = _page_kind(body, F.col("document").isNotNull(), F.array_size(records) > 0, endpoint)
     listed = F.posexplode_outer(F.when(F.col("page_kind") == "data", records))
     return (
         with_computed(pages, page_kind=kind)

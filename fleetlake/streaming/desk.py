@@ -21,6 +21,9 @@ from fleetlake.streaming.running import (
     first_arrivals,
 )
 
+# All that the burst detection needs of an outage.
+BURST_COLUMNS = ("cmdb_ci", "outage_number", "begin_time")
+
 
 def append_outages(
     spark: SparkSession, source: str, target: str, files_per_batch: int = FILES_PER_BATCH
@@ -87,7 +90,8 @@ def detect_outage_bursts(
     """
     beginnings = (
         arriving_rows(spark, OUTAGES, source, files_per_batch)
-        .select("cmdb_ci", "outage_number", outages.utc_time("begin_time").alias("began"))
+        .select(*BURST_COLUMNS, outages.utc_time("begin_time").alias("began"))
+        .drop("begin_time")
         .where(is_filled("cmdb_ci") & F.col("began").isNotNull())
     )
 

@@ -8,6 +8,9 @@ from fleetlake.sources.tables import LAKE_FILES
 from fleetlake.streaming.batch_tables import UpsertTable
 from fleetlake.streaming.running import FILES_PER_BATCH, arriving_rows, drain
 
+# All that a notification has to say about an object.
+NOTIFICATION_COLUMNS = ("bucket_name", "object_key", "size_bytes", "last_modified")
+
 
 def track_deliveries(
     spark: SparkSession, source: str, target: str, files_per_batch: int = FILES_PER_BATCH
@@ -16,7 +19,8 @@ def track_deliveries(
 
     Outputs and error copies without an input wait in the stream's state until it arrives.
     """
-    notifications = arriving_rows(spark, LAKE_FILES, source, files_per_batch)
+    objects = arriving_rows(spark, LAKE_FILES, source, files_per_batch)
+    notifications = objects.select(*NOTIFICATION_COLUMNS)
     states = delivery_states(tally(delivery_files(notifications))).drop("input_bytes")
     table = UpsertTable(spark, target, states.schema, ["feed", "stem"])
     batches = drain(states, target, table.upsert)

@@ -48,12 +48,14 @@ def stream_availability_upsert(
 
 def stream_outage_bursts(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Flapping services: bursts of outages that begin within an hour of each other."""
-    return backfill(spark, desk.detect_outage_bursts, OUTAGES, data_dir, batches)
+    columns = desk.BURST_COLUMNS
+    return backfill(spark, desk.detect_outage_bursts, OUTAGES, data_dir, batches, columns)
 
 
 def stream_file_matching(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Every delivery's state, from input, output and error notifications in any order."""
-    return backfill(spark, files.track_deliveries, LAKE_FILES, data_dir, batches)
+    columns = files.NOTIFICATION_COLUMNS
+    return backfill(spark, files.track_deliveries, LAKE_FILES, data_dir, batches, columns)
 
 
 def stream_status_history(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:

@@ -64,6 +64,7 @@ def test_a_fetch_ends_at_its_first_page_without_data(spark, endpoint, outcome_of
     endings = [
         ({}, "empty", "complete"),
         ({endpoint.list_key: []}, "empty", "complete"),
+        (f'{{"{endpoint.list_key}" : [\n ]}}', "empty", "complete"),
         ({endpoint.list_key: [{}], endpoint.error_key: None}, "error", outcome_of_error),
         ({endpoint.list_key: {"name": "x"}}, "broken", "failed"),
         ({endpoint.list_key: None}, "broken", "failed"),
