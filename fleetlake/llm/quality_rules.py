@@ -11,20 +11,19 @@ pages do not condemn a host while two thousand do. The host's verdict decides:
 A document that is too short or too repetitive goes under every verdict. All of this is Spark SQL.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.columns import let
-from fleetlake.llm.frames import with_fields
 from fleetlake.operators.joins import lookup
 from fleetlake.plans.metrics import measure
 from fleetlake.plans.scratch import materialize
 
 BASE_SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_WORD = r"\S+"
 _SYMBOLS = r"[#*$%&|<>]+"
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
 _WINDOW = 3
@@ -76,42 +75,62 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 
     Each row is measured where it lies, in n log n steps for n words.
     """
-    text = F.coalesce("text", F.lit(""))
-
-    def signals(words: Column, lines: Column) -> Column:
-        counts = {
-            "n_words": F.size(words),
-            "n_lines": F.size(lines),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.length(F.concat_ws("", F.regexp_extract_all(text, F.lit(_SYMBOLS), 0))),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _covered_words(_repeated_window_starts(words)),
-        }
-        return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
-
-    parts = F.struct(
-        F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)).alias("lines"),
+    text, words, lines = F.coalesce("text", F.lit("")), F.col("_words"), F.col("_lines")
+    signals = {
+        "n_words": F.size(words),
+        "n_lines": F.size(lines),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": F.length(F.concat_ws("", F.regexp_extract_all(text, F.lit(_SYMBOLS), 0))),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": _covered_words(_among_equals(F.col("_windows"), _text_of)["start"]),
+    }
+    measured = (
+        docs.drop(*signals)
+        .withColumn("_words", F.regexp_extract_all(text, F.lit(_WORD), 0))
+        .withColumn("_lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)))
+        .withColumn("_keys", F.sort_array(_window_keys(words)))
+        .withColumn("_windows", F.sort_array(_suspect_windows(words, F.col("_keys"))))
+        .withColumn("_signals", F.struct(*(signals[n].cast("bigint").alias(n) for n in signals)))
+    )
+    # A later filter cannot pass the generator, where it would repeat each step for every word.
+    return measured.select("*", F.inline(F.array("_signals"))).drop(
+        "_words", "_lines", "_keys", "_windows", "_signals"
     )
-    return with_fields(docs, let(parts, lambda part: signals(part["words"], part["lines"])))
 
 
-def _repeated_window_starts(words: Column) -> Column:
-    """The positions of the windows that occur more than once: sorted, they lie side by side."""
-    count = F.greatest(F.size(words) - (_WINDOW - 1), F.lit(0))
+def _window_keys(words: Column) -> Column:
+    """Per window one number, which sorts far faster than its text: its hash, then its start."""
+
+    def key(first: Column, start: Column) -> Column:
+        hashed = F.hash(first, *(words[start + step] for step in range(1, _WINDOW)))
+        return F.shiftleft(hashed.cast("bigint"), 32) + start
+
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - _WINDOW + 1, F.lit(0))), key)
+
 
-    def window(first: Column, start: Column) -> Column:
-        text = F.concat_ws(" ", first, *(words[start + step] for step in range(1, _WINDOW)))
+def _suspect_windows(words: Column, ordered_keys: Column) -> Column:
+    """The ``text`` and ``start`` of the windows that share their hash with another."""
+
+    def window(key: Column) -> Column:
+        start = key.bitwiseAND(0xFFFFFFFF).cast("int")
+        text = F.array_join(F.slice(words, start + 1, _WINDOW), " ")
         return F.struct(text.alias("text"), start.alias("start"))
 
-    def with_equal_neighbour(ordered: Column) -> Column:
-        def repeats(entry: Column, place: Column) -> Column:
-            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (entry["text"] == before["text"]) | (entry["text"] == after["text"])
+    return F.transform(_among_equals(ordered_keys, lambda key: F.shiftright(key, 32)), window)
+
+
+def _text_of(window: Column) -> Column:
+    return window["text"]
+
+
+def _among_equals(ordered: Column, part: Callable[[Column], Column]) -> Column:
+    """The entries of a sorted array whose ``part`` equals that of a neighbour."""
 
-        return F.filter(ordered, repeats)["start"]
+    def repeats(entry: Column, place: Column) -> Column:
+        before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
+        return (part(entry) == part(before)) | (part(entry) == part(after))
 
-    return let(F.sort_array(F.transform(F.slice(words, 1, count), window)), with_equal_neighbour)
+    return F.filter(ordered, repeats)
 
 
 def _covered_words(starts: Column) -> Column:
