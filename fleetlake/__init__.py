@@ -1,3 +1,10 @@
 """Spark jobs for a vehicle-rental data lake: price, tracker and service-desk marts, lake upkeep."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task code travels with its tasks, so the executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -40,16 +40,19 @@ def changes_between(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Data
 def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The state after the output of ``changes_between``; applying it twice alters nothing."""
     arriving = changes.where(F.col("new").isNotNull()).select(*keys, "new.*")
-    return _without_keys(stored, changes, keys).unionByName(arriving)
+    return without_keys(stored, changes, keys).unionByName(arriving)
 
 
 def upsert(stored: DataFrame, arriving: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows, with the arriving ones added or in place of those with their keys."""
-    return _without_keys(stored, arriving, keys).unionByName(arriving)
+    return without_keys(stored, arriving, keys).unionByName(arriving)
 
 
-def _without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The leading hash lets a sort-merge join compare one number instead of the whole key."""
+def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are not among the unwanted ones; null equals null.
+
+    The leading hash lets a sort-merge join compare one number instead of the whole key.
+    """
     key_hash = fingerprint(keys).alias("_key_hash")
     kept = lookup(
         rows.select("*", key_hash),

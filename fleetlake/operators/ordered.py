@@ -19,11 +19,10 @@ from pyspark.sql.types import ArrayType
 
 from fleetlake.functions.columns import ColumnOrName, as_column, fingerprint, named
 from fleetlake.operators.joins import lookup
-from fleetlake.plans.scratch import materialize_measured
+from fleetlake.plans.scratch import materialize, materialize_measured
 
 SLICE_ROWS_SETTING = "spark.fleetlake.minSliceRows"
 DEFAULT_SLICE_ROWS = 20_000
-MAX_CUTS = 8192
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
 
@@ -98,8 +97,9 @@ class OrderedGroups:
             return replace(self, sliced=self.sliced.withColumns(results))
 
         rows = self.sliced.withColumns({f"_inside_{name}": inside[name] for name in scans})
-        # A cut group has one slice more than cuts, so there are at most 2 * MAX_CUTS rows.
-        carried = F.broadcast(self._carried(rows, slice_keys, scans))
+        # Stored, the digests have a size by which Spark decides on a broadcast, and a later scan
+        # does not compute them again.
+        carried = materialize(self._carried(rows, slice_keys, scans))
         results = {
             name: scan.result(scan.merge(F.col(f"_inside_{name}"), F.col(f"_across_{name}")))
             for name, scan in scans.items()
@@ -124,13 +124,16 @@ class OrderedGroups:
 
 
 def _choose_cuts(positions: DataFrame, row_count: int) -> list[Row]:
-    """Evenly spaced positions, as JSON text, in the groups that are larger than a slice."""
+    """Evenly spaced positions, as JSON text, in the groups that are larger than a slice.
+
+    The sample has a fixed size per shuffle partition, however many rows there are.
+    """
     spark = positions.sparkSession
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     partitions = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     )
-    slices = min(_SLICES_PER_PARTITION * partitions, row_count // slice_rows, MAX_CUTS)
+    slices = min(_SLICES_PER_PARTITION * partitions, row_count // slice_rows)
     if slices < 2:
         return []
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
@@ -138,7 +141,7 @@ def _choose_cuts(positions: DataFrame, row_count: int) -> list[Row]:
         positions.sample(slices * stride / row_count, seed=1)
         .orderBy("position")
         .selectExpr("position._group AS group", "to_json(position) AS position")
-        .take(MAX_CUTS * stride)
+        .collect()
     )
     by_group = groupby(sample, key=lambda sampled: sampled.group)
     return [cut for _, members in by_group for cut in list(members)[stride::stride]]
