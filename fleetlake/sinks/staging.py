@@ -23,8 +23,8 @@ class Staging:
         self.store = FileSystem(spark, target)
         self.target = self.store.qualified(target)
         parent, _, name = self.target.rpartition("/")
-        self._versions = join_path(parent, "_versions", name)
-        self._area = join_path(self._versions, "staging")
+        self.versions = join_path(parent, "_versions", name)
+        self._area = join_path(self.versions, "staging")
         self._journal = join_path(self._area, "swap.json")
         self.folder = join_path(self._area, "new")
 
@@ -52,8 +52,12 @@ class Staging:
             for staged_part, target_part in json.loads(self.store.read_text(self._journal)).items():
                 self._swap(staged_part, target_part)
         if committed or self.store.exists(self.folder):
-            stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-            self.store.move(self._area, join_path(self._versions, stamp))
+            self.store.move(self._area, self.new_version())
+
+    def new_version(self) -> str:
+        """A new place for what is replaced now. The names of versions sort by their time."""
+        stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        return join_path(self.versions, stamp)
 
     def _swap(self, staged_part: str, target_part: str) -> None:
         staged, live = join_path(self.folder, staged_part), join_path(self.target, target_part)

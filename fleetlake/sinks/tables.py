@@ -3,16 +3,20 @@
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake.filesystem import join_path
 from fleetlake.functions.json_text import ANY_LENGTH
+from fleetlake.functions.text import joined_line
 from fleetlake.sinks.staging import Staging
 
 DAY_FOLDERS = ("year", "month", "day")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The range of row ids that ``monotonically_increasing_id`` gives each task.
+_ROWS_PER_TASK = 1 << 33
 
 
 @dataclass(frozen=True)
@@ -25,6 +29,7 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet", {"compression": "snappy"})
 TEXT_FILE_PER_ROW = FileFormat("text", {"maxRecordsPerFile": 1})
+_TEXT_FILE_PER_TASK = FileFormat("text", {"maxRecordsPerFile": 0})
 JSON_LINES = FileFormat(
     "json",
     {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST", **ANY_LENGTH},
@@ -82,20 +87,24 @@ def replace_partitions(
     rows: DataFrame,
     target: str,
     column: str,
-    values: Iterable[int | str] = (),
+    values: Iterable[int | str] | DataFrame = (),
     file_format: FileFormat = PARQUET,
 ) -> Published:
     """Replace the partitions that the rows fall into, and leave the files of all others alone.
 
-    The partitions named in ``values`` (numbers or plain names) are replaced even if they get no
-    rows, which Spark's dynamic overwrite cannot express.
+    The partitions named in ``values`` (numbers or plain names, listed or as a table of one column)
+    are replaced even if they get no rows, which Spark's dynamic overwrite cannot express.
     """
     staging = Staging.begin(rows.sparkSession, target)
     if not staging.store.exists(staging.target):
         return publish(rows, target, [column], file_format)
     written = write_files(rows, staging.folder, [column], file_format)
     filled = staging.store.folders(staging.folder)
-    emptied = sorted({f"{column}={value}" for value in values}.difference(filled))
+    if isinstance(values, DataFrame):
+        unfilled = set(staging.store.folders(staging.target)).difference(filled)
+        emptied = _folders_of(values, column, among=sorted(unfilled))
+    else:
+        emptied = sorted({f"{column}={value}" for value in values}.difference(filled))
     if emptied and not written:
         _keep_schema(rows.drop(column), join_path(staging.folder, emptied[0]), file_format)
     for part in emptied:
@@ -104,6 +113,26 @@ def replace_partitions(
     return Published(rows.sparkSession, staging.target, rows.schema, file_format, written)
 
 
+def _folders_of(values: DataFrame, column: str, among: list[str]) -> list[str]:
+    """Those of a table's folders that stand for one of the values."""
+    if not among:
+        return []
+    value = F.coalesce(values[0].cast("string"), F.lit(_NULL_PARTITION))
+    named_folders = values.select(F.concat(F.lit(f"{column}="), value).alias("folder"))
+    folders = values.sparkSession.createDataFrame(pyarrow.table({"folder": among}))
+    return sorted(row.folder for row in folders.join(named_folders, "folder", "semi").collect())
+
+
+def publish_plain_lines(rows: DataFrame, target: str) -> None:
+    """Replace the target with unquoted, comma-joined lines; every file begins with the header."""
+    lines = rows.select(joined_line(*[f"`{name}`" for name in rows.columns]).alias("line"))
+    # The first task always leaves a file, so it gets a row that stands for the header alone.
+    header_only = rows.sparkSession.range(1, numPartitions=1).selectExpr("string(NULL) AS line")
+    opens_file = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
+    text = F.concat_ws("\n", F.when(opens_file, ",".join(rows.columns)), "line")
+    publish(header_only.union(lines).select(text), target, file_format=_TEXT_FILE_PER_TASK)
+
+
 def publish_day_folders(
     rows: DataFrame, target: str, day: Column, rebalance: bool = False
 ) -> Published:

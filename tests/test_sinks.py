@@ -1,16 +1,20 @@
 """Publishing: nothing is lost, whenever a run stops."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlake.errors import JobError
 from fleetlake.plans.scratch import materialize, shared_folder
+from fleetlake.sinks.buckets import BucketedTable
 from fleetlake.sinks.documents import document_path, publish_documents
 from fleetlake.sinks.pages import PAGE_BYTES, land_pages
+from fleetlake.sinks.retention import list_expired_versions
 from fleetlake.sinks.staging import Staging, is_published
 from fleetlake.sinks.tables import CSV, publish, publish_day_folders, replace_partitions
 from tests.faults import Stopped, failing_once, stop_at_move
@@ -69,6 +73,28 @@ def test_replacing_partitions_empties_named_ones_and_leaves_others_alone(spark,
     assert files_under(target / "part=3") == untouched
 
 
+def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+    target = tmp_path / "table"
+    table = partial(BucketedTable, spark, str(target), StructType.fromDDL(SCHEMA), ["part"])
+    old = [("old", key) for key in (None, *range(40))]
+    table(buckets=5).upsert(frame(spark, SCHEMA, old))
+    before = files_under(target)
+    table().upsert(frame(spark, SCHEMA, [("new", None)]))
+    assert tuples(spark.read.parquet(str(target)), "value", "part") == [("new", None), *old[1:]]
+    assert (len(before), len(before.items() & files_under(target).items())) == (5, 4)
+
+
+def test_old_versions_and_stale_staging_files_are_listed_as_expired(spark, tmp_path):
+    target = str(tmp_path / "table")
+    for number in range(5):
+        publish(spark.range(number, number + 1), target)
+    spark.range(-1, 0).write.parquet(Staging.begin(spark, target).folder)
+    publish(spark.range(5, 6), target)
+    expired = tuples(list_expired_versions(spark, target, keep=2).rows, "location")
+    contents = spark.read.parquet(*[f"{location}/[on]*" for (location,) in expired])
+    assert tuples(contents) == [(-1,), (0,), (1,), (2,)]
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
     publish(frame(spark, SCHEMA, []), str(tmp_path / "table"), ["part"])
     assert spark.read.parquet(str(tmp_path / "table")).columns == ["value", "part"]
