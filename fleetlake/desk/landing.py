@@ -1,4 +1,4 @@
-"""The page files in which the service desk's outage and availability rows arrive."""
+"""The page files in which the service desk's outages, availability and offerings arrive."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from fleetlake.desk.offerings import SOURCE_FIELDS
 from fleetlake.sinks.pages import PAGE_ROWS, land_pages
 from fleetlake.sources.pages import Endpoint, page_file_records
 from fleetlake.sources.tables import AVAILABILITY, OUTAGES, RawTable
 
-PAGE_COLUMNS = ("page_file", "page_kind", "opens_page")
+PAGE_COLUMNS = ("page_file", "page_kind", "position")
 
 
 @dataclass(frozen=True)
@@ -62,3 +63,6 @@ PAGED_OUTAGES = PagedTable(
 PAGED_AVAILABILITY = PagedTable(
     AVAILABILITY, {"start_time": "start", "end_time": "end", "period_type": "type"}
 )
+PAGED_OFFERINGS = PagedTable(
+    RawTable("offerings", ", ".join(f"{name} string" for name in SOURCE_FIELDS)), SOURCE_FIELDS
+)

@@ -13,7 +13,7 @@ from fleetlake.sources.pages import (
 )
 
 # Flat column -> the field that the source sends it in, spelled as the source does.
-_SOURCE_FIELDS = {
+SOURCE_FIELDS = {
     "name": "name",
     "parent_service_classification": "busines_criticality",
     "parent": "parent",
@@ -31,8 +31,8 @@ STORED_NAMES = {"parent_service_classification": "parent.service_classification"
 
 def flatten(judged_pages: DataFrame, *carry: str) -> DataFrame:
     """Every delivered record as the flat offering table; repeated and nameless ones stay."""
-    schema = ", ".join(f"{field} string" for field in _SOURCE_FIELDS.values())
-    return delivered_records(judged_pages, schema).select(*named(_SOURCE_FIELDS), *carry)
+    schema = ", ".join(f"{field} string" for field in SOURCE_FIELDS.values())
+    return delivered_records(judged_pages, schema).select(*named(SOURCE_FIELDS), *carry)
 
 
 def current_offerings(pages: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@
 records and reformats numbers. These expressions close those gaps.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,21 +25,52 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _INTEGER = r"(?:0|-?[1-9]\d*+)(?![.eE])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _NEXT_NON_INTEGER = rf'\G((?:[^"\d-]++|{_STRING}|{_INTEGER})*+)({_NUMBER})(?=\s*[,\]}}])'
+_BRACKETED_STRING = r':\s*+"(?=\[|\\u005[bB])'
+
+# Like the boundary of a multipart message, this is a word that no stored text contains.
+_SEAL = f"seal{uuid.uuid4().hex}"
 
 
 def parse_strict(text: ColumnOrName, data_type: str) -> Column:
-    """The text's value as ``data_type``; null unless all of it is one JSON value of that type."""
-    framed = F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}'))
-    frame_type = f"found array<{data_type}>, closed boolean, corrupt string"
-    parsed = F.from_json(framed, frame_type, _STRICT)
+    """The text's value as ``data_type``; null unless all of it is one JSON value of that type.
+
+    The type is a struct, a map of texts or an array of texts. The text is parsed as the first
+    element of a list whose second is a seal. Only a text that is exactly one value leaves the seal
+    in second place, and none can close the list early and open it again, as the seal is its key.
+    """
+    is_struct, is_array = data_type.startswith("struct<"), data_type.startswith("array<")
+    sealed_type = data_type.replace("<", f"<{_SEAL} string, ", 1) if is_struct else data_type
+    seal = f'["{_SEAL}"]' if is_array else f'{{"{_SEAL}":"{_SEAL}"}}'
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
+    parsed = F.from_json(framed, f"{_SEAL} array<{sealed_type}>, corrupt string", _STRICT)
 
     def only_value(frame: Column) -> Column:
-        intact = frame["closed"] & frame["corrupt"].isNull() & (F.size(frame["found"]) == 1)
-        return F.when(intact, F.get(frame["found"], 0))
+        value, second = F.get(frame[_SEAL], 0), F.get(frame[_SEAL], 1)
+        is_sealed = (F.get(second, 0) if is_array else second[_SEAL]) == _SEAL
+        unsealed = value.dropFields(_SEAL) if is_struct else value
+        return F.when(is_sealed & frame["corrupt"].isNull(), unsealed)
 
     return let(parsed, only_value)
 
 
+def last_value(members: Column, key: Column) -> Column:
+    """A key's value in an object that was parsed as a map; of a repeated key the last counts."""
+    with_key = F.filter(F.map_entries(members), lambda member: member["key"] == key)
+    return F.try_element_at(with_key, F.lit(-1))["value"]
+
+
+def holds_list(text: ColumnOrName, key: Column, value: Column) -> Column:
+    """Whether ``value``, the ``last_value`` of a key in the text, is a list and not a string.
+
+    The parser returns both as text. In the rare document with a string that begins with a bracket,
+    such strings are set apart by a space and the parser is asked again.
+    """
+    set_apart = F.regexp_replace(text, _BRACKETED_STRING, "$0 ")
+    reread = last_value(parse_strict(set_apart, "map<string, string>"), key)
+    is_ambiguous = F.regexp_like(text, F.lit(_BRACKETED_STRING))
+    return value.startswith("[") & (~is_ambiguous | reread.startswith("["))
+
+
 def keep_number_text(text: ColumnOrName) -> Column:
     """Quote the numbers that a parser would reformat, so that ``1.50`` reads as written."""
     return F.regexp_replace(text, _NEXT_NON_INTEGER, '$1"$2"')

@@ -5,7 +5,7 @@ source's error key, ``data`` if the list has entries, ``empty`` if the list is a
 and ``broken`` otherwise.
 """
 
-import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from fleetlake.functions.columns import let
 from fleetlake.functions.json_text import (
     element_record,
+    holds_list,
     keep_number_text,
+    last_value,
     list_elements,
     parse_strict,
 )
 from fleetlake.operators.joins import lookup
 from fleetlake.plans.evaluation import with_computed
+from fleetlake.plans.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -44,12 +47,11 @@ def latest_delivery_first() -> list[Column]:
     return [F.desc("page_id"), F.desc("position")]
 
 
-def audit_pages(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """Every page of the endpoint with its kind, its fetch's outcome and its record counts."""
-    length = F.size(list_elements(F.col("list_text")))
-    listed = F.when(F.col("page_kind") == "data", length).otherwise(0).cast("bigint")
-    counted = _opened(pages, endpoint).withColumn("listed", listed).drop("body", "list_text")
-    return _with_fetch_outcome(counted, endpoint).select(
+def audit_pages(pages: DataFrame, *endpoints: Endpoint) -> DataFrame:
+    """Every page of the endpoints with its kind, its fetch's outcome and its record counts."""
+    listed = F.when(F.col("page_kind") == "data", F.size("elements")).otherwise(0).cast("bigint")
+    counted = _opened(pages, endpoints).withColumn("listed", listed).drop("body", "elements")
+    return _with_fetch_outcome(counted, endpoints).select(
         "page_id",
         "endpoint",
         "fetch_id",
@@ -62,8 +64,7 @@ def audit_pages(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
 
 def judge_pages(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
     """The endpoint's pages with ``elements``, ``page_kind``, ``fetch_outcome`` and ``delivers``."""
-    judged = _with_fetch_outcome(_opened(pages, endpoint), endpoint)
-    return with_computed(judged, elements=list_elements(F.col("list_text"))).drop("list_text")
+    return _with_fetch_outcome(_opened(pages, [endpoint]), [endpoint])
 
 
 def delivered_records(judged: DataFrame, fields: str) -> DataFrame:
@@ -84,46 +85,60 @@ def failed_fetch_pages(judged: DataFrame) -> DataFrame:
     )
 
 
-def _opened(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """Add ``page_kind`` and ``list_text``, the list of records as compact JSON or null."""
-    body, value = F.col("body"), F.col("document")[endpoint.list_key]
-    own = pages.where(F.col("endpoint") == endpoint.name)
-    document = parse_strict(keep_number_text(body), f"struct<`{endpoint.list_key}` string>")
-    is_list = value.startswith("[") & body.rlike(rf'"{re.escape(endpoint.list_key)}"\s*:\s*\[')
-    listed = with_computed(own, document=document).withColumn("list_text", F.when(is_list, value))
-    kind = _page_kind(body, F.col("document").isNotNull(), F.col("list_text") != "[]", endpoint)
-    return with_computed(listed, page_kind=kind).drop("document")
+def _setting(endpoints: Sequence[Endpoint], name: str) -> Column:
+    """An attribute of the row's own endpoint."""
+    choices = [F.when(F.col("endpoint") == each.name, getattr(each, name)) for each in endpoints]
+    return F.coalesce(*choices)
 
 
-def _page_kind(body: Column, is_object: Column, has_records: Column, endpoint: Endpoint) -> Column:
-    """``has_records`` is null where the page has no list at all."""
+def _opened(pages: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
+    """The endpoints' pages with ``page_kind`` and ``elements``, which is null without a list."""
+    list_key, error_key = _setting(endpoints, "list_key"), _setting(endpoints, "error_key")
+    members, body = F.col("members"), keep_number_text("body")
+    own = pages.where(F.col("endpoint").isin([endpoint.name for endpoint in endpoints]))
+    parsed = with_computed(own, members=parse_strict(body, "map<string, string>"))
 
-    def by_keys(keys: Column) -> Column:
-        return (
-            F.when(F.array_contains(keys, endpoint.error_key), "error")
-            .when(has_records, "data")
-            .when(~has_records | ~F.array_contains(keys, endpoint.list_key), "empty")
-        )
+    def elements_of(value: Column) -> Column:
+        return F.when(holds_list("body", list_key, value), list_elements(value))
 
-    return F.coalesce(F.when(is_object, let(F.json_object_keys(body), by_keys)), F.lit("broken"))
+    listed = with_computed(parsed, elements=let(last_value(members, list_key), elements_of))
+    kind = _page_kind(F.map_keys(members), F.col("elements"), list_key, error_key)
+    return listed.withColumn("page_kind", kind).drop("members")
 
 
-def _with_fetch_outcome(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """A fetch ends at its first page without data, whose kind decides the outcome."""
+def _page_kind(
+    keys: Column, records: Column, list_key: Column | str, error_key: Column | str
+) -> Column:
+    """``keys`` is null where the page is no object, and ``records`` where it has no list."""
+    return (
+        F.when(F.array_contains(keys, error_key), "error")
+        .when(F.array_size(records) > 0, "data")
+        .when(records.isNotNull() | ~F.array_contains(keys, list_key), "empty")
+        .otherwise("broken")
+    )
+
+
+def _with_fetch_outcome(opened: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
+    """A fetch ends at its first page without data, whose kind decides the outcome.
+
+    The opened pages are stored, so finding the ends reads their kinds and parses nothing again.
+    """
+    pages, fetch = materialize(opened), ["endpoint", "fetch_id"]
     ends = (
         pages.where(F.col("page_kind") != "data")
-        .groupBy("fetch_id")
+        .groupBy(*fetch)
         .agg(F.min(F.struct("page_id", "page_kind")).alias("fetch_end"))
     )
     end = F.col("fetch_end")
     outcome = (
         F.when(end["page_kind"] == "broken", "failed")
-        .when(end["page_kind"] == "error", "failed" if endpoint.error_fails else "stopped")
+        .when((end["page_kind"] == "error") & _setting(endpoints, "error_fails"), "failed")
+        .when(end["page_kind"] == "error", "stopped")
         .otherwise("complete")
     )
     delivers = (outcome != "failed") & (end.isNull() | (F.col("page_id") < end["page_id"]))
     return (
-        lookup(pages, ends, ["fetch_id"])
+        lookup(pages, ends, fetch)
         .withColumns({"fetch_outcome": outcome, "delivers": delivers})
         .drop("fetch_end")
     )
@@ -135,7 +150,7 @@ def read_page_files(spark: SparkSession, location: str) -> DataFrame:
 
 
 def page_file_records(files: DataFrame, endpoint: Endpoint, fields: str) -> DataFrame:
-    """One row per listed ``record``, with ``page_file``, ``page_kind`` and ``opens_page``.
+    """One row per listed ``record``, with ``page_file``, ``page_kind`` and ``position``.
 
     A page without records keeps one row with a null record, so that faults show up in the same
     pass. A page whose records do not fit the declared ``fields`` is broken.
@@ -146,11 +161,13 @@ def page_file_records(files: DataFrame, endpoint: Endpoint, fields: str) -> Data
         files.select(body, F.col("_metadata.file_path").alias("page_file")), document=document
     )
     records = F.col("document")[endpoint.list_key]
-    kind = _page_kind(body, F.col("document").isNotNull(), F.array_size(records) > 0, endpoint)
+    kind = let(
+        F.when(F.col("document").isNotNull(), F.json_object_keys(body)),
+        lambda keys: _page_kind(keys, records, endpoint.list_key, endpoint.error_key),
+    )
     listed = F.posexplode_outer(F.when(F.col("page_kind") == "data", records))
     return (
         with_computed(pages, page_kind=kind)
         .select("page_file", "page_kind", listed.alias("position", "record"))
-        .withColumn("opens_page", F.coalesce("position", F.lit(0)) == 0)
-        .drop("position")
+        .fillna({"position": 0})
     )

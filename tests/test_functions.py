@@ -141,6 +141,9 @@ def test_strict_json_takes_whole_objects_only_and_keeps_numbers_as_written(spark
         '{"a": NaN}': None,
         "{'a': 1}": None,
         '[{"a": 1}]': None,
+        '{"a": 1}],"x":[': None,
+        '{"a": 1}],"x":[1': None,
+        '{"a": 1}]} trailing': None,
     }
 
     def field(document):
