@@ -73,7 +73,7 @@ def refresh_catalog(
     if is_published(spark, location):
         catalog = spark.read.parquet(location)
     else:
-        catalog = tables.current_tables(API_PAGES.read(spark, page_source), "table_name")
+        catalog = tables.landed_catalog(API_PAGES.read(spark, page_source))
     objects = file_schemas.dataset_objects(LAKE_FILES.read(spark, listing), bucket)
     comparison = materialize(tables.compare_with_files(catalog, objects))
     changes = tables.schema_changes(comparison)

@@ -1,130 +1,131 @@
 """Repairing a Parquet dataset whose files disagree on the types of some columns."""
 
-import re
-from collections import defaultdict
+import json
+import posixpath
+import uuid
 from collections.abc import Iterator, Sequence
-from itertools import groupby
-from urllib.parse import unquote
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow
+from pyarrow import compute, fs, parquet, types
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.errors import JobError
-from fleetlake.filesystem import join_path
-from fleetlake.functions.object_keys import parent_folder
-from fleetlake.operators.joins import lookup
-from fleetlake.plans.metrics import JobResult, finished
+from fleetlake.filesystem import task_access
+from fleetlake.functions.columns import named, total
+from fleetlake.plans.metrics import JobResult, finished, measure
 from fleetlake.plans.scratch import materialize_measured
 from fleetlake.sinks.staging import Staging
-from fleetlake.sinks.tables import write_files
-from fleetlake.sources.manifest import read_footers
+from fleetlake.sources.arrow_types import stored_schema
+from fleetlake.sources.manifest import read_footers, spread_paths
 
-_FOLDER = "repaired_folder"
-_GLOB_CHARACTER = re.compile(r"[\\\[\]{}*?]")
+# The footer entry from which Spark takes a file's schema, if there is one.
+_SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
 
 
-def repair_as_text(
-    spark: SparkSession, location: str, columns: Sequence[str], folders_per_swap: int = 1000
-) -> JobResult:
+def repair_as_text(spark: SparkSession, location: str, columns: Sequence[str]) -> JobResult:
     """Rewrite the named columns as text, in place, and return the dataset read as a whole.
 
-    The footers tell which folders hold a file with another type; only those are rewritten, under
-    their exact names. Each group of folders is staged and swapped in before the next is begun,
-    so a rerun after a stop finds just the folders that are left. An unreadable file fails the
-    job before anything changes.
+    Numbers become plain decimals without exponent or needless zeros, and all other columns keep
+    their types. The footers tell which files need it, and an unreadable one fails the job before
+    anything changes. Tasks then rewrite those files, keep each original under ``_versions`` and
+    put the new file in its place in one step. The dataset is thus complete at every moment, and a
+    rerun after a stop finds just the files that are left.
     """
-    Staging(spark, location).settle()
+    staging = Staging.begin(spark, location)
+    if not staging.store.exists(location):
+        raise JobError(f"there is no dataset at {location}")
 
     def is_wrong(column: Column) -> Column:
         return column["name"].isin(*columns) & (column["type"] != "string")
 
-    depth = F.regexp_count("relative_path", F.lit("/"))
     files, found = materialize_measured(
         read_footers(spark, location).select(
-            "relative_path",
-            parent_folder("relative_path").alias("folder"),
-            F.md5(F.to_json("footer")).alias("variant"),
-            F.exists("footer", is_wrong).alias("is_wrong"),
+            "relative_path", F.exists("footer", is_wrong).alias("is_wrong")
         ),
         files=F.count("*"),
-        wrong_files=F.count_if("is_wrong"),
-        least_depth=F.min(depth),
-        greatest_depth=F.max(depth),
-    )
-    if not found["files"] or found["least_depth"] != found["greatest_depth"]:
-        raise JobError(f"{location} is no dataset with all of its files at one depth")
-
-    rows_rewritten = 0
-    for sources in _in_waves(_sources_to_rewrite(files), folders_per_swap):
-        rows_rewritten += _rewrite(spark, location, sources, columns, found["least_depth"])
-    return finished(
-        "repair_as_text",
-        spark.read.parquet(location),
-        files=found["files"],
-        files_repaired=found["wrong_files"],
-        rows_rewritten=rows_rewritten,
-    )
-
-
-def _sources_to_rewrite(files: DataFrame) -> DataFrame:
-    """What to read, by ``folder``: the folder itself if its files agree, else each file."""
-    folders = (
-        files.groupBy("folder")
-        .agg(
-            F.bool_or("is_wrong").alias("needs_repair"),
-            F.count_distinct("variant").alias("variants"),
-        )
-        .where("needs_repair")
+        files_repaired=F.count_if("is_wrong"),
     )
-    path = F.when(F.col("variants") == 1, F.col("folder")).otherwise(F.col("relative_path"))
-    chosen = lookup(files, folders, ["folder"], how="inner")
-    return chosen.select("folder", "variant", path.alias("path")).distinct().orderBy("folder")
-
-
-def _in_waves(sources: DataFrame, folders_per_swap: int) -> Iterator[list[Row]]:
-    """Spark's reader takes its paths as a list, so they are fetched a few folders at a time."""
-    wave: list[Row] = []
-    by_folder = groupby(sources.toLocalIterator(), key=lambda source: source.folder)
-    for number, (_, folder_sources) in enumerate(by_folder, start=1):
-        wave.extend(folder_sources)
-        if number % folders_per_swap == 0:
-            yield wave
-            wave = []
-    if wave:
-        yield wave
-
-
-def _rewrite(
-    spark: SparkSession, location: str, sources: list[Row], columns: Sequence[str], depth: int
-) -> int:
-    """One write per schema variant. Rows keep their folder, so nothing is shuffled."""
-    staging = Staging.begin(spark, location)
-    paths_by_variant = defaultdict(list)
-    for source in sources:
-        path = join_path(staging.target, source.path)
-        paths_by_variant[source.variant].append(_GLOB_CHARACTER.sub(r"\\\g<0>", path))
-
-    relative_uri = F.substring_index("_metadata.file_path", "/", -depth - 1)
-    folder = {_FOLDER: F.substring_index(relative_uri, "/", depth)} if depth else {}
-    written = 0
-    for paths in paths_by_variant.values():
-        rows = spark.read.option("recursiveFileLookup", True).parquet(*paths)
-        present = [name for name in columns if name in rows.columns]
-        as_text = {name: F.col(f"`{name}`").cast("string") for name in present}
-        repaired = rows.withColumns(as_text | folder)
-        written += write_files(repaired, staging.folder, list(folder), rebalance=False)
-    staging.commit(_staged_folders(staging, sources) if depth else None)
-    return written
-
-
-def _staged_folders(staging: Staging, sources: list[Row]) -> dict[str, str]:
-    """Staged folder -> dataset folder; one whose files had no rows is replaced by an empty one."""
-    # The name is escaped twice: as part of a URI and as a partition value.
-    staged = {
-        unquote(unquote(name.removeprefix(f"{_FOLDER}="))) + "/": name
-        for name in staging.store.folders(staging.folder)
-    }
-    for number, folder in enumerate({source.folder for source in sources}.difference(staged)):
-        staged[folder] = f"empty-{number}"
-        staging.store.make_folder(join_path(staging.folder, staged[folder]))
-    return {name: folder for folder, name in staged.items()}
+    open_dataset = task_access(spark, location)
+    open_version = task_access(spark, staging.new_version())
+
+    def rewrite(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        (store, dataset), (_, version) = open_dataset(), open_version()
+        for path in (path for batch in batches for path in batch.column(0).to_pylist()):
+            rows = _repair_file(store, dataset + path, f"{version}old/{path}", columns)
+            yield pyarrow.record_batch({"rows": [rows]})
+
+    wrong = spread_paths(files.where("is_wrong").select("relative_path"), found["files_repaired"])
+    rewritten = measure(wrong.mapInArrow(rewrite, "rows bigint"), rows_rewritten=total("rows"))
+    if found["files"]:
+        rows = spark.read.parquet(location)
+    else:
+        rows = spark.range(0).select(named(dict.fromkeys(columns, F.lit(None).cast("string"))))
+    return finished("repair_as_text", rows, **found, **rewritten)
+
+
+def _repair_file(store: fs.FileSystem, path: str, kept_as: str, columns: Sequence[str]) -> int:
+    """Rewrite one file, a few rows at a time, unless an earlier attempt has; count its rows."""
+    footer = parquet.read_metadata(path, filesystem=store)
+    stored = stored_schema(footer)
+    repaired = _with_text_columns(stored, columns, footer.metadata or {})
+    if repaired.equals(stored):
+        return footer.num_rows
+
+    store.create_dir(posixpath.dirname(kept_as))
+    draft = f"{kept_as}.{uuid.uuid4().hex}.draft"
+    with (
+        parquet.ParquetFile(path, filesystem=store, coerce_int96_timestamp_unit="us") as reader,
+        parquet.ParquetWriter(draft, repaired, filesystem=store) as writer,
+    ):
+        for batch in reader.iter_batches():
+            values = [
+                _as_text(column) if field.name in columns else column.cast(field.type)
+                for field, column in zip(repaired, batch.columns)
+            ]
+            writer.write_batch(pyarrow.record_batch(values, schema=repaired))
+    store.copy_file(path, kept_as)
+    if store.get_file_info(_checksum_of(path)).is_file:
+        store.move(_checksum_of(path), _checksum_of(kept_as))
+    store.move(draft, path)
+    return footer.num_rows
+
+
+def _checksum_of(path: str) -> str:
+    """Where Hadoop's local file system keeps the checksum that it holds a file against."""
+    folder, name = posixpath.split(path)
+    return f"{folder}/.{name}.crc"
+
+
+def _with_text_columns(
+    schema: pyarrow.Schema, columns: Sequence[str], entries: dict[bytes, bytes]
+) -> pyarrow.Schema:
+    """The repaired schema, with footer entries that no longer tell of the old types."""
+    entries = {key: entries[key] for key in entries.keys() - {b"pandas", b"ARROW:schema"}}
+    if _SPARK_SCHEMA in entries:
+        declared = json.loads(entries[_SPARK_SCHEMA])
+        for field in declared["fields"]:
+            if field["name"] in columns:
+                field["type"] = "string"
+        entries[_SPARK_SCHEMA] = json.dumps(declared)
+    text = pyarrow.string()
+    fields = [field.with_type(text) if field.name in columns else field for field in schema]
+    return pyarrow.schema(fields, entries)
+
+
+def _as_text(values: pyarrow.Array) -> pyarrow.Array:
+    if types.is_nested(values.type):
+        documents = [json.dumps(value, default=str) for value in values.to_pylist()]
+        return compute.if_else(values.is_valid(), pyarrow.array(documents, "string"), None)
+    texts = values.cast("string")
+    if not (types.is_floating(values.type) or types.is_decimal(values.type)):
+        return texts
+    untidy = compute.match_substring_regex(texts, r"[A-Za-z]|\.\d*0$|^-0$").fill_null(False)
+    plain = [_plain_decimal(text) for text in texts.filter(untidy).to_pylist()]
+    return compute.replace_with_mask(texts, untidy, pyarrow.array(plain, "string"))
+
+
+def _plain_decimal(number: str) -> str:
+    digits = format(Decimal(number) or Decimal(0), "f")
+    return digits.rstrip("0").rstrip(".") if "." in digits else digits

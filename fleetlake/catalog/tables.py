@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetlake.catalog.file_schemas import compared_types, newest_per_dataset, readable
 from fleetlake.functions.json_text import element_record, list_elements
 from fleetlake.operators.best_rows import best_rows
+from fleetlake.operators.joins import lookup
 from fleetlake.sources.pages import (
     CATALOG_PAGES,
     delivered_records,
@@ -40,6 +41,21 @@ def current_tables(pages: DataFrame, *key: str) -> DataFrame:
     return best_rows(records, key, latest_delivery_first()).drop("page_id", "position")
 
 
+def landed_catalog(pages: DataFrame) -> DataFrame:
+    """Every table of every database as it was delivered last, with ``describes_files``.
+
+    Of several tables with one name, the one delivered last describes the dataset of that name.
+    """
+    records = table_records(pages).where(F.col("table_name").isNotNull())
+    tables = best_rows(records, ["database_name", "table_name"], latest_delivery_first())
+    delivery = F.struct("page_id", "position")
+    last = tables.groupBy("table_name").agg(F.max(delivery).alias("last_delivery"))
+    describes_files = (delivery == F.col("last_delivery")).alias("describes_files")
+    return lookup(tables, last, ["table_name"]).select(
+        "database_name", "table_name", "columns", describes_files
+    )
+
+
 def ingestion_fields() -> Column:
     """A table's columns as the ingestion service wants them: index, name and field_type."""
 
@@ -64,12 +80,12 @@ def compare_with_files(catalog: DataFrame, objects: DataFrame) -> DataFrame:
         return F.transform(columns, lambda entry: entry.withField("name", F.lower(entry["name"])))
 
     newest = newest_per_dataset(readable(objects)).select(
-        F.col("dataset").alias("table_name"), "footer"
+        F.col("dataset").alias("table_name"), F.lit(True).alias("describes_files"), "footer"
     )
     compared = compared_types(
         in_lower_case(F.coalesce("columns", F.array())), in_lower_case(F.col("footer"))
     )
-    both = catalog.join(newest, "table_name", "full")
+    both = catalog.join(newest, ["table_name", "describes_files"], "full")
     return both.withColumn("compared", compared).drop("footer")
 
 
@@ -103,4 +119,6 @@ def refreshed_catalog(comparison: DataFrame) -> DataFrame:
         return F.struct(column["column_name"].alias("name"), newest_type.alias("type"))
 
     columns = F.coalesce(F.transform("compared", refreshed), "columns")
-    return comparison.select("database_name", "table_name", columns.alias("columns"))
+    return comparison.select(
+        "database_name", "table_name", columns.alias("columns"), "describes_files"
+    )

@@ -6,18 +6,19 @@ folders still to be listed are a DataFrame that tasks work off in parallel.
 
 from datetime import datetime
 from functools import reduce
+from itertools import islice
 
 import pyarrow
 from pyarrow import fs, parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from fleetlake.filesystem import task_access
 from fleetlake.functions.object_keys import file_name
 from fleetlake.plans.scratch import materialize_measured
+from fleetlake.sources.arrow_types import spark_type_name, stored_schema
 
-DESCENTS_PER_TASK = 256
+_ENTRIES_PER_BATCH = 10_000
 _PATHS_PER_TASK = 1000
 _ENTRY = "relative_path string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
 _FOOTER = """
@@ -59,32 +60,25 @@ def list_files(
 def _walk(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     """All files whose path starts with the prefix.
 
-    A task descends into a limited number of subfolders itself and hands the rest to the next
-    job, so a small tree takes one job and a large one fans out over the cluster.
+    Each level of the tree is one job, which spreads that level's folders over the cluster.
     """
-    open_root, descents = task_access(spark, root), DESCENTS_PER_TASK
+    open_root = task_access(spark, root)
     names = ["relative_path", "is_folder", "size_bytes", "modified_at"]
     types = [pyarrow.string(), pyarrow.bool_(), pyarrow.int64(), pyarrow.timestamp("us")]
 
-    def list_folders(batches):
+    def entries_in(folders):
         store, base = open_root()
-        queue = [folder for batch in batches for folder in batch.column(0).to_pylist()]
-        most_folders = len(queue) + descents
-        for folder in queue:
-            entries = []
-            selector = fs.FileSelector(base + folder, allow_not_found=True)
-            for found in store.get_file_info(selector):
+        for folder in folders:
+            for found in store.get_file_info(fs.FileSelector(base + folder, allow_not_found=True)):
                 path = f"{folder}/{found.base_name}" if folder else found.base_name
-                is_folder = found.type == fs.FileType.Directory
-                if not path.startswith(prefix):
-                    continue
-                if is_folder and len(queue) < most_folders:
-                    queue.append(path)
-                else:
-                    microseconds = (found.mtime_ns or 0) // 1000
-                    entries.append((path, is_folder, found.size or 0, microseconds))
-            if entries:
-                yield pyarrow.record_batch(list(map(pyarrow.array, zip(*entries), types)), names)
+                if path.startswith(prefix):
+                    is_folder = found.type == fs.FileType.Directory
+                    yield path, is_folder, found.size or 0, (found.mtime_ns or 0) // 1000
+
+    def list_folders(batches):
+        entries = entries_in(folder for batch in batches for folder in batch.column(0).to_pylist())
+        while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+            yield pyarrow.record_batch(list(map(pyarrow.array, zip(*some), types)), names)
 
     start = F.lit(prefix.rpartition("/")[0])
     folders = spark.range(1, numPartitions=1).select(start.alias("relative_path"))
@@ -132,8 +126,8 @@ def try_read_footers(files: DataFrame, root: str) -> DataFrame:
             except (OSError, pyarrow.ArrowException) as error:
                 return {"relative_path": path, "fault": f"unreadable Parquet file {path}: {error}"}
             footer = [
-                {"name": field.name, "type": from_arrow_type(field.type, True).simpleString()}
-                for field in metadata.schema.to_arrow_schema()
+                {"name": field.name, "type": spark_type_name(field)}
+                for field in stored_schema(metadata)
             ]
             return {"relative_path": path, "row_count": metadata.num_rows, "footer": footer}
 

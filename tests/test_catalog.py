@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime, timedelta
+from decimal import Decimal
 from functools import partial
 
 import pyarrow
@@ -12,8 +13,8 @@ from pyspark.errors import PySparkException
 from fleetlake.catalog import file_schemas, jobs
 from fleetlake.catalog.repair import repair_as_text
 from fleetlake.sinks.tables import quarantine_of
+from fleetlake.sources.manifest import read_footers
 from fleetlake.sources.tables import API_PAGES, CRAWL_RUNS, LAKE_FILES
-from tests.faults import Stopped, stop_at_move
 from tests.records import files_under, frame, lake_file, page, store, tuples
 
 
@@ -71,22 +72,52 @@ def test_footers_show_drift_without_a_common_schema(spark, tmp_path, dataset):
     assert listed.metrics == {"rows_written": 10}
 
 
-def test_a_repair_rewrites_only_the_folders_that_need_it(spark, dataset):
+def test_a_repair_rewrites_only_the_files_that_need_it(spark, dataset):
     folders = sorted(dataset.glob("*/*"))
     sound_day = files_under(folders[1])
     result = repair_as_text(spark, str(dataset), ["plate no", "absent"])
-    assert result.metrics == {"files": 5, "files_repaired": 3, "rows_rewritten": 4}
+    assert result.metrics == {"files": 5, "files_repaired": 3, "rows_rewritten": 3}
     assert tuples(result.rows, "day", "plate no") == REPAIRED
     assert (sorted(dataset.glob("*/*")), files_under(folders[1])) == (folders, sound_day)
     assert repair_as_text(spark, str(dataset), ["plate no"]).metrics["files_repaired"] == 0
 
 
-@pytest.mark.parametrize("moves_done", [0, 2, 5])
-def test_a_rerun_finishes_a_stopped_repair(spark, dataset, moves_done):
-    repair = partial(repair_as_text, spark, str(dataset), ["plate no"], folders_per_swap=1)
-    with pytest.raises(Stopped), stop_at_move(after=moves_done):
-        repair()
-    assert tuples(repair().rows, "day", "plate no") == REPAIRED
+@pytest.mark.parametrize("failing", ["day=01/a.parquet", "day=03/a [1].parquet"])
+def test_a_rerun_finishes_a_stopped_repair_and_the_originals_are_kept(spark, dataset, failing):
+    file = next(dataset.iterdir()) / failing
+    original = file.read_bytes()
+    # Made-up damage to the first page stops the run at this file, whose footer is still sound.
+    file.write_bytes(original[:4] + b"\xff" * 16 + original[20:])
+    with pytest.raises(PySparkException):
+        repair_as_text(spark, str(dataset), ["plate no"])
+    assert len(files_under(dataset)) == 5
+    file.write_bytes(original)
+    repaired = repair_as_text(spark, str(dataset), ["plate no"]).rows
+    assert tuples(repaired, "day", "plate no") == REPAIRED
+    assert original in files_under(dataset.parent / "_versions").values()
+
+
+def test_numbers_of_any_type_become_plain_decimals(spark, tmp_path):
+    (tmp_path / "ids").mkdir()
+    doubles, decimals = [12345678901.0, 7.0, 1e22, 1.5e-7, -0.0, None], ["100.00", "2.50"]
+    for name, values in {"doubles": doubles, "decimals": list(map(Decimal, decimals))}.items():
+        parquet.write_table(pyarrow.table({"id": values}), tmp_path / "ids" / name)
+    expected = [None, "0", "0.00000015", "100", "1" + "0" * 22, "12345678901", "2.5", "7"]
+    assert tuples(repair_as_text(spark, f"{tmp_path}/ids", ["id"]).rows) == list(zip(expected))
+
+
+def test_a_repair_leaves_the_types_of_other_columns_alone(spark, tmp_path):
+    others = ["timestamp'9999-01-02' AS at", "timestamp_ntz'2024-01-02' AS clock", "1.50 AS fee"]
+    rows = spark.range(1, numPartitions=1).selectExpr("id", *others, "array(at) AS stops")
+    rows.write.parquet(f"{tmp_path}/trips")
+    repaired = repair_as_text(spark, f"{tmp_path}/trips", ["id"]).rows
+    expected = rows.withColumn("id", rows.id.cast("string"))
+    assert (repaired.dtypes, tuples(repaired)) == (expected.dtypes, tuples(expected))
+    assert tuples(read_footers(spark, f"{tmp_path}/trips"), "footer") == [(expected.dtypes,)]
+
+
+def test_a_dataset_without_files_needs_no_repair(spark, tmp_path):
+    assert repair_as_text(spark, str(tmp_path), ["id"]).rows.count() == 0
 
 
 def test_a_dataset_without_folders_is_repaired_as_a_whole(spark, dataset):
@@ -132,6 +163,17 @@ def test_a_second_catalog_refresh_finds_only_removed_columns(spark, tmp_path):
     ]
 
 
+def test_a_refresh_keeps_tables_of_the_same_name_in_other_databases(spark, tmp_path):
+    columns = [{"Name": "km", "Type": "int"}]
+    listed = [{"DatabaseName": name, "Name": "trips", "Columns": columns} for name in "ab"]
+    pages = store(tmp_path, API_PAGES, [page(1, "catalog", {"TableList": listed})])
+    listing = store(tmp_path, LAKE_FILES, [lake_file("lake", "trips/1", footer=[("km", "double")])])
+    refresh = partial(jobs.refresh_catalog, spark, listing, pages, f"{tmp_path}/out")
+    assert [refresh().rows.count() for _ in range(2)] == [1, 0]
+    stored = tuples(spark.read.parquet(f"{tmp_path}/out/catalog"), "database_name", "columns")
+    assert stored == [("a", [("km", "int")]), ("b", [("km", "double")])]
+
+
 def test_an_ingestion_config_is_a_json_list_of_numbered_fields(spark, tmp_path):
     pages = catalog_page(tmp_path, stops="array<struct<a:int>>", km=None)
     jobs.write_ingestion_configs(spark, pages, f"{tmp_path}/configs")

@@ -1,6 +1,8 @@
 """Reading day folders, numbered lines, response pages, listings and footers."""
 
+import json
 import os
+import random
 from datetime import date, datetime, timezone
 
 import pyarrow
@@ -90,6 +92,39 @@ def test_a_fetch_ends_at_its_first_page_without_data(spark, endpoint, outcome_of
     ]
 
 
+def kind_by_python(body: str) -> str:
+    try:
+        document = json.loads(body)
+    except ValueError:
+        return "broken"
+    if isinstance(document, dict) and "error" in document:
+        return "error"
+    records = document.get("result", []) if isinstance(document, dict) else None
+    return "broken" if not isinstance(records, list) else "data" if records else "empty"
+
+
+def test_page_kinds_agree_with_pythons_parser_on_damaged_bodies(spark):
+    # These bodies, and the damage done to them, are made up for the test.
+    bodies = [
+        '{"result":[{"name":"x"}]}],"more":[1',
+        '{"result":[{"name":"x"}],"result":"[1]"}',
+        '{"result":"[1]","result":[{"name":"[x"}]}',
+        '{"result":"\\u005b1]","other":{"result":[]}}',
+        '{"r\\u0065sult":[{"name":1.50}, "{", null]}',
+        '{"result":"none","error":null}',
+        '{"result" : [ ], "count":-0.5e3}',
+    ]
+    dice = random.Random(5)
+    for body in dice.choices(bodies, k=1500):
+        at = dice.randrange(len(body) + 1)
+        insert = dice.choice([*'{}[],:"\\ 1.e', "", "],", '"result":'])
+        bodies.append(body[:at] + insert + body[at + dice.randrange(3) :])
+    landed = [page(number, "offerings", body, number) for number, body in enumerate(bodies)]
+    audit = pages.audit_pages(frame(spark, API_PAGES.schema, landed), pages.OFFERING_PAGES)
+    found = {bodies[number]: kind for number, kind in tuples(audit, "page_id", "page_kind")}
+    assert found == {body: kind_by_python(body) for body in bodies}
+
+
 def test_only_objects_are_records_and_their_values_stay_as_written(spark):
     body = r"""{"result": [
         {"name": 1.50}, "{\"name\": \"text\"}", null, 7, {"name": "{x", "other": [1]},
@@ -118,9 +153,16 @@ def tree(tmp_path):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("descents", [0, 256])
-def test_the_manifest_finds_files_at_any_depth(crowded_spark, tree, monkeypatch, descents):
-    monkeypatch.setattr(manifest, "DESCENTS_PER_TASK", descents)
+def test_the_folders_of_one_level_are_listed_by_several_tasks(spark, tmp_path):
+    for day in range(200):
+        (tmp_path / f"day={day}").mkdir()
+        (tmp_path / f"day={day}/file").write_text("x")
+    listed = manifest.list_files(spark, str(tmp_path))
+    files_per_task = tuples(listed.groupBy(F.input_file_name().alias("task")).count(), "count")
+    assert len(files_per_task) > 1 and sum(count for (count,) in files_per_task) == 200
+
+
+def test_the_manifest_finds_files_at_any_depth(crowded_spark, tree):
     first, *others = tuples(manifest.list_files(crowded_spark, tree))
     assert first == ("a/1.json", "1.json", 2, datetime(2020, 1, 1))
     assert [file[0] for file in others] == ["a/b/c/2.json", "ab/_3 %20:.csv"]
@@ -150,3 +192,13 @@ def test_footers_describe_files_that_share_no_schema(spark, tmp_path):
     (tmp_path / "3.parquet").write_text("not Parquet")
     with pytest.raises(PySparkException, match="unreadable Parquet file 3.parquet"):
         manifest.read_footers(spark, str(tmp_path)).count()
+
+
+def test_footers_name_types_as_sparks_reader_does(spark, tmp_path):
+    kinds = {f"u{bits}": pyarrow.type_for_alias(f"uint{bits}") for bits in (8, 16, 32, 64)}
+    kinds["nested"] = pyarrow.list_(pyarrow.struct({"km": pyarrow.uint32()}))
+    parquet.write_table(pyarrow.schema(kinds).empty_table(), tmp_path / "a")
+    times = spark.range(1, numPartitions=1).selectExpr("now() AS at", "localtimestamp() AS clock")
+    times.write.parquet(f"{tmp_path}/b")
+    footers = [footer for _, _, footer in tuples(manifest.read_footers(spark, str(tmp_path)))]
+    assert footers == [spark.read.parquet(f"{tmp_path}/{name}").dtypes for name in "ab"]
