@@ -60,17 +60,20 @@ def malformed_versions(availability: DataFrame) -> DataFrame:
 
 
 def in_daily_load(run_date: date) -> Column:
-    """Whether a checked row is a daily record that changed yesterday or today."""
+    """Whether a checked row is a daily record that changed yesterday or today.
+
+    A row without an update time counts as changed: the source was asked for such rows only.
+    """
     start = F.col("parsed.start_time")
     return (
-        times.yesterday_or_today("sys_updated_on", run_date)
+        (F.col("sys_updated_on").isNull() | times.yesterday_or_today("sys_updated_on", run_date))
         & text.equals_any_case("period_type", "daily")
         & (start >= F.lit(FIRST_LOADED_START).cast("timestamp_ntz"))
         & (start < times.midnight(run_date + timedelta(days=1)))
     )
 
 
-def _offering_name() -> Column:
+def offering_name() -> Column:
     """A display name reads ``offering | commitment``."""
     return text.strip_end(F.substring_index("display_name", "|", 1))
 
@@ -83,7 +86,7 @@ def flatten(checked: DataFrame, *carry: str) -> DataFrame:
         times.dotted_text(times.berlin_to_utc("parsed.start_time")).alias("start_utc"),
         times.dotted_text(times.berlin_to_utc("parsed.end_time")).alias("end_utc"),
         text.capitalize("period_type").alias("period_type"),
-        _offering_name().alias("service_offering"),
+        offering_name().alias("service_offering"),
         text.strip_start(commitment).alias("service_commitment"),
         F.col("parsed.absolute_downtime").alias("allowed_downtime"),
         "parsed.scheduled_downtime",
@@ -98,7 +101,7 @@ def daily_records(availability: DataFrame) -> DataFrame:
         "sys_id",
         "sys_mod_count",
         usable.alias("usable"),
-        _offering_name().alias("service_offering"),
+        offering_name().alias("service_offering"),
         "parsed.*",
     )
     return best_rows(versions, ["sys_id"], [F.desc("sys_mod_count")]).where("usable").drop("usable")

@@ -1,22 +1,22 @@
 """Probable common causes of outages, from their descriptions, workstations and timing.
 
-Two outages are linked if they share a clue and begin closer together than chance explains. A
-clue that occurs n times in a history of length T recurs within a gap g with a probability of
-about n * g / T, so a rare clue (one workstation) links outages that are hours apart, while a
-common one (``pc``, a stock phrase) links only near-simultaneous ones. No stop list is needed,
-and groups do not swell as the table grows. Each outage is compared only with the one before it
-under each clue, which gives runs of linked outages; runs that share an outage form one group.
+Outages are linked if they share a clue, a symptom or a machine, within a burst: a time window in
+which the clue turns up far more often than its usual rate explains. Windows of many lengths are
+tried, so two outages of a rarely failing machine are linked across hours, while an everyday symptom
+needs many outages in a short time. No stop list is needed, and a burst stands out however long the
+history is. Bursts that share an outage form one group.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.desk.outages import latest_versions, utc_time, workstation
 from fleetlake.functions.text import is_filled, strip
-from fleetlake.functions.times import seconds_between
+from fleetlake.functions.times import epoch_seconds, seconds_between
 from fleetlake.operators.graphs import connected_components
 from fleetlake.operators.joins import lookup
-from fleetlake.operators.ordered import OrderedGroups, group_sum, last_known, previous
 from fleetlake.plans.scratch import materialize, materialize_measured
 
 _HOST = r"(?:https?://|\bhost=)([a-z0-9-]++)"
@@ -24,15 +24,19 @@ _NOT_PART_OF_SYMPTOM = r"(?U)(?<!\S)(?:(?:at\s++)?https?://|[^\s=]*+=)\S*+|\([^(
 
 # A table that spans little more than one incident would make that incident look ordinary.
 _LEAST_HISTORY_SECONDS = 90 * 86_400
+_SHORTEST_WINDOW_SECONDS = 20
+# A slight rise is significant among enough outages, but most of them would still be unrelated.
+_LEAST_RISE = 2
 
 
 def cause_groups(
-    outages: DataFrame, max_gap_seconds: int = 6 * 3600, chance: float = 0.01
+    outages: DataFrame, window_seconds: int = 6 * 3600, chance: float = 0.01
 ) -> DataFrame:
     """One row per outage with its ``cause_group``, named after the group's least outage number.
 
-    ``chance`` is the highest probability of coincidence that still makes a link. Every row also
-    describes its group: its size, its services, and the service and symptom it began with.
+    ``window_seconds`` is the longest window, and ``chance`` the highest probability of coincidence
+    that still makes a burst. Every row also describes its group: its size, its services, and the
+    service and symptom it began with.
     """
     described, history = materialize_measured(
         latest_versions(
@@ -48,7 +52,7 @@ def cause_groups(
         ),
     )
     history_seconds = max((history["central_seconds"] or 0) / 0.9, _LEAST_HISTORY_SECONDS)
-    links = _links_in_runs(described, max_gap_seconds, chance * history_seconds)
+    links = _links_in_bursts(_sightings(described), window_seconds, history_seconds, chance)
     components = connected_components(links).withColumnRenamed("node", "outage_number")
     members = materialize(
         described.join(components, "outage_number", "left").select(
@@ -83,21 +87,49 @@ def _machines(description: Column) -> Column:
     return F.array_distinct(F.filter(machines, is_filled))
 
 
-def _links_in_runs(described: DataFrame, max_gap_seconds: int, budget: float) -> DataFrame:
-    """Edges from each outage to the first of its run, in which gap * frequency <= ``budget``."""
+def _sightings(described: DataFrame) -> DataFrame:
+    """One row per dated outage and ``clue``, with the ``second`` in which it began."""
     words = F.array_join(F.array_sort(F.array_distinct(F.split("symptom", " "))), " ")
     clues = F.array_append(
         F.transform("machines", lambda machine: F.concat(F.lit("machine "), machine)),
         F.concat(F.lit("symptom "), words),
     )
     clue = F.explode(clues).alias("clue")
-    sightings = described.select("outage_number", "begin_utc", clue).dropna()
-    ordered = OrderedGroups.of(sightings, ["clue"], ["begin_utc", "outage_number"]).scan(
-        before=previous(F.struct("outage_number", "begin_utc")), frequency=group_sum(F.lit(1))
+    second = epoch_seconds("begin_utc").alias("second")
+    return materialize(described.select("outage_number", second, clue).dropna())
+
+
+def _links_in_bursts(
+    sightings: DataFrame, window_seconds: int, history_seconds: float, chance: float
+) -> DataFrame:
+    """Edges from each outage to the least one of every burst that it is part of.
+
+    The counts per window are summed before any shuffle, so an everyday clue burdens no one task.
+    """
+    window = ["clue", "width", "step"]
+    placed = sightings.select("outage_number", "clue", F.inline(_windows_around(window_seconds)))
+    crowded = (
+        placed.groupBy(*window)
+        .agg((F.count("*") - 1).alias("others"), F.min("outage_number").alias("least"))
+        .where("others > 0")
     )
-    gap = seconds_between("before.begin_utc", "begin_utc")
-    # Times are whole seconds, so even equal ones may lie up to a second apart.
-    unlikely = (gap <= max_gap_seconds) & ((gap + 1.0) * F.col("frequency") <= budget)
-    opener = F.when(~unlikely.eqNullSafe(True), F.col("outage_number"))
-    runs = ordered.scan(first_of_run=last_known(opener)).rows
-    return runs.selectExpr("outage_number AS a", "first_of_run AS b")
+    rates = sightings.groupBy("clue").agg((F.count("*") / history_seconds).alias("rate"))
+    others, usual = F.col("others"), F.col("rate") * F.col("width")
+    # The Chernoff bound on the chance that a Poisson count reaches ``others``.
+    log_chance = others - usual - others * F.log(others / usual)
+    is_burst = (others >= _LEAST_RISE * usual) & (log_chance <= math.log(chance))
+    bursts = materialize(lookup(crowded, rates, ["clue"]).where(is_burst).select(*window, "least"))
+    return lookup(placed, bursts, window, "inner").selectExpr("outage_number AS a", "least AS b")
+
+
+def _windows_around(longest: int) -> Column:
+    """The windows that hold ``second``: of each width two, which overlap by half."""
+    widths = [longest]
+    while widths[-1] // 3 >= _SHORTEST_WINDOW_SECONDS:
+        widths.append(widths[-1] // 3)
+
+    def window(width: int, back: int) -> Column:
+        step = F.floor(2 * F.col("second") / width) - back
+        return F.struct(F.lit(width).alias("width"), step.alias("step"))
+
+    return F.array(*(window(width, back) for width in widths for back in (0, 1)))

@@ -5,28 +5,25 @@ A load checks its whole input before it replaces the target. Rows that cannot be
 texts stay null, unless a consumer needs a ``null_text`` such as ``None`` in their place.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, timedelta
-from functools import partial
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.desk import availability, offerings, outages
-from fleetlake.desk.landing import PAGE_COLUMNS, PAGED_AVAILABILITY, PAGED_OUTAGES
+from fleetlake.desk.landing import PAGED_AVAILABILITY, PAGED_OUTAGES
+from fleetlake.desk.loading import read_all_pages, replace_table
 from fleetlake.errors import RejectedRowsError, SourceError
 from fleetlake.functions.columns import named, total
 from fleetlake.functions.text import joined_line
 from fleetlake.functions.times import midnight, yesterday_or_today
 from fleetlake.operators.best_rows import best_rows
-from fleetlake.operators.changes import upsert
 from fleetlake.operators.joins import lookup
-from fleetlake.plans.evaluation import concurrently
-from fleetlake.plans.metrics import JobResult, finished
+from fleetlake.plans.metrics import JobResult, finished, measure
 from fleetlake.plans.scratch import materialize, materialize_measured
-from fleetlake.sinks.staging import is_published
+from fleetlake.sinks.buckets import BUCKETS, BucketedTable
 from fleetlake.sinks.tables import CSV, JSON_LINES, publish, quarantine_of, write_files
 from fleetlake.sources import pages
 from fleetlake.sources.tables import API_PAGES, OUTAGES
@@ -56,7 +53,7 @@ def load_outages(
     """Replace the outage table with every loadable version in the page files under ``source``."""
     landed = PAGED_OUTAGES.rows_of(pages.read_page_files(spark, source))
     is_dropped = F.col("reason").eqNullSafe(outages.NOTHING_EXPORTED)
-    checked, counts = _read_all_pages(
+    checked, counts = read_all_pages(
         outages.check(landed),
         needed=~is_dropped,
         rows_dropped=is_dropped,
@@ -66,7 +63,7 @@ def load_outages(
         raise RejectedRowsError(f"{counts['rows_quarantined']} outage rows cannot be loaded")
     faulty = outages.with_reason_only(checked.where(outages.is_faulty()))
     flat = outages.flatten(checked)
-    rows, written = _replace_table(flat, outages.STORED_NAMES, faulty, target, null_text)
+    rows, written = replace_table(flat, outages.STORED_NAMES, faulty, target, null_text)
     return finished("load_outages", rows, **counts, rows_written=written)
 
 
@@ -80,20 +77,22 @@ def load_availability(
 ) -> JobResult:
     """Replace the availability table with the daily records that changed yesterday or today.
 
-    If the page files under ``source`` cannot be read, an alert is added to ``<target>_alerts``.
+    Every row read is quarantined, out of scope or written. If the page files under ``source``
+    cannot be read, an alert is added to ``<target>_alerts``.
     """
-    is_malformed = F.col("reason").isNotNull()
+    is_malformed, in_scope = F.col("reason").isNotNull(), availability.in_daily_load(run_date)
     with _alert_on_failure(spark, "load_availability", source, alerts_of(target)):
         landed = PAGED_AVAILABILITY.rows_of(pages.read_page_files(spark, source))
-        checked, counts = _read_all_pages(
+        checked, counts = read_all_pages(
             availability.check(landed),
-            needed=is_malformed | availability.in_daily_load(run_date),
+            needed=is_malformed | in_scope,
             rows_quarantined=is_malformed,
+            rows_out_of_scope=~is_malformed & ~in_scope.eqNullSafe(True),
         )
     if strict and counts["rows_quarantined"]:
         raise RejectedRowsError(f"{counts['rows_quarantined']} availability rows are malformed")
     flat, malformed = availability.flatten(checked), availability.malformed(checked)
-    rows, written = _replace_table(flat, availability.STORED_NAMES, malformed, target, null_text)
+    rows, written = replace_table(flat, availability.STORED_NAMES, malformed, target, null_text)
     return finished("load_availability", rows, **counts, rows_written=written)
 
 
@@ -108,8 +107,9 @@ def load_offerings(
 
     The pages of a fetch that ended in an error or a broken page are quarantined together.
     """
-    judged, counts = materialize_measured(
-        pages.judge_pages(API_PAGES.read(spark, source), pages.OFFERING_PAGES),
+    judged = pages.judge_pages(API_PAGES.read(spark, source), pages.OFFERING_PAGES)
+    counts = measure(
+        judged,
         pages_read=F.count("*"),
         rows_read=total(F.array_size("elements")),
         pages_quarantined=F.count_if(F.col("fetch_outcome") == "failed"),
@@ -117,55 +117,10 @@ def load_offerings(
     if strict and counts["pages_quarantined"]:
         raise SourceError(f"{counts['pages_quarantined']} offering pages belong to failed fetches")
     flat, failed = offerings.flatten(judged), pages.failed_fetch_pages(judged)
-    rows, written = _replace_table(flat, offerings.STORED_NAMES, failed, target, null_text)
+    rows, written = replace_table(flat, offerings.STORED_NAMES, failed, target, null_text)
     return finished("load_offerings", rows, **counts, rows_written=written)
 
 
-def _read_all_pages(
-    checked: DataFrame, needed: Column, **conditions: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Parse the page files once: keep the ``needed`` rows and count those under each condition.
-
-    An error page, a broken one or a file without any content fails the run.
-    """
-    is_row, is_fault = F.col("page_kind") == "data", F.col("page_kind").isin(*pages.FAULTY_KINDS)
-    figures = {
-        "first_fault": F.min(F.when(is_fault, F.concat_ws(" page ", "page_kind", "page_file"))),
-        "pages_read": F.count_if("opens_page"),
-        "rows_read": F.count_if(is_row),
-        **{name: F.count_if(is_row & condition) for name, condition in conditions.items()},
-    }
-    observation = Observation()
-    observed = checked.observe(observation, *named(figures))
-    stored = materialize(observed.where(is_row & needed).drop(*PAGE_COLUMNS))
-    counts = dict(observation.get)
-    if fault := counts.pop("first_fault"):
-        raise SourceError(fault)
-    if blank_files := len(checked.inputFiles()) - counts["pages_read"]:
-        raise SourceError(f"{blank_files} page files have no content")
-    return stored, counts
-
-
-def _replace_table(
-    flat: DataFrame,
-    stored_names: Mapping[str, str],
-    rejected: DataFrame,
-    target: str,
-    null_text: str | None,
-) -> tuple[DataFrame, int]:
-    """Publish a table under its stored column names, and its quarantine; read the table back."""
-    if null_text is not None:
-        flat = flat.fillna(null_text)
-    table = concurrently(
-        flat.sparkSession,
-        {
-            "table": partial(publish, flat.withColumnsRenamed(stored_names), target),
-            "quarantine": partial(publish, rejected, quarantine_of(target)),
-        },
-    )["table"]
-    return table.read().toDF(*flat.columns), table.rows_written
-
-
 @contextmanager
 def _alert_on_failure(spark: SparkSession, job: str, source: str, alerts: str) -> Iterator[None]:
     try:
@@ -182,19 +137,23 @@ def _alert_on_failure(spark: SparkSession, job: str, source: str, alerts: str) -
         raise
 
 
-def store_outages(spark: SparkSession, run_date: date, source: str, table: str) -> JobResult:
+def store_outages(
+    spark: SparkSession, run_date: date, source: str, table: str, buckets: int = BUCKETS
+) -> JobResult:
     """Start the table of current outages from the raw rows that precede the run date's delta."""
     older = F.col("sys_updated_on") < midnight(run_date - timedelta(days=1))
-    checked = outages.check(OUTAGES.read(spark, source).where(older))
-    stored = publish(_latest_loadable(checked), table)
-    return finished("store_outages", stored.read(), rows_written=stored.rows_written)
+    latest = _latest_loadable(outages.check(OUTAGES.read(spark, source).where(older)))
+    stored = BucketedTable(spark, table, latest.schema, ["outage_number"], buckets)
+    written = stored.overwrite(latest)
+    return finished("store_outages", stored.read(), rows_written=written)
 
 
 def merge_outage_delta(spark: SparkSession, run_date: date, source: str, table: str) -> JobResult:
     """Merge the raw rows updated yesterday or today into the table of current outages.
 
     A version replaces the stored one only if it is newer, so a repeated or late delta does no
-    harm. Returns the whole table with each row's ``merge_action``.
+    harm. Only the buckets with a change are rewritten. Returns the whole table with each row's
+    ``merge_action``.
     """
     key = ["outage_number"]
     raw = OUTAGES.read(spark, source).where(yesterday_or_today("sys_updated_on", run_date))
@@ -203,10 +162,8 @@ def merge_outage_delta(spark: SparkSession, run_date: date, source: str, table:
     quarantined = publish(faulty, f"{quarantine_of(table)}/run_date={run_date}")
 
     delta = _latest_loadable(checked)
-    if not is_published(spark, table):
-        publish(delta.limit(0), table)
-    read_table = partial(spark.read.schema(delta.schema).parquet, table)
-    stored_versions = read_table().select(*key, F.col("sys_mod_count").alias("stored_version"))
+    stored = BucketedTable(spark, table, delta.schema, key)
+    stored_versions = stored.read().select(*key, F.col("sys_mod_count").alias("stored_version"))
     action = F.when(F.col("stored_version").isNull(), "inserted").when(
         F.col("sys_mod_count") > F.col("stored_version"), "updated"
     )
@@ -216,9 +173,8 @@ def merge_outage_delta(spark: SparkSession, run_date: date, source: str, table:
         inserted=F.count_if(F.col("merge_action") == "inserted"),
         updated=F.count_if(F.col("merge_action") == "updated"),
     )
-    if any(counts.values()):
-        publish(upsert(read_table(), changes.select(delta.columns), key), table)
-    merged = read_table().join(changes.select(*key, "merge_action"), key, "left")
+    stored.upsert(changes.select(delta.columns))
+    merged = stored.read().join(changes.select(*key, "merge_action"), key, "left")
     rows = merged.fillna({"merge_action": "unchanged"})
     return finished("merge_outage_delta", rows, **counts, rows_quarantined=quarantined.rows_written)
 

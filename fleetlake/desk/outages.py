@@ -49,10 +49,27 @@ def export_fields() -> Column:
     return parse_strict(keep_number_text("u_custom_export_fields"), f"struct<{fields}>")
 
 
+def task_description() -> Column:
+    return export_fields()[_EXPORT_KEYS["task_short_description"]]
+
+
 def workstation() -> Column:
     return export_fields()[_EXPORT_KEYS["task_workstation"]]
 
 
+def duration() -> Column:
+    """The seconds of a checked row."""
+    return text.whole_number("export.duration_seconds")
+
+
+def is_planned() -> Column:
+    return text.equals_any_case("outage_type", "planned").eqNullSafe(True)
+
+
+def affects_services() -> Column:
+    return text.is_filled("u_affected_services")
+
+
 def affected_services() -> Column:
     """The distinct names in the ``|``-separated list, stripped; null if the list is."""
     names = F.transform(F.split("u_affected_services", r"\|"), text.strip)
@@ -76,7 +93,7 @@ def check(outages: DataFrame) -> DataFrame:
     reason = F.coalesce(
         F.when(F.col("export").isNull(), "not_object"),
         _key_fault(),
-        F.when(text.whole_number("export.duration_seconds").isNull(), "bad_duration"),
+        F.when(duration().isNull(), "bad_duration"),
         F.when(F.col("begin_utc").isNull(), "bad_begin"),
         F.when(F.col("end_utc").isNull(), "bad_end"),
     )
@@ -113,7 +130,7 @@ def flatten(checked: DataFrame, *carry: str) -> DataFrame:
         "end_utc",
         "task_number",
         *[F.col("export")[key].alias(name) for name, key in _EXPORT_KEYS.items()],
-        text.whole_number("export.duration_seconds").alias("duration"),
+        duration().alias("duration"),
         "u_affected_services",
         *carry,
     )
@@ -129,8 +146,8 @@ def load_scope(outages: DataFrame, offerings: DataFrame, run_date: date) -> Data
     latest = latest_versions(
         outages,
         "cmdb_ci",
-        by_planned=text.equals_any_case("outage_type", "planned").eqNullSafe(True),
-        by_affected=text.is_filled("u_affected_services"),
+        by_planned=is_planned(),
+        by_affected=affects_services(),
         in_delta=yesterday_or_today("sys_updated_on", run_date),
     )
     offered = offerings.select(F.col("name").alias("cmdb_ci"), F.lit(True).alias("by_offering"))

@@ -14,7 +14,13 @@ from fleetlake.desk.landing import PAGED_AVAILABILITY, PAGED_OUTAGES
 from fleetlake.functions.text import joined_line
 from fleetlake.plans.scratch import scratch_folder
 from fleetlake.sources.pages import ENDPOINTS, OFFERING_PAGES, audit_pages, judge_pages
-from fleetlake.sources.tables import API_PAGES, AVAILABILITY, DEFAULT_RUN_DATE, OUTAGES
+from fleetlake.sources.tables import (
+    API_PAGES,
+    AVAILABILITY,
+    DEFAULT_RUN_DATE,
+    OUTAGES,
+    SITE_OUTAGES,
+)
 
 
 def outages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +56,7 @@ def offerings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed response page with its kind and the records that it really delivers."""
-    pages = API_PAGES.load(spark, data_dir)
-    return reduce(DataFrame.unionByName, [audit_pages(pages, endpoint) for endpoint in ENDPOINTS])
+    return audit_pages(API_PAGES.load(spark, data_dir), *ENDPOINTS)
 
 
 def outage_scope(
@@ -73,7 +78,7 @@ def availability_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def desk_plain_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every loadable row of the three flat tables as one unquoted, comma-joined line."""
+    """The header and every loadable row of the flat tables as unquoted, comma-joined lines."""
     records, pages = AVAILABILITY.load(spark, data_dir), API_PAGES.load(spark, data_dir)
     flat_tables = {
         "outages": outages.flatten(outages.check(OUTAGES.load(spark, data_dir))),
@@ -84,7 +89,13 @@ def desk_plain_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.select(F.lit(name).alias("table_name"), joined_line(*rows.columns).alias("plain_line"))
         for name, rows in flat_tables.items()
     ]
-    return reduce(DataFrame.unionByName, lines)
+    stored_names = outages.STORED_NAMES | availability.STORED_NAMES | offerings.STORED_NAMES
+    headers = [
+        F.struct(F.lit(name), F.lit(",".join(rows.withColumnsRenamed(stored_names).columns)))
+        for name, rows in flat_tables.items()
+    ]
+    header_lines = spark.tvf.inline(F.array(*headers)).withColumn("is_header", F.lit(True))
+    return reduce(DataFrame.union, lines).withColumn("is_header", F.lit(False)).union(header_lines)
 
 
 def outages_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,5 +150,12 @@ def outage_cause_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return causes.cause_groups(OUTAGES.load(spark, data_dir))
 
 
+def site_outage_cause_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sites' own outages grouped by probable common cause, from their tasks' symptoms."""
+    rows = SITE_OUTAGES.load(spark, data_dir).withColumnRenamed("outage_id", "outage_number")
+    described = rows.withColumn("short_description", outages.task_description())
+    return causes.cause_groups(described).withColumnRenamed("outage_number", "outage_id")
+
+
 def _offerings(spark: SparkSession, data_dir: str) -> DataFrame:
     return offerings.current_offerings(API_PAGES.load(spark, data_dir))

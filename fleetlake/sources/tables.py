@@ -96,6 +96,10 @@ OUTAGES = RawTable(
     """,
 )
 
+SITE_OUTAGES = RawTable(
+    "site_outages", OUTAGES.schema.replace("outage_number string", "outage_id bigint")
+)
+
 AVAILABILITY = RawTable(
     "availability",
     """
@@ -137,6 +141,7 @@ RAW_TABLES = (
     BOARDS,
     ISSUES,
     OUTAGES,
+    SITE_OUTAGES,
     AVAILABILITY,
     API_PAGES,
     LAKE_FILES,

@@ -60,6 +60,10 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         tables.CRAWL_RUNS: dice.with_copies([_crawl(dice, number) for number in range(300)]),
         tables.ROLE_LINES: [(3 * number - 7, _role_line(dice)) for number in range(150)],
     }
+    numbers = sorted({row["outage_number"] for row in contents[tables.OUTAGES]})
+    contents[tables.SITE_OUTAGES] = [
+        row | {"outage_id": numbers.index(row["outage_number"])} for row in contents[tables.OUTAGES]
+    ]
     for table, rows in contents.items():
         dice.shuffle(rows)
         for part in range(3):

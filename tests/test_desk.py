@@ -8,8 +8,8 @@ from functools import partial
 import pytest
 from pyspark.errors import PySparkException
 
-from fleetlake.desk import causes, downtime, jobs
-from fleetlake.desk.landing import PAGED_AVAILABILITY, PAGED_OUTAGES
+from fleetlake.desk import causes, daily_run, downtime, jobs
+from fleetlake.desk.landing import PAGED_AVAILABILITY, PAGED_OFFERINGS, PAGED_OUTAGES
 from fleetlake.errors import RejectedRowsError, SourceError
 from fleetlake.sinks.tables import quarantine_of
 from fleetlake.sources.tables import API_PAGES, AVAILABILITY, OUTAGES
@@ -116,12 +116,70 @@ def test_the_daily_availability_load_takes_recent_daily_records(spark, source, t
     land(spark, PAGED_AVAILABILITY, rows, source)
     metrics = jobs.load_availability(spark, TODAY, str(source), target).metrics
     assert metrics.items() >= {"rows_read": 5, "rows_quarantined": 1, "rows_written": 1}.items()
+    assert metrics["rows_out_of_scope"] == 3
     table = spark.read.parquet(target)
     assert table.columns[:3] == ["start", "end", "type"]
     times = ("30.08.2024 20:00:00", "31.08.2024 20:00:00")
     assert tuples(table) == [(*times, "Daily", "Counter 1", "Gold ", 426, 3934, 99.5)]
 
 
+def test_availability_without_version_fields_is_loaded(spark, source, target):
+    land(spark, PAGED_AVAILABILITY, [availability(None, None, sys_updated_on=None)], source)
+    assert b"sys_" not in b"".join(files_under(source).values())
+    assert jobs.load_availability(spark, TODAY, str(source), target, strict=True).rows.count() == 1
+
+
+def test_the_whole_run_accounts_for_every_record(spark, tmp_path):
+    records = {
+        "offerings": [
+            {"name": "Counter", "parent": "Desk"},
+            {"name": "Wash", "parent": "Yard"},
+        ],
+        "availability": [
+            *[availability("a")] * 2,
+            availability("b", period_type="weekly"),
+            availability("c", display_name="Wash | Gold"),
+            availability("d", display_name=None, end_time=""),
+        ],
+        "outages": [
+            outage("OUT1"),
+            outage("OUT2", u_custom_export_fields="{}"),
+            outage("OUT3", cmdb_ci="Wash"),
+            outage("OUT4", cmdb_ci="Unknown", outage_type="PLANNED"),
+        ],
+    }
+    for paged in (PAGED_OFFERINGS, PAGED_AVAILABILITY, PAGED_OUTAGES):
+        land(spark, paged, records[paged.table.name], tmp_path / "pages" / paged.table.name)
+    places = [f"{tmp_path}/{kind}/{name}" for kind in ("pages", "out") for name in records]
+    run = partial(daily_run.run_service_desk, spark, TODAY, *places)
+    with pytest.raises(RejectedRowsError):
+        run(strict=True)
+    assert not (tmp_path / "out").exists()
+    assert run().metrics.items() >= {"records": 11, "out_of_scope": 1, "written": 8}.items()
+
+    assert tuples(run(parents=["Desk"]).rows) == [
+        ("availability", None, 1, 0, 1, 0, 0, 0),
+        ("availability", "Desk", 3, 0, 0, 1, 2, 852),
+        ("availability", "Yard", 1, 0, 0, 1, 0, 0),
+        ("offerings", "Desk", 1, 0, 0, 0, 1, 0),
+        ("offerings", "Yard", 1, 0, 0, 1, 0, 0),
+        ("outages", None, 1, 0, 0, 0, 1, 600),
+        ("outages", "Desk", 2, 1, 0, 0, 1, 600),
+        ("outages", "Yard", 1, 0, 0, 1, 0, 0),
+    ]
+    header = ",".join(spark.read.parquet(places[3]).columns)
+    exported = files_under(daily_run.lines_of(places[3]))
+    files = [text.decode().splitlines() for text in exported.values()]
+    assert {lines[0] for lines in files} == {header}
+    assert [line for lines in files for line in lines[1:]] == ["Counter,,Desk,,,,,,"]
+
+    written = files_under(tmp_path / "out")
+    (tmp_path / "pages/outages/last.json").write_text(FAULTY_PAGES["cut off"])
+    with pytest.raises(SourceError):
+        run()
+    assert files_under(tmp_path / "out") == written
+
+
 def test_a_read_error_of_the_availability_load_leaves_an_alert(spark, source, target):
     with pytest.raises(PySparkException):
         jobs.load_availability(spark, TODAY, str(source), target)
@@ -230,6 +288,24 @@ def test_one_incident_is_one_group_even_in_a_short_history(spark):
     assert found == [("OUT0", 3, "login fails")] * 3 + [("OUT2", 1, "printer offline")]
 
 
+@pytest.mark.parametrize("others", [1000, 200_000])
+def test_a_burst_of_an_everyday_symptom_is_one_group_however_common_that_is(spark, others):
+    begin = "timestamp_seconds(1700000000 + if(id < 0, 9e6 + 30 * id, pmod(hash(id), 31536000)))"
+    rows = spark.range(-40, others).selectExpr(
+        "string(id) AS outage_number",
+        "0 AS sys_mod_count",
+        "'Counter' AS cmdb_ci",
+        f"date_format({begin}, 'dd.MM.yyyy HH:mm:ss') AS begin_time",
+        "'Login fails' AS short_description",
+        "string(NULL) AS u_custom_export_fields",
+    )
+    groups = causes.cause_groups(rows)
+    planted = groups.where("outage_number LIKE '-%'").select("cause_group", "group_outages")
+    ((_, size),) = tuples(planted.distinct())
+    assert 40 <= size < 120
+    assert groups.where("group_outages > 1").count() < 40 + others / 20
+
+
 def test_planted_common_causes_are_found_among_unrelated_outages(spark):
     # The descriptions and workstation names are made up for the test.
     dice = random.Random(7)
