@@ -1,66 +1,20 @@
-"""Parquet tables that a stream maintains with one folder per micro-batch.
+"""Parquet tables that a stream appends to, with one folder per micro-batch.
 
 A folder appears whole or not at all, and a replayed batch replaces its own folder, so every
 batch counts exactly once. A batch costs what it holds, not what the table holds.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlake.filesystem import FileSystem, join_path
-from fleetlake.operators.best_rows import best_rows
-from fleetlake.sinks.tables import publish
+from fleetlake.filesystem import join_path
+from fleetlake.sinks.tables import Published, publish
 
 
-def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+def append_batch(rows: DataFrame, table: str, batch_id: int) -> Published:
     """Add a batch to a table that any Parquet reader can read as it is."""
-    publish(rows, join_path(table, f"batch={batch_id}"))
+    return publish(rows, join_path(table, f"batch={batch_id}"))
 
 
 def read_appended(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(table).select(schema.names)
-
-
-@dataclass(frozen=True)
-class UpsertTable:
-    """A keyed table that stores each batch's changed rows and picks the winners when read.
-
-    Every ``snapshot_every`` batches the winners are written out as a snapshot, so a reader never
-    opens more than that many folders.
-    """
-
-    spark: SparkSession
-    location: str
-    schema: StructType
-    keys: Sequence[str]
-    version: str = "batch_id"
-    """The column whose greatest value wins; by default, the row of the later batch."""
-    snapshot_every: int = 50
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        publish(stamped, join_path(self.location, f"changes-{batch_id}"))
-        if (batch_id + 1) % self.snapshot_every == 0:
-            publish(self._winners(), join_path(self.location, f"snapshot-{batch_id}"))
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._winners().drop("batch_id")
-
-    def _winners(self) -> DataFrame:
-        names = FileSystem(self.spark, self.location).folders(self.location)
-
-        def batch_ids(kind: str) -> list[int]:
-            return [int(name.removeprefix(kind)) for name in names if name.startswith(kind)]
-
-        covered = max(batch_ids("snapshot-"), default=-1)
-        current = [f"changes-{number}" for number in batch_ids("changes-") if number > covered]
-        if covered >= 0:
-            current.append(f"snapshot-{covered}")
-        reader = self.spark.read.schema(StructType(list(self.schema)).add("batch_id", "long"))
-        rows = reader.parquet(*[join_path(self.location, name) for name in current])
-        return best_rows(rows, self.keys, [F.desc(self.version)])

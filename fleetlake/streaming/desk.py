@@ -2,17 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlake.desk import availability, outages
 from fleetlake.desk.landing import PAGE_COLUMNS, PAGED_OUTAGES
 from fleetlake.functions.text import is_filled
 from fleetlake.operators.best_rows import best_rows
+from fleetlake.operators.changes import without_keys
 from fleetlake.operators.intervals import merge_intervals
 from fleetlake.plans.evaluation import cached
 from fleetlake.plans.metrics import JobResult, finished
+from fleetlake.sinks.buckets import BUCKETS, BucketedTable
 from fleetlake.sinks.tables import quarantine_of
 from fleetlake.sources.tables import AVAILABILITY, OUTAGES
-from fleetlake.streaming.batch_tables import UpsertTable, append_batch, read_appended
+from fleetlake.streaming.batch_tables import append_batch, read_appended
 from fleetlake.streaming.running import (
     FILES_PER_BATCH,
     arriving_pages,
@@ -23,6 +26,7 @@ from fleetlake.streaming.running import (
 
 # All that the burst detection needs of an outage.
 BURST_COLUMNS = ("cmdb_ci", "outage_number", "begin_time")
+_BURSTS = "cmdb_ci string, first_begin timestamp_ntz, last_begin timestamp_ntz, event_count bigint"
 
 
 def append_outages(
@@ -30,8 +34,8 @@ def append_outages(
 ) -> JobResult:
     """Append each outage version in the landed page files to the outage table, exactly once.
 
-    Faulty rows, error pages and broken pages go to ``<target>_quarantine`` and never stop the
-    stream.
+    Where pages carry no version number, every different content of an outage is a version. Faulty
+    rows, error pages and broken pages go to ``<target>_quarantine`` and never stop the stream.
     """
     kind = F.col("page_kind")
     landed = (
@@ -40,7 +44,10 @@ def append_outages(
         .withColumn("faulty_page", F.when(kind != "data", F.concat_ws(" page ", kind, "page_file")))
         .drop(*PAGE_COLUMNS)
     )
-    checked = outages.check(first_arrivals(landed, *outages.VERSION_KEY, "faulty_page"))
+    is_unnumbered = F.col("outage_number").isNull() | F.col("sys_mod_count").isNull()
+    content = F.when(is_unnumbered, F.sha2(F.to_json(F.struct(*landed.columns)), 256))
+    unseen = first_arrivals(landed.withColumn("content", content), *outages.VERSION_KEY, "content")
+    checked = outages.check(unseen.drop("content"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -54,7 +61,11 @@ def append_outages(
 
 
 def upsert_availability(
-    spark: SparkSession, source: str, target: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    source: str,
+    target: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = BUCKETS,
 ) -> JobResult:
     """Keep the latest well-formed version of every availability record.
 
@@ -64,11 +75,13 @@ def upsert_availability(
     version = ("sys_id", "sys_mod_count")
     checked = availability.check(arriving_rows(spark, AVAILABILITY, source, files_per_batch))
     schema = availability.flatten(checked, *version).schema
-    table = UpsertTable(spark, target, schema, ["sys_id"], "sys_mod_count")
+    table = BucketedTable(spark, target, schema, ["sys_id"], buckets)
+
+    def latest(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+        return best_rows(stored.unionByName(arriving), ["sys_id"], [F.desc("sys_mod_count")])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        flat = availability.flatten(batch, *version)
-        table.upsert(best_rows(flat, ["sys_id"], [F.desc("sys_mod_count")]), batch_id)
+        table.merge(availability.flatten(batch, *version), latest)
         append_batch(availability.malformed(batch), quarantine_of(target), batch_id)
 
     batches = drain(checked, target, write_batch)
@@ -81,12 +94,13 @@ def detect_outage_bursts(
     target: str,
     files_per_batch: int = FILES_PER_BATCH,
     max_gap_minutes: int = 60,
+    buckets: int = BUCKETS,
 ) -> JobResult:
     """Find each service's bursts: outages that begin at most ``max_gap_minutes`` after another.
 
-    The stream counts each outage once and stores it condensed into time slots of that length,
-    since all outages of a slot belong to one burst. Neighbouring slots are joined when the table
-    is read, so a late outage can still merge two bursts without any stored row being withdrawn.
+    The stream counts each outage once and adds it to ``<target>_slots``, condensed into time slots
+    of that length, since all outages of a slot belong to one burst. The bursts of the services in
+    a batch are then made anew from their slots, so a late outage can still merge two of them.
     """
     beginnings = (
         arriving_rows(spark, OUTAGES, source, files_per_batch)
@@ -106,19 +120,18 @@ def detect_outage_bursts(
             .drop("window")
         )
 
+    slot_table, slot_schema = f"{target.rstrip('/')}_slots", in_slots(beginnings).schema
+    table = BucketedTable(spark, target, StructType.fromDDL(_BURSTS), ["cmdb_ci"], buckets)
+
+    def with_new_bursts(stored: DataFrame, services: DataFrame) -> DataFrame:
+        slots = read_appended(spark, slot_table, slot_schema).join(services, "cmdb_ci", "semi")
+        bursts = merge_intervals(slots, ["cmdb_ci"], max_gap_minutes * 60).where("members > 1")
+        others = without_keys(stored, services, ["cmdb_ci"])
+        return others.union(bursts.select("cmdb_ci", "begin", "end", "members"))
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        append_batch(in_slots(batch), target, batch_id)
+        added = append_batch(in_slots(batch), slot_table, batch_id)
+        table.merge(added.read().select("cmdb_ci").distinct(), with_new_bursts)
 
     batches = drain(first_arrivals(beginnings, *beginnings.columns), target, write_batch)
-    slots = read_appended(spark, target, in_slots(beginnings).schema)
-    bursts = (
-        merge_intervals(slots, ["cmdb_ci"], max_gap_minutes * 60)
-        .where(F.col("members") > 1)
-        .select(
-            "cmdb_ci",
-            F.col("begin").alias("first_begin"),
-            F.col("end").alias("last_begin"),
-            F.col("members").alias("event_count"),
-        )
-    )
-    return finished("detect_outage_bursts", bursts, batches=batches)
+    return finished("detect_outage_bursts", table.read(), batches=batches)

@@ -4,8 +4,8 @@ from pyspark.sql import SparkSession
 
 from fleetlake.files.deliveries import delivery_files, delivery_states, tally
 from fleetlake.plans.metrics import JobResult, finished
+from fleetlake.sinks.buckets import BUCKETS, BucketedTable
 from fleetlake.sources.tables import LAKE_FILES
-from fleetlake.streaming.batch_tables import UpsertTable
 from fleetlake.streaming.running import FILES_PER_BATCH, arriving_rows, drain
 
 # All that a notification has to say about an object.
@@ -13,7 +13,11 @@ NOTIFICATION_COLUMNS = ("bucket_name", "object_key", "size_bytes", "last_modifie
 
 
 def track_deliveries(
-    spark: SparkSession, source: str, target: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    source: str,
+    target: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = BUCKETS,
 ) -> JobResult:
     """Keep every delivery's state current: waiting, failed or processed.
 
@@ -22,6 +26,6 @@ def track_deliveries(
     objects = arriving_rows(spark, LAKE_FILES, source, files_per_batch)
     notifications = objects.select(*NOTIFICATION_COLUMNS)
     states = delivery_states(tally(delivery_files(notifications))).drop("input_bytes")
-    table = UpsertTable(spark, target, states.schema, ["feed", "stem"])
-    batches = drain(states, target, table.upsert)
+    table = BucketedTable(spark, target, states.schema, ["feed", "stem"], buckets)
+    batches = drain(states, target, lambda changed, _: table.upsert(changed))
     return finished("track_deliveries", table.read(), batches=batches)

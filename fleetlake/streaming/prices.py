@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.columns import fingerprint
 from fleetlake.plans.metrics import JobResult, finished
 from fleetlake.pricing.quotes import (
+    OFFER_KEY,
     OFFER_TEXTS,
     PACKED_OFFER_KEY,
     channel,
@@ -13,8 +14,8 @@ from fleetlake.pricing.quotes import (
     quote_merit,
     unpack_offers,
 )
+from fleetlake.sinks.buckets import BUCKETS, BucketedTable
 from fleetlake.sources.tables import QUOTES
-from fleetlake.streaming.batch_tables import UpsertTable
 from fleetlake.streaming.running import FILES_PER_BATCH, arriving_rows, drain
 
 # All that the hourly monitor needs of a quote.
@@ -28,24 +29,32 @@ MONITORED_COLUMNS = (
 
 
 def track_best_offers(
-    spark: SparkSession, source: str, target: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    source: str,
+    target: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = BUCKETS,
 ) -> JobResult:
     """Keep each offer's best quote and its number of quotes current while price files arrive."""
     quote = F.struct("created_at", "shop_date_time", final_price().alias("final_price"))
     quotes = arriving_rows(spark, QUOTES, source, files_per_batch).withColumn("channel", channel())
-    offers = (
+    offers = unpack_offers(
         OFFER_TEXTS.pack(quotes)
         .groupBy(fingerprint(PACKED_OFFER_KEY).alias("offer_hash"), *PACKED_OFFER_KEY)
         .agg(F.max_by(quote, quote_merit()).alias("best"), F.count("*").alias("quotes_seen"))
         .select(*PACKED_OFFER_KEY, "best.*", "quotes_seen")
     )
-    table = UpsertTable(spark, target, offers.schema, PACKED_OFFER_KEY)
-    batches = drain(offers, target, table.upsert)
-    return finished("track_best_offers", unpack_offers(table.read()), batches=batches)
+    table = BucketedTable(spark, target, offers.schema, OFFER_KEY, buckets)
+    batches = drain(offers, target, lambda changed, _: table.upsert(changed))
+    return finished("track_best_offers", table.read(), batches=batches)
 
 
 def monitor_quote_hours(
-    spark: SparkSession, source: str, target: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    source: str,
+    target: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = BUCKETS,
 ) -> JobResult:
     """Keep counts of all, unpriced and late quotes per seller and hour of observation.
 
@@ -63,6 +72,6 @@ def monitor_quote_hours(
             F.max("created_at").alias("last_loaded"),
         )
     )
-    table = UpsertTable(spark, target, hours.schema, ["competitor", "window_start"])
-    batches = drain(hours, target, table.upsert)
+    table = BucketedTable(spark, target, hours.schema, ["competitor", "window_start"], buckets)
+    batches = drain(hours, target, lambda changed, _: table.upsert(changed))
     return finished("monitor_quote_hours", table.read(), batches=batches)

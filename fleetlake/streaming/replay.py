@@ -1,20 +1,17 @@
 """Backfilling a stream from a stored table."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlake.plans.metrics import JobResult
 from fleetlake.plans.scratch import scratch_folder
-from fleetlake.sinks.tables import FileFormat, write_files
+from fleetlake.sinks.tables import write_files
 from fleetlake.sources.tables import RawTable
 from fleetlake.streaming.running import FILES_PER_BATCH
 
-_LEAST_ROWS_PER_TASK = 20_000
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def backfill(
     spark: SparkSession,
@@ -24,44 +21,20 @@ def backfill(
     batches: int,
     columns: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """Run a streaming job over a whole table in about that many batches; return what it stores.
+    """Run a streaming job over a whole table in at least that many batches; return what it stores.
 
-    The stream reads the table's own files. Only a table with fewer files than batches is first
-    copied into smaller ones, with the ``columns`` that the job reads.
+    Every task deals the rows that it reads, with the ``columns`` that the job needs, into
+    ``batches`` files, and these arrive. To stream files as they are, call the job itself.
     """
-    work, source = scratch_folder(spark, "stream"), table.location(data_dir)
-    rows = table.read(spark, source)
-    row_count = rows.count()
-    if len(rows.inputFiles()) < batches:
-        source = f"{work}/arrivals"
-        _write_smaller_files(rows.select(*columns), source, per_batch(row_count, batches))
-    files = len(table.read(spark, source).inputFiles())
-    with state_sized_for(spark, row_count):
-        return job(spark, source, f"{work}/table", per_batch(files, batches, FILES_PER_BATCH)).rows
+    work = scratch_folder(spark, "stream")
+    arrival = (F.monotonically_increasing_id() % batches).alias("arrival")
+    dealt = table.load(spark, data_dir).select(*columns, arrival)
+    write_files(dealt, f"{work}/arrivals", ["arrival"], rebalance=False)
+    files = len(table.read(spark, f"{work}/arrivals").inputFiles())
+    files_per_batch = per_batch(files, batches, FILES_PER_BATCH)
+    return job(spark, f"{work}/arrivals", f"{work}/table", files_per_batch).rows
 
 
-def per_batch(total: int, batches: int, at_most: float = math.inf) -> int:
+def per_batch(total: int, batches: int, at_most: int) -> int:
     """How many rows or files each of that many batches has to take."""
     return max(1, min(math.ceil(total / batches), at_most))
-
-
-@contextmanager
-def state_sized_for(spark: SparkSession, row_count: int) -> Iterator[None]:
-    """Give the streams started in the block no more partitions than that many rows can use.
-
-    Spark does not merge small partitions in a stateful stream, and each one writes its own state
-    files in every batch.
-    """
-    configured = int(spark.conf.get(_PARTITIONS))
-    spark.conf.set(_PARTITIONS, min(configured, 2 + row_count // _LEAST_ROWS_PER_TASK))
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS, configured)
-
-
-def _write_smaller_files(rows: DataFrame, folder: str, batch_rows: int) -> None:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks_per_batch = min(cores, math.ceil(batch_rows / _LEAST_ROWS_PER_TASK))
-    options = {"maxRecordsPerFile": math.ceil(batch_rows / tasks_per_batch)}
-    write_files(rows, folder, file_format=FileFormat("parquet", options))

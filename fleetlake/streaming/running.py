@@ -1,16 +1,15 @@
 """Reading arriving files as a stream and working them off batch by batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from fleetlake.filesystem import join_path
 from fleetlake.sources.tables import RawTable
 
 FILES_PER_BATCH = 1000
-_SALTS = 256
 
 # By default Spark skips a file that arrives with a modification time of more than a week ago.
 _ANY_FILE_AGE = "36500d"
@@ -35,11 +34,17 @@ def _oldest_files_first(spark: SparkSession, files_per_batch: int) -> DataStream
 def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
     """One row per key, from the batch in which it first appears; the state holds only keys.
 
-    The copies are thinned out under a salted key first, so that those of a hot key do not all
-    meet in one task. Which salt a row gets has no effect on the result.
+    Each task first thins out the copies among the rows that it holds, which takes neither state
+    nor a shuffle, so those of a hot key do not all meet in one task.
     """
-    salted = stream.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    return salted.dropDuplicates([*keys, "_salt"]).dropDuplicates(list(keys)).drop("_salt")
+
+    def thin(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        for batch in batches:
+            numbered = batch.select(keys).append_column("_row", pyarrow.array(range(len(batch))))
+            firsts = pyarrow.table(numbered).group_by(keys).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))
 
 
 def drain(stream: DataFrame, target: str, write_batch: Callable[[DataFrame, int], None]) -> int:

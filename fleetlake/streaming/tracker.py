@@ -1,31 +1,48 @@
 """A stream over freshly fetched copies of issues."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import named
+from fleetlake.operators.changes import without_keys
 from fleetlake.plans.metrics import JobResult, finished
+from fleetlake.sinks.buckets import BUCKETS, BucketedTable
 from fleetlake.sources.tables import ISSUES
-from fleetlake.streaming.batch_tables import UpsertTable
 from fleetlake.streaming.running import FILES_PER_BATCH, arriving_rows, drain
-from fleetlake.tracker.changelog import ON_BOARD
-from fleetlake.tracker.marts import history_columns, latest_stays, stay_rows
+from fleetlake.tracker.changelog import ON_BOARD, stays
+from fleetlake.tracker.marts import history_columns, stay_rows
+
+_STORED_KEY = ("efsc_board_id", "efsc_id")
 
 
 def track_status_history(
-    spark: SparkSession, source: str, target: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    source: str,
+    target: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = BUCKETS,
 ) -> JobResult:
     """Keep the status history current while copies of issues arrive in any order.
 
-    An issue's stays are stored as one row, so a later copy replaces them all at once, even with
-    none, and an earlier copy never shows through.
+    The stream remembers each issue's last copy, so a later copy replaces all stored stays, even
+    with none, and an earlier copy never shows through.
     """
-    issues = arriving_rows(spark, ISSUES, source, files_per_batch)
-    table = UpsertTable(spark, target, latest_stays(issues).schema, ON_BOARD, "fetch_seq")
+    last_copies = (
+        arriving_rows(spark, ISSUES, source, files_per_batch)
+        .select(*ON_BOARD, "fetch_seq", stays().alias("stays"))
+        .groupBy(*ON_BOARD)
+        .agg(F.max("fetch_seq").alias("fetch_seq"), F.max_by("stays", "fetch_seq").alias("stays"))
+        .withColumns(dict(zip(_STORED_KEY, map(F.col, ON_BOARD))))
+    )
+    table = BucketedTable(spark, target, _history(last_copies).schema, _STORED_KEY, buckets)
+    batches = drain(last_copies, target, lambda changed, _: table.merge(changed, _with_new_stays))
+    return finished("track_status_history", table.read(), batches=batches)
+
+
+def _history(issues: DataFrame) -> DataFrame:
+    leading = {name: name for name in (*_STORED_KEY, "stay_no", "fetch_seq")}
+    return stay_rows(issues).select(named(leading | history_columns()))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(latest_stays(batch), batch_id)
 
-    batches = drain(issues, target, write_batch)
-    leading = {name: name for name in ("efsc_board_id", "efsc_id", "stay_no", "fetch_seq")}
-    history = stay_rows(table.read()).select(named(leading | history_columns()))
-    return finished("track_status_history", history, batches=batches)
+def _with_new_stays(stored: DataFrame, issues: DataFrame) -> DataFrame:
+    return without_keys(stored, issues, _STORED_KEY).unionByName(_history(issues))

@@ -5,13 +5,12 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.types import StructType
 
 from fleetlake.desk.landing import PAGED_OUTAGES
 from fleetlake.sinks.tables import quarantine_of
 from fleetlake.sources.tables import AVAILABILITY, ISSUES, LAKE_FILES, OUTAGES, QUOTES
 from fleetlake.streaming import desk, files, prices, tracker
-from fleetlake.streaming.batch_tables import UpsertTable
+from fleetlake.streaming.replay import backfill
 from tests.faults import stop_at_move
 from tests.records import (
     availability,
@@ -33,22 +32,27 @@ def interrupted(spark, tmp_path):
 
     The second batch fails once before its output appears and is repeated once after that, as if
     the stream had died before noting its success. The third arrival comes after the stream ended.
+    Throughout, a plain Parquet reader sees the same rows as the job.
     """
     target = tmp_path / "table"
 
+    def is_stored(rows):
+        return tuples(spark.read.parquet(str(target)), *rows.columns) == tuples(rows)
+
     def run(job, deliver, first, second, late):
         catch_up = partial(job, spark, deliver(first), str(target), files_per_batch=1)
-        catch_up()
+        before_the_stop = catch_up().rows
         deliver(second)
         with pytest.raises(StreamingQueryException), stop_at_move():
             catch_up()
+        assert is_stored(before_the_stop)
         catch_up()
         for note_of_success in target.glob("_checkpoint/commits/*1*"):
             note_of_success.unlink()
         deliver(late)
         assert catch_up().metrics == {"batches": 2}
         idle = catch_up()
-        assert idle.metrics == {"batches": 0}
+        assert idle.metrics == {"batches": 0} and is_stored(idle.rows)
         return idle.rows
 
     return run
@@ -167,11 +171,23 @@ def test_a_fresh_copy_replaces_all_stays_even_with_none(interrupted, tmp_path):
     assert found == [(7, 1, 5, "Open"), (7, 2, 5, "Shipped")]
 
 
-def test_snapshots_bound_what_a_reader_has_to_open(spark, tmp_path):
-    schema = "key int, value int"
-    table = UpsertTable(spark, str(tmp_path), StructType.fromDDL(schema), ["key"], snapshot_every=2)
-    for batch_id in (0, 1, 1, 2, 3, 4):
-        table.upsert(frame(spark, schema, [(None, batch_id), (batch_id, 0)]), batch_id)
-    assert tuples(table.read()) == [(None, 4), *[(key, 0) for key in range(5)]]
-    opened = {file.split("/")[-2] for file in table.read().inputFiles()}
-    assert opened == {"snapshot-3", "changes-4"}
+def test_pages_without_version_numbers_lose_no_update(spark, tmp_path):
+    unversioned = partial(outage, "OUT1", None, sys_updated_on=None)
+    rows = frame(spark, OUTAGES.schema, [unversioned(end_time=""), unversioned(), unversioned()])
+    PAGED_OUTAGES.land(rows, f"{tmp_path}/pages")
+    stored = desk.append_outages(spark, f"{tmp_path}/pages", f"{tmp_path}/table").rows
+    assert tuples(stored, "end_utc") == [("",), ("07.11.2024 11:00:00",)]
+
+
+def test_a_backfill_takes_several_batches_and_leaves_the_sessions_settings_alone(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+
+    def job(*arguments):
+        assert session.conf.get("spark.sql.shuffle.partitions") == "3"
+        result = prices.monitor_quote_hours(*arguments)
+        assert result.metrics == {"batches": 2}
+        return result
+
+    store(tmp_path, QUOTES, [quote()] * 5)
+    assert tuples(backfill(session, job, QUOTES, str(tmp_path), batches=2), "quotes") == [(5,)]
