@@ -5,7 +5,6 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.errors import JobError
 from fleetlake.functions.text import whole_number
 from fleetlake.functions.times import midnight, tracker_time
 from fleetlake.sinks.tables import TEXT_FILE_PER_ROW, publish
@@ -13,7 +12,6 @@ from fleetlake.sources.tables import BOARDS
 from fleetlake.tracker.changelog import ON_BOARD, last_copies
 
 LOOK_BACK = timedelta(days=365)
-MAX_BOARDS_PER_RUN = 100_000
 _BOARD_IDS_PER_FILE = 10_000
 
 
@@ -36,14 +34,6 @@ def write_board_config(boards: DataFrame, location: str) -> None:
     publish(files.agg(document).drop("file_no"), location, file_format=TEXT_FILE_PER_ROW)
 
 
-def configured_ids(boards: DataFrame) -> list[int]:
-    """The ids in a hand-kept board configuration, which name the folders that a run replaces."""
-    found = boards.select("board_id").take(MAX_BOARDS_PER_RUN + 1)
-    if len(found) > MAX_BOARDS_PER_RUN:
-        raise JobError(f"split the configuration into runs of at most {MAX_BOARDS_PER_RUN} boards")
-    return [board.board_id for board in found]
-
-
 def last_touched() -> Column:
     """The later of an issue's readable creation and update times."""
     return F.greatest(tracker_time("issue_fields.created"), tracker_time("issue_fields.updated"))
@@ -65,17 +55,18 @@ def status_id() -> Column:
     return whole_number("issue_fields.status.id")
 
 
-def status_columns(boards: DataFrame) -> DataFrame:
-    """``board_id``, ``status_id``, ``column_no`` and ``column_name`` of the last column with it."""
+def status_columns(boards: DataFrame, *carry: str) -> DataFrame:
+    """Per board and status, the last column that lists it, and how many columns do."""
+    listed = F.array_distinct(F.transform("statuses.id", lambda text: whole_number(text)))
     return (
-        _board_columns(boards)
-        .withColumn("listed_id", F.explode("statuses.id"))
-        .withColumn("status_id", whole_number("listed_id"))
+        _board_columns(boards, *carry)
+        .withColumn("status_id", F.explode(listed))
         .where(F.col("status_id").isNotNull())
-        .groupBy("board_id", "status_id")
+        .groupBy("board_id", "status_id", *carry)
         .agg(
             F.max("column_no").alias("column_no"),
             F.max_by("column_name", "column_no").alias("column_name"),
+            F.count("*").alias("listed_in"),
         )
     )
 
@@ -99,9 +90,10 @@ def column_load(issues: DataFrame, boards: DataFrame) -> DataFrame:
     return columns.join(load, place, "left").fillna(0, ["statuses", "issue_count"])
 
 
-def _board_columns(boards: DataFrame) -> DataFrame:
-    return boards.select("board_id", F.posexplode("board_columns")).select(
+def _board_columns(boards: DataFrame, *carry: str) -> DataFrame:
+    return boards.select("board_id", *carry, F.posexplode("board_columns")).select(
         "board_id",
+        *carry,
         (F.col("pos") + 1).alias("column_no"),
         F.col("col.name").alias("column_name"),
         F.col("col.statuses").alias("statuses"),

@@ -75,9 +75,29 @@ def sprint_mentions() -> Column:
     def id_lists(_: Column, item: Column) -> Column:
         return F.concat_ws(",", item["from_value"], item["to_value"])
 
-    lists = _log_items(lambda item: item["field"] == "Sprint", id_lists)
-    pieces = F.split(F.array_join(lists, ","), ",")
-    return F.array_compact(F.transform(pieces, lambda piece: whole_number(piece)))
+    return _sprint_ids(F.array_join(_log_items(_is_sprint_change, id_lists), ","))
+
+
+def sprint_assignments() -> Column:
+    """The ``sprints`` that each sprint change leaves the issue in, by its readable time ``at``."""
+
+    def assignment(history: Column, item: Column) -> Column:
+        sprints = _sprint_ids(F.coalesce(item["to_value"], F.lit("")))
+        return F.struct(*named({"at": tracker_time(history["created"]), "sprints": sprints}))
+
+    def placed(found: Column, place: Column) -> Column:
+        return F.struct(*named({"at": found["at"], "place": place, "sprints": found["sprints"]}))
+
+    dated = F.filter(_log_items(_is_sprint_change, assignment), lambda each: each["at"].isNotNull())
+    return F.sort_array(F.transform(dated, placed))
+
+
+def _is_sprint_change(item: Column) -> Column:
+    return item["field"] == "Sprint"
+
+
+def _sprint_ids(listed: Column) -> Column:
+    return F.array_compact(F.transform(F.split(listed, ","), lambda piece: whole_number(piece)))
 
 
 def active_sprint(mentions: ColumnOrName) -> Column:

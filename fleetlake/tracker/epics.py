@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.columns import total
 from fleetlake.functions.times import tracker_time
 from fleetlake.operators.joins import lookup
+from fleetlake.plans.scratch import materialize
 from fleetlake.tracker.changelog import ACROSS_BOARDS, last_copies
 from fleetlake.tracker.fields import EPIC_KEY, EPIC_NAME, STORY_POINTS
 
@@ -14,14 +15,16 @@ def with_epic_names(issues: DataFrame, all_issues: DataFrame) -> DataFrame:
     """Add ``epic_key``, ``epic_name`` and ``name_source`` (own, epic or missing).
 
     An issue that links to an epic takes the name of that epic's last copy in ``all_issues``; one
-    without a link keeps its own. Links are followed one step only.
+    without a link keeps its own and stays out of the join. Links are followed one step only.
     """
-    linking = issues.withColumn("epic_key", F.col(EPIC_KEY))
-    linked = lookup(linking, _epics(all_issues), ["epic_key"])
-    unlinked = F.col("epic_key").isNull()
-    name = F.when(unlinked, F.col(EPIC_NAME)).otherwise(F.col("epic.name"))
-    source = F.when(unlinked, "own").when(F.col("epic").isNull(), "missing").otherwise("epic")
-    return linked.withColumns({"epic_name": name, "name_source": source}).drop("epic")
+    keyed = issues.withColumn("epic_key", F.col(EPIC_KEY))
+    own = keyed.where("epic_key IS NULL").withColumns(
+        {"epic_name": F.col(EPIC_NAME), "name_source": F.lit("own")}
+    )
+    source = F.when(F.col("epic").isNull(), "missing").otherwise("epic")
+    linked = lookup(keyed.where("epic_key IS NOT NULL"), _epics(all_issues), ["epic_key"])
+    named = linked.withColumns({"epic_name": F.col("epic.name"), "name_source": source})
+    return own.unionByName(named.drop("epic"))
 
 
 def progress(issues: DataFrame) -> DataFrame:
@@ -53,6 +56,10 @@ def progress(issues: DataFrame) -> DataFrame:
 
 
 def _epics(issues: DataFrame) -> DataFrame:
-    """Any issue can be linked to as an epic. The struct tells a nameless one from none."""
-    latest = last_copies(issues, ["issue_key"], name=EPIC_NAME)
-    return latest.select(F.col("issue_key").alias("epic_key"), F.struct("name").alias("epic"))
+    """The issues that are linked to as epics. The struct tells a nameless one from none.
+
+    They are few, and stored so that Spark knows it and can spare the issues a shuffle.
+    """
+    links = issues.select(F.col(EPIC_KEY).alias("issue_key")).distinct()
+    latest = last_copies(issues.join(links, "issue_key", "semi"), ["issue_key"], name=EPIC_NAME)
+    return materialize(latest.selectExpr("issue_key AS epic_key", "struct(name) AS epic"))

@@ -15,14 +15,14 @@ from fleetlake.tracker.changelog import ACROSS_BOARDS, last_copies, status_chang
 from fleetlake.tracker.fields import STORY_POINTS
 
 FINISHING_STATUSES = {"ship_chance": "Shipped", "drop_chance": "Dropped"}
+_MOVES_PER_PASS = 5
 
 
-def finish_chances(issues: DataFrame, max_moves: int = 20, packed_size: int = 1000) -> DataFrame:
+def finish_chances(issues: DataFrame, max_moves: int = 20) -> DataFrame:
     """Per project and status, the chance of being shipped or dropped within ``max_moves``.
 
-    The observed moves form a Markov chain per project. A workflow with at most ``packed_size``
-    distinct transitions is packed into one row and iterated there; a larger one takes one join
-    per move. Both ways give the same result.
+    The observed moves form a Markov chain per project. Every further move is one join of the
+    distinct transitions to the chances so far, so a workflow may have any size.
     """
     latest = last_copies(
         issues, ACROSS_BOARDS, project_key="issue_fields.project.key", changes=status_changes()
@@ -36,16 +36,10 @@ def finish_chances(issues: DataFrame, max_moves: int = 20, packed_size: int = 10
     origin = ["project_key", "from_status"]
     onward = moves.where(~F.col("from_status").isin(*FINISHING_STATUSES.values()))
     leaving = onward.groupBy(*origin).agg(F.sum("count").alias("leaving"))
-    sizes = onward.groupBy("project_key").agg((F.count("*") > packed_size).alias("is_large"))
-    transitions, measured = materialize_measured(
-        lookup(lookup(onward, leaving, origin), sizes, ["project_key"]).withColumn(
-            "chance", F.col("count") / F.col("leaving")
-        ),
-        large=F.count_if("is_large"),
+    transitions = materialize(
+        lookup(onward, leaving, origin).withColumn("chance", F.col("count") / F.col("leaving"))
     )
-    reached = _walk_in_rows(transitions.where(~F.col("is_large")), max_moves)
-    if measured["large"]:
-        reached = reached.unionByName(_walk_by_joins(transitions.where("is_large"), max_moves))
+    reached = _walk(transitions, max_moves)
 
     status = F.explode(F.array("from_status", "to_status")).alias("status_name")
     statuses = moves.select("project_key", status).distinct()
@@ -62,41 +56,7 @@ def _chance_at(status: Column, goal: str, known: Column) -> Column:
     return F.when(status == goal, 1.0).otherwise(F.coalesce(known, F.lit(0.0)))
 
 
-def _walk_in_rows(transitions: DataFrame, max_moves: int) -> DataFrame:
-    workflows = (
-        transitions.groupBy("project_key", "from_status")
-        .agg(F.sort_array(F.collect_list(F.struct("to_status", "chance"))).alias("exits"))
-        .groupBy("project_key")
-        .agg(F.map_from_entries(F.collect_list(F.struct("from_status", "exits"))).alias("workflow"))
-    )
-
-    def chances_of(goal: str) -> Column:
-        def one_move_more(known: Column, _: Column) -> Column:
-            def add_exit(chance: Column, way: Column) -> Column:
-                target = way["to_status"]
-                return chance + way["chance"] * _chance_at(target, goal, known[target])
-
-            return F.transform_values(
-                "workflow", lambda _, exits: F.aggregate(exits, F.lit(0.0), add_exit)
-            )
-
-        nothing_known = F.create_map().cast("map<string,double>")
-        return F.aggregate(F.array_repeat(F.lit(0), max_moves), nothing_known, one_move_more)
-
-    solved = workflows.withColumns(
-        {name: chances_of(goal) for name, goal in FINISHING_STATUSES.items()}
-    )
-    per_status = F.transform(
-        F.map_keys("workflow"),
-        lambda status: F.struct(
-            status.alias("status_name"),
-            *[F.col(name)[status].alias(name) for name in FINISHING_STATUSES],
-        ),
-    )
-    return solved.select("project_key", F.inline(per_status))
-
-
-def _walk_by_joins(transitions: DataFrame, max_moves: int) -> DataFrame:
+def _walk(transitions: DataFrame, max_moves: int) -> DataFrame:
     origin = ["project_key", F.col("from_status").alias("status_name")]
     known = transitions.select(*origin, *[F.lit(0.0).alias(name) for name in FINISHING_STATUSES])
     known = known.distinct()
@@ -104,10 +64,12 @@ def _walk_by_joins(transitions: DataFrame, max_moves: int) -> DataFrame:
         name: F.sum(F.col("chance") * _chance_at(F.col("to_status"), goal, F.col(name)))
         for name, goal in FINISHING_STATUSES.items()
     }
-    for _ in range(max_moves):
+    for move in range(1, max_moves + 1):
         ahead = known.withColumnRenamed("status_name", "to_status")
         stepped = lookup(transitions, ahead, ["project_key", "to_status"])
-        known = materialize(stepped.groupBy(*origin).agg(*named(one_move_more)))
+        known = stepped.groupBy(*origin).agg(*named(one_move_more))
+        if move % _MOVES_PER_PASS == 0:
+            known = materialize(known)
     return known
 
 

@@ -21,7 +21,7 @@ from fleetlake.sinks.tables import Published, publish, replace_partitions
 from fleetlake.sources.pages import SPRINT_PAGES, failed_fetch_pages, judge_pages
 from fleetlake.sources.tables import API_PAGES, ISSUES
 from fleetlake.tracker import marts, snapshots, sprints, validation
-from fleetlake.tracker.boards import configured_ids, issues_in_scope, read_board_config
+from fleetlake.tracker.boards import issues_in_scope, read_board_config
 from fleetlake.tracker.changelog import ON_BOARD, last_copies
 from fleetlake.tracker.epics import with_epic_names
 
@@ -53,7 +53,7 @@ Writes = dict[str, Callable[[], Published]]
 
 
 def write_mart_table(
-    rows: DataFrame, output: str, table: str, board_ids: Iterable[int] = ()
+    rows: DataFrame, output: str, table: str, board_ids: Iterable[int] | DataFrame = ()
 ) -> Published:
     """Replace, in one of the four tables, the boards that have rows or are in ``board_ids``."""
     return replace_partitions(rows, join_path(output, table), _BOARD_COLUMNS[table], board_ids)
@@ -75,8 +75,8 @@ def run_board_marts(
     mode they stop the run before a snapshot or mart is touched. Returns one row of counts per
     board, taken from the written tables.
     """
-    boards = read_board_config(spark, board_config)
-    board_ids = configured_ids(boards)
+    boards = materialize(read_board_config(spark, board_config))
+    board_ids = boards.select("board_id")
     all_issues = ISSUES.read(spark, issue_source)
     scoped = with_epic_names(issues_in_scope(all_issues, boards, run_date), all_issues)
     checked = validation.with_violations(scoped.drop("epic_key", "name_source"))
@@ -94,8 +94,8 @@ def run_board_marts(
     quarantined = concurrently(
         spark,
         {
-            "rejected_issues": partial(publish, invalid, join_path(output, "quarantine", "issues")),
-            **_sprint_quarantine_writes(inputs["pages"], output),
+            "rejected_issues": partial(_quarantine, invalid, output, "issues", board_ids),
+            **_sprint_quarantine_writes(inputs["pages"], output, board_ids),
         },
     )
     if strict:
@@ -122,12 +122,12 @@ def run_board_marts(
 
 def rebuild_board_marts(spark: SparkSession, board_config: str, raw: str, output: str) -> JobResult:
     """Rebuild the four tables of the configured boards from their raw snapshots alone."""
-    boards = read_board_config(spark, board_config)
-    board_ids = configured_ids(boards)
-    configured = F.col("board_id").isin(board_ids)
-    issues = snapshots.read_issue_snapshot(spark, join_path(raw, "issues")).where(configured)
-    usable = snapshots.read_sprint_snapshot(spark, join_path(raw, "sprints")).where(configured)
-    issues = materialize(issues)
+    boards = materialize(read_board_config(spark, board_config))
+    board_ids = boards.select("board_id")
+    issues = snapshots.read_issue_snapshot(spark, join_path(raw, "issues"))
+    issues = materialize(issues.join(board_ids, "board_id", "semi"))
+    usable = snapshots.read_sprint_snapshot(spark, join_path(raw, "sprints"))
+    usable = usable.join(board_ids, "board_id", "semi")
     written = concurrently(spark, _mart_writes(issues, usable, boards, output, board_ids))
     summary = _board_summary(boards, written, rejected=issues.limit(0))
     return finished("rebuild_board_marts", summary, **_row_counts(written))
@@ -136,13 +136,18 @@ def rebuild_board_marts(spark: SparkSession, board_config: str, raw: str, output
 def load_sprints(
     spark: SparkSession, page_source: str, output: str, strict: bool = False
 ) -> JobResult:
-    """Write the sprint dimension alone, with its quarantine, for the boards that have sprints."""
-    judged = materialize(judge_pages(API_PAGES.read(spark, page_source), SPRINT_PAGES))
-    quarantined = concurrently(spark, _sprint_quarantine_writes(judged, output))
+    """Write the sprint dimension alone, with its quarantine, for the boards that have pages.
+
+    A board whose pages list no sprints loses its old ones, unless all of its fetches failed.
+    """
+    judged = judge_pages(API_PAGES.read(spark, page_source), SPRINT_PAGES)
+    fetched = judged.select("board_id")
+    quarantined = concurrently(spark, _sprint_quarantine_writes(judged, output, fetched))
     if strict:
         _refuse_any(quarantined)
     records = sprints.sprint_records(sprints.delivered_sprints(judged))
-    table = write_mart_table(records, output, SPRINT_TABLE)
+    answered = judged.where(F.col("fetch_outcome") != "failed").select("board_id")
+    table = write_mart_table(records, output, SPRINT_TABLE, answered)
     return finished(
         "load_sprints", table.read(), rows_written=table.rows_written, **_row_counts(quarantined)
     )
@@ -211,8 +216,14 @@ def reload_open_issues(
     spark: SparkSession, source: str, table: str, board_ids: Sequence[int], load_no: int
 ) -> JobResult:
     """In the table of issue statuses, replace the given boards by their unresolved issues."""
+    chosen = spark.tvf.explode(F.lit(list(board_ids)).cast("array<bigint>")).toDF("board_id")
+    return reload_boards(ISSUES.read(spark, source), chosen, table, load_no)
+
+
+def reload_boards(issues: DataFrame, board_ids: DataFrame, table: str, load_no: int) -> JobResult:
+    """``reload_open_issues`` for a table of any number of boards."""
     latest = last_copies(
-        ISSUES.read(spark, source).where(F.col("board_id").isin(*board_ids)),
+        issues.join(board_ids, "board_id", "semi"),
         ON_BOARD,
         status_name="issue_fields.status.name",
         is_open=F.col("issue_fields.resolution.name").isNull(),
@@ -224,17 +235,21 @@ def reload_open_issues(
     return finished("reload_open_issues", written.read(), rows_written=written.rows_written)
 
 
-def _sprint_quarantine_writes(judged_pages: DataFrame, output: str) -> Writes:
+def _quarantine(rows: DataFrame, output: str, name: str, board_ids: DataFrame) -> Published:
+    return replace_partitions(rows, join_path(output, "quarantine", name), "board_id", board_ids)
+
+
+def _sprint_quarantine_writes(judged_pages: DataFrame, output: str, board_ids: DataFrame) -> Writes:
     unusable = sprints.delivered_sprints(judged_pages).where(~sprints.is_usable())
     failed = failed_fetch_pages(judged_pages)
     return {
-        "rejected_sprints": partial(publish, unusable, join_path(output, "quarantine", "sprints")),
-        "failed_pages": partial(publish, failed, join_path(output, "quarantine", "sprint_pages")),
+        "rejected_sprints": partial(_quarantine, unusable, output, "sprints", board_ids),
+        "failed_pages": partial(_quarantine, failed, output, "sprint_pages", board_ids),
     }
 
 
 def _mart_writes(
-    issues: DataFrame, usable: DataFrame, boards: DataFrame, output: str, board_ids: list[int]
+    issues: DataFrame, usable: DataFrame, boards: DataFrame, output: str, board_ids: DataFrame
 ) -> Writes:
     tables = {
         SPRINT_TABLE: sprints.sprint_records(usable),

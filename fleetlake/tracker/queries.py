@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetlake.plans.scratch import materialize, scratch_folder
 from fleetlake.sources.pages import SPRINT_PAGES, judge_pages
 from fleetlake.sources.tables import API_PAGES, BOARDS, DEFAULT_RUN_DATE, ISSUES
-from fleetlake.tracker import boards, epics, flow, forecasts, jobs, marts, sprints
+from fleetlake.tracker import boards, burndown, epics, flow, forecasts, jobs, marts, sprints
 
 _DURATION_SPLIT_DATE = date(2024, 9, 1)
 
@@ -88,8 +88,8 @@ def board_partial_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all issue statuses, then reload only the kanban boards with their open issues."""
     source, table = ISSUES.location(data_dir), f"{scratch_folder(spark, 'tracker')}/statuses"
     jobs.load_issue_statuses(spark, source, table)
-    kanban_ids = boards.configured_ids(BOARDS.load(spark, data_dir).where("is_kanban"))
-    return jobs.reload_open_issues(spark, source, table, kanban_ids, load_no=2).rows
+    kanban_ids = BOARDS.load(spark, data_dir).where("is_kanban").select("board_id")
+    return jobs.reload_boards(ISSUES.read(spark, source), kanban_ids, table, load_no=2).rows
 
 
 def issue_scope(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -148,9 +148,19 @@ def board_cumulative_flow(
 
 def sprint_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned, completed and carried-over work for every sprint of a board."""
+    return sprints.velocity(_sprints(spark, data_dir), ISSUES.load(spark, data_dir))
+
+
+def sprint_burndown(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Each sprint's scope and remaining work day by day, with the issues added and removed."""
+    return burndown.burndown(_sprints(spark, data_dir), ISSUES.load(spark, data_dir), run_date)
+
+
+def _sprints(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_pages(API_PAGES.load(spark, data_dir), SPRINT_PAGES)
-    delivered = materialize(sprints.delivered_sprints(judged))
-    return sprints.velocity(delivered, ISSUES.load(spark, data_dir))
+    return materialize(sprints.delivered_sprints(judged))
 
 
 def epic_progress(spark: SparkSession, data_dir: str) -> DataFrame:

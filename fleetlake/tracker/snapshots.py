@@ -4,8 +4,6 @@ They are JSON lines rather than one document per board, so that many tasks can w
 busy board.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
@@ -34,9 +32,7 @@ _ISSUE_SCHEMA = f"{ISSUES.schema}, epic_name string"
 _SPRINT_SCHEMA = f"page_id bigint, position int, board_id bigint, {SPRINT_FIELDS}"
 
 
-def write_snapshot(
-    rows: DataFrame, target: str, board_ids: Iterable[int] | None = None
-) -> Published:
+def write_snapshot(rows: DataFrame, target: str, board_ids: DataFrame | None = None) -> Published:
     """Replace the snapshot of issues or sprints: all of it, or that of the given boards."""
     records = _converted(rows, _in_source_names(rows.schema))
     if board_ids is None:

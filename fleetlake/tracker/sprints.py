@@ -12,6 +12,7 @@ from fleetlake.sources.pages import delivered_records, latest_delivery_first
 from fleetlake.tracker.changelog import ON_BOARD, active_sprint, last_copies, sprint_mentions
 from fleetlake.tracker.fields import STORY_POINTS
 
+SPRINT_KEY = ("board_id", "sprint_id")
 SPRINT_FIELDS = """
     id string, name string, state string, startDate string, endDate string,
     activatedDate string, completeDate string
@@ -56,15 +57,10 @@ def directory(sprints: DataFrame) -> DataFrame:
     )
 
 
-def velocity(sprints: DataFrame, issues: DataFrame) -> DataFrame:
-    """Per board and sprint, the issues that were ever in it, finished in it or moved on.
-
-    An issue is finished in a sprint if it was resolved between the sprint's start and its
-    completion, or its planned end while it is not completed.
-    """
-    key = ["board_id", "sprint_id"]
+def board_sprints(sprints: DataFrame) -> DataFrame:
+    """Each ``sprint`` of a board as it was delivered last; it ends when it is completed."""
     records = sprint_records(sprints, "page_id", "position").where(F.col("board_id").isNotNull())
-    latest = best_rows(records, ["board_id", "edsr_id"], latest_delivery_first()).select(
+    return best_rows(records, ["board_id", "edsr_id"], latest_delivery_first()).select(
         "board_id",
         F.col("edsr_id").alias("sprint_id"),
         F.struct(
@@ -73,6 +69,15 @@ def velocity(sprints: DataFrame, issues: DataFrame) -> DataFrame:
             F.coalesce("edsr_complete_datm", "edsr_end_datm").alias("end"),
         ).alias("sprint"),
     )
+
+
+def velocity(sprints: DataFrame, issues: DataFrame) -> DataFrame:
+    """Per board and sprint, the issues that were ever in it, finished in it or moved on.
+
+    An issue is finished in a sprint if it was resolved between the sprint's start and its
+    completion, or its planned end while it is not completed.
+    """
+    latest = board_sprints(sprints)
     copies = last_copies(
         issues,
         ON_BOARD,
@@ -85,11 +90,11 @@ def velocity(sprints: DataFrame, issues: DataFrame) -> DataFrame:
         .withColumn("sprint_id", F.explode(F.array_distinct("mentions")))
         .drop("mentions")
     )
-    members = lookup(memberships, latest, key, how="inner")
+    members = lookup(memberships, latest, SPRINT_KEY, how="inner")
     completed = F.col("resolved_at").between(F.col("sprint.start"), F.col("sprint.end"))
     return (
         members.unionByName(latest, allowMissingColumns=True)
-        .groupBy(*key, F.col("sprint.name").alias("sprint_name"))
+        .groupBy(*SPRINT_KEY, F.col("sprint.name").alias("sprint_name"))
         .agg(
             F.count("issue_id").alias("members"),
             F.count_if(completed).alias("completed"),

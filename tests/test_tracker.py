@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from fleetlake.errors import RejectedRowsError
 from fleetlake.sources.tables import API_PAGES, BOARDS, ISSUES
 from fleetlake.tracker import boards, flow, forecasts, jobs, marts, snapshots
+from fleetlake.tracker.board_documents import import_board_documents
 from tests.faults import Stopped, stop_at_move
 from tests.records import (
     TODAY,
@@ -142,6 +143,52 @@ def test_a_run_replaces_only_its_boards_even_with_nothing(spark, run_marts, tmp_
     run_marts(2, excluded=["Story"])
     assert files_under(history / "efsc_board_id=1") == first_board
     assert set(tuples(spark.read.parquet(str(history)), "efsc_board_id")) == {(1,)}
+    for rejected in ("issues", "sprints"):
+        quarantine = spark.read.parquet(f"{tmp_path}/marts/quarantine/{rejected}")
+        assert tuples(quarantine, "board_id") == [(1,)]
+
+
+def test_a_board_loses_its_sprints_if_it_lists_none_but_not_if_its_fetch_fails(spark, tmp_path):
+    listing = {"values": [{"id": 34, "name": "December"}]}
+    for run, bodies in enumerate(([listing] * 3, [{"values": []}, "cut off"])):
+        pages = [page(each, "sprints", body, each, each) for each, body in enumerate(bodies)]
+        source = store(tmp_path / str(run), API_PAGES, pages)
+        loaded = jobs.load_sprints(spark, source, f"{tmp_path}/marts").rows
+    assert tuples(loaded, "board_id") == [(1,), (2,)]
+
+
+def test_board_documents_complete_the_plain_board_list(spark, tmp_path):
+    def document(board_id, **columns):
+        layout = [
+            {"name": name, "statuses": [{"id": status, "self": ""} for status in statuses]}
+            for name, statuses in columns.items()
+        ]
+        fields = {"id": board_id, "filter": {"id": 9}, "columnConfig": {"columns": layout}, "x": 1}
+        return json.dumps(fields, indent=2)
+
+    # The faulty documents are made up for the test.
+    bodies = [
+        document(1, Early=["7", "07", "3"], Empty=[], Late=[7]),
+        document(2, Early=["seven"]),
+        '{"errorMessages": ["No such board"]}',
+        document(4)[:-1],
+        "",
+    ]
+    (tmp_path / "documents").mkdir()
+    for number, body in enumerate(bodies, start=1):
+        (tmp_path / f"documents/{number}.json").write_text(body)
+    (tmp_path / "list").write_text('{"boards": [{"board_id": 1}, {"board_id": 2}]}')
+    places = [str(tmp_path / name) for name in ("list", "documents", "config")]
+    with pytest.raises(RejectedRowsError):
+        import_board_documents(spark, *places, strict=True)
+
+    statuses = import_board_documents(spark, *places).rows
+    assert tuples(statuses) == [(1, 3, "9", 1, "Early", 1), (1, 7, "9", 3, "Late", 2)]
+    config = boards.read_board_config(spark, places[2])
+    stored = tuples(config, "board_id", "filter_id", "board_columns.name")
+    assert stored == [(1, "9", ["Early", "Empty", "Late"]), (2, None, None)]
+    rejected = tuples(spark.read.parquet(f"{places[2]}_quarantine"), "file_name", "reason")
+    assert [reason for _, reason in rejected] == ["invalid", "error", "unreadable", "unreadable"]
 
 
 def test_a_rerun_after_a_stop_gives_the_same_tables(spark, run_marts, tmp_path):
@@ -164,7 +211,7 @@ def test_strict_mode_writes_only_the_quarantine(run_marts, tmp_path):
 def test_a_faulty_board_configuration_fails(spark, tmp_path, config):
     (tmp_path / "boards.json").write_text(config)
     with pytest.raises(Exception, match="board_id|Malformed"):
-        boards.configured_ids(boards.read_board_config(spark, f"{tmp_path}/boards.json"))
+        boards.read_board_config(spark, f"{tmp_path}/boards.json").collect()
 
 
 def test_validation_splits_the_whole_input(spark, tmp_path):
@@ -230,8 +277,7 @@ def test_reloading_a_board_keeps_only_its_open_issues(spark, tmp_path):
     assert tuples(reloaded.rows, "fetch_seq", "load_no") == [(2, 2), (4, 1)]
 
 
-@pytest.mark.parametrize("packed_size", [1000, 0], ids=["in one row", "by joins"])
-def test_finish_chances_count_walks_of_limited_length(spark, packed_size):
+def test_finish_chances_count_walks_of_limited_length(spark):
     moves = [
         ("Open", "Doing"),
         ("Doing", "Open"),
@@ -243,7 +289,7 @@ def test_finish_chances_count_walks_of_limited_length(spark, packed_size):
     ]
     log = [status_change("2024-12-06T10:00", *move) for move in moves]
     issues = frame(spark, ISSUES.schema, [issue(1, 7, log=log)])
-    chances = forecasts.finish_chances(issues, max_moves=3, packed_size=packed_size)
+    chances = forecasts.finish_chances(issues, max_moves=3)
     assert tuples(chances.drop("project_key")) == [
         ("Doing", 1 / 4 + 1 / 16, 1 / 4 + 1 / 16),
         ("Dropped", 0, 1),
