@@ -1,8 +1,9 @@
 """Backlogs of unprocessed input files, and the events that ask for them to be processed."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.files.deliveries import DeliveryScope, delivery_files, has_role
@@ -13,8 +14,8 @@ from fleetlake.operators.joins import lookup
 from fleetlake.operators.ordered import OrderedGroups, group_sum, row_number
 
 
-def backlog_queue(listing: DataFrame, scope: DeliveryScope = DeliveryScope()) -> DataFrame:
-    """Every feed's backlog, numbered by ``queue_no`` in key order, with its ``backlog_files``.
+def waiting_files(listing: DataFrame, scope: DeliveryScope = DeliveryScope()) -> DataFrame:
+    """Every feed's backlog: ``object_key``, ``feed`` and ``size_bytes``.
 
     An input is in the backlog if its feed has no output with its stem and its key is not on
     hold. In a feed that keeps error copies, only inputs that have one count: the others are
@@ -35,16 +36,32 @@ def backlog_queue(listing: DataFrame, scope: DeliveryScope = DeliveryScope()) ->
     traced = lookup(inputs, traces, ["feed", "stem"])
     unprocessed = traced.where(~F.col("has_output").eqNullSafe(True))
     has_error_copy = F.col("has_output").isNotNull()
-    backlog = (
+    return (
         lookup(unprocessed, feeds_with_errors, ["feed"])
         .where(has_error_copy | F.col("keeps_errors").isNull())
         .join(held, "object_key", "left_anti")
         .select("object_key", "feed", "size_bytes")
     )
-    queue = OrderedGroups.of(backlog, ["feed"], ["object_key"])
+
+
+def backlog_queue(listing: DataFrame, scope: DeliveryScope = DeliveryScope()) -> DataFrame:
+    """All ``waiting_files``, with ``queue_no`` in key order and their feed's ``backlog_files``."""
+    queue = OrderedGroups.of(waiting_files(listing, scope), ["feed"], ["object_key"])
     return queue.scan(queue_no=row_number(), backlog_files=group_sum(F.lit(1))).rows
 
 
+def head_of_queue(listing: DataFrame, scope: DeliveryScope, limit: int) -> DataFrame:
+    """The first ``limit`` rows per feed of ``backlog_queue``, without ordering the others.
+
+    Spark applies the limit in every task, and the rest of a backlog is only counted.
+    """
+    waiting = waiting_files(listing, scope)
+    place = F.row_number().over(Window.partitionBy("feed").orderBy("object_key"))
+    head = waiting.withColumn("queue_no", place).where(F.col("queue_no") <= limit)
+    sizes = waiting.groupBy("feed").agg(F.count("*").alias("backlog_files"))
+    return lookup(head, sizes, ["feed"]).withColumn("queue_no", F.col("queue_no").cast("bigint"))
+
+
 def legacy_queue(
     listing: DataFrame, input_bucket: str, output_bucket: str, modified_from: date
 ) -> DataFrame:
@@ -80,7 +97,7 @@ def event_document(records: Column) -> Column:
     return F.to_json(F.struct(records.alias("Records")))
 
 
-def object_event(bucket: str) -> Column:
+def object_event(bucket: str | Column) -> Column:
     """The notification that an object store sends when the row's object arrives."""
     announced = F.struct(
         F.struct(F.lit(bucket).alias("name")).alias("bucket"),
@@ -89,7 +106,7 @@ def object_event(bucket: str) -> Column:
     return event_document(F.array(F.struct(announced.alias("s3"))))
 
 
-def queue_message(bucket: str) -> Column:
+def queue_message(bucket: str | Column) -> Column:
     """The record in which a message queue delivers an ``object_event``, as its text ``body``."""
     return F.struct(object_event(bucket).alias("body"))
 
@@ -104,12 +121,14 @@ def in_batches(queue: DataFrame, batch_size: int) -> DataFrame:
     )
 
 
-def batch_events(batched: DataFrame, bucket: str) -> DataFrame:
-    """One row per feed and batch: its ``files`` in order and the ``event`` that announces them."""
+def batch_events(
+    batched: DataFrame, bucket: str | Column, queue_key: Sequence[str] = ("feed",)
+) -> DataFrame:
+    """One row per queue and batch: its ``files`` in order and the ``event`` that announces them."""
     entry = F.struct("slot_no", "object_key", "size_bytes")
     slots = F.sort_array(
         F.collect_list(F.struct(entry.alias("file"), queue_message(bucket).alias("message")))
     )
-    return batched.groupBy("feed", "batch_no").agg(
+    return batched.groupBy(*queue_key, "batch_no").agg(
         slots["file"].alias("files"), event_document(slots["message"]).alias("event")
     )

@@ -42,7 +42,7 @@ def emit_backlog_events(
     scope = DeliveryScope(inbound_bucket, processed_bucket, hold_bucket, feeds)
     objects = LAKE_FILES.read(spark, listing)
     batch, sizes = materialize_measured(
-        backlog.backlog_queue(objects, scope).where(F.col("queue_no") <= limit),
+        backlog.head_of_queue(objects, scope, limit),
         backlog=total(F.when(F.col("queue_no") == 1, F.col("backlog_files"))),
         emitted=F.count("*"),
     )

@@ -11,6 +11,7 @@ from fleetlake.errors import JobError
 from fleetlake.files import backlog, dispatch, storage
 from fleetlake.files.dev_sample import refresh_dev_sample
 from fleetlake.files.relayout import relayout_by_date
+from fleetlake.files.routes import ROUTES, reconcile_routes
 from fleetlake.sources.tables import LAKE_FILES
 from tests.faults import Stopped, stop_at_move
 from tests.records import TODAY, files_under, frame, lake_file, store, tuples
@@ -89,6 +90,30 @@ def test_a_drain_dispatches_each_file_once_across_stops(spark, tmp_path, listing
     assert drain().metrics == {"waves": 0, "dispatched": 0, "done": True}
 
 
+def test_routes_find_outputs_and_errors_under_prefixes_of_their_own(spark, tmp_path):
+    objects = [lake_file("in", f"cars/{name}") for name in ("a", "b", "c", "d", "e")]
+    objects += [lake_file("in", f"failed/cars-2/{name}", size=0) for name in "acd"]
+    objects += [lake_file("out", "loaded/a_timestamp=1"), lake_file("hold", "cars/c")]
+    routes = [
+        ("cars", "all", "in", "", "out", "load", None),
+        ("cars", "retry", "in", "cars/", "out", "loaded/", "failed/cars"),
+        ("vans", "idle", "in", "vans/", "out", "vans/", None),
+    ]
+    sources = store(tmp_path, LAKE_FILES, objects), store(tmp_path, ROUTES, routes)
+    states = reconcile_routes(spark, *sources, f"{tmp_path}/out", events_per_file=2).rows
+    assert [row[3:] for row in tuples(states)] == [
+        *[("done", None), ("due", 1), ("held", None), ("due", 2), ("due", 3)],
+        *[("done", None), ("not_failed", None), ("held", None), ("due", 1), ("not_failed", None)],
+    ]
+    events = files_under(tmp_path / "out/events/cars/all").values()
+    assert list(map(announced_keys, events)) == [["cars/b", "cars/d"], ["cars/e"]]
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/counts")) == [
+        ("cars", "all", 5, 1, 0, 3),
+        ("cars", "retry", 5, 1, 3, 1),
+        ("vans", "idle", 0, 0, 0, 0),
+    ]
+
+
 def test_legacy_events_are_written_in_queue_order(spark, tmp_path):
     waiting = [f"tolls/{number:02d}.csv.gz" for number in range(11)]
     objects = [lake_file("legacy-in", key) for key in [*waiting, "tolls/ab.csv"]]
