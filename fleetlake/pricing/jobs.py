@@ -125,7 +125,8 @@ def export_countries(
     """Deliver the monitored mart as one dataset per country, and return its control totals.
 
     ``template`` is a location that contains ``{country}``. All datasets are staged by a single
-    partitioned write and then swapped in one by one. The totals come from the delivered files.
+    partitioned write and then swapped in one by one. A country that was delivered before and has
+    no rows now gets an empty dataset. The totals come from the delivered files.
     """
     if "{country}" not in template:
         raise ValueError("the template must contain {country}")
@@ -133,12 +134,21 @@ def export_countries(
     batch = Staging.begin(spark, template.format(country="all~countries"))
     write_files(limited.withColumn("dataset", safe_name(COUNTRY)), batch.folder, ["dataset"])
 
+    # One empty folder per dataset records that it may hold rows.
+    store, record = batch.store, join_path(batch.versions, "delivered")
+    store.make_folder(record)
+    names = [folder.removeprefix("dataset=") for folder in store.folders(batch.folder)]
     locations = []
-    for folder in batch.store.folders(batch.folder):
-        dataset = Staging.begin(spark, template.format(country=folder.removeprefix("dataset=")))
-        batch.store.move(join_path(batch.folder, folder), dataset.folder)
+    for name in names:
+        store.make_folder(join_path(record, name))
+        dataset = Staging.begin(spark, template.format(country=name))
+        store.move(join_path(batch.folder, f"dataset={name}"), dataset.folder)
         dataset.commit()
         locations.append(dataset.target)
+    withdrawn = sorted(set(store.folders(record)).difference(names))
+    for name in withdrawn:
+        publish(limited.limit(0), template.format(country=name))
+        store.move(join_path(record, name), join_path(batch.new_version(), name))
 
     delivered = spark.read.schema(limited.schema).parquet(*locations)
     totals = delivered.groupBy(F.col(COUNTRY).alias("country")).agg(
@@ -148,7 +158,7 @@ def export_countries(
         F.min("ycpr_handover_datm").alias("first_pickup"),
         F.max("ycpr_handover_datm").alias("last_pickup"),
     )
-    return finished("export_countries", totals, datasets=len(locations))
+    return finished("export_countries", totals, datasets=len(locations), emptied=len(withdrawn))
 
 
 def relayout_by_shop_day(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlake.plans.scratch import scratch_folder
 from fleetlake.pricing import jobs, markets, mart, models, sketches, trends
 from fleetlake.pricing.quotes import best_quotes
+from fleetlake.sources.day_folders import has_day_folders
 from fleetlake.sources.tables import (
     BRANCHES,
     DEFAULT_RUN_DATE,
@@ -26,9 +27,18 @@ def price_mart_full(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Publish the 52-column competitor price mart from the last 16 day folders."""
-    work = scratch_folder(spark, "prices")
-    jobs.store_quotes_by_day(spark, QUOTES.location(data_dir), f"{work}/quotes")
-    return _publish_full_mart(spark, data_dir, run_date, f"{work}/quotes", f"{work}/full")
+    target = f"{scratch_folder(spark, 'prices')}/full"
+    return _publish_full_mart(spark, data_dir, run_date, _quotes_by_day(spark, data_dir), target)
+
+
+def _quotes_by_day(spark: SparkSession, data_dir: str) -> str:
+    """Where the quotes lie in day folders; a flat table is laid out that way first."""
+    source = QUOTES.location(data_dir)
+    if has_day_folders(spark, source):
+        return source
+    days = f"{scratch_folder(spark, 'prices')}/quotes"
+    jobs.store_quotes_by_day(spark, source, days)
+    return days
 
 
 def price_mart_limited(
@@ -66,9 +76,7 @@ def price_day_window(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Count what each of the last 16 day folders delivered, missing days included."""
-    days = f"{scratch_folder(spark, 'prices')}/quotes"
-    jobs.store_quotes_by_day(spark, QUOTES.location(data_dir), days)
-    return jobs.report_day_window(spark, run_date, days).rows
+    return jobs.report_day_window(spark, run_date, _quotes_by_day(spark, data_dir)).rows
 
 
 def price_folder_relayout(spark: SparkSession, data_dir: str) -> DataFrame:

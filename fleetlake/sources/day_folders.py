@@ -14,6 +14,10 @@ def window_days(last_day: date, days: int) -> list[date]:
     return [last_day - timedelta(days=back) for back in reversed(range(days))]
 
 
+def has_day_folders(spark: SparkSession, root: str) -> bool:
+    return FileSystem(spark, root).has_match(join_path(root, "year=*"))
+
+
 def read_day_window(
     spark: SparkSession, root: str, schema: str, last_day: date, days: int
 ) -> DataFrame:
@@ -24,7 +28,7 @@ def read_day_window(
     A flat table is filtered instead.
     """
     store, window = FileSystem(spark, root), window_days(last_day, days)
-    if store.exists(root) and not store.has_match(join_path(root, "year=*")):
+    if store.exists(root) and not has_day_folders(spark, root):
         flat = spark.read.schema(schema).parquet(root)
         return flat.where(F.col("folder_date").between(window[0], window[-1]))
 

@@ -137,6 +137,16 @@ def test_each_country_gets_a_complete_dataset_of_its_own(daily_run, tmp_path):
     assert session.read.parquet(f"{tmp_path}/for_DE").columns == mart.MART_COLUMNS
 
 
+def test_a_country_that_is_no_longer_watched_keeps_no_stale_export(daily_run, tmp_path):
+    emptied = []
+    for watched in (("DE", "US"), ("DE",), ("DE",)):
+        session = daily_run(*watched).rows.sparkSession
+        result = jobs.export_countries(session, f"{tmp_path}/full", f"{tmp_path}/for_{{country}}")
+        emptied.append(result.metrics["emptied"])
+    former = session.read.parquet(f"{tmp_path}/for_US")
+    assert (emptied, former.count(), former.columns) == ([0, 1, 0], 0, mart.MART_COLUMNS)
+
+
 def test_relayout_by_shop_day_loses_nothing_and_may_be_repeated(spark, tmp_path):
     quotes = [quote(shop_date_time=datetime(2024, 12, 31)), quote(shop_date_time=None), quote()]
     source, target = store(tmp_path, QUOTES, quotes), str(tmp_path / "by_shop_day")
