@@ -19,14 +19,23 @@ def run_sql(statement: str, data_dir: str) -> pyarrow.Table:
 
 
 def assert_matches_sql(rows: DataFrame, statement: str, data_dir: str) -> None:
-    """Both have the same columns and rows, in any order; doubles may differ by rounding."""
+    """Both have the same columns, types and rows, in any order; doubles may differ by rounding."""
     actual, expected = rows.toArrow(), run_sql(statement, data_dir)
     assert actual.column_names == expected.column_names
+    for name, found, wanted in zip(actual.column_names, actual.schema.types, expected.schema.types):
+        assert _family(found) == _family(wanted), f"{name} is {found}, not {wanted}"
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert found == wanted or all(map(_same_value, found, wanted)), f"{found} != {wanted}"
 
 
+def _family(kind: pyarrow.DataType) -> object:
+    """The engines widen whole numbers differently; DuckDB's widest arrive as decimals."""
+    if pyarrow.types.is_integer(kind) or (pyarrow.types.is_decimal(kind) and kind.scale == 0):
+        return int
+    return str if kind in (pyarrow.string(), pyarrow.large_string()) else kind
+
+
 def _sorted_rows(table: pyarrow.Table) -> list[tuple]:
     def order(row: tuple) -> tuple:
         exact = [str(value) for value in row if not isinstance(value, float)]

@@ -6,11 +6,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.catalog import file_schemas
 from fleetlake.cli import QUERIES
 from fleetlake.desk import outages
+from fleetlake.files import backlog
+from fleetlake.files.deliveries import DeliveryScope
 from fleetlake.operators.joins import lookup
 from fleetlake.pricing import mart
-from fleetlake.sources.tables import BRANCHES, ISSUES, OUTAGES, QUOTES, VEHICLE_GROUPS
+from fleetlake.sources import pages
+from fleetlake.sources.tables import BRANCHES, ISSUES, LAKE_FILES, OUTAGES, QUOTES, VEHICLE_GROUPS
+from fleetlake.streaming.running import arriving_rows, first_arrivals
 from fleetlake.tracker import marts
 from tests.records import TODAY
 
@@ -69,6 +74,35 @@ def test_the_export_json_is_parsed_once_per_row(spark, data_dir, plan_of):
     assert plan.count("from_json") == 1
 
 
+def test_the_page_audit_reads_and_opens_the_bodies_once(spark, data_dir, plan_of, monkeypatch):
+    stored, materialize = [], pages.materialize
+    monkeypatch.setattr(pages, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    afterwards = plan_of(QUERIES["page_envelope_audit"](spark, data_dir))
+    (opening,) = map(plan_of, stored)
+    assert count_nodes(opening, "Scan") == 1 and "json_object_keys" not in opening
+    assert "from_json" not in afterwards and "api_pages" not in afterwards
+
+
+def test_few_epics_spare_the_issues_a_shuffle(spark, data_dir, plan_of):
+    assert count_nodes(plan_of(QUERIES["issue_epic_names"](spark, data_dir)), "Exchange") == 0
+
+
+def test_the_head_of_a_backlog_is_limited_before_the_shuffle(spark, data_dir, plan_of):
+    plan = plan_of(backlog.head_of_queue(LAKE_FILES.load(spark, data_dir), DeliveryScope(), 20))
+    assert count_nodes(plan, "WindowGroupLimit") == 2
+
+
+def test_footers_are_not_broadcast_between_slices_by_force(crowded_spark, data_dir, plan_of):
+    files = file_schemas.dataset_objects(LAKE_FILES.load(crowded_spark, data_dir), "lake")
+    plan = plan_of(file_schemas.type_drift(files))
+    assert "Join" in plan and "Broadcast" not in plan
+
+
+def test_a_stream_drops_copies_with_one_shuffle_and_one_state(spark, data_dir, plan_of):
+    plan = plan_of(first_arrivals(arriving_rows(spark, OUTAGES, data_dir, 1), "outage_number"))
+    assert count_nodes(plan, "Exchange") == count_nodes(plan, "StreamingDeduplicate") == 1
+
+
 def test_a_lookup_in_a_fresh_aggregate_lets_spark_split_the_hot_key(spark, plan_of):
     session = spark.newSession()
     settings = {

@@ -26,6 +26,7 @@ ESTIMATES = {
     "vehicle_class_model",
     "issue_duration_model",
     "outage_cause_groups",
+    "site_outage_cause_groups",
 }
 
 
