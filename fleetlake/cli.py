@@ -19,17 +19,20 @@ from fleetlake.catalog import queries as catalog_queries
 from fleetlake.catalog.repair import repair_as_text
 from fleetlake.desk import jobs as desk_jobs
 from fleetlake.desk import queries as desk_queries
+from fleetlake.desk.daily_run import run_service_desk
 from fleetlake.errors import JobError
 from fleetlake.files import dispatch, storage
 from fleetlake.files import queries as file_queries
 from fleetlake.files.dev_sample import refresh_dev_sample
 from fleetlake.files.relayout import relayout_by_date
+from fleetlake.files.routes import reconcile_routes
 from fleetlake.plans.metrics import JobResult
 from fleetlake.pricing import jobs as price_jobs
 from fleetlake.pricing import queries as price_queries
 from fleetlake.quality import queries as quality_queries
 from fleetlake.quality.tickets import publish_ticket_overview
 from fleetlake.session import build_session, local_settings
+from fleetlake.sinks.retention import list_expired_versions
 from fleetlake.sinks.tables import CSV, JSON_LINES, PARQUET, publish
 from fleetlake.sources.manifest import list_files
 from fleetlake.streaming import desk as desk_streams
@@ -39,6 +42,7 @@ from fleetlake.streaming.files import track_deliveries
 from fleetlake.streaming.tracker import track_status_history
 from fleetlake.tracker import jobs as tracker_jobs
 from fleetlake.tracker import queries as tracker_queries
+from fleetlake.tracker.board_documents import import_board_documents
 
 JOBS = (
     price_jobs.store_quotes_by_day,
@@ -52,6 +56,7 @@ JOBS = (
     price_jobs.update_best_prices,
     tracker_jobs.import_issue_documents,
     tracker_jobs.import_sprint_documents,
+    import_board_documents,
     tracker_jobs.run_board_marts,
     tracker_jobs.rebuild_board_marts,
     tracker_jobs.load_sprints,
@@ -59,6 +64,7 @@ JOBS = (
     tracker_jobs.archive_issues,
     tracker_jobs.load_issue_statuses,
     tracker_jobs.reload_open_issues,
+    run_service_desk,
     desk_jobs.load_outages,
     desk_jobs.load_availability,
     desk_jobs.load_offerings,
@@ -72,8 +78,10 @@ JOBS = (
     dispatch.emit_backlog_events,
     dispatch.emit_legacy_events,
     dispatch.drain_backlog,
+    reconcile_routes,
     relayout_by_date,
     refresh_dev_sample,
+    list_expired_versions,
     catalog_jobs.list_footer_columns,
     catalog_jobs.report_schema_drift,
     catalog_jobs.report_folder_drift,
