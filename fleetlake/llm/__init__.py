@@ -2,10 +2,3 @@
 
 Nothing else in the library depends on this subpackage; ``README.md`` beside this file describes it.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with its tasks, so the executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -16,7 +16,9 @@ from fleetlake.operators.joins import lookup
 from fleetlake.operators.ordered import OrderedGroups, row_number
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
-_RENDERING = pa.struct({"text": pa.string(), "loss_spans": pa.list_(_SPAN), "n_escaped": pa.int64()})
+_RENDERING = pa.struct(
+    {"text": pa.string(), "loss_spans": pa.list_(_SPAN), "n_escaped": pa.int64()}
+)
 _AUDIT = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -106,7 +108,8 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
         while some := list(islice(audits, _AUDITS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, _AUDIT)
 
-    parts = formatted.select(F.col("conv_id").cast("bigint"), "part", "n_parts", "text", "loss_spans")
+    conv_id = F.col("conv_id").cast("bigint")
+    parts = formatted.select(conv_id, "part", "n_parts", "text", "loss_spans")
     whole = parts.where("n_parts = 1")
     cut = parts.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
     schema = from_arrow_schema(_AUDIT)

@@ -42,7 +42,7 @@ class ChatTemplate:
 
     def __post_init__(self) -> None:
         if not all(re.fullmatch(r"[^&#;\d\n][^\n]*", control) for control in self.controls):
-            raise ValueError("a control string is one line, and begins unlike any part of an escape")
+            raise ValueError("a control string must be one line and not begin like an escape")
 
     @property
     def controls(self) -> tuple[str, ...]:

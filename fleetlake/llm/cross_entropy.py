@@ -157,7 +157,8 @@ class _Block:
         in_target = stored["in_target"][0].values.to_numpy(zero_copy_only=False)
         tokens = _unpack(stored["tokens"][0].as_py())
         codes, bigrams = pd.factorize(np.roll(tokens, 1) * size + tokens)
-        owners = (mix(bigrams.view(np.uint64)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+        owners = mix(bigrams.view(np.uint64)) % np.uint64(shards)
+        owners = owners.astype(np.min_scalar_type(shards))
         order = np.argsort(bigrams)
         order = order[np.argsort(owners[order], kind="stable")]
         places = np.empty_like(order)
@@ -191,9 +192,8 @@ def _shard_counter(size: int) -> Callable[[pa.Table], pa.Table]:
     def count(requests: pa.Table) -> pa.Table:
         """One row of ``totals`` for each request, and one of figures for each leading ``word``."""
         asked = [np.cumsum(_unpack(gaps)) for gaps in requests["gaps"].to_pylist()]
-        counts = np.hstack([_unpack(part).reshape(2, -1) for part in requests["counts"].to_pylist()])
         codes, bigrams = pd.factorize(np.concatenate(asked))
-        totals = _sums(codes, counts)
+        totals = _sums(codes, _both_models(requests["counts"]))
         by_request = np.split(totals[:, codes], bounds_of(list(map(len, asked)))[1:-1], axis=1)
         replies = requests.select(["block", "shard"]).append_column(
             "totals", pa.array([_pack(part.ravel()) for part in by_request])
@@ -218,11 +218,10 @@ def _word_figures(answers: DataFrame, size: int) -> np.ndarray:
 def _block_scorer(word_figures: Broadcast, size: int, shards: int, discount: float) -> Callable:
     def score(stored: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block.read(stored, size, shards)
-        replies = answers.sort_by("shard")["totals"].to_pylist()
-        totals = np.hstack([_unpack(reply).reshape(2, -1) for reply in replies])
-        own = _OwnCounts.of(block, size)
+        totals = _both_models(answers.sort_by("shard")["totals"])
+        own, bounds = _OwnCounts.of(block, size), bounds_of(block.lengths)
         target, background = (
-            sum_lists(_losses(block, own, *model, discount), bounds_of(block.lengths)) / block.lengths
+            sum_lists(_losses(block, own, *model, discount), bounds) / block.lengths
             for model in zip((block.in_target, True), totals, *word_figures.value)
         )
         return pa.table(
@@ -286,6 +285,11 @@ def _losses(
     return -np.log2(np.where(context_uses > 0, bigram, unigram))
 
 
+def _both_models(packed: pa.ChunkedArray) -> np.ndarray:
+    """Packed parts end to end, as one row of target counts and one of background counts."""
+    return np.hstack([_unpack(part).reshape(2, -1) for part in packed.to_pylist()])
+
+
 def _sums(groups: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.array([np.bincount(groups, row) for row in rows], np.int64)
 

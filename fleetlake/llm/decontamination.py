@@ -45,10 +45,11 @@ class _Windows:
 def find_contamination(
     docs: DataFrame, items: DataFrame, window_words: int = 10, bytes_per_pass: int = 8 << 20
 ) -> DataFrame:
-    """Mark the words of each whole ``text`` that lie in a window of an item (``item_id``, ``text``).
+    """Mark the words of each whole ``text`` that lie in a window of one of the items.
 
     A-Z are lower-cased, and words are separated by all other ASCII characters but digits. A window
-    is ``window_words`` consecutive words of an item; a shorter item is one window. Adds or replaces:
+    is ``window_words`` consecutive words of an item, which has ``item_id`` and ``text``; a shorter
+    item is one window. Adds or replaces:
 
     * ``n_words``, and ``n_hit``: the words inside any occurrence of any window;
     * ``hit_spans``: the longest runs of such words, as ``first_word`` and ``n_words`` and as code

@@ -3,7 +3,7 @@
 import re
 from collections import defaultdict
 
-from fleetlake.llm.html_tree import BLOCKS, CELLS, ROW_GROUPS, Element
+from fleetlake.llm.html_tree import BLOCKS, TABLE_PARTS, Element
 
 # What a browser with scripting does not paint, or shows only if it cannot play the element.
 _UNRENDERED = frozenset(
@@ -13,7 +13,7 @@ _UNRENDERED = frozenset(
     """.split()
 )
 _DEFAULTS = {
-    **dict.fromkeys(BLOCKS | CELLS | ROW_GROUPS | {"caption", "option", "tr"}, {"display": "block"}),
+    **dict.fromkeys(BLOCKS | TABLE_PARTS | {"option"}, {"display": "block"}),
     **dict.fromkeys(
         ("listing", "pre", "textarea", "xmp"), {"display": "block", "white-space": "pre"}
     ),
@@ -76,9 +76,9 @@ class Styles:
         for selector in map(str.strip, selectors.split(",") if declared else ()):
             if selector and _SIMPLE_SELECTOR.fullmatch(selector):
                 weight = 100 * ("#" in selector) + 10 * ("." in selector) + selector[0].isalpha()
-                selector = re.sub(r"^[\w-]+", lambda tag: tag[0].lower(), selector)
+                rule = self._rules[re.sub(r"^[\w-]+", lambda tag: tag[0].lower(), selector)]
                 for important, _, _, name, value in declared:
-                    self._rules[selector][important, name] = important, weight, position, name, value
+                    rule[important, name] = important, weight, position, name, value
 
 
 def _declarations(body: str, specificity: int, position: int) -> list[Declaration]:

@@ -22,10 +22,12 @@ BLOCKS = HEADINGS.union(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
-_TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "colgroup", "tr"}
+TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "colgroup", "tr"}
 _SCOPES = CELLS | {"applet", "button", "caption", "marquee", "object", "table", "template"}
 _TABLE_SCOPES = frozenset(("table", "template"))
-_SPECIAL = BLOCKS | _SCOPES | _TABLE_PARTS
+_SPECIAL = BLOCKS | _SCOPES | TABLE_PARTS
+_SKIP_FIRST_LINE_FEED = frozenset(("listing", "pre", "textarea"))
+_INERT = frozenset(("noscript", "template"))
 _DOCUMENT_PARTS = frozenset(("html", "head", "body"))
 
 # For a start tag: the open elements that it ends, and those that shield them from it.
@@ -35,12 +37,12 @@ _IMPLIED_ENDS = {
     "li": ({"li"}, _SCOPES | LISTS),
     "option": ({"option"}, _SPECIAL),
     "optgroup": ({"option", "optgroup"}, _SPECIAL),
-    "tr": (_TABLE_PARTS - ROW_GROUPS, _TABLE_SCOPES),
+    "tr": (TABLE_PARTS - ROW_GROUPS, _TABLE_SCOPES),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _SCOPES | {"dl"})),
     **dict.fromkeys(("rp", "rt"), ({"rp", "rt"}, _SPECIAL)),
     **dict.fromkeys(HEADINGS, (HEADINGS, _SPECIAL)),
     **dict.fromkeys(CELLS, (CELLS | {"caption", "colgroup"}, _TABLE_SCOPES)),
-    **dict.fromkeys(ROW_GROUPS | {"caption", "colgroup"}, (_TABLE_PARTS, _TABLE_SCOPES)),
+    **dict.fromkeys(ROW_GROUPS | {"caption", "colgroup"}, (TABLE_PARTS, _TABLE_SCOPES)),
 }
 
 _LONG_REFERENCE = re.compile(r"&#(\d{9,})")
@@ -81,14 +83,14 @@ class _TreeBuilder(HTMLParser):
         self._interrupted: list[Element] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _DOCUMENT_PARTS or (tag in _TABLE_PARTS and not self._open_tags["table"]):
+        if tag in _DOCUMENT_PARTS or (tag in TABLE_PARTS and not self._open_tags["table"]):
             return
         if tag in BLOCKS:
             self._close({"p"}, _SCOPES)
         while tag in _IMPLIED_ENDS and self._close(*_IMPLIED_ENDS[tag]):
             pass
-        if tag in _TABLE_PARTS:
-            while self._open[-1].tag not in _TABLE_PARTS | _TABLE_SCOPES and len(self._open) > 1:
+        if tag in TABLE_PARTS:
+            while self._open[-1].tag not in TABLE_PARTS | _TABLE_SCOPES and len(self._open) > 1:
                 self._pop()
             if tag in CELLS and self._open[-1].tag != "tr":
                 self._add(Element("tr"))
@@ -103,7 +105,7 @@ class _TreeBuilder(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == "table" or tag in _TABLE_PARTS:
+        if tag == "table" or tag in TABLE_PARTS:
             self._close({tag}, _TABLE_SCOPES)
         elif tag in HEADINGS:
             self._close(HEADINGS, _SCOPES)
@@ -115,12 +117,14 @@ class _TreeBuilder(HTMLParser):
         elif tag in _FORMATTING:
             if not self._forget_interrupted(tag) and not self._close({tag}, _SPECIAL):
                 self._end_misnested(tag)
-        elif tag in ("noscript", "template"):
+        elif tag in _INERT:
             self._close({tag}, ())
         else:
             self._close({tag}, _SPECIAL if tag == "span" else _SCOPES)
 
     def handle_data(self, data: str) -> None:
+        if self._open[-1].tag in _SKIP_FIRST_LINE_FEED and not self._open[-1].children:
+            data = data.removeprefix("\n")
         if not data.isspace():
             while self._interrupted:
                 resumed = self._interrupted.pop()
@@ -135,7 +139,7 @@ class _TreeBuilder(HTMLParser):
         if len(self._open) > MAX_DEPTH:
             self._pop()
         self._open[-1].children.append(element)
-        if element.tag == "style" and not (self._open_tags["template"] or self._open_tags["noscript"]):
+        if element.tag == "style" and not any(map(self._open_tags.get, _INERT)):
             self.page.style_sheets.append(element)
         if element.tag not in _VOID:
             self._open.append(element)
@@ -161,7 +165,7 @@ class _TreeBuilder(HTMLParser):
         if depth:
             *inner, closed = (self._pop() for _ in range(len(self._open) - depth))
             self._interrupted += [element for element in inner if element.tag in _FORMATTING]
-            if closed.tag in _SCOPES or closed.tag in _TABLE_PARTS:
+            if closed.tag in _SCOPES or closed.tag in TABLE_PARTS:
                 self._interrupted.clear()
         return bool(depth)
 

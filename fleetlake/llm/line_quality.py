@@ -20,7 +20,6 @@ from fleetlake.llm.arrays import (
     enumerate_lists,
     list_array,
     mix,
-    run_bounds,
     struct_array,
     sum_lists,
 )

@@ -168,7 +168,7 @@ def judge_documents(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 
 def host_verdicts(flagged: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Per ``host``: ``n_docs``, ``n_failed``, the shrunk ``host_failure_rate``, ``host_verdict``."""
+    """Per ``host``: ``n_docs``, ``n_failed``, ``host_failure_rate`` and ``host_verdict``."""
     failures = F.count_if(F.col("base_failed") | F.col("style_failed"))
     hosts = materialize(
         flagged.where(F.col("host").isNotNull())
