@@ -15,8 +15,8 @@ from tests.records import frame, tuples
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 TEMPLATES = [ChatTemplate(), ChatTemplate("[turn]", "***", ("[[", "*]"))]
-FRAGMENTS = [*TEMPLATES[0].controls, *"[turn] * [ ] <| im_end |> & &#60; &#38; &#10; #60; é".split()]
-CONTENT = st.lists(st.sampled_from([*FRAGMENTS, "\n", "user"]), max_size=8).map("".join)
+FRAGMENTS = "[turn] * [ ] <| im_end |> & &#60; &#38; &#10; #60; é user \n".split(" ")
+CONTENT = st.lists(st.sampled_from([*FRAGMENTS, *TEMPLATES[0].controls]), max_size=8).map("".join)
 
 
 @pytest.mark.parametrize("template", TEMPLATES)

@@ -69,7 +69,8 @@ def test_links_and_classes_equal_those_of_all_pairs(spark, crowded_spark, cell_n
 
 def test_one_row_of_each_class_stays_even_if_ids_repeat_or_are_missing(spark):
     first, second, third = (prose(100, seed) for seed in range(3))
-    rows = [(5, first), (3, first + " more"), (None, first), (7, second), (7, second), (None, third)]
+    rows = [(5, first), (3, first + " more"), (None, first)]
+    rows += [(7, second), (7, second), (None, third)]
     docs = with_extras(frame(spark, "doc_id bigint, text string", rows), "text_hash")
     kept = [(None, third, "extra"), (3, first + " more", "extra"), (7, second, "extra")]
     assert tuples(keep_one_per_class(docs)) == kept

@@ -27,7 +27,8 @@ def signals_of(text: str | None) -> tuple[int, ...]:
     lines = [line for line in text.split("\n") if re.search(word, line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    covered = {at + step for at, seen in enumerate(windows) if counts[seen] > 1 for step in range(3)}
+    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
+    covered = {start + step for start in starts for step in range(3)}
     symbols = sum(map(text.count, "#*$%&|<>"))
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered)
 
