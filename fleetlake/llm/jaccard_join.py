@@ -4,7 +4,7 @@
    sets become one *node*, so any number of copies costs no more than one document.
 2. Nodes are shuffled on their band hashes. Those that share a bucket are candidates.
 3. Candidates are gathered in *cells* of bounded size, similar ones together. A *tile* is a pair of
-   cells, and holds those of their nodes that share a bucket across it. Each candidate pair thus
+   cells, and holds all of their nodes that share a bucket across it. Each candidate pair thus
    meets in exactly one tile, however many bands it shares, and a crowded bucket becomes many tiles.
 4. A task compares the full sets within a tile and returns one row per node, not one per pair.
 5. The links' connected components are the classes.
@@ -139,10 +139,10 @@ def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 def _verified_links(docs: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
     """Per tile and node with links there: how many rows it is linked to, and a connected node."""
     filed = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    shared = materialize(filed.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = materialize(filed.join(shared, "bucket", "semi"))
+    crowds = filed.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    members = materialize(lookup(filed, materialize(crowds), ["bucket"], "inner"))
     candidates = materialize(_assign_cells(members, nodes, settings))
-    seats = _seats(lookup(members, candidates.select("node", "cell"), ["node"]), settings)
+    seats = _seats(members, candidates, settings.threshold)
     seated = candidates.select("node", "cell", "copies", "digest").join(seats, "node")
     tiles = seated.join(_full_sets(docs, candidates, settings), "digest").select(
         F.least("cell", "other_cell").alias("low_cell"),
@@ -160,31 +160,53 @@ def _verified_links(docs: DataFrame, nodes: DataFrame, settings: JoinSettings) -
 def _assign_cells(members: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
     """The candidate nodes with their ``cell``. Any cells are correct; good ones keep tiles few.
 
-    A node's neighbourhood is named after the least bucket that it or any of its bucket mates is
-    in, which unites most groups of near copies. A large neighbourhood is dealt into several cells.
+    A node's ``area`` is named after the least bucket that it or any of its bucket mates is in,
+    which unites most groups of near copies. A large area is dealt into several ``cells``. It
+    ``is_dense`` if most of its nodes have enough bucket mates to meet nearly all of these.
     """
     least = F.min("area").alias("area")
     own = members.groupBy("node").agg(F.min("bucket").alias("area"))
     by_bucket = lookup(members, own, ["node"]).groupBy("bucket").agg(least)
-    reached = lookup(members, by_bucket, ["bucket"]).groupBy("node").agg(least)
-    placed = materialize(reached.join(nodes.drop("buckets"), "node"))
-    load = F.greatest(F.count("*") / settings.cell_nodes, F.sum("size") / settings.cell_ngrams)
-    areas = placed.groupBy("area").agg(F.ceil(load).alias("cells"))
-    cell = F.xxhash64("area", F.pmod(F.xxhash64("digest"), F.col("cells")))
-    return lookup(placed, areas, ["area"]).withColumn("cell", cell)
-
-
-def _seats(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each ``node`` with every ``other_cell`` that has a bucket mate of a size it could match."""
-    present = members.groupBy("bucket", F.col("cell").alias("other_cell")).agg(
-        F.min("size").alias("smallest"), F.max("size").alias("largest")
+    reached = lookup(members, by_bucket, ["bucket"]).groupBy("node")
+    placed = materialize(
+        reached.agg(least, F.max("crowd").alias("crowd")).join(nodes.drop("buckets"), "node")
     )
-    size, ratio = F.col("size"), settings.threshold
-    in_reach = (F.floor(size * ratio) <= F.col("largest")) & (
-        F.floor(F.col("smallest") * ratio) <= size
+    cells = F.ceil(
+        F.greatest(F.count("*") / settings.cell_nodes, F.sum("size") / settings.cell_ngrams)
     )
-    meetings = lookup(members, present, ["bucket"], "inner").where(in_reach)
-    return meetings.select("node", "other_cell").distinct()
+    is_dense = F.percentile_approx("crowd", 0.5) >= cells
+    areas = placed.groupBy("area").agg(cells.alias("cells"), is_dense.alias("is_dense"))
+    number = F.pmod(F.xxhash64("digest"), F.col("cells"))
+    return lookup(placed, areas, ["area"]).withColumn("cell", F.xxhash64("area", number))
+
+
+def _seats(members: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
+    """Each ``node`` with every ``other_cell`` that it has to meet.
+
+    It meets all cells of its ``home``, which is its area if that is dense and else its own cell.
+    Only the few buckets that span several homes are looked into, for cells elsewhere with a bucket
+    mate of a size that the node could match. A group of near copies is thus not expanded per band.
+    """
+    numbers = F.sequence(F.lit(0).cast("bigint"), F.col("cells") - 1)
+    all_cells = F.transform(numbers, lambda number: F.xxhash64("area", number))
+    home_cells = F.when(F.col("is_dense"), all_cells).otherwise(F.array("cell"))
+    at_home = candidates.select("node", F.explode(home_cells).alias("other_cell"))
+
+    homes = candidates.selectExpr("node", "cell", "if(is_dense, area, cell) AS home")
+    members = materialize(lookup(members, homes, ["node"]))
+    spanning = members.groupBy("bucket").agg(F.expr("min(home) != max(home) AS spans"))
+    present = (
+        lookup(members, spanning.where("spans"), ["bucket"], "semi")
+        .groupBy("bucket", F.col("cell").alias("other_cell"), F.col("home").alias("other_home"))
+        .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
+    )
+    size = F.col("size")
+    elsewhere = lookup(members, present, ["bucket"], "inner").where(
+        (F.col("home") != F.col("other_home"))
+        & (F.floor(size * threshold) <= F.col("largest"))
+        & (F.floor(F.col("smallest") * threshold) <= size)
+    )
+    return at_home.union(elsewhere.select("node", "other_cell").distinct())
 
 
 def _full_sets(docs: DataFrame, candidates: DataFrame, settings: JoinSettings) -> DataFrame:
