@@ -214,7 +214,8 @@ def _full_sets(docs: DataFrame, candidates: DataFrame, settings: JoinSettings) -
     wanted = key_table(candidates.select("leader.doc_id", "leader.text_hash"))
     texts = _matching(docs.select("doc_id", "text"), wanted, "semi")
     full_set = map_texts(partial(_encode_sets, settings.words_per_ngram), _FULL_SET, "text")
-    return texts.select(full_set.alias("set")).select("set.*").distinct()
+    # Without the generator, the join's test for a null digest would run on all documents first.
+    return texts.select(F.inline(F.array(full_set))).distinct()
 
 
 def _matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
