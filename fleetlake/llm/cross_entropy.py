@@ -58,7 +58,8 @@ def cross_entropy_difference(
 
     Returns ``doc_id``, ``n_tokens``, ``target_loss`` and ``background_loss`` in bits per token, and
     ``score``, the first less the second. A document's own counts are left out of both models
-    while it is scored, so it earns nothing for being part of them.
+    while it is scored, so it earns nothing for being part of them. Its copies do count, and make
+    it look like whichever side they are on, so de-duplicate first where that is not wanted.
 
     Tokens are runs of ASCII punctuation, runs of letters, digits and non-ASCII characters, and the
     end of the text, which is all that a null or empty text has. Repeated rows count and are scored

@@ -114,7 +114,7 @@ def _identity() -> Column:
 
 
 def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per row: ``doc_id``, ``text_hash``, ``n_links`` and the identity of its class's ``leader``."""
+    """Per row: ``doc_id``, ``text_hash``, ``n_links`` and its class's ``leader``."""
     sketch = map_texts(partial(_sketch, settings, *settings.banding()), _SKETCH, "text")
     rows = materialize(
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sketch.alias("sketch")).select(
@@ -270,7 +270,8 @@ def _sketch(settings: JoinSettings, bands: int, rows: int, texts: pa.Array) -> p
     sets = _ngram_sets(settings.words_per_ngram, texts)
     bounds = bounds_of([len(ngrams) for ngrams in sets])
     values = np.concatenate(sets).astype(np.uint32)
-    multipliers = mix(np.arange(1, bands * rows + 1, dtype=np.uint64) * GOLDEN).astype(np.uint32) | 1
+    seeds = np.arange(1, bands * rows + 1, dtype=np.uint64) * GOLDEN
+    multipliers = mix(seeds).astype(np.uint32) | 1
     minima = np.array([np.minimum.reduceat(values * odd, bounds[:-1]) for odd in multipliers])
     buckets = np.arange(bands, dtype=np.uint64)[:, None]
     for row in minima.reshape(rows, bands, len(sets)):

@@ -1,6 +1,7 @@
 """The corpus queries on the sample tables."""
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,9 +61,14 @@ def test_scores_depend_on_neither_held_out_labels_nor_metadata(spark, samples, t
     assert dict(after) == pytest.approx(dict(before))
 
 
-def test_junk_is_less_like_the_target_than_prose_is(spark, data_dir):
+def test_among_texts_without_copies_junk_is_less_like_the_target_than_prose(spark, data_dir):
+    texts = tuples(DOCUMENTS.load(spark, data_dir), "doc_id", "text")
+    phrases = {doc_id: set(zip(*(text.split()[at:] for at in range(5)))) for doc_id, text in texts}
+    holders = Counter(phrase for own in phrases.values() for phrase in own)
+    copied = [no for no, own in phrases.items() if 4 * sum(holders[p] > 1 for p in own) > len(own)]
+
     scored = queries.target_likeness(spark, data_dir).join(LABELS.load(spark, data_dir), "doc_id")
-    rows = tuples(scored, "quality", "score")
+    rows = tuples(scored.where(~F.col("doc_id").isin(copied)), "quality", "score")
     junk, good = ([score for label, score in rows if label == wanted] for wanted in (0, 1))
     assert sum(a > b for a in junk for b in good) >= 0.9 * len(junk) * len(good)
 
