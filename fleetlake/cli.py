@@ -114,14 +114,15 @@ QUERIES = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+COMMANDS = (*JOBS, *QUERIES.values())
 
 _FORMATS = {file_format.name: file_format for file_format in (PARQUET, CSV, JSON_LINES)}
 _VALUE_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, functions: Sequence[Callable] = COMMANDS) -> int:
     """Run one command. A job prints its metrics as JSON; a query shows or saves its rows."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(functions).parse_args(argv))
     command, local_memory = options.pop("command"), options.pop("local")
     save_to, save_as = options.pop("save_to"), options.pop("save_as")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -147,10 +148,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(functions: Sequence[Callable] = COMMANDS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("fleetlake", description="Jobs and queries of the data lake.")
     commands = parser.add_subparsers(required=True, metavar="NAME")
-    for function in (*JOBS, *QUERIES.values()):
+    for function in functions:
         description = inspect.getdoc(function)
         command = commands.add_parser(
             function.__name__, help=description.splitlines()[0], description=description

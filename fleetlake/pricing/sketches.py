@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from fleetlake.functions.columns import fingerprint
 from fleetlake.pricing.quotes import OFFER_KEY, WINDOW_DAYS, channel, euro_quotes
 
+_SKETCH_GROUPS = 1024
+
 
 def price_bands(quotes: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """The 10th, 50th and 90th price percentile per country of sale, size and rental length."""
@@ -54,13 +56,23 @@ def busy_stations(quotes: DataFrame, share: float = 0.004, error: float = 0.001)
     """The stations with about ``share`` of all quotes or more, from a frequent-items sketch.
 
     Each count is off by at most ``error`` times the number of quotes: a sketch that tracks m
-    items errs by at most 3.5 / m of it.
+    items errs by at most 3.5 / m of it. The tasks' sketches are merged in two levels, so no one
+    task receives them all.
     """
     most_stations = math.ceil(1 / (share - error))
     tracked = max(math.ceil(3.5 / error), most_stations)
-    summary = quotes.where(F.col("pickup_station").isNotNull()).agg(
-        F.expr(f"approx_top_k(pickup_station, {most_stations}, {tracked})").alias("busiest"),
-        F.count("*").alias("total_quotes"),
+    parts = (
+        quotes.where(F.col("pickup_station").isNotNull())
+        .groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
+        .agg(
+            F.expr(f"approx_top_k_accumulate(pickup_station, {tracked})").alias("sketch"),
+            F.count("*").alias("quotes"),
+        )
+    )
+    merged = f"approx_top_k_combine(sketch, {tracked})"
+    summary = parts.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_estimate({merged}, {most_stations})").alias("busiest"),
+        F.sum("quotes").alias("total_quotes"),
     )
     stations = summary.select(
         F.inline("busiest").alias("pickup_station", "estimated_quotes"), "total_quotes"
