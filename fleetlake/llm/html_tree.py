@@ -7,6 +7,8 @@ from html.parser import HTMLParser
 
 MAX_DEPTH = 128
 """As in browsers, elements nested deeper become siblings instead. No text is lost."""
+_MAX_RESUMED = 4
+"""The unclosed formatting elements that each new paragraph inherits; more would only pile up."""
 
 # Element categories of the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -165,6 +167,7 @@ class _TreeBuilder(HTMLParser):
         if depth:
             *inner, closed = (self._pop() for _ in range(len(self._open) - depth))
             self._interrupted += [element for element in inner if element.tag in _FORMATTING]
+            del self._interrupted[_MAX_RESUMED:]
             if closed.tag in _SCOPES or closed.tag in TABLE_PARTS:
                 self._interrupted.clear()
         return bool(depth)

@@ -61,7 +61,7 @@ def test_no_tag_soup_loses_or_repeats_a_visible_word():
 
 
 @pytest.mark.parametrize(
-    "unit", ["<div>", "<b><p>", "<table><td>", "<ul><li>", "<td colspan=999 rowspan=0>", "<![x>"]
+    "unit", ["<div>", "<p><b>", "<table><td>", "<ul><li>", "<td colspan=999 rowspan=0>", "<![x>"]
 )
 def test_pathological_pages_are_rendered_whole(unit):
     text = render_page("<table><td>" + f"{unit}word " * 3000 + "&#" + "9" * 5000)
