@@ -17,13 +17,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import total
-from fleetlake.llm.arrays import bounds_of, mix, sum_lists
+from fleetlake.llm.arrays import bounds_of, sum_lists
+from fleetlake.llm.bigram_blocks import Block, OwnCounts, compress, decompress, token_losses
 from fleetlake.llm.texts import WORDS_AND_MARKS, Words, as_text, batches
 from fleetlake.plans.scratch import materialize, materialize_measured
 
@@ -131,48 +131,17 @@ def _encoder(vocabulary: Broadcast, settings: ModelSettings) -> Callable:
                         "doc_ids": _one_list(batch["doc_id"][rows]),
                         "in_target": _one_list(batch["in_target"][rows]),
                         "lengths": _one_list(np.diff(bounds) + 1),
-                        "tokens": [_pack(np.insert(words, bounds[1:], _BOUNDARY))],
+                        "tokens": [compress(np.insert(words, bounds[1:], _BOUNDARY))],
                     }
                 )
 
     return encode
 
 
-@dataclass(frozen=True)
-class _Block:
-    """The tokens of a block's documents, each of which ends with the boundary token."""
-
-    lengths: np.ndarray
-    tokens: np.ndarray
-    in_target: np.ndarray
-    """For each token, whether its document is part of the target."""
-    bigrams: np.ndarray
-    shard_bounds: np.ndarray
-    """The distinct bigrams, by shard and then ascending: the order of requests and answers."""
-    bigram_at: np.ndarray
-    """For each token, the place in ``bigrams`` of the one that ends with it."""
-
-    @classmethod
-    def read(cls, stored: pa.RecordBatch | pa.Table, size: int, shards: int) -> "_Block":
-        lengths = stored["lengths"][0].values.to_numpy()
-        in_target = stored["in_target"][0].values.to_numpy(zero_copy_only=False)
-        tokens = _unpack(stored["tokens"][0].as_py())
-        codes, bigrams = pd.factorize(np.roll(tokens, 1) * size + tokens)
-        owners = mix(bigrams.view(np.uint64)) % np.uint64(shards)
-        owners = owners.astype(np.min_scalar_type(shards))
-        order = np.argsort(bigrams)
-        order = order[np.argsort(owners[order], kind="stable")]
-        places = np.empty_like(order)
-        places[order] = np.arange(len(order))
-        shard_bounds = bounds_of(np.bincount(owners))
-        in_target = np.repeat(in_target, lengths)
-        return cls(lengths, tokens, in_target, bigrams[order], shard_bounds, places[codes])
-
-
 def _requester(size: int, shards: int) -> Callable:
     def request(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stored in (batch.slice(row, 1) for batch in incoming for row in range(len(batch))):
-            block = _Block.read(stored, size, shards)
+            block = Block.read(stored, size, shards)
             in_target = np.bincount(block.bigram_at[block.in_target], minlength=len(block.bigrams))
             counts = np.array([in_target, np.bincount(block.bigram_at)])
             asked = np.flatnonzero(np.diff(block.shard_bounds))
@@ -181,8 +150,8 @@ def _requester(size: int, shards: int) -> Callable:
                 {
                     "block": pa.repeat(stored["block"][0], len(asked)),
                     "shard": asked,
-                    "gaps": [_pack(np.diff(block.bigrams[part], prepend=0)) for part in parts],
-                    "counts": [_pack(counts[:, part].ravel()) for part in parts],
+                    "gaps": [compress(np.diff(block.bigrams[part], prepend=0)) for part in parts],
+                    "counts": [compress(counts[:, part].ravel()) for part in parts],
                 }
             )
 
@@ -192,12 +161,12 @@ def _requester(size: int, shards: int) -> Callable:
 def _shard_counter(size: int) -> Callable[[pa.Table], pa.Table]:
     def count(requests: pa.Table) -> pa.Table:
         """One row of ``totals`` for each request, and one of figures for each leading ``word``."""
-        asked = [np.cumsum(_unpack(gaps)) for gaps in requests["gaps"].to_pylist()]
+        asked = [np.cumsum(decompress(gaps)) for gaps in requests["gaps"].to_pylist()]
         codes, bigrams = pd.factorize(np.concatenate(asked))
         totals = _sums(codes, _both_models(requests["counts"]))
         by_request = np.split(totals[:, codes], bounds_of(list(map(len, asked)))[1:-1], axis=1)
         replies = requests.select(["block", "shard"]).append_column(
-            "totals", pa.array([_pack(part.ravel()) for part in by_request])
+            "totals", pa.array([compress(part.ravel()) for part in by_request])
         )
         leaders, words = pd.factorize(bigrams // size)
         figures = _sums(leaders, np.vstack([totals, totals > 0]))
@@ -218,11 +187,11 @@ def _word_figures(answers: DataFrame, size: int) -> np.ndarray:
 
 def _block_scorer(word_figures: Broadcast, size: int, shards: int, discount: float) -> Callable:
     def score(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block.read(stored, size, shards)
+        block = Block.read(stored, size, shards)
         totals = _both_models(answers.sort_by("shard")["totals"])
-        own, bounds = _OwnCounts.of(block, size), bounds_of(block.lengths)
+        own, bounds = OwnCounts.of(block, size), bounds_of(block.lengths)
         target, background = (
-            sum_lists(_losses(block, own, *model, discount), bounds) / block.lengths
+            sum_lists(token_losses(block, own, *model, discount), bounds) / block.lengths
             for model in zip((block.in_target, True), totals, *word_figures.value)
         )
         return pa.table(
@@ -238,57 +207,9 @@ def _block_scorer(word_figures: Broadcast, size: int, shards: int, discount: flo
     return score
 
 
-@dataclass(frozen=True)
-class _OwnCounts:
-    """For each token, what its own document adds to the counts that its probability uses."""
-
-    bigram: np.ndarray
-    word: np.ndarray
-    context: np.ndarray
-    tokens: np.ndarray
-    context_group: np.ndarray
-    """Equal for the tokens of one document that follow the same word."""
-
-    @classmethod
-    def of(cls, block: _Block, size: int) -> "_OwnCounts":
-        documents = np.repeat(np.arange(len(block.lengths)), block.lengths)
-        bigram_group, _ = pd.factorize(documents * len(block.bigrams) + block.bigram_at)
-        word_group, _ = pd.factorize(documents * size + block.tokens)
-        # A document is a ring: its closing boundary token also precedes its first word.
-        bounds, context_group = bounds_of(block.lengths), np.roll(word_group, 1)
-        context_group[bounds[:-1]] = word_group[bounds[1:] - 1]
-        uses = np.bincount(word_group)
-        bigram = np.bincount(bigram_group)[bigram_group]
-        tokens = block.lengths[documents]
-        return cls(bigram, uses[word_group], uses[context_group], tokens, context_group)
-
-
-def _losses(
-    block: _Block,
-    own: _OwnCounts,
-    is_counted: np.ndarray | bool,
-    bigram_totals: np.ndarray,
-    uses: np.ndarray,
-    followers: np.ndarray,
-    discount: float,
-) -> np.ndarray:
-    """Each token's bits under one model: a discounted bigram, backed off to an add-one unigram."""
-    contexts = np.roll(block.tokens, 1)
-    together = bigram_totals[block.bigram_at] - own.bigram * is_counted
-    context_uses = uses[contexts] - own.context * is_counted
-    only_here = (together == 0) & is_counted
-    own_followers = np.bincount(own.context_group, only_here / own.bigram)[own.context_group]
-    unigram = (uses[block.tokens] - own.word * is_counted + 1) / (
-        uses.sum() - own.tokens * is_counted + len(uses)
-    )
-    spare = discount * (followers[contexts] - own_followers)
-    bigram = (np.maximum(together - discount, 0) + spare * unigram) / np.maximum(context_uses, 1)
-    return -np.log2(np.where(context_uses > 0, bigram, unigram))
-
-
 def _both_models(packed: pa.ChunkedArray) -> np.ndarray:
     """Packed parts end to end, as one row of target counts and one of background counts."""
-    return np.hstack([_unpack(part).reshape(2, -1) for part in packed.to_pylist()])
+    return np.hstack([decompress(part).reshape(2, -1) for part in packed.to_pylist()])
 
 
 def _sums(groups: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -297,15 +218,3 @@ def _sums(groups: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def _one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays([0, len(values)], values)
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Compress whole numbers that are not negative, with their bytes grouped by significance."""
-    width = max(1, math.ceil(int(values.max()).bit_length() / 8))
-    planes = values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    return sum(plane.astype(np.int64) << 8 * place for place, plane in enumerate(planes))

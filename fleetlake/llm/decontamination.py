@@ -7,6 +7,7 @@ documents, so no document is shuffled. Hashes only select what to compare: the r
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from fleetlake.llm.arrays import (
     bounds_of,
     enumerate_lists,
     list_array,
+    run_bounds,
     struct_array,
     sum_lists,
 )
@@ -115,9 +117,9 @@ def _search(
         for offset in range(length):
             is_hit[starts + offset] = True
         rows = owners[starts]
-        for row in np.unique(rows):
-            holders = windows.item_ids.take(np.unique(patterns[rows == row])).flatten()
-            item_ids[row].update(holders.unique().drop_null().to_pylist())
+        for first, end in pairwise(run_bounds(rows)):
+            holders = windows.item_ids.take(np.unique(patterns[first:end])).flatten()
+            item_ids[rows[first]].update(holders.unique().drop_null().to_pylist())
 
     return struct_array(
         n_words=words.counts,

@@ -13,30 +13,15 @@ No bucket is capped. The comparisons among m different texts that all resemble e
 with m squared, as their links do, but they are matrix products spread over many tasks.
 """
 
-import hashlib
-import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-from pyarrow import compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.arrays import (
-    GOLDEN,
-    bounds_of,
-    hash_windows,
-    list_array,
-    mix,
-    run_bounds,
-    struct_array,
-)
 from fleetlake.llm.frames import content_hash, key_table
-from fleetlake.llm.texts import Words, hash_spans, map_texts
+from fleetlake.llm.ngram_sets import encode_sets, sketch_sets, tile_verifier
+from fleetlake.llm.texts import map_texts
 from fleetlake.operators.best_rows import best_rows
 from fleetlake.operators.graphs import connected_components
 from fleetlake.operators.joins import lookup
@@ -44,8 +29,6 @@ from fleetlake.plans.scratch import materialize
 
 _SKETCH = "struct<digest binary, size bigint, buckets array<bigint>>"
 _FULL_SET = "struct<digest binary, ngrams binary>"
-_TILE_LINKS = pa.schema({"node": pa.int64(), "n_links": pa.int64(), "linked_to": pa.int64()})
-_MATRIX_COLUMNS = 4096
 
 
 @dataclass(frozen=True)
@@ -115,12 +98,9 @@ def _identity() -> Column:
 
 def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """Per row: ``doc_id``, ``text_hash``, ``n_links`` and its class's ``leader``."""
-    sketch = map_texts(partial(_sketch, settings, *settings.banding()), _SKETCH, "text")
-    rows = materialize(
-        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sketch.alias("sketch")).select(
-            "doc_id", "text_hash", "sketch.*"
-        )
-    )
+    sketcher = partial(sketch_sets, settings.words_per_ngram, *settings.banding())
+    sketched = docs.select("doc_id", "text", map_texts(sketcher, _SKETCH, "text").alias("sketch"))
+    rows = materialize(sketched.selectExpr("doc_id", "xxhash64(text) AS text_hash", "sketch.*"))
     nodes = materialize(
         rows.groupBy("digest", "size", "buckets")
         .agg(F.count("*").alias("copies"), F.min(_identity()).alias("leader"))
@@ -153,7 +133,7 @@ def _verified_links(docs: DataFrame, nodes: DataFrame, settings: JoinSettings) -
         "ngrams",
     )
     return tiles.groupBy("low_cell", "high_cell").applyInArrow(
-        _tile_verifier(settings.threshold), "node bigint, n_links bigint, linked_to bigint"
+        tile_verifier(settings.threshold), "node bigint, n_links bigint, linked_to bigint"
     )
 
 
@@ -213,7 +193,7 @@ def _full_sets(docs: DataFrame, candidates: DataFrame, settings: JoinSettings) -
     """The candidates' sets. They outweigh the texts, so they are made again rather than stored."""
     wanted = key_table(candidates.select("leader.doc_id", "leader.text_hash"))
     texts = _matching(docs.select("doc_id", "text"), wanted, "semi")
-    full_set = map_texts(partial(_encode_sets, settings.words_per_ngram), _FULL_SET, "text")
+    full_set = map_texts(partial(encode_sets, settings.words_per_ngram), _FULL_SET, "text")
     # Without the generator, the join's test for a null digest would run on all documents first.
     return texts.select(F.inline(F.array(full_set))).distinct()
 
@@ -235,95 +215,3 @@ def _linked_nodes(links: DataFrame, nodes: DataFrame) -> DataFrame:
     )
     leaders = labelled.groupBy("component").agg(F.min("leader").alias("class_leader"))
     return lookup(labelled, leaders, ["component"]).select("node", "n_links", "class_leader")
-
-
-def _ngram_sets(words_per_ngram: int, texts: pa.Array) -> list[np.ndarray]:
-    """The distinct n-gram hashes of each text, ascending. No set is empty."""
-    words = Words.of(pc.utf8_lower(texts))
-    hashes = words.hashes()
-    ngrams = hash_windows(hashes, np.arange(len(hashes) - words_per_ngram + 1), words_per_ngram)
-    text_bounds = np.append(words.text_starts, len(words.data))
-    sets = []
-    for row, (first, end) in enumerate(pairwise(words.bounds.tolist())):
-        if end - first >= words_per_ngram:
-            ordered = np.sort(ngrams[first : end - words_per_ngram + 1])
-            sets.append(ordered[run_bounds(ordered)[:-1]])
-        elif end > first:
-            sets.append(hash_windows(hashes, np.array([first]), end - first))
-        else:
-            start, stop = text_bounds[row : row + 2]
-            sets.append(hash_spans(words.data[start:stop], np.array([0]), np.array([stop - start])))
-    return sets
-
-
-def _digests(sets: list[np.ndarray]) -> pa.Array:
-    return pa.array([hashlib.blake2b(ngrams, digest_size=16).digest() for ngrams in sets])
-
-
-def _encode_sets(words_per_ngram: int, texts: pa.Array) -> pa.Array:
-    sets = _ngram_sets(words_per_ngram, texts)
-    return struct_array(digest=_digests(sets), ngrams=pa.array([each.tobytes() for each in sets]))
-
-
-def _sketch(settings: JoinSettings, bands: int, rows: int, texts: pa.Array) -> pa.Array:
-    """Multiplying well-mixed hashes by an odd number permutes them; each gives one MinHash."""
-    sets = _ngram_sets(settings.words_per_ngram, texts)
-    bounds = bounds_of([len(ngrams) for ngrams in sets])
-    values = np.concatenate(sets).astype(np.uint32)
-    seeds = np.arange(1, bands * rows + 1, dtype=np.uint64) * GOLDEN
-    multipliers = mix(seeds).astype(np.uint32) | 1
-    minima = np.array([np.minimum.reduceat(values * odd, bounds[:-1]) for odd in multipliers])
-    buckets = np.arange(bands, dtype=np.uint64)[:, None]
-    for row in minima.reshape(rows, bands, len(sets)):
-        buckets = mix(buckets * GOLDEN + row)
-    return struct_array(
-        digest=_digests(sets),
-        size=np.diff(bounds),
-        buckets=list_array(buckets.T.ravel().view(np.int64), np.arange(len(sets) + 1) * bands),
-    )
-
-
-def _tile_verifier(threshold: float) -> Callable[[pa.Table], pa.Table]:
-    def verify(tile: pa.Table) -> pa.Table:
-        if tile.num_rows < 2:
-            return _TILE_LINKS.empty_table()
-        sets = [np.frombuffer(ngrams, np.uint64) for ngrams in tile["ngrams"].to_pylist()]
-        nodes, cells, copies = (tile[name].to_numpy() for name in ("node", "cell", "copies"))
-        sizes = np.array([len(ngrams) for ngrams in sets])
-        common = _common_counts(sets, sizes)
-        is_link = common / (sizes[:, None] + sizes - common) >= threshold
-        within_one_cell = tile["low_cell"][0] == tile["high_cell"][0]
-        sides = nodes if within_one_cell else cells
-        is_link &= sides[:, None] != sides
-        linked = np.flatnonzero(is_link.any(axis=1))
-        roots = nodes[_local_components(is_link)]
-        columns = [nodes[linked], is_link[linked] @ copies, roots[linked]]
-        return pa.Table.from_arrays(columns, schema=_TILE_LINKS)
-
-    return verify
-
-
-def _common_counts(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
-    """How many elements each two different sets share: their incidence matrix times itself."""
-    elements = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy()
-    is_shared = np.bincount(elements) > 1
-    entries = np.flatnonzero(is_shared[elements])
-    rows = np.repeat(np.arange(len(sets)), sizes)[entries]
-    blocks, columns = np.divmod((np.cumsum(is_shared) - 1)[elements[entries]], _MATRIX_COLUMNS)
-    common = np.zeros((len(sets), len(sets)))
-    for block in range(math.ceil(is_shared.sum() / _MATRIX_COLUMNS)):
-        inside = blocks == block
-        incidence = np.zeros((len(sets), columns[inside].max() + 1), np.float32)
-        incidence[rows[inside], columns[inside]] = 1
-        common += incidence @ incidence.T
-    return common
-
-
-def _local_components(is_link: np.ndarray) -> np.ndarray:
-    """For each row of an adjacency matrix, the first row that it is connected to."""
-    roots = np.arange(len(is_link))
-    while True:
-        lowered = np.minimum(roots, np.where(is_link, roots, len(roots)).min(axis=1))
-        if (lowered == roots).all():
-            return roots
-        roots = lowered[lowered]

@@ -42,7 +42,7 @@ def cut_into_pieces(
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, _token_bytes(tokenizer)))
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, bytes_per_token(tokenizer)))
     end = np.array([end_id], TOKEN).tobytes()
 
     def cut(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +50,7 @@ def cut_into_pieces(
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for batch in incoming:
             for rows in batches(batch["text"], _BATCH_BYTES):
-                encoded = _encode(batch["text"][rows], *shared.value)
+                encoded = encode_texts(batch["text"][rows], *shared.value)
                 yield _pieces(batch["doc_id"][rows], encoded, end, max_tokens)
 
     texts = docs.select(docs["doc_id"].cast("bigint"), as_text("text").alias("text"))
@@ -74,7 +74,9 @@ def _pieces(doc_ids: pa.Array, encoded: list[bytes], end: bytes, max_tokens: int
     )
 
 
-def _encode(texts: pa.Array, tokenizer: Tokenizer, token_bytes: np.ndarray | None) -> list[bytes]:
+def encode_texts(
+    texts: pa.Array, tokenizer: Tokenizer, token_bytes: np.ndarray | None
+) -> list[bytes]:
     """The ids of each text.
 
     Most words of a batch are repeats. Where the tokenizer never looks across the end of a word,
@@ -128,7 +130,7 @@ def _safe_cuts(data: bytes | pa.Buffer) -> np.ndarray:
     return is_cut
 
 
-def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+def bytes_per_token(tokenizer: Tokenizer) -> np.ndarray | None:
     """The bytes of text that each id stands for, if ``_safe_cuts`` holds for this tokenizer."""
     setup = json.loads(tokenizer.to_str())
     splitter, model, added = setup["pre_tokenizer"] or {}, setup["model"], setup["added_tokens"]

@@ -66,7 +66,7 @@ def fit_toxicity(
     examples = sample.select("draw", "label", map_texts(features, "array<int>", "text")).toArrow()
     order = np.argsort(examples["draw"].to_numpy())
     slots = [examples.column(2)[row].values.to_numpy() for row in order]
-    return _follow_the_leader(slots, examples["label"].to_numpy()[order], settings)
+    return follow_the_leader(slots, examples["label"].to_numpy()[order], settings)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -106,7 +106,7 @@ def _present_slots(texts: pa.Array, slot_bits: int) -> pa.ListArray:
     return list_array(distinct.astype(np.int32), bounds)
 
 
-def _follow_the_leader(
+def follow_the_leader(
     examples: list[np.ndarray], labels: np.ndarray, settings: FtrlSettings
 ) -> ToxicityModel:
     """FTRL-proximal. The bias is the last coordinate: every example has it, and L1 spares it."""

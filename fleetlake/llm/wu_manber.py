@@ -42,7 +42,7 @@ class WuManber:
         return cls(length, words, starts, shifts, keys[order], order)
 
     def search(self, words: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and the pattern of every occurrence in the words, which have these hashes."""
+        """The start, ascending, and the pattern of every occurrence in words with these hashes."""
         starts = self.stops(hashes)
         keys = _bucket_keys(hashes, starts, self.length)
         first = self.bucket_keys.searchsorted(keys)
@@ -70,7 +70,7 @@ class WuManber:
             cursors = cursors + np.maximum(shift, 1)
             running = cursors < lane_ends
             cursors, lane_ends = cursors[running], lane_ends[running]
-        return np.concatenate(stops)
+        return np.sort(np.concatenate(stops))
 
 
 def _table_entries(hashes: np.ndarray, starts: np.ndarray, block: int, size: int) -> np.ndarray:

@@ -5,12 +5,8 @@ import random
 import pyarrow as pa
 import pytest
 
-from fleetlake.llm.jaccard_join import (
-    JoinSettings,
-    _sketch,
-    keep_one_per_class,
-    similarity_classes,
-)
+from fleetlake.llm.jaccard_join import JoinSettings, keep_one_per_class, similarity_classes
+from fleetlake.llm.ngram_sets import sketch_sets
 from tests.llm.corpus import ODD_TEXTS, documents, made_up_words, plain_words, prose, with_extras
 from tests.records import frame, tuples
 
@@ -98,7 +94,7 @@ def test_pairs_at_the_threshold_share_bands_as_often_as_theory_says():
     bands, rows = settings.banding()
     words = [[f"w{pair}x{at}" for at in range(104)] for pair in range(pairs)]
     texts = pa.array([" ".join(each[:size]) for each in words for size in (84, 104)])
-    buckets = _sketch(settings, bands, rows, texts).field("buckets").values.to_numpy()
+    buckets = sketch_sets(5, bands, rows, texts).field("buckets").values.to_numpy()
     shorter, longer = buckets.reshape(pairs, 2, bands).transpose(1, 0, 2)
     assert (shorter == longer).mean() == pytest.approx(0.8**rows, abs=0.01)
     assert (shorter == longer).any(axis=1).mean() >= 0.999

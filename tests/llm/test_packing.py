@@ -17,9 +17,9 @@ from fleetlake.llm.packing import assemble_sequences, pack_pieces
 from fleetlake.llm.queries import TOKENIZER
 from fleetlake.llm.tokenization import (
     TOKEN,
-    _encode,
-    _token_bytes,
+    bytes_per_token,
     cut_into_pieces,
+    encode_texts,
     tokenizer_file,
 )
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_extras
@@ -42,10 +42,10 @@ def test_ids_equal_those_of_tokenizing_each_text_whole(name, by_word):
     tokenizer, chance = Tokenizer.from_file(tokenizer_file(name)), random.Random(1)
     fragments = [*WHITE_SPACE, *"    \n\n\x00\x1c.,'", *"s ll a The 7 é — 😀 <|endoftext|>".split()]
     texts = ["".join(chance.choices(fragments, k=chance.randrange(30))) for _ in range(3000)]
-    token_bytes = _token_bytes(tokenizer)
+    token_bytes = bytes_per_token(tokenizer)
     assert (token_bytes is not None) == by_word
     for batch in (texts, [""], ["a"], [prose(3000, seed=1)]):
-        encoded = _encode(pa.array(batch), tokenizer, token_bytes)
+        encoded = encode_texts(pa.array(batch), tokenizer, token_bytes)
         found = [np.frombuffer(ids, TOKEN).tolist() for ids in encoded]
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in batch]
 

@@ -7,7 +7,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from fleetlake.llm.toxicity import FtrlSettings, _follow_the_leader, fit_toxicity, score_toxicity
+from fleetlake.llm.toxicity import FtrlSettings, fit_toxicity, follow_the_leader, score_toxicity
 from fleetlake.llm.training import SampleBound, is_held_out, labelled_sample
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_extras
 from tests.records import frame, tuples
@@ -35,7 +35,7 @@ def test_the_updates_are_those_of_the_published_algorithm():
             sigma = (math.sqrt(n[slot] + g * g) - math.sqrt(n[slot])) / settings.alpha
             z[slot], n[slot] = z[slot] + g - sigma * weight(slot), n[slot] + g * g
 
-    model = _follow_the_leader(examples, labels, settings)
+    model = follow_the_leader(examples, labels, settings)
     expected = {slot: weight(slot) * value[slot] for slot in range(64) if weight(slot)}
     assert dict(zip(model.slots.tolist(), model.weights)) == pytest.approx(expected)
     assert model.bias == pytest.approx(weight("bias"))
