@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fleetlake.llm.arrays import GOLDEN, list_array, mix, run_bounds, sum_lists
+from fleetlake.llm.arrays import GOLDEN, bounds_of, list_array, mix, run_bounds, sum_lists
 from fleetlake.llm.texts import Words, map_texts
 from fleetlake.llm.training import SampleBound, labelled_sample
 
@@ -58,15 +59,17 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents whose ``label`` is 1 (toxic) or 0, up to ``bound`` of them.
 
-    The executors draw the sample and hash it; the sequential updates then run in the calling
-    process. Without any toxic example the model scores everything 0.
+    The executors draw the sample, hash it and leave out the slots too rare ever to get a weight.
+    The sequential updates then run in the calling process. Without any toxic example the model
+    scores everything 0.
     """
-    features = partial(_present_slots, slot_bits=settings.slot_bits)
     sample = labelled_sample(docs, labels, bound)
-    examples = sample.select("draw", "label", map_texts(features, "array<int>", "text")).toArrow()
-    order = np.argsort(examples["draw"].to_numpy())
-    slots = [examples.column(2)[row].values.to_numpy() for row in order]
-    return follow_the_leader(slots, examples["label"].to_numpy()[order], settings)
+    slots = _learnable_slots(sample, settings)
+    places = map_texts(partial(_places_among, slots, settings.slot_bits), "array<int>", "text")
+    table = sample.select("draw", "label", places.alias("places")).toArrow()
+    order = np.argsort(table["draw"].to_numpy())
+    examples = [table["places"][row].values.to_numpy() for row in order]
+    return follow_the_leader(slots, examples, table["label"].to_numpy()[order], settings)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -76,13 +79,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     text gets the score of the bias alone.
     """
     slot_bits, bias = model.slot_bits, model.bias
-    shared = docs.sparkSession.sparkContext.broadcast((model.slots, np.append(model.weights, 0.0)))
+    shared = docs.sparkSession.sparkContext.broadcast((model.slots, model.weights))
 
     def score(texts: pa.Array) -> pa.Array:
         slots, weights = shared.value
-        present = _present_slots(texts, slot_bits)
-        places = pc.index_in(present.values, pa.array(slots)).fill_null(len(slots)).to_numpy()
-        return pa.array(_sigmoid(bias + sum_lists(weights[places], present.offsets.to_numpy())))
+        places = _places_among(slots, slot_bits, texts)
+        log_odds = sum_lists(weights[places.values.to_numpy()], places.offsets.to_numpy())
+        return pa.array(_sigmoid(bias + log_odds))
 
     return docs.withColumn("score", map_texts(score, "double", "text"))
 
@@ -106,13 +109,32 @@ def _present_slots(texts: pa.Array, slot_bits: int) -> pa.ListArray:
     return list_array(distinct.astype(np.int32), bounds)
 
 
+def _places_among(slots: np.ndarray, slot_bits: int, texts: pa.Array) -> pa.ListArray:
+    """For each text, the places in ``slots`` of those that it has."""
+    present = _present_slots(texts, slot_bits)
+    places = pc.index_in(present.values, pa.array(slots))
+    found_before = bounds_of(places.is_valid().to_numpy(zero_copy_only=False))
+    return list_array(places.drop_null(), found_before[present.offsets.to_numpy()])
+
+
+def _learnable_slots(sample: DataFrame, settings: FtrlSettings) -> np.ndarray:
+    """The slots whose gradients could add up to more than L1; all others are sure to stay zero."""
+    present = map_texts(partial(_present_slots, slot_bits=settings.slot_bits), "array<int>", "text")
+    value = F.when(F.col("slot") < 1 << settings.slot_bits, 1.0).otherwise(settings.pair_value)
+    counts = sample.select(F.explode(present).alias("slot")).groupBy("slot").count()
+    learnable = counts.where(F.col("count") * value * settings.epochs > settings.l1)
+    return np.sort(learnable.select("slot").toArrow()["slot"].to_numpy())
+
+
 def follow_the_leader(
-    examples: list[np.ndarray], labels: np.ndarray, settings: FtrlSettings
+    slots: np.ndarray, examples: list[np.ndarray], labels: np.ndarray, settings: FtrlSettings
 ) -> ToxicityModel:
-    """FTRL-proximal. The bias is the last coordinate: every example has it, and L1 spares it."""
+    """FTRL-proximal on examples that are given as places in ``slots``.
+
+    The bias is one more coordinate, which every example has and L1 spares.
+    """
     if not labels.any():
         return ToxicityModel(settings.slot_bits, -np.inf, np.zeros(0, np.int32), np.zeros(0))
-    slots, examples = _learnable(examples, settings)
     values = np.append(settings.values(slots), 1.0)
     pulls, norms = np.zeros((2, len(values)))
 
@@ -136,19 +158,5 @@ def follow_the_leader(
     return ToxicityModel(settings.slot_bits, float(log_odds[-1]), slots[used], log_odds[used])
 
 
-def _learnable(
-    examples: list[np.ndarray], settings: FtrlSettings
-) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The slots that occur often enough to overcome L1, and the examples as places among them."""
-    counts = np.zeros(2 << settings.slot_bits, np.int32)
-    for example in examples:
-        counts[example] += 1
-    seen = np.flatnonzero(counts).astype(np.int32)
-    slots = seen[counts[seen] * settings.values(seen) * settings.epochs > settings.l1]
-    place = np.full(len(counts), -1, np.int32)
-    place[slots] = np.arange(len(slots))
-    return slots, [places[places >= 0] for places in map(place.take, examples)]
-
-
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -log_odds))

@@ -35,7 +35,7 @@ def test_the_updates_are_those_of_the_published_algorithm():
             sigma = (math.sqrt(n[slot] + g * g) - math.sqrt(n[slot])) / settings.alpha
             z[slot], n[slot] = z[slot] + g - sigma * weight(slot), n[slot] + g * g
 
-    model = follow_the_leader(examples, labels, settings)
+    model = follow_the_leader(np.arange(64), examples, labels, settings)
     expected = {slot: weight(slot) * value[slot] for slot in range(64) if weight(slot)}
     assert dict(zip(model.slots.tolist(), model.weights)) == pytest.approx(expected)
     assert model.bias == pytest.approx(weight("bias"))
