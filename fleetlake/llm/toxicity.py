@@ -2,9 +2,13 @@
 
 The features of a text are the sets of its lower-cased words, word pairs and pairs with one word
 skipped, hashed into a fixed number of slots. Presence is what counts, so an insult is not diluted
-by the length of the text around it. The learner is that of McMahan et al., "Ad Click Prediction:
-a View from the Trenches" (2013): every slot has its own learning rate, and the L1 penalty leaves
-all but a few weights at exactly zero. Only the others are kept and broadcast.
+by the length of the text around it. A feature is scaled by how much it raises the odds of toxicity
+in the sample, as in Wang and Manning, "Baselines and Bigrams" (2012), so that a rare insult is
+learned from a few examples before everyday words can explain them away.
+
+The learner is that of McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013): every
+slot has its own learning rate, and the L1 penalty leaves all but a few weights at exactly zero.
+Only the others are kept and broadcast.
 """
 
 from dataclasses import dataclass
@@ -19,6 +23,7 @@ from pyspark.sql import functions as F
 from fleetlake.llm.arrays import GOLDEN, bounds_of, list_array, mix, run_bounds, sum_lists
 from fleetlake.llm.texts import Words, map_texts
 from fleetlake.llm.training import SampleBound, labelled_sample
+from fleetlake.plans.metrics import measure
 
 DEFAULT_SAMPLE = SampleBound(documents=12_000, text_bytes=48 << 20)
 _PAIR_DISTANCES = (1, 2)
@@ -30,10 +35,12 @@ class FtrlSettings:
     """Words have ``2 ** slot_bits`` slots, and pairs as many again above them."""
     pair_value: float = 0.25
     """The value of a present pair; that of a word is 1. Pairs thus need more evidence."""
-    alpha: float = 1.5
-    beta: float = 0.5
+    prior_examples: float = 4.0
+    """A slot's odds are taken as if it were also in this many texts of average toxicity."""
+    alpha: float = 1.0
+    beta: float = 1.5
     """A slot's learning rate is ``alpha / (beta + norm of its gradients so far)``."""
-    l1: float = 6.0
+    l1: float = 3.0
     l2: float = 0.0
     epochs: int = 5
 
@@ -59,17 +66,17 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents whose ``label`` is 1 (toxic) or 0, up to ``bound`` of them.
 
-    The executors draw the sample, hash it and leave out the slots too rare ever to get a weight.
+    The executors draw the sample, hash it and leave out the slots that do not point to toxicity.
     The sequential updates then run in the calling process. Without any toxic example the model
     scores everything 0.
     """
     sample = labelled_sample(docs, labels, bound)
-    slots = _learnable_slots(sample, settings)
+    slots, scales = _telling_slots(sample, settings)
     places = map_texts(partial(_places_among, slots, settings.slot_bits), "array<int>", "text")
     table = sample.select("draw", "label", places.alias("places")).toArrow()
     order = np.argsort(table["draw"].to_numpy())
     examples = [table["places"][row].values.to_numpy() for row in order]
-    return follow_the_leader(slots, examples, table["label"].to_numpy()[order], settings)
+    return follow_the_leader(slots, examples, table["label"].to_numpy()[order], settings, scales)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -117,25 +124,42 @@ def _places_among(slots: np.ndarray, slot_bits: int, texts: pa.Array) -> pa.List
     return list_array(places.drop_null(), found_before[present.offsets.to_numpy()])
 
 
-def _learnable_slots(sample: DataFrame, settings: FtrlSettings) -> np.ndarray:
-    """The slots whose gradients could add up to more than L1; all others are sure to stay zero."""
+def _telling_slots(sample: DataFrame, settings: FtrlSettings) -> tuple[np.ndarray, np.ndarray]:
+    """The slots that raise the odds of toxicity, ascending, and the logarithms of their factors.
+
+    A slot's occurrences must together be worth more than a single word.
+    """
+    totals = measure(sample, texts=F.count("*"), toxic=F.count_if(F.col("label") == 1))
+    share = (totals["toxic"] + 0.5) / (totals["texts"] + 1)
     present = map_texts(partial(_present_slots, slot_bits=settings.slot_bits), "array<int>", "text")
+    counts = (
+        sample.select("label", F.explode(present).alias("slot"))
+        .groupBy("slot")
+        .agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
+    )
+    texts, toxic, prior = F.col("texts"), F.col("toxic"), settings.prior_examples
+    scale = F.log((toxic / share + prior) / ((texts - toxic) / (1 - share) + prior))
     value = F.when(F.col("slot") < 1 << settings.slot_bits, 1.0).otherwise(settings.pair_value)
-    counts = sample.select(F.explode(present).alias("slot")).groupBy("slot").count()
-    learnable = counts.where(F.col("count") * value * settings.epochs > settings.l1)
-    return np.sort(learnable.select("slot").toArrow()["slot"].to_numpy())
+    telling = counts.where((texts * value > 1) & (scale > 0)).select("slot", scale.alias("scale"))
+    table = telling.toArrow().sort_by("slot")
+    return table["slot"].to_numpy(), table["scale"].to_numpy()
 
 
 def follow_the_leader(
-    slots: np.ndarray, examples: list[np.ndarray], labels: np.ndarray, settings: FtrlSettings
+    slots: np.ndarray,
+    examples: list[np.ndarray],
+    labels: np.ndarray,
+    settings: FtrlSettings,
+    scales: np.ndarray | float = 1.0,
 ) -> ToxicityModel:
     """FTRL-proximal on examples that are given as places in ``slots``.
 
-    The bias is one more coordinate, which every example has and L1 spares.
+    ``scales`` multiply the slots' values. The bias is one more coordinate, which every example has
+    and L1 spares.
     """
     if not labels.any():
         return ToxicityModel(settings.slot_bits, -np.inf, np.zeros(0, np.int32), np.zeros(0))
-    values = np.append(settings.values(slots), 1.0)
+    values = np.append(settings.values(slots) * scales, 1.0)
     pulls, norms = np.zeros((2, len(values)))
 
     def weights_of(pull: np.ndarray, norm: np.ndarray) -> np.ndarray:

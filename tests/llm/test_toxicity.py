@@ -57,6 +57,22 @@ def test_words_pairs_and_skipped_pairs_are_learned_with_few_weights(spark):
     assert flagged == [*phrases.values(), 1, *[0] * (len(ODD_TEXTS) + 2)]
 
 
+def test_a_rare_insult_is_learned_from_three_long_examples(spark):
+    insults = ["blarg"] * 30 + ["zonk"] * 3 + [""] * 300
+    texts = [f"{prose(300, no)} {insult}" for no, insult in enumerate(insults)]
+    labels = frame(spark, LABELS, [(no, int(bool(insult))) for no, insult in enumerate(insults)])
+    model = fit_toxicity(documents(spark, texts), labels)
+    unseen = documents(spark, [prose(300, 999), f"{prose(300, 999)} zonk"])
+    (_, plain), (_, insulting) = tuples(score_toxicity(unseen, model), "doc_id", "score")
+    assert plain < 0.05 and insulting > 10 * plain
+
+
+def test_with_only_toxic_examples_everything_is_toxic(spark):
+    docs = documents(spark, ["a b", "a c", None])
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "1 AS label"))
+    assert all(0.5 < score <= 1 for (score,) in tuples(score_toxicity(docs, model), "score"))
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), frame(spark, LABELS, []))
     assert tuples(score_toxicity(documents(spark, [None, "a b"]), model), "score") == [(0,), (0,)]
