@@ -9,8 +9,10 @@
 4. A task compares the full sets within a tile and returns one row per node, not one per pair.
 5. The links' connected components are the classes.
 
-No bucket is capped. The comparisons among m different texts that all resemble each other do grow
-with m squared, as their links do, but they are matrix products spread over many tasks.
+No bucket is capped. Counting the links among m different texts that all resemble each other takes
+m squared comparisons, which are matrix products spread over many tasks. Keeping one text per class
+needs no counts, and so it first finds the *core* of such a crowd: the nodes that their own cell
+connects to one central text. These are in one class already and never meet each other again.
 """
 
 from dataclasses import dataclass
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.frames import content_hash, key_table
-from fleetlake.llm.ngram_sets import encode_sets, sketch_sets, tile_verifier
+from fleetlake.llm.ngram_sets import core_finder, encode_sets, sketch_sets, tile_verifier
 from fleetlake.llm.texts import map_texts
 from fleetlake.operators.best_rows import best_rows
 from fleetlake.operators.graphs import connected_components
@@ -68,7 +70,8 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     An n-gram stands as its 64-bit hash. A text of fewer words is one n-gram, and a text without
     words equals only the same text, null being empty. Repeated rows are copies like any others.
     """
-    return _classify(docs, settings).selectExpr("doc_id", "leader.doc_id AS class_id", "n_links")
+    classes = _classify(docs, settings, count_links=True)
+    return classes.selectExpr("doc_id", "leader.doc_id AS class_id", "n_links")
 
 
 def keep_one_per_class(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -77,7 +80,7 @@ def keep_one_per_class(docs: DataFrame, settings: JoinSettings = JoinSettings())
     A null id loses to any other. Among rows that tie, hashes of their content decide.
     """
     crowded = materialize(
-        _classify(docs, settings)
+        _classify(docs, settings, count_links=False)
         .where("n_links > 0")
         .groupBy("doc_id", "text_hash", (_identity() == F.col("leader")).alias("leads"))
         .count()
@@ -96,8 +99,11 @@ def _identity() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
 
 
-def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per row: ``doc_id``, ``text_hash``, ``n_links`` and its class's ``leader``."""
+def _classify(docs: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
+    """Per row: ``doc_id``, ``text_hash``, ``n_links`` and its class's ``leader``.
+
+    Without ``count_links``, all that ``n_links`` tells is that a row with 0 is alone in its class.
+    """
     sketcher = partial(sketch_sets, settings.words_per_ngram, *settings.banding())
     sketched = docs.select("doc_id", "text", map_texts(sketcher, _SKETCH, "text").alias("sketch"))
     rows = materialize(sketched.selectExpr("doc_id", "xxhash64(text) AS text_hash", "sketch.*"))
@@ -106,7 +112,7 @@ def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.min(_identity()).alias("leader"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    links = materialize(_verified_links(docs, nodes, settings))
+    links = materialize(_verified_links(docs, nodes, settings, count_links))
     linked = materialize(_linked_nodes(links, nodes))
     outcomes = lookup(nodes, linked, ["node"]).select(
         "digest",
@@ -116,12 +122,42 @@ def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     return lookup(rows.select("doc_id", "text_hash", "digest"), outcomes, ["digest"])
 
 
-def _verified_links(docs: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
+def _verified_links(
+    docs: DataFrame, nodes: DataFrame, settings: JoinSettings, count_links: bool
+) -> DataFrame:
     """Per tile and node with links there: how many rows it is linked to, and a connected node."""
     filed = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     crowds = filed.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
     members = materialize(lookup(filed, materialize(crowds), ["bucket"], "inner"))
-    candidates = materialize(_assign_cells(members, nodes, settings))
+    placed = materialize(_assign_areas(members, nodes))
+    candidates = materialize(_assign_cells(placed.withColumn("in_core", F.lit(False)), settings))
+    crowded = candidates.where("is_dense AND cells > 1")
+    if count_links or crowded.isEmpty():
+        return _tile_links(docs, members, candidates, settings)
+
+    cores = materialize(_cores(docs, crowded, settings))
+    marked = lookup(placed, cores, ["node"]).withColumn("in_core", F.col("linked_to").isNotNull())
+    others = _tile_links(docs, members, materialize(_assign_cells(marked, settings)), settings)
+    return others.unionByName(cores.withColumn("n_links", F.lit(1)))
+
+
+def _cores(docs: DataFrame, crowded: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each ``node`` that links within its cell connect to its area's pivot, as ``linked_to``.
+
+    The pivot is the node with the most bucket mates, and it is a guest in every cell of the area.
+    """
+    pivots = crowded.groupBy("area").agg(F.max(F.struct("mates", "digest", "node")).alias("pivot"))
+    visited = lookup(crowded.select("area", "cell").distinct(), pivots, ["area"])
+    guests = visited.selectExpr("cell", "pivot.node", "pivot.digest", "true AS is_guest")
+    seated = crowded.selectExpr("cell", "node", "digest", "false AS is_guest").union(guests)
+    cells = lookup(seated, _full_sets(docs, crowded, settings), ["digest"], "inner").groupBy("cell")
+    return cells.applyInArrow(core_finder(settings.threshold), "node bigint, linked_to bigint")
+
+
+def _tile_links(
+    docs: DataFrame, members: DataFrame, candidates: DataFrame, settings: JoinSettings
+) -> DataFrame:
+    """Seat the candidates in their tiles, and compare their full sets there."""
     seats = _seats(members, candidates, settings.threshold)
     seated = candidates.select("node", "cell", "copies", "digest").join(seats, "node")
     tiles = seated.join(_full_sets(docs, candidates, settings), "digest").select(
@@ -137,54 +173,77 @@ def _verified_links(docs: DataFrame, nodes: DataFrame, settings: JoinSettings) -
     )
 
 
-def _assign_cells(members: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The candidate nodes with their ``cell``. Any cells are correct; good ones keep tiles few.
+def _assign_areas(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The candidate nodes with their ``area``, largest ``crowd`` and number of bucket ``mates``.
 
-    A node's ``area`` is named after the least bucket that it or any of its bucket mates is in,
-    which unites most groups of near copies. A large area is dealt into several ``cells``. It
-    ``is_dense`` if most of its nodes have enough bucket mates to meet nearly all of these.
+    An area is named after the least bucket that the node or any of its bucket mates is in, which
+    unites most groups of near copies.
     """
     least = F.min("area").alias("area")
     own = members.groupBy("node").agg(F.min("bucket").alias("area"))
     by_bucket = lookup(members, own, ["node"]).groupBy("bucket").agg(least)
-    reached = lookup(members, by_bucket, ["bucket"]).groupBy("node")
-    placed = materialize(
-        reached.agg(least, F.max("crowd").alias("crowd")).join(nodes.drop("buckets"), "node")
+    return (
+        lookup(members, by_bucket, ["bucket"])
+        .groupBy("node")
+        .agg(least, F.max("crowd").alias("crowd"), F.sum("crowd").alias("mates"))
+        .join(nodes.drop("buckets"), "node")
+    )
+
+
+def _assign_cells(placed: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Deal the nodes of each area into cells. Any cells are correct; good ones keep tiles few.
+
+    Adds a node's ``cell`` and how many of the area's ``cells``, from the first, it may have to
+    meet. The nodes ``in_core`` get the last cells to themselves and need not meet those. An area
+    ``is_dense`` if it has a core, or if most nodes have enough bucket mates to meet most cells.
+    """
+
+    def cells_for(chosen: Column) -> Column:
+        by_ngrams = F.sum(F.when(chosen, F.col("size"))) / settings.cell_ngrams
+        return F.ceil(F.greatest(F.count_if(chosen) / settings.cell_nodes, by_ngrams))
+
+    in_core, outer, inner = F.col("in_core"), F.col("outer_cells"), F.col("core_cells")
+    is_dense = F.bool_or(in_core) | (F.percentile_approx("crowd", 0.5) >= cells_for(~in_core))
+    areas = placed.groupBy("area").agg(
+        cells_for(~in_core).alias("outer_cells"),
+        cells_for(in_core).alias("core_cells"),
+        is_dense.alias("is_dense"),
     )
-    cells = F.ceil(
-        F.greatest(F.count("*") / settings.cell_nodes, F.sum("size") / settings.cell_ngrams)
+    draw = F.xxhash64("digest")
+    number = F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    cells = F.when(in_core, outer).otherwise(outer + inner)
+    return lookup(placed, areas, ["area"]).withColumns(
+        {"cell": F.xxhash64("area", number), "cells": cells}
     )
-    is_dense = F.percentile_approx("crowd", 0.5) >= cells
-    areas = placed.groupBy("area").agg(cells.alias("cells"), is_dense.alias("is_dense"))
-    number = F.pmod(F.xxhash64("digest"), F.col("cells"))
-    return lookup(placed, areas, ["area"]).withColumn("cell", F.xxhash64("area", number))
 
 
 def _seats(members: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
     """Each ``node`` with every ``other_cell`` that it has to meet.
 
-    It meets all cells of its ``home``, which is its area if that is dense and else its own cell.
+    It meets the ``cells`` of its ``home``: its area if that is dense, and else its own cell.
     Only the few buckets that span several homes are looked into, for cells elsewhere with a bucket
     mate of a size that the node could match. A group of near copies is thus not expanded per band.
     """
     numbers = F.sequence(F.lit(0).cast("bigint"), F.col("cells") - 1)
     all_cells = F.transform(numbers, lambda number: F.xxhash64("area", number))
     home_cells = F.when(F.col("is_dense"), all_cells).otherwise(F.array("cell"))
-    at_home = candidates.select("node", F.explode(home_cells).alias("other_cell"))
+    meeting = candidates.where("cells > 0")
+    at_home = meeting.select("node", F.explode(home_cells).alias("other_cell"))
 
     homes = candidates.selectExpr("node", "cell", "if(is_dense, area, cell) AS home")
     members = materialize(lookup(members, homes, ["node"]))
     spanning = members.groupBy("bucket").agg(F.expr("min(home) != max(home) AS spans"))
-    present = (
+    present = materialize(
         lookup(members, spanning.where("spans"), ["bucket"], "semi")
         .groupBy("bucket", F.col("cell").alias("other_cell"), F.col("home").alias("other_home"))
         .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
     )
-    size = F.col("size")
-    elsewhere = lookup(members, present, ["bucket"], "inner").where(
-        (F.col("home") != F.col("other_home"))
-        & (F.floor(size * threshold) <= F.col("largest"))
-        & (F.floor(F.col("smallest") * threshold) <= size)
+    # Homes are matched first, so that the nodes of a crowd are not held against its own cells.
+    visitors = present.select("bucket", F.col("other_home").alias("home")).distinct()
+    abroad = lookup(present, visitors, ["bucket"], "inner").where("home != other_home")
+    size, smallest, largest = F.col("size"), F.col("smallest"), F.col("largest")
+    elsewhere = lookup(members, abroad, ["bucket", "home"], "inner").where(
+        (F.floor(size * threshold) <= largest) & (F.floor(smallest * threshold) <= size)
     )
     return at_home.union(elsewhere.select("node", "other_cell").distinct())
 

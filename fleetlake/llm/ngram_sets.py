@@ -84,11 +84,8 @@ def tile_verifier(threshold: float) -> Callable[[pa.Table], pa.Table]:
     def verify(tile: pa.Table) -> pa.Table:
         if tile.num_rows < 2:
             return _TILE_LINKS.empty_table()
-        sets = [np.frombuffer(ngrams, np.uint64) for ngrams in tile["ngrams"].to_pylist()]
         nodes, cells, copies = (tile[name].to_numpy() for name in ("node", "cell", "copies"))
-        sizes = np.array([len(ngrams) for ngrams in sets])
-        common = _common_counts(sets, sizes)
-        is_link = common / (sizes[:, None] + sizes - common) >= threshold
+        is_link = _similarities(tile) >= threshold
         within_one_cell = tile["low_cell"][0] == tile["high_cell"][0]
         sides = nodes if within_one_cell else cells
         is_link &= sides[:, None] != sides
@@ -100,6 +97,26 @@ def tile_verifier(threshold: float) -> Callable[[pa.Table], pa.Table]:
     return verify
 
 
+def core_finder(threshold: float) -> Callable[[pa.Table], pa.Table]:
+    """A function that finds the nodes of a cell which links connect to its guest, the pivot."""
+
+    def find(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by([("is_guest", "descending")])
+        nodes, roots = cell["node"].to_numpy(), _local_components(_similarities(cell) >= threshold)
+        core = nodes[1:][roots[1:] == 0]
+        return pa.table({"node": core, "linked_to": np.full_like(core, nodes[0])})
+
+    return find
+
+
+def _similarities(rows: pa.Table) -> np.ndarray:
+    """The Jaccard similarity of the ``ngrams`` of each two different rows."""
+    sets = [np.frombuffer(ngrams, np.uint64) for ngrams in rows["ngrams"].to_pylist()]
+    sizes = np.array([len(ngrams) for ngrams in sets])
+    common = _common_counts(sets, sizes)
+    return common / (sizes[:, None] + sizes - common)
+
+
 def _common_counts(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     """How many elements each two different sets share: their incidence matrix times itself."""
     elements = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy()

@@ -5,6 +5,7 @@ import random
 import pyarrow as pa
 import pytest
 
+from fleetlake.llm import jaccard_join
 from fleetlake.llm.jaccard_join import JoinSettings, keep_one_per_class, similarity_classes
 from fleetlake.llm.ngram_sets import sketch_sets
 from tests.llm.corpus import ODD_TEXTS, documents, made_up_words, plain_words, prose, with_extras
@@ -63,6 +64,31 @@ def test_links_and_classes_equal_those_of_all_pairs(spark, crowded_spark, cell_n
     assert tuples(found) == classes_by_all_pairs(dict(enumerate(texts)))
 
 
+def test_the_rows_that_stay_lead_the_classes_of_all_pairs(crowded_spark):
+    texts = varied_texts()
+    kept = keep_one_per_class(documents(crowded_spark, texts), JoinSettings(cell_nodes=7))
+    leaders = {class_id for _, class_id, _ in classes_by_all_pairs(dict(enumerate(texts)))}
+    assert tuples(kept, "doc_id") == sorted(zip(leaders))
+
+
+def test_a_crowd_of_near_copies_is_thinned_without_meeting_itself(spark, monkeypatch):
+    words = [f"w{number}" for number in range(104)]
+    crowd = [" ".join([*words, f"end{number}"]) for number in range(600)]
+    # The first outsider is linked to text 599 alone, with 101 of 126 n-grams; the second to none.
+    outsiders = [" ".join([crowd[-1], *made_up_words(size, size)]) for size in (25, 26)]
+    seats, seats_taken = jaccard_join._seats, []
+
+    def counted_seats(*arguments):
+        found = seats(*arguments)
+        seats_taken.append(found.count())
+        return found
+
+    monkeypatch.setattr(jaccard_join, "_seats", counted_seats)
+    kept = keep_one_per_class(documents(spark, crowd + outsiders), JoinSettings(cell_nodes=10))
+    assert tuples(kept, "doc_id") == [(0,), (601,)]
+    assert sum(seats_taken) < 2 * len(crowd)
+
+
 def test_one_row_of_each_class_stays_even_if_ids_repeat_or_are_missing(spark):
     first, second, third = (prose(100, seed) for seed in range(3))
     rows = [(5, first), (3, first + " more"), (None, first)]
