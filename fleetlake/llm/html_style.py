@@ -2,8 +2,11 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
-from fleetlake.llm.html_tree import BLOCKS, TABLE_PARTS, Element
+from fleetlake.llm.html_selectors import Selector, marks_of, parse_selector
+from fleetlake.llm.html_tree import BLOCKS, LISTS, TABLE_PARTS, Element
 
 # What a browser with scripting does not paint, or shows only if it cannot play the element.
 _UNRENDERED = frozenset(
@@ -17,68 +20,131 @@ _DEFAULTS = {
     **dict.fromkeys(
         ("listing", "pre", "textarea", "xmp"), {"display": "block", "white-space": "pre"}
     ),
+    **dict.fromkeys(LISTS, {"display": "block", "list-style": "disc"}),
+    "ol": {"display": "block", "list-style": "decimal"},
+}
+# The values of a list's ``type`` attribute, and the counter styles that they stand for.
+_LIST_TYPES = {
+    "1": "decimal",
+    "a": "lower-alpha",
+    "A": "upper-alpha",
+    "i": "lower-roman",
+    "I": "upper-roman",
 }
 
 _COMMENT = re.compile(r"/\*.*?(?:\*/|$)", re.DOTALL)
 _DECLARATION = re.compile(
-    r"(?:^|;)\s*(display|visibility|white-space|opacity)\s*:\s*([\w.-]+)[^;!]*(!\s*important)?"
+    r"(?:^|;)\s*(display|visibility|white-space|opacity|text-align|list-style)(?:-type)?"
+    r"\s*:\s*([\w.-]+)[^;!]*(!\s*important)?"
 )
-_SIMPLE_SELECTOR = re.compile(r"(?:[a-zA-Z][\w-]*)?(?:[.#][\w-]+)?")
 _OTHER_MEDIA = re.compile(r"print|speech|\(", re.IGNORECASE)
-_INLINE_SPECIFICITY = 1000
+_INLINE_SPECIFICITY = 1 << 30
 
 Declaration = tuple[bool, int, int, str, str]
 """Importance, specificity and position, by which declarations rank, then property and value."""
 
 
+@dataclass(eq=False)
+class _Step:
+    """The end of a selector, or of its beginning: rules that start alike share their steps."""
+
+    declarations: dict[tuple[bool, str], Declaration] = field(default_factory=dict)
+    onward: dict[str, "_Steps"] = field(default_factory=dict)
+    """By combinator, the steps that may follow."""
+
+
+class _Steps:
+    """Compound selectors, each filed under one of its marks so that few are tried in vain."""
+
+    def __init__(self) -> None:
+        self.by_mark: dict[str, dict[frozenset[str], _Step]] = defaultdict(dict)
+
+    def add(self, selector: Selector) -> _Step:
+        step = _Step(onward={" ": self})
+        for combinator, marks in selector.compounds:
+            steps = step.onward.setdefault(combinator, _Steps())
+            step = steps.by_mark[min(marks)].setdefault(marks, _Step())
+        return step
+
+    def matching(self, marks: set[str]) -> Iterator[_Step]:
+        for mark in marks:
+            if mark in self.by_mark:
+                yield from (step for wanted, step in self.by_mark[mark].items() if wanted <= marks)
+
+
+@dataclass(frozen=True)
 class Styles:
-    """The cascade of browser defaults, embedded style sheets and ``style`` attributes.
+    """The cascade of browser defaults, embedded sheets and ``style`` attributes within an element.
 
-    Of the sheets, the rules for ``tag``, ``.class``, ``#id``, ``tag.class`` and ``tag#id`` count.
-    Other selectors and rules inside at-rules are ignored, which errs towards keeping text.
+    Selectors are matched from the root down: an element passes on the rest of those that it has
+    begun, so no ancestor is looked at twice. Selectors that ``parse_selector`` does not know and
+    rules inside at-rules are ignored.
     """
 
-    def __init__(self, sheets: list[Element]):
-        self._rules: dict[str, dict[tuple, Declaration]] = defaultdict(dict)
-        css = "\n".join(
-            text
-            for sheet in sheets
-            if not _OTHER_MEDIA.search(sheet.attributes.get("media", ""))
-            for text in sheet.children
-            if isinstance(text, str)
-        )
-        parts = re.split(r"([{}])", _COMMENT.sub("", css))
-        depth = 0
-        for place in range(1, len(parts), 2):
-            depth = depth + 1 if parts[place] == "{" else max(0, depth - 1)
-            if depth == 1 and parts[place] == "{":
-                self._add_rule(parts[place - 1].rpartition(";")[2], parts[place + 1], place)
-
-    def of(self, element: Element) -> dict[str, str]:
-        """The element's own properties, without what it inherits."""
-        tag, attributes = element.tag, element.attributes
-        if tag in _UNRENDERED:
-            return {"display": "none"}
-        style = _DEFAULTS.get(tag, {})
-        if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
-            style = {**style, "display": "none"}
-        if not self._rules and "style" not in attributes:
-            return style
-        names = ["", f"#{attributes.get('id', '')}"]
-        names += [f".{name}" for name in attributes.get("class", "").split()]
-        declarations = _declarations(attributes.get("style", ""), _INLINE_SPECIFICITY, 0)
-        for selector in (prefix + name for name in names for prefix in ("", tag)):
-            declarations += self._rules.get(selector, {}).values()
-        return {**style, **{name: value for *_, name, value in sorted(declarations)}}
-
-    def _add_rule(self, selectors: str, body: str, position: int) -> None:
-        declared = _declarations(body, 0, position)
-        for selector in map(str.strip, selectors.split(",") if declared else ()):
-            if selector and _SIMPLE_SELECTOR.fullmatch(selector):
-                weight = 100 * ("#" in selector) + 10 * ("." in selector) + selector[0].isalpha()
-                rule = self._rules[re.sub(r"^[\w-]+", lambda tag: tag[0].lower(), selector)]
+    for_descendants: frozenset[_Steps]
+    for_children: frozenset[_Steps] = frozenset()
+
+    @classmethod
+    def from_sheets(cls, sheets: list[Element]) -> "Styles":
+        root = _Steps()
+        for position, (selectors, body) in enumerate(_rules(sheets)):
+            declared = _declarations(body, 0, position)
+            parsed = map(parse_selector, selectors.split(",") if declared else ())
+            for selector in filter(None, parsed):
+                rule = root.add(selector).declarations
                 for important, _, _, name, value in declared:
-                    rule[important, name] = important, weight, position, name, value
+                    rule[important, name] = important, selector.specificity, position, name, value
+        return cls(frozenset([root] if root.by_mark else []))
+
+    def of(self, element: Element) -> tuple[dict[str, str], "Styles"]:
+        """A child's own properties, without what it inherits, and the styles within it."""
+        if element.tag in _UNRENDERED:
+            return {"display": "none"}, self
+        style = _browser_style(element)
+        if not self.for_descendants and "style" not in element.attributes:
+            return style, self
+        marks, waiting = marks_of(element), self.for_descendants | self.for_children
+        matched = [step for steps in waiting for step in steps.matching(marks)]
+        declarations = _declarations(element.attributes.get("style", ""), _INLINE_SPECIFICITY, 0)
+        declarations += (each for step in matched for each in step.declarations.values())
+        deeper, direct = (
+            frozenset(step.onward[combinator] for step in matched if combinator in step.onward)
+            for combinator in " >"
+        )
+        style = {**style, **{name: value for *_, name, value in sorted(declarations)}}
+        return style, Styles(self.for_descendants | deeper, direct)
+
+
+def _browser_style(element: Element) -> dict[str, str]:
+    """What the tag and its attributes ask for; any rule of the page overrides it."""
+    tag, attributes = element.tag, element.attributes
+    style = _DEFAULTS.get(tag, {})
+    if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
+        style = {**style, "display": "none"}
+    if "align" in attributes and tag in TABLE_PARTS:
+        style = {**style, "text-align": attributes["align"].lower()}
+    if tag in ("ol", "li") and attributes.get("type") in _LIST_TYPES:
+        style = {**style, "list-style": _LIST_TYPES[attributes["type"]]}
+    return style
+
+
+def _rules(sheets: list[Element]) -> Iterator[tuple[str, str]]:
+    """The selectors and the body of every top-level rule that applies to a screen."""
+    css = "\n".join(
+        text
+        for sheet in sheets
+        if not _OTHER_MEDIA.search(sheet.attributes.get("media", ""))
+        for text in sheet.children
+        if isinstance(text, str)
+    )
+    parts = re.split(r"([{}])", _COMMENT.sub("", css))
+    depth = 0
+    for place in range(1, len(parts), 2):
+        depth = depth + 1 if parts[place] == "{" else max(0, depth - 1)
+        if depth == 1 and parts[place] == "{":
+            # The commas among the arguments of a pseudo-class do not separate selectors.
+            selectors = re.sub(r"\([^()]*\)", "()", parts[place - 1].rpartition(";")[2])
+            yield selectors, parts[place + 1]
 
 
 def _declarations(body: str, specificity: int, position: int) -> list[Declaration]:

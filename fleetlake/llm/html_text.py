@@ -25,6 +25,12 @@ _PRESERVING = {"pre", "pre-wrap", "break-spaces"}
 _SPACES = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
 _COLUMN_GAP = 2
 _INDENT = "    "
+_SHARE_OF_ROOM_BEFORE = {"center": 0.5, "end": 1, "right": 1}
+# The types of ``input`` that do not show their value as text.
+_TEXTLESS_INPUTS = frozenset("checkbox color file hidden image password radio range".split())
+# The Roman numerals, and the subtractive pairs among them, from the largest down.
+_ROMAN_SIGNS = "m cm d cd c xc l xl x ix v iv i".split()
+_ROMAN_VALUES = 1000, 900, 500, 400, 100, 90, 50, 40, 10, 9, 5, 4, 1
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -33,7 +39,8 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     Scripts, styles, comments, closed ``details`` and whatever is hidden by an attribute or a style
     are left out; menus and footers are visible and stay. White space collapses except in
     preformatted text. Blocks begin a line, and paragraphs, headings, lists and tables are set off
-    by a blank line. List items get a bullet or number, and table cells are padded into columns.
+    by a blank line. List items get the bullet, number or letter of their list style, and table
+    cells are padded into columns, to the left, right or centre. Form fields show their values.
 
     Null or empty markup gives an empty text, and broken markup is repaired, never refused. Every
     row is rendered whole and on its own, repeated ones too, and nothing is shuffled.
@@ -47,7 +54,7 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def render_page(html: str) -> str:
     page = parse_page(html)
-    return "\n".join(_lines_of(page.body, _Context(Styles(page.style_sheets))))
+    return "\n".join(_lines_of(page.body, _Context(Styles.from_sheets(page.style_sheets))))
 
 
 class _Context(NamedTuple):
@@ -56,13 +63,26 @@ class _Context(NamedTuple):
     styles: Styles
     is_visible: bool = True
     white_space: str = "normal"
+    text_align: str = "left"
+    list_style: str = "disc"
     in_list: bool = False
 
+    def within(self, style: dict[str, str], styles: Styles) -> "_Context":
+        """What an element with these properties of its own passes on."""
+        changes = {} if styles is self.styles else {"styles": styles}
+        for name, value in style.items():
+            if name == "visibility" and value != "inherit":
+                changes["is_visible"] = value not in ("hidden", "collapse")
+            elif name in ("white-space", "text-align", "list-style") and value != "inherit":
+                changes[name.replace("-", "_")] = value
+        return self._replace(**changes) if changes else self
+
 
 class _Cell(NamedTuple):
     column: int
     span: int
     lines: list[str]
+    text_align: str
 
 
 class _Flow:
@@ -118,13 +138,9 @@ def _shown_children(parent: Element, context: _Context) -> Iterator[tuple]:
         if isinstance(child, str):
             yield child, "inline", context
             continue
-        style, inner = context.styles.of(child), context
-        if "visibility" in style and style["visibility"] != "inherit":
-            inner = inner._replace(is_visible=style["visibility"] not in ("hidden", "collapse"))
-        if "white-space" in style and style["white-space"] != "inherit":
-            inner = inner._replace(white_space=style["white-space"])
+        style, styles = context.styles.of(child)
         if style.get("display") != "none" and style.get("opacity") not in ("0", "0.0"):
-            yield child, style.get("display", "inline"), inner
+            yield child, style.get("display", "inline"), context.within(style, styles)
 
 
 def _lines_of(element: Element, context: _Context) -> list[str]:
@@ -134,13 +150,16 @@ def _lines_of(element: Element, context: _Context) -> list[str]:
 
 
 def _set_children(parent: Element, flow: _Flow, context: _Context) -> None:
-    children = list(_shown_children(parent, context))
-    markers = _markers(parent, [child for child, _, _ in children])
+    _set_shown(parent, list(_shown_children(parent, context)), flow)
+
+
+def _set_shown(parent: Element, children: list[tuple], flow: _Flow) -> None:
+    numbers = _item_numbers(parent, [child for child, _, _ in children])
     for child, display, inner in children:
         if isinstance(child, str):
-            flow.write(child if context.is_visible else " ", context.white_space)
+            flow.write(child if inner.is_visible else " ", inner.white_space)
             continue
-        is_spaced = child.tag in _SPACED and not (child.tag in LISTS and context.in_list)
+        is_spaced = child.tag in _SPACED and not (child.tag in LISTS and inner.in_list)
         margin = 0 if display not in _BLOCK_DISPLAYS else _PARAGRAPH if is_spaced else _LINE
         flow.separate(margin)
         if child.tag == "br":
@@ -148,7 +167,12 @@ def _set_children(parent: Element, flow: _Flow, context: _Context) -> None:
         elif child.tag == "table":
             _set_table(child, flow, inner)
         elif child.tag == "li" and margin:
-            flow.write_block(_lines_of(child, inner._replace(in_list=True)), next(markers))
+            marker = _marker(next(numbers), inner.list_style)
+            flow.write_block(_lines_of(child, inner._replace(in_list=True)), marker)
+        elif child.tag == "input":
+            has_text = child.attributes.get("type", "").lower() not in _TEXTLESS_INPUTS
+            if has_text and inner.is_visible:
+                flow.write(f" {child.attributes.get('value', '')} ", "normal")
         elif child.tag in ("blockquote", "dd") and margin:
             flow.write_block(_lines_of(child, inner), _INDENT)
         else:
@@ -158,17 +182,36 @@ def _set_children(parent: Element, flow: _Flow, context: _Context) -> None:
         flow.separate(margin)
 
 
-def _markers(parent: Element, children: list[Element | str]) -> Iterator[str]:
-    """The bullets or numbers of the list items among the children."""
+def _item_numbers(parent: Element, children: list[Element | str]) -> Iterator[int]:
+    """The numbers of the list items among the children."""
     items = [child for child in children if getattr(child, "tag", "") == "li"]
     step = -1 if "reversed" in parent.attributes else 1
     number = _number(parent, "start", len(items) if step < 0 else 1)
     for item in items:
         number = _number(item, "value", number)
-        yield f"{number}. " if parent.tag == "ol" else "* "
+        yield number
         number += step
 
 
+def _marker(number: int, list_style: str) -> str:
+    """A number that letters or Roman numerals cannot express is written in digits."""
+    case, _, system = list_style.partition("-")
+    if case not in ("decimal", "lower", "upper"):
+        return "" if list_style == "none" else "* "
+    label = ""
+    if system in ("alpha", "latin") and number > 0:
+        while number:
+            number, letter = divmod(number - 1, 26)
+            label = chr(ord("a") + letter) + label
+    elif system == "roman" and 0 < number < 4000:
+        for sign, value in zip(_ROMAN_SIGNS, _ROMAN_VALUES):
+            times, number = divmod(number, value)
+            label += sign * times
+    else:
+        label = str(number)
+    return f"{label.upper() if case == 'upper' else label}. "
+
+
 def _number(element: Element, attribute: str, default: int) -> int:
     digits = re.match(r"\s*([-+]?[0-9]{1,9})", element.attributes.get(attribute, ""))
     return int(digits[1]) if digits else default
@@ -177,10 +220,10 @@ def _number(element: Element, attribute: str, default: int) -> int:
 def _set_table(table: Element, flow: _Flow, context: _Context) -> None:
     """The caption and anything that strayed between the cells stand above the grid."""
     sections = {"thead": [], "tbody": [], "tfoot": []}
-    strays = Element("div")
+    strays = []
 
     def collect(parent: Element, section: str, inherited: _Context) -> None:
-        for child, _, inner in _shown_children(parent, inherited):
+        for child, display, inner in _shown_children(parent, inherited):
             tag = getattr(child, "tag", "")
             if tag in ROW_GROUPS:
                 collect(child, tag, inner)
@@ -188,28 +231,28 @@ def _set_table(table: Element, flow: _Flow, context: _Context) -> None:
                 sections[section].append([])
                 collect(child, section, inner)
             elif tag in CELLS and parent.tag == "tr":
-                sections[section][-1].append((child, _lines_of(child, inner)))
-            elif inherited.is_visible:
-                strays.children.append(child)
+                sections[section][-1].append((child, _lines_of(child, inner), inner.text_align))
+            else:
+                strays.append((child, display, inner))
 
     collect(table, "tbody", context)
-    _set_children(strays, flow, context)
+    _set_shown(table, strays, flow)
     flow.write_block(_align(_place([row for rows in sections.values() for row in rows])))
 
 
-def _place(rows: list[list[tuple[Element, list[str]]]]) -> list[list[_Cell]]:
+def _place(rows: list[list[tuple[Element, list[str], str]]]) -> list[list[_Cell]]:
     """Give each cell the first column that no cell from the left or from above spans."""
     grid, taken_until = [], {}
     for number, row in enumerate(rows):
         cells, column = [], 0
-        for element, lines in row:
+        for element, lines, text_align in row:
             while taken_until.get(column, 0) > number:
                 column += 1
             span = max(1, min(_number(element, "colspan", 1), MAX_TABLE_WIDTH - column))
             height = _number(element, "rowspan", 1) or len(rows)
             if height > 1:
                 taken_until.update(dict.fromkeys(range(column, column + span), number + height))
-            cells.append(_Cell(column, span, lines))
+            cells.append(_Cell(column, span, lines, text_align))
             column += span
         grid.append(cells)
     return grid
@@ -218,7 +261,7 @@ def _place(rows: list[list[tuple[Element, list[str]]]]) -> list[list[_Cell]]:
 def _align(grid: list[list[_Cell]]) -> list[str]:
     cells = sorted((cell for row in grid for cell in row if cell.lines), key=lambda cell: cell.span)
     widths = [0] * max((cell.column + cell.span for cell in cells), default=0)
-    for column, span, lines in cells:
+    for column, span, lines, _ in cells:
         needed = min(max(map(_width, lines)), MAX_COLUMN_WIDTH) + _COLUMN_GAP
         widths[column + span - 1] += max(0, needed - sum(widths[column : column + span]))
     starts = [min(start, MAX_TABLE_WIDTH) for start in accumulate(widths, initial=0)]
@@ -227,9 +270,11 @@ def _align(grid: list[list[_Cell]]) -> list[str]:
     for row in grid:
         parts = [[] for _ in range(max((len(cell.lines) for cell in row), default=0))]
         used = [0] * len(parts)
-        for column, _, lines in row:
+        for column, span, lines, text_align in row:
             for number, line in enumerate(lines):
-                padding = max(starts[column] - used[number], _COLUMN_GAP if used[number] else 0)
+                room = max(0, starts[column + span] - starts[column] - _COLUMN_GAP - _width(line))
+                start = starts[column] + int(room * _SHARE_OF_ROOM_BEFORE.get(text_align, 0))
+                padding = max(start - used[number], _COLUMN_GAP if used[number] else 0)
                 parts[number].append(" " * padding + line)
                 used[number] += padding + _width(line)
         aligned += map("".join, parts)

@@ -23,6 +23,12 @@ LAYOUTS = {
     "<table><td rowspan=2>a<td>b<td>c<tr><td colspan=2>wide<td>e</table>": "a  b  c\n   wide  e",
     "<table><caption>T</caption>x<tfoot><td>f<tbody><td>b<thead><td>h</table>": "T\nx\nh\nb\nf",
     "<table><td>a<td><table><td>b<td>c<tr><td>d</table><td>e</table>": "a  b  c  e\n   d",
+    "<table><td>a<td align=right>5<tr align=RIGHT><td>bbb<td>120</table>": "a      5\nbbb  120",
+    "<style>th {text-align: center}</style><table><th>a<tr><td>bbbbb</table>": "  a\nbbbbb",
+    "<ol type=a start=26><li>x<li>y<li type=I value=1994>z</ol>": "z. x\naa. y\nMCMXCIV. z",
+    "<ol type=i start=0><li>x<li>y<ul><li>z</ul></ol>": "0. x\ni. y\n   * z",
+    "<ul style='list-style: none'><li>a<li style='list-style-type: upper-latin'>b": "a\nB. b",
+    "a<input value=b><input type=HIDDEN value=c><input type=submit value=d>": "a b d",
 }
 
 HIDING = {
@@ -38,6 +44,14 @@ HIDING = {
     "<style>p {display: none !important}</style><p style='display: block'>a": "",
     "<table><tr hidden><td>a<tr><td hidden>b<td>c</table>": "c",
     "<svg><title/><desc>a</desc><text>b</text></svg><span aria-hidden=true>c</span>": "bc",
+    "<style>nav p {display: none}</style><nav>a<div><p>b</div></nav><div><p>c": "a\n\nc",
+    "<style>.x > b {display: none}</style><p class=x><b>a</b><i><b>c</b></i>": "c",
+    "<style>p > * > b {display: none}</style><p><b>a</b><i><b>c</b></i>": "a",
+    "<style>I.x.y {display: none}</style><i class=x>a</i><i class='y x'>b</i>": "a",
+    "<style>[data-x='a b'], [y] {opacity: 0}</style><i data-x='a b'>a</i><i y>b</i><i>c": "c",
+    "<style>p .x {display: inline} .x {display: none}</style><i class=x>a</i><p><i class=x>b": "b",
+    "<style>p:hover, b + p, :is(a, p, b), > p, p > {display: none}</style><p>a": "a",
+    "<style>tr > td .x {display: none}</style><table><td>a<b class=x>b</b></table>": "a",
 }
 
 
@@ -68,6 +82,11 @@ def test_pathological_pages_are_rendered_whole(unit):
     assert text.count("word") == 3000 and len(text) < 3000 * 400
 
 
+def test_long_selectors_on_deep_pages_are_matched_without_backtracking():
+    sheet = f"<style>{'div ' * 60} p, i {'div ' * 60} b {{display: none}}</style>"
+    assert render_page(sheet + "<div>" * 100 + "<b>a</b><p>c</p>" * 500) == "a" * 500
+
+
 def test_every_row_is_rendered(spark):
     long_page = "<p>" + "long " * 400_000
     pages = frame(spark, "html string", [(None,), ("",), ("<p>a",), ("<p>a",), (long_page,)])
