@@ -9,12 +9,14 @@
 4. A task compares the full sets within a tile and returns one row per node, not one per pair.
 5. The links' connected components are the classes.
 
-No bucket is capped. Counting the links among m different texts that all resemble each other takes
-m squared comparisons, which are matrix products spread over many tasks. Keeping one text per class
-needs no counts, and so it first finds the *core* of such a crowd: the nodes that their own cell
-connects to one central text. These are in one class already and never meet each other again.
+No bucket is capped. So that a crowd of near copies does not cost the square of its size, each of
+its cells is first held against one central text, the *pivot*. This gives the crowd's *core*, whose
+nodes never meet each other again. Where links are counted, the core is the nodes within half the
+allowed distance of the pivot: the Jaccard distance is a metric, so each two of them are linked.
+Where only the classes are wanted, it is all nodes that their cell connects to the pivot.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.frames import content_hash, key_table
-from fleetlake.llm.ngram_sets import core_finder, encode_sets, sketch_sets, tile_verifier
+from fleetlake.llm.ngram_sets import (
+    clique_finder,
+    component_finder,
+    encode_sets,
+    sketch_sets,
+    tile_verifier,
+)
 from fleetlake.llm.texts import map_texts
 from fleetlake.operators.best_rows import best_rows
 from fleetlake.operators.graphs import connected_components
@@ -132,17 +140,20 @@ def _verified_links(
     placed = materialize(_assign_areas(members, nodes))
     candidates = materialize(_assign_cells(placed.withColumn("in_core", F.lit(False)), settings))
     crowded = candidates.where("is_dense AND cells > 1")
-    if count_links or crowded.isEmpty():
+    if crowded.isEmpty():
         return _tile_links(docs, members, candidates, settings)
 
-    cores = materialize(_cores(docs, crowded, settings))
+    finder = clique_finder if count_links else component_finder
+    cores = materialize(_cores(docs, crowded, finder(settings.threshold), settings))
     marked = lookup(placed, cores, ["node"]).withColumn("in_core", F.col("linked_to").isNotNull())
     others = _tile_links(docs, members, materialize(_assign_cells(marked, settings)), settings)
-    return others.unionByName(cores.withColumn("n_links", F.lit(1)))
+    return others.unionByName(_core_links(cores, nodes))
 
 
-def _cores(docs: DataFrame, crowded: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each ``node`` that links within its cell connect to its area's pivot, as ``linked_to``.
+def _cores(
+    docs: DataFrame, crowded: DataFrame, find_core: Callable, settings: JoinSettings
+) -> DataFrame:
+    """Each ``node`` in the core of a crowded area, with that area's pivot as ``linked_to``.
 
     The pivot is the node with the most bucket mates, and it is a guest in every cell of the area.
     """
@@ -151,7 +162,16 @@ def _cores(docs: DataFrame, crowded: DataFrame, settings: JoinSettings) -> DataF
     guests = visited.selectExpr("cell", "pivot.node", "pivot.digest", "true AS is_guest")
     seated = crowded.selectExpr("cell", "node", "digest", "false AS is_guest").union(guests)
     cells = lookup(seated, _full_sets(docs, crowded, settings), ["digest"], "inner").groupBy("cell")
-    return cells.applyInArrow(core_finder(settings.threshold), "node bigint, linked_to bigint")
+    return cells.applyInArrow(find_core, "node bigint, linked_to bigint")
+
+
+def _core_links(cores: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Count every node of a core as linked to the rows of all its other nodes."""
+    weighed = cores.join(nodes.select("node", "copies"), "node")
+    totals = weighed.groupBy("linked_to").agg(F.sum("copies").alias("core_rows"))
+    return lookup(weighed, totals, ["linked_to"]).selectExpr(
+        "node", "core_rows - copies AS n_links", "linked_to"
+    )
 
 
 def _tile_links(

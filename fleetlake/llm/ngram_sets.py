@@ -97,13 +97,23 @@ def tile_verifier(threshold: float) -> Callable[[pa.Table], pa.Table]:
     return verify
 
 
-def core_finder(threshold: float) -> Callable[[pa.Table], pa.Table]:
-    """A function that finds the nodes of a cell which links connect to its guest, the pivot."""
+def clique_finder(threshold: float) -> Callable[[pa.Table], pa.Table]:
+    """A function that finds the nodes of a cell so near to the pivot that each two are linked."""
+    return _core_finder(lambda similarities: similarities[0] >= (1 + threshold) / 2)
+
+
+def component_finder(threshold: float) -> Callable[[pa.Table], pa.Table]:
+    """A function that finds the nodes of a cell which links connect to the pivot."""
+    return _core_finder(lambda similarities: _local_components(similarities >= threshold) == 0)
+
+
+def _core_finder(in_core: Callable[[np.ndarray], np.ndarray]) -> Callable[[pa.Table], pa.Table]:
+    """``in_core`` gets the similarities within a cell, whose guest, the pivot, comes first."""
 
     def find(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by([("is_guest", "descending")])
-        nodes, roots = cell["node"].to_numpy(), _local_components(_similarities(cell) >= threshold)
-        core = nodes[1:][roots[1:] == 0]
+        nodes = cell["node"].to_numpy()
+        core = nodes[1:][in_core(_similarities(cell))[1:]]
         return pa.table({"node": core, "linked_to": np.full_like(core, nodes[0])})
 
     return find

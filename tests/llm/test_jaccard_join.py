@@ -71,19 +71,46 @@ def test_the_rows_that_stay_lead_the_classes_of_all_pairs(crowded_spark):
     assert tuples(kept, "doc_id") == sorted(zip(leaders))
 
 
-def test_a_crowd_of_near_copies_is_thinned_without_meeting_itself(spark, monkeypatch):
+def crowd_and_outsiders() -> tuple[list[str], list[str]]:
     words = [f"w{number}" for number in range(104)]
     crowd = [" ".join([*words, f"end{number}"]) for number in range(600)]
     # The first outsider is linked to text 599 alone, with 101 of 126 n-grams; the second to none.
-    outsiders = [" ".join([crowd[-1], *made_up_words(size, size)]) for size in (25, 26)]
-    seats, seats_taken = jaccard_join._seats, []
+    return crowd, [" ".join([crowd[-1], *made_up_words(size, size)]) for size in (25, 26)]
+
+
+@pytest.fixture
+def seats_taken(monkeypatch) -> list[int]:
+    """How many rows each join of the test sends to its tiles."""
+    seats, counts = jaccard_join._seats, []
 
     def counted_seats(*arguments):
         found = seats(*arguments)
-        seats_taken.append(found.count())
+        counts.append(found.count())
         return found
 
     monkeypatch.setattr(jaccard_join, "_seats", counted_seats)
+    return counts
+
+
+def test_the_links_of_a_crowd_are_counted_without_it_meeting_itself(spark, seats_taken):
+    crowd, outsiders = crowd_and_outsiders()
+    texts = crowd + outsiders + crowd[:3] * 2
+    found = similarity_classes(documents(spark, texts), JoinSettings(cell_nodes=10))
+    assert tuples(found) == classes_by_all_pairs(dict(enumerate(texts)))
+    assert sum(seats_taken) < 2 * len(crowd)
+
+
+def test_texts_near_a_common_original_are_not_taken_to_be_near_each_other(spark):
+    words = [f"w{number}" for number in range(150)]
+    texts = [edited(words, seed % 4, seed) for seed in range(160)]
+    expected = classes_by_all_pairs(dict(enumerate(texts)))
+    assert expected[0] == (0, 0, 159) and min(links for _, _, links in expected) < 80
+    found = similarity_classes(documents(spark, texts), JoinSettings(cell_nodes=9))
+    assert tuples(found) == expected
+
+
+def test_a_crowd_of_near_copies_is_thinned_without_meeting_itself(spark, seats_taken):
+    crowd, outsiders = crowd_and_outsiders()
     kept = keep_one_per_class(documents(spark, crowd + outsiders), JoinSettings(cell_nodes=10))
     assert tuples(kept, "doc_id") == [(0,), (601,)]
     assert sum(seats_taken) < 2 * len(crowd)
