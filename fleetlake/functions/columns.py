@@ -12,6 +12,19 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark parses it back, whatever dots, spaces or backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def unused_name(wanted: str, taken: Sequence[str]) -> str:
+    """A name for a working column that none of the given ones equals, in any case."""
+    lowered = {name.lower() for name in taken}
+    while wanted.lower() in lowered:
+        wanted += "_"
+    return wanted
+
+
 def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
     """Turn ``{name: expression}`` into a select list."""
     return [as_column(value).alias(name) for name, value in columns.items()]
@@ -24,7 +37,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def fingerprint(names: Sequence[str]) -> Column:
     """A 64-bit hash of the columns that, unlike plain ``xxhash64``, tells which ones are null."""
-    arguments = ", ".join(f"`{name}`, isnull(`{name}`)" for name in names)
+    arguments = ", ".join(f"{name}, isnull({name})" for name in map(quoted, names))
     return F.expr(f"xxhash64({arguments or 0})")
 
 

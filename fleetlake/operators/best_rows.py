@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.columns import ColumnOrName, fingerprint
+from fleetlake.functions.columns import ColumnOrName, fingerprint, unused_name
 
 
 def best_rows(
@@ -20,11 +20,12 @@ def best_rows(
     texts. Other keys do not, so that later steps on those keys can reuse the partitioning.
     """
     types = dict(rows.dtypes)
-    leading = ["_key_hash"] if any(types[key] == "string" for key in keys) else []
+    key_hash, rank = (unused_name(name, rows.columns) for name in ("_key_hash", "_rank"))
+    leading = [key_hash] if any(types[key] == "string" for key in keys) else []
     group = Window.partitionBy(*leading, *keys).orderBy(*order)
     return (
-        rows.withColumn("_key_hash", fingerprint(keys))
-        .withColumn("_rank", F.row_number().over(group))
-        .where(F.col("_rank") <= keep)
-        .drop("_key_hash", "_rank")
+        rows.withColumn(key_hash, fingerprint(keys))
+        .withColumn(rank, F.row_number().over(group))
+        .where(F.col(rank) <= keep)
+        .drop(key_hash, rank)
     )

@@ -58,9 +58,14 @@ class OrderedGroups:
     """Whether a row's group has several slices; none if no group has."""
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], then_by: Sequence[str] = ()
+    ) -> "OrderedGroups":
         """Group by ``keys`` (null equals null) and order ascending by ``order``, nulls first.
 
+        Groups are cut at sampled values of ``order``, which become part of the plan. Wide columns
+        that only break ties therefore belong in ``then_by``, whose values stay on the executors.
+
         The rows are computed once, now; the sample, the digests and the windows each read just
         the columns they need from the written copy.
         """
@@ -70,7 +75,7 @@ class OrderedGroups:
         positions = stored.select(position.alias("position"))
         cuts = _choose_cuts(positions, measured["count"])
         if not cuts:
-            return cls(stored.withColumn("_slice", F.lit(0)), keys, order, None)
+            return cls(stored.withColumn("_slice", F.lit(0)), keys, [*order, *then_by], None)
 
         cut_groups = ", ".join({str(cut.group) for cut in cuts})
         is_cut = F.expr(f"_group IN ({cut_groups})")
@@ -78,7 +83,7 @@ class OrderedGroups:
         cut_points = F.from_json(cut_list, ArrayType(positions.schema["position"].dataType))
         slice_no = _count_not_above(F.sort_array(cut_points), len(cuts), position)
         sliced = stored.withColumn("_slice", F.when(is_cut, slice_no).otherwise(0))
-        return cls(sliced, keys, order, is_cut)
+        return cls(sliced, keys, [*order, *then_by], is_cut)
 
     @property
     def rows(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake.filesystem import join_path
+from fleetlake.functions.columns import quoted
 from fleetlake.functions.json_text import ANY_LENGTH
 from fleetlake.functions.text import joined_line
 from fleetlake.sinks.staging import Staging
@@ -63,7 +64,7 @@ class Published:
         """The whole table, with partition columns back in their places."""
         reader = self.spark.read.schema(self.schema).options(**self.file_format.options)
         rows = reader.load(self.location, self.file_format.name)
-        return rows.selectExpr(*[f"`{name}`" for name in self.schema.names])
+        return rows.selectExpr(*map(quoted, self.schema.names))
 
 
 def publish(
@@ -125,7 +126,7 @@ def _folders_of(values: DataFrame, column: str, among: list[str]) -> list[str]:
 
 def publish_plain_lines(rows: DataFrame, target: str) -> None:
     """Replace the target with unquoted, comma-joined lines; every file begins with the header."""
-    lines = rows.select(joined_line(*[f"`{name}`" for name in rows.columns]).alias("line"))
+    lines = rows.select(joined_line(*map(quoted, rows.columns)).alias("line"))
     # The first task always leaves a file, so it gets a row that stands for the header alone.
     header_only = rows.sparkSession.range(1, numPartitions=1).selectExpr("string(NULL) AS line")
     opens_file = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0

@@ -45,6 +45,22 @@ def test_best_rows_keeps_whole_rows_and_groups_null_keys(spark):
     assert tuples(best_rows(rows, ["key"], ["rank"], keep=2)) == [(None, 1), (None, 2), ("a", 9)]
 
 
+def test_best_rows_keeps_columns_that_are_named_like_its_own(spark):
+    schema = "key string, _RANK int, _rank_ int, _key_hash int"
+    rows = frame(spark, schema, [("a", 9, 8, 7), ("a", 6, 5, 4)])
+    assert tuples(best_rows(rows, ["key"], ["_RANK"])) == [("a", 6, 5, 4)]
+
+
+def test_tie_breakers_order_the_rows_but_stay_out_of_the_plan(crowded_spark, capsys):
+    in_order = [(number // 3, f"wide text {number:02}") for number in range(60)]
+    rows = frame(crowded_spark, "number int, text string", in_order[::-1])
+    groups = OrderedGroups.of(rows, [], ["number"], then_by=["text"])
+    groups.sliced.explain(extended=True)
+    assert groups.is_cut is not None and "wide text" not in capsys.readouterr().out
+    numbered = groups.scan(position=ordered.row_number()).rows
+    assert tuples(numbered) == [(*row, position) for position, row in enumerate(in_order, 1)]
+
+
 def test_lookup_matches_null_keys_only_on_request(either_spark):
     rows = frame(either_spark, "key string", [("a",), (None,)])
     table = frame(either_spark, "key string, value int", [("a", 1), (None, 2)])

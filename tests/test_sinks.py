@@ -23,6 +23,12 @@ from tests.records import files_under, frame, tuples
 SCHEMA = "value string, part int"
 
 
+def test_columns_of_any_name_are_read_back(spark, tmp_path):
+    rows = frame(spark, SCHEMA, [("a", 1)]).toDF("task.name", "back`tick")
+    stored = publish(rows, str(tmp_path / "table")).read()
+    assert (stored.columns, tuples(stored)) == (rows.columns, [("a", 1)])
+
+
 def test_a_table_may_be_replaced_by_rows_read_from_itself(spark, tmp_path):
     target = str(tmp_path / "table")
     first = publish(frame(spark, SCHEMA, [("a", 1), ("b", 2)]), target)
