@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.columns import fingerprint
+from fleetlake.functions.columns import quoted
 from fleetlake.plans.scratch import materialize_measured
 
 BROADCAST_KEY_BYTES = 64 << 20
@@ -17,8 +17,13 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 
 def content_hash(rows: DataFrame) -> Column:
-    """A hash of all columns but those with maps, which Spark does not hash."""
-    return fingerprint([name for name, kind in rows.dtypes if "map<" not in kind])
+    """A hash of all columns. Spark hashes neither maps nor variants, so these count as text."""
+    parts = []
+    for name, kind in rows.dtypes:
+        value = F.col(quoted(name))
+        is_hashable = "map<" not in kind and "variant" not in kind
+        parts += [value if is_hashable else value.cast("string"), value.isNull()]
+    return F.xxhash64(*parts)
 
 
 def key_table(keys: DataFrame, broadcast_bytes: int = BROADCAST_KEY_BYTES) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.columns import total
+from fleetlake.functions.columns import quoted, total
 from fleetlake.llm.bin_search import best_fit_decreasing, improve
 from fleetlake.llm.frames import content_hash
 from fleetlake.operators.joins import lookup
@@ -45,8 +45,15 @@ def pack_pieces(
         raise ValueError(f"rounds must be 1 to {_MAX_ROUNDS}")
     fits = F.col("length").between(1, capacity)
     unplaced = dict.fromkeys(_PLACEMENT, F.lit(None).cast("bigint"))
+    given = pieces.drop("sequence_id", "offset")
+    # Inside a struct, the caller's columns can have any names.
+    wrapped = given.select(
+        F.struct(*map(quoted, given.columns)).alias("piece"),
+        "length",
+        content_hash(given).alias("_content"),
+    )
     pending, counts = materialize_measured(
-        pieces.withColumns({"_content": content_hash(pieces), **unplaced}),
+        wrapped.withColumns(unplaced),
         pieces=F.count("*"),
         fitting=F.count_if(fits),
     )
@@ -70,12 +77,13 @@ def pack_pieces(
         pending = packed.where(is_underfull)
         if groups == 1 or counts["room"] < capacity:
             break
-    return reduce(DataFrame.unionByName, settled, pending).drop("_content", "_fill", "_group")
+    placed = reduce(DataFrame.unionByName, settled, pending)
+    return placed.select("piece.*", "sequence_id", "offset")
 
 
 def _deal_pieces(pieces: DataFrame, groups: int, group_pieces: int) -> DataFrame:
     """Deal by content, and spread out any group that a mass of identical rows has overfilled."""
-    dealt = pieces.drop("_splits").withColumn("_group", F.pmod("_content", groups))
+    dealt = pieces.withColumn("_group", F.pmod("_content", groups))
     overfull = (
         dealt.groupBy("_group")
         .agg(F.floor(F.count("*") / group_pieces).alias("_splits"))
