@@ -46,11 +46,15 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
 
     Slots follow the key, so rows with new, higher keys leave the old slots alone. Rows with equal
     keys, null included, share a shard and are ordered by a hash of their content; repeated rows
-    each get a slot. A large shard is numbered in ranges, by many tasks.
+    each get a slot. A large shard is numbered in ranges, by many tasks, even if all its rows are
+    the same.
     """
     dealt = rows.withColumns({"shard": shard_of(key, shards), "_content": content_hash(rows)})
-    numbered = OrderedGroups.of(dealt, ["shard"], [key, "_content"]).scan(slot=row_number()).rows
-    return numbered.withColumn("slot", F.col("slot") - 1).drop("_content")
+    # Identical rows are interchangeable, so any number will do to let a range end among them.
+    told_apart = dealt.withColumn("_row", F.monotonically_increasing_id())
+    in_order = OrderedGroups.of(told_apart, ["shard"], [key, "_content", "_row"])
+    numbered = in_order.scan(slot=row_number()).rows
+    return numbered.withColumn("slot", F.col("slot") - 1).drop("_content", "_row")
 
 
 def rows_to_move(rows: DataFrame, shards: int, grown_to: int, key: str = "doc_id") -> DataFrame:

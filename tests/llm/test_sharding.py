@@ -8,6 +8,7 @@ from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from fleetlake.llm.sharding import assign_shards, jump_hash, rows_to_move, shard_of, write_shards
+from fleetlake.operators.ordered import OrderedGroups
 from tests.llm.corpus import with_extras
 from tests.records import frame, tuples
 
@@ -51,6 +52,19 @@ def test_slots_are_gapless_in_key_order_and_files_keep_that_order(crowded_spark,
     assert stored == expected
 
 
+def test_a_mass_of_identical_rows_is_numbered_in_many_ranges(crowded_spark, monkeypatch):
+    scan, range_sizes = OrderedGroups.scan, []
+
+    def measured_scan(groups, **scans):
+        range_sizes.extend(size for _, size in tuples(groups.sliced.groupBy("_slice").count()))
+        return scan(groups, **scans)
+
+    monkeypatch.setattr(OrderedGroups, "scan", measured_scan)
+    rows = frame(crowded_spark, "doc_id bigint, text string", [(None, "copy")] * 600)
+    assert tuples(assign_shards(rows, 3), "slot") == list(zip(range(600)))
+    assert max(range_sizes) < 300
+
+
 def test_only_the_rows_of_new_shards_move(spark):
     rows = spark.range(500).toDF("doc_id")
     changed = rows.where(shard_of("doc_id", 4) != shard_of("doc_id", 6))
