@@ -30,6 +30,7 @@ _AUDIT = pa.schema(
     }
 )
 _AUDITS_PER_BATCH = 4096
+_CUT_POINT_CHARS = 64
 
 
 def format_conversations(
@@ -59,7 +60,7 @@ def format_conversations(
             renderings.append((text, spans, escaped))
         return pa.array(renderings, _RENDERING)
 
-    order = ["unnumbered", "turn", "role", "text"]
+    order = ["unnumbered", "turn", "role"]
     rows = turns.select(
         "conv_id",
         F.col("turn").isNull().alias("unnumbered"),
@@ -70,22 +71,28 @@ def format_conversations(
     parts = (
         _in_parts(rows, order, turns_per_part)
         .groupBy("conv_id", "part", "n_parts")
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
+        .agg(F.sort_array(F.collect_list(F.struct(*order, "text"))).alias("turns"))
     )
     rendering = F.arrow_udf(render, from_arrow_type(_RENDERING))("turns")
     return with_fields(parts, rendering).drop("turns")
 
 
 def _in_parts(rows: DataFrame, order: Sequence[str], turns_per_part: int) -> DataFrame:
-    """Add ``part`` and ``n_parts``. Only the long conversations need their turns numbered."""
+    """Add ``part`` and ``n_parts``, by ``order`` and then the whole text.
+
+    Only the long conversations need their turns numbered.
+    """
     n_parts = F.ceil(F.count("*") / turns_per_part).alias("n_parts")
     long_ones = key_table(rows.groupBy("conv_id").agg(n_parts).where("n_parts > 1"))
     whole = {"part": F.lit(0).cast("bigint"), "n_parts": F.lit(1).cast("bigint")}
     if long_ones.isEmpty():
         return rows.withColumns(whole)
     sized = lookup(rows, long_ones, ["conv_id"], match_nulls=True)
-    in_order = OrderedGroups.of(sized.where("n_parts > 1"), ["conv_id"], order)
-    cut = in_order.scan(part=row_number()).rows
+    # Texts sort as their openings do, so cut points need not hold whole texts.
+    opening = F.substring("text", 1, _CUT_POINT_CHARS)
+    to_cut = sized.where("n_parts > 1").withColumn("opening", opening)
+    in_order = OrderedGroups.of(to_cut, ["conv_id"], [*order, "opening"], then_by=["text"])
+    cut = in_order.scan(part=row_number()).rows.drop("opening")
     cut = cut.withColumn("part", F.expr(f"(part - 1) DIV {turns_per_part}"))
     return sized.where("n_parts IS NULL").withColumns(whole).unionByName(cut)
 

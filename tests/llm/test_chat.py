@@ -60,6 +60,7 @@ def test_the_audit_reads_back_the_source_however_it_is_cut(crowded_spark, turns_
         1: [(-1, None, None), (3, "assistant", "b"), (3, "assistant", "b"), (3, "user", "a")],
         2: [(0, "assistant", "😀<|endoftext|>"), (None, "assistant\nuser", "x" * 1_000_000)],
         3: [(at, ("user", "assistant")[at % 2], f"turn {at}") for at in range(41)],
+        4: [(0, "assistant", f"{opening * 70}{at}") for opening in "ab" for at in range(9)],
     }
     rows = [(conv_id, *turn) for conv_id, turns in in_order.items() for turn in reversed(turns)]
     source = with_extras(frame(crowded_spark, SCHEMA, rows), "part", "n_parts", "turns")
