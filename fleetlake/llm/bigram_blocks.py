@@ -26,10 +26,9 @@ class Block:
     """For each token, the place in ``bigrams`` of the one that ends with it."""
 
     @classmethod
-    def read(cls, stored: pa.RecordBatch | pa.Table, size: int, shards: int) -> "Block":
+    def read(cls, stored: pa.Table, tokens: np.ndarray, size: int, shards: int) -> "Block":
         lengths = stored["lengths"][0].values.to_numpy()
         in_target = stored["in_target"][0].values.to_numpy(zero_copy_only=False)
-        tokens = decompress(stored["tokens"][0].as_py())
         codes, bigrams = pd.factorize(np.roll(tokens, 1) * size + tokens)
         owners = mix(bigrams.view(np.uint64)) % np.uint64(shards)
         owners = owners.astype(np.min_scalar_type(shards))
@@ -74,18 +73,20 @@ def token_losses(
     bigram_totals: np.ndarray,
     uses: np.ndarray,
     followers: np.ndarray,
+    smoothed_uses: int,
     discount: float,
 ) -> np.ndarray:
-    """Each token's bits under one model: a discounted bigram, backed off to an add-one unigram."""
-    contexts = np.roll(block.tokens, 1)
+    """Each token's bits under one model: a discounted bigram, backed off to an add-one unigram.
+
+    ``uses`` and ``followers`` are those of each token's word. ``smoothed_uses`` is the uses of the
+    whole vocabulary, with one added for every word.
+    """
     together = bigram_totals[block.bigram_at] - own.bigram * is_counted
-    context_uses = uses[contexts] - own.context * is_counted
+    context_uses = np.roll(uses, 1) - own.context * is_counted
     only_here = (together == 0) & is_counted
     own_followers = np.bincount(own.context_group, only_here / own.bigram)[own.context_group]
-    unigram = (uses[block.tokens] - own.word * is_counted + 1) / (
-        uses.sum() - own.tokens * is_counted + len(uses)
-    )
-    spare = discount * (followers[contexts] - own_followers)
+    unigram = (uses - own.word * is_counted + 1) / (smoothed_uses - own.tokens * is_counted)
+    spare = discount * (np.roll(followers, 1) - own_followers)
     bigram = (np.maximum(together - discount, 0) + spare * unigram) / np.maximum(context_uses, 1)
     return -np.log2(np.where(context_uses > 0, bigram, unigram))
 

@@ -7,7 +7,9 @@ less that under the second, so the lower its score, the more it is like the targ
 The bigram counts grow with the corpus, so they are neither pruned nor broadcast. The documents are
 encoded in blocks; every block sends its distinct bigrams, with their counts, to the shards that own
 them, and gets the totals back. A frequent bigram thus travels once per block, not once per use.
-Only figures per word are broadcast, and the vocabulary is bounded by its definition.
+
+The vocabulary grows too, so it and the figures per word are tables. Only their head, the most
+frequent words, is broadcast; every block lists its other words once, and joins look them up.
 """
 
 import math
@@ -25,14 +27,20 @@ from fleetlake.functions.columns import total
 from fleetlake.llm.arrays import bounds_of, sum_lists
 from fleetlake.llm.bigram_blocks import Block, OwnCounts, compress, decompress, token_losses
 from fleetlake.llm.texts import WORDS_AND_MARKS, Words, as_text, batches
+from fleetlake.operators.joins import lookup
+from fleetlake.operators.ordered import OrderedGroups, row_number
 from fleetlake.plans.scratch import materialize, materialize_measured
 
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = range(3)
-_BLOCKS = "doc_ids array<bigint>, in_target array<boolean>, lengths array<bigint>, tokens binary"
+# A slot stands for a word within one block: the head's tokens, followed by the ``rare_words``.
+_BLOCKS = """
+    doc_ids array<bigint>, in_target array<boolean>, lengths array<bigint>, slots binary,
+    rare_words array<bigint>
+"""
 _REQUESTS = "block bigint, shard bigint, gaps binary, counts binary"
 _WORD_FIGURES = ("target_uses", "background_uses", "target_followers", "background_followers")
 _ANSWERS = """
-    block bigint, shard bigint, totals binary, word bigint, target_uses bigint,
+    block bigint, shard bigint, totals binary, token bigint, target_uses bigint,
     background_uses bigint, target_followers bigint, background_followers bigint
 """
 _SCORES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double, score double"
@@ -41,14 +49,15 @@ _SCORES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss d
 @dataclass(frozen=True)
 class ModelSettings:
     min_uses: int = 2
-    min_share: float = 1e-6
-    """A word is in the vocabulary if the target uses it this often, both ways; others are one
-    unknown word to both models. There are thus at most ``1 / min_share`` words."""
+    """A word is in the vocabulary if the target uses it this often, however large the target is;
+    others are one unknown word to both models."""
     discount: float = 0.7
     """What interpolated absolute discounting takes from every bigram that was seen."""
     block_bytes: int = 4 << 20
     shard_tokens: int = 1 << 20
-    """The text per block and the tokens per shard. They size the tasks and change no score."""
+    head_words: int = 1 << 16
+    """The text per block, the tokens per shard, and the words that are broadcast instead of joined.
+    They size the tasks and change no score."""
 
 
 def cross_entropy_difference(
@@ -71,31 +80,47 @@ def cross_entropy_difference(
         as_text("text").alias("text"),
         F.coalesce(in_target, F.lit(False)).alias("in_target"),
     )
-    vocabulary = _vocabulary(corpus.where("in_target"), settings)
-    size = _FIRST_WORD + len(vocabulary)
-    encoded = corpus.mapInArrow(_encoder(context.broadcast(vocabulary), settings), _BLOCKS)
+    vocabulary, size = _vocabulary(corpus.where("in_target"), settings)
+    head_size = min(size, _FIRST_WORD + settings.head_words)
+    in_head = F.col("token") < head_size
+    head = vocabulary.where(in_head).toArrow().sort_by("token")["word"].to_numpy()
+    encoded = corpus.mapInArrow(_encoder(context.broadcast(head), settings), _BLOCKS)
     blocks, measured = materialize_measured(
         encoded.withColumn("block", F.monotonically_increasing_id()),
         tokens=total(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, b: a + b)),
     )
     shards = max(1, math.ceil(measured["tokens"] / settings.shard_tokens))
+    asked = blocks.select("block", F.posexplode("rare_words").alias("place", "word"))
+    rare = materialize(
+        lookup(asked, vocabulary.where(~in_head), ["word"], "inner").select(
+            "block", (F.col("place") + head_size).alias("slot"), "token"
+        )
+    )
     answers = materialize(
-        blocks.drop("doc_ids")
-        .mapInArrow(_requester(size, shards), _REQUESTS)
+        blocks.drop("doc_ids", "rare_words")
+        .groupBy("block")
+        .cogroup(rare.groupBy("block"))
+        .applyInArrow(_requester(head_size, size, shards), _REQUESTS)
         .groupBy("shard")
         .applyInArrow(_shard_counter(size), _ANSWERS)
     )
-    word_figures = context.broadcast(_word_figures(answers, size))
+    figures, all_uses = _word_figures(answers)
+    head_figures = _figures_at(figures.where(in_head).toArrow(), "token", head_size)
+    rare_figures = lookup(rare, figures.where(~in_head), ["token"], "inner")
     totals = answers.where("block IS NOT NULL").select("block", "shard", "totals")
+    score = _block_scorer(
+        context.broadcast(head_figures), all_uses, size, shards, settings.discount
+    )
     return (
-        blocks.groupBy("block")
-        .cogroup(totals.groupBy("block"))
-        .applyInArrow(_block_scorer(word_figures, size, shards, settings.discount), _SCORES)
+        blocks.drop("rare_words")
+        .groupBy("block")
+        .cogroup(totals.unionByName(rare_figures, allowMissingColumns=True).groupBy("block"))
+        .applyInArrow(score, _SCORES)
     )
 
 
-def _vocabulary(target: DataFrame, settings: ModelSettings) -> np.ndarray:
-    """The hashes of the vocabulary's words, most frequent first."""
+def _vocabulary(target: DataFrame, settings: ModelSettings) -> tuple[DataFrame, int]:
+    """The hash of each ``word`` with its ``token``, most frequent first, and the tokens' number."""
 
     def count_words(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in incoming:
@@ -105,12 +130,16 @@ def _vocabulary(target: DataFrame, settings: ModelSettings) -> np.ndarray:
             yield pa.record_batch(counted.flatten(), ["word", "uses"])
 
     partial_counts = target.select("text").mapInArrow(count_words, "word bigint, uses bigint")
-    counts, measured = materialize_measured(
-        partial_counts.groupBy("word").agg(F.sum("uses").alias("uses")), uses=total("uses")
+    counts = partial_counts.groupBy("word").agg(F.sum("uses").alias("uses"))
+    words = counts.where(F.col("uses") >= settings.min_uses).selectExpr("word", "-uses AS rarity")
+    ranked = OrderedGroups.of(words, [], ["rarity", "word"]).scan(rank=row_number()).rows
+    vocabulary, measured = materialize_measured(
+        ranked.select("word", (F.col("rank") - 1 + _FIRST_WORD).alias("token")), words=F.count("*")
     )
-    least = max(settings.min_uses, settings.min_share * measured["uses"])
-    words = counts.where(F.col("uses") >= least).toArrow()
-    return words.sort_by([("uses", "descending"), ("word", "ascending")])["word"].to_numpy()
+    size = _FIRST_WORD + measured["words"]
+    if size**2 > np.iinfo(np.int64).max:
+        raise OverflowError(f"the bigrams of {size} words cannot be numbered in 64 bits")
+    return vocabulary, size
 
 
 def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -118,49 +147,62 @@ def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes().view(np.int64), words.bounds
 
 
-def _encoder(vocabulary: Broadcast, settings: ModelSettings) -> Callable:
+def _encoder(head: Broadcast, settings: ModelSettings) -> Callable:
     def encode(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pd.Index(vocabulary.value)
+        known = pd.Index(head.value)
         for batch in incoming:
             for rows in batches(batch["text"], settings.block_bytes):
                 hashes, bounds = _token_hashes(batch["text"][rows])
                 places = known.get_indexer(hashes)
-                words = np.where(places < 0, _UNKNOWN, _FIRST_WORD + places)
+                is_rare = places < 0
+                rare_places, rare_words = pd.factorize(hashes[is_rare])
+                places[is_rare] = len(known) + rare_places
                 yield pa.record_batch(
                     {
                         "doc_ids": _one_list(batch["doc_id"][rows]),
                         "in_target": _one_list(batch["in_target"][rows]),
                         "lengths": _one_list(np.diff(bounds) + 1),
-                        "tokens": [compress(np.insert(words, bounds[1:], _BOUNDARY))],
+                        "slots": [compress(np.insert(_FIRST_WORD + places, bounds[1:], _BOUNDARY))],
+                        "rare_words": _one_list(rare_words),
                     }
                 )
 
     return encode
 
 
-def _requester(size: int, shards: int) -> Callable:
-    def request(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stored in (batch.slice(row, 1) for batch in incoming for row in range(len(batch))):
-            block = Block.read(stored, size, shards)
-            in_target = np.bincount(block.bigram_at[block.in_target], minlength=len(block.bigrams))
-            counts = np.array([in_target, np.bincount(block.bigram_at)])
-            asked = np.flatnonzero(np.diff(block.shard_bounds))
-            parts = [slice(*block.shard_bounds[shard : shard + 2]) for shard in asked]
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(stored["block"][0], len(asked)),
-                    "shard": asked,
-                    "gaps": [compress(np.diff(block.bigrams[part], prepend=0)) for part in parts],
-                    "counts": [compress(counts[:, part].ravel()) for part in parts],
-                }
-            )
+def _decode(stored: pa.Table, rare: pa.Table, head_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A block's text as slots and as tokens. Rare words that were not found are unknown."""
+    slots = decompress(stored["slots"][0].as_py())
+    token_of = np.arange(slots.max() + 1)
+    token_of[head_size:] = _UNKNOWN
+    token_of[rare["slot"].to_numpy()] = rare["token"].to_numpy()
+    tokens = token_of[slots]
+    return np.where(tokens == _UNKNOWN, _UNKNOWN, slots), tokens
+
+
+def _requester(head_size: int, size: int, shards: int) -> Callable:
+    def request(stored: pa.Table, rare: pa.Table) -> pa.Table:
+        _, tokens = _decode(stored, rare, head_size)
+        block = Block.read(stored, tokens, size, shards)
+        in_target = np.bincount(block.bigram_at[block.in_target], minlength=len(block.bigrams))
+        counts = np.array([in_target, np.bincount(block.bigram_at)])
+        asked = np.flatnonzero(np.diff(block.shard_bounds))
+        parts = [slice(*block.shard_bounds[shard : shard + 2]) for shard in asked]
+        return pa.table(
+            {
+                "block": pa.repeat(stored["block"][0], len(asked)),
+                "shard": asked,
+                "gaps": [compress(np.diff(block.bigrams[part], prepend=0)) for part in parts],
+                "counts": [compress(counts[:, part].ravel()) for part in parts],
+            }
+        )
 
     return request
 
 
 def _shard_counter(size: int) -> Callable[[pa.Table], pa.Table]:
     def count(requests: pa.Table) -> pa.Table:
-        """One row of ``totals`` for each request, and one of figures for each leading ``word``."""
+        """One row of ``totals`` for each request, and one of figures per leading ``token``."""
         asked = [np.cumsum(decompress(gaps)) for gaps in requests["gaps"].to_pylist()]
         codes, bigrams = pd.factorize(np.concatenate(asked))
         totals = _sums(codes, _both_models(requests["counts"]))
@@ -170,29 +212,49 @@ def _shard_counter(size: int) -> Callable[[pa.Table], pa.Table]:
         )
         leaders, words = pd.factorize(bigrams // size)
         figures = _sums(leaders, np.vstack([totals, totals > 0]))
-        by_word = pa.table({"word": words, **dict(zip(_WORD_FIGURES, figures))})
+        by_word = pa.table({"token": words, **dict(zip(_WORD_FIGURES, figures))})
         return pa.concat_tables([replies, by_word], promote_options="default")
 
     return count
 
 
-def _word_figures(answers: DataFrame, size: int) -> np.ndarray:
-    """By word, how often each model saw it and how many different words followed it."""
-    by_word = answers.where("word IS NOT NULL").groupBy("word").sum(*_WORD_FIGURES).toArrow()
-    words, *sums = (column.to_numpy() for column in by_word.columns)
-    figures = np.zeros((len(_WORD_FIGURES), size), np.int64)
-    figures[:, words] = sums
-    return figures.reshape(2, 2, size)
+def _word_figures(answers: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """By token, how often each model saw it and how many different words followed it.
+
+    Also returns how many tokens each model saw in all.
+    """
+    sums = (F.sum(name).alias(name) for name in _WORD_FIGURES)
+    figures, measured = materialize_measured(
+        answers.where("token IS NOT NULL").groupBy("token").agg(*sums),
+        target=total("target_uses"),
+        background=total("background_uses"),
+    )
+    return figures, np.array([measured["target"], measured["background"]])
+
+
+def _figures_at(rows: pa.Table, place: str, length: int) -> np.ndarray:
+    """One row for each of the word figures, indexed by the column ``place``."""
+    figures = np.zeros((len(_WORD_FIGURES), length), np.int64)
+    figures[:, rows[place].to_numpy()] = [rows[name].to_numpy() for name in _WORD_FIGURES]
+    return figures
 
 
-def _block_scorer(word_figures: Broadcast, size: int, shards: int, discount: float) -> Callable:
+def _block_scorer(
+    head_figures: Broadcast, all_uses: np.ndarray, size: int, shards: int, discount: float
+) -> Callable:
     def score(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block.read(stored, size, shards)
-        totals = _both_models(answers.sort_by("shard")["totals"])
+        rare, replies = (answers.filter(answers[name].is_valid()) for name in ("slot", "shard"))
+        head_size = head_figures.value.shape[1]
+        slots, tokens = _decode(stored, rare, head_size)
+        block = Block.read(stored, tokens, size, shards)
+        figures = _figures_at(rare, "slot", max(head_size, slots.max() + 1))
+        figures[:, :head_size] = head_figures.value
+        uses, followers = np.split(figures.take(slots, axis=1), 2)
+        totals = _both_models(replies.sort_by("shard")["totals"])
         own, bounds = OwnCounts.of(block, size), bounds_of(block.lengths)
         target, background = (
             sum_lists(token_losses(block, own, *model, discount), bounds) / block.lengths
-            for model in zip((block.in_target, True), totals, *word_figures.value)
+            for model in zip((block.in_target, True), totals, uses, followers, all_uses + size)
         )
         return pa.table(
             {

@@ -32,14 +32,18 @@ def loss_of(document: list[str], others: list[list[str]], vocabulary_size: int)
 
 
 @pytest.mark.parametrize(
-    "settings", [ModelSettings(), ModelSettings(min_share=0.004, block_bytes=900, shard_tokens=999)]
+    "settings",
+    [
+        ModelSettings(),
+        ModelSettings(head_words=0),
+        ModelSettings(min_uses=4, block_bytes=900, shard_tokens=999, head_words=5),
+    ],
 )
 def test_losses_equal_those_of_models_counted_without_the_document(crowded_spark, settings):
     texts = [*ODD_TEXTS, *(prose(40 + seed, seed % 25) for seed in range(30)), prose(20_000, 99)]
     tokens = [re.findall(TOKEN, text or "") for text in texts]
     target = Counter(token for document in tokens[::2] for token in document)
-    least = max(2, settings.min_share * target.total())
-    vocabulary = {token for token, uses in target.items() if uses >= least}
+    vocabulary = {token for token, uses in target.items() if uses >= settings.min_uses}
     known = [[token if token in vocabulary else " " for token in each] for each in tokens]
 
     docs = with_extras(documents(crowded_spark, texts), "score", "block", "in_target")
@@ -54,6 +58,16 @@ def test_losses_equal_those_of_models_counted_without_the_document(crowded_spark
         assert row == pytest.approx(expected, abs=1e-9)
 
 
+def test_a_word_used_twice_is_modelled_however_large_the_target_is(spark):
+    # The words are made up for the test.
+    target = [*["a " * 100_000] * 25, "axle", "axle"]
+    docs = documents(spark, [*target, "axle", "xqzv"])
+    in_target = F.col("doc_id") < len(target)
+    scores = cross_entropy_difference(docs, in_target).where(~in_target)
+    (_, seen), (_, unseen) = tuples(scores, "doc_id", "target_loss")
+    assert seen < unseen - 1
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)], [(1, "a b"), (1, "a b"), (None, "c")]])
 def test_every_row_gets_a_score_without_a_target(spark, rows):
     docs = frame(spark, "doc_id bigint, text string", rows)
