@@ -4,7 +4,8 @@ Outages are linked if they share a clue, a symptom or a machine, within a burst:
 which the clue turns up far more often than its usual rate explains. Windows of many lengths are
 tried, so two outages of a rarely failing machine are linked across hours, while an everyday symptom
 needs many outages in a short time. No stop list is needed, and a burst stands out however long the
-history is. Bursts that share an outage form one group.
+history is. Consecutive outages with a clue are also judged on their exact gap, wherever the windows
+happen to begin. Bursts that share an outage form one group.
 """
 
 import math
@@ -17,6 +18,7 @@ from fleetlake.functions.text import is_filled, strip
 from fleetlake.functions.times import epoch_seconds, seconds_between
 from fleetlake.operators.graphs import connected_components
 from fleetlake.operators.joins import lookup
+from fleetlake.operators.ordered import OrderedGroups, previous
 from fleetlake.plans.scratch import materialize, materialize_measured
 
 _HOST = r"(?:https?://|\bhost=)([a-z0-9-]++)"
@@ -52,7 +54,13 @@ def cause_groups(
         ),
     )
     history_seconds = max((history["central_seconds"] or 0) / 0.9, _LEAST_HISTORY_SECONDS)
-    links = _links_in_bursts(_sightings(described), window_seconds, history_seconds, chance)
+    sightings = _sightings(described)
+    rates = materialize(
+        sightings.groupBy("clue").agg((F.count("*") / history_seconds).alias("rate"))
+    )
+    links = _links_in_bursts(sightings, rates, window_seconds, chance).unionByName(
+        _links_of_neighbours(sightings, rates, window_seconds, chance)
+    )
     components = connected_components(links).withColumnRenamed("node", "outage_number")
     members = materialize(
         described.join(components, "outage_number", "left").select(
@@ -100,7 +108,7 @@ def _sightings(described: DataFrame) -> DataFrame:
 
 
 def _links_in_bursts(
-    sightings: DataFrame, window_seconds: int, history_seconds: float, chance: float
+    sightings: DataFrame, rates: DataFrame, window_seconds: int, chance: float
 ) -> DataFrame:
     """Edges from each outage to the least one of every burst that it is part of.
 
@@ -113,15 +121,35 @@ def _links_in_bursts(
         .agg((F.count("*") - 1).alias("others"), F.min("outage_number").alias("least"))
         .where("others > 0")
     )
-    rates = sightings.groupBy("clue").agg((F.count("*") / history_seconds).alias("rate"))
-    others, usual = F.col("others"), F.col("rate") * F.col("width")
-    # The Chernoff bound on the chance that a Poisson count reaches ``others``.
-    log_chance = others - usual - others * F.log(others / usual)
-    is_burst = (others >= _LEAST_RISE * usual) & (log_chance <= math.log(chance))
+    is_burst = _is_burst(F.col("others"), F.col("width"), chance)
     bursts = materialize(lookup(crowded, rates, ["clue"]).where(is_burst).select(*window, "least"))
     return lookup(placed, bursts, window, "inner").selectExpr("outage_number AS a", "least AS b")
 
 
+def _links_of_neighbours(
+    sightings: DataFrame, rates: DataFrame, window_seconds: int, chance: float
+) -> DataFrame:
+    """Edges between consecutive sightings of a clue that are a burst of two at their exact gap."""
+    pairs = (
+        OrderedGroups.of(sightings, ["clue"], ["second", "outage_number"])
+        .scan(before=previous(F.struct("outage_number", "second")))
+        .rows.withColumn("gap", F.col("second") - F.col("before.second"))
+        .where(F.col("gap") <= window_seconds)
+    )
+    # Times are whole seconds, so equal ones can be up to a second apart.
+    is_burst = _is_burst(F.lit(1), F.greatest("gap", F.lit(1)), chance)
+    linked = lookup(pairs, rates, ["clue"]).where(is_burst)
+    return linked.selectExpr("outage_number AS a", "before.outage_number AS b")
+
+
+def _is_burst(others: Column, seconds: Column, chance: float) -> Column:
+    """Whether so many further sightings in so short a time are too many for the clue's ``rate``."""
+    usual = F.col("rate") * seconds
+    # The Chernoff bound on the chance that a Poisson count reaches ``others``.
+    log_chance = others - usual - others * F.log(others / usual)
+    return (others >= _LEAST_RISE * usual) & (log_chance <= math.log(chance))
+
+
 def _windows_around(longest: int) -> Column:
     """The windows that hold ``second``: of each width two, which overlap by half."""
     widths = [longest]

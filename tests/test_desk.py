@@ -4,6 +4,7 @@ import json
 import random
 from datetime import datetime, timedelta
 from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -288,6 +289,25 @@ def test_one_incident_is_one_group_even_in_a_short_history(spark):
     assert found == [("OUT0", 3, "login fails")] * 3 + [("OUT2", 1, "printer offline")]
 
 
+def test_two_outages_of_a_rarely_failing_machine_are_linked_at_any_hour(crowded_spark):
+    # The workstation names are made up for the test.
+    def failing(hour, gap, later):
+        begin = datetime(2024, 1, 5) + timedelta(days=15 * hour, hours=hour, minutes=gap * later)
+        return outage(
+            f"{gap}-{hour}-{later}",
+            begin_time=f"{begin:%d.%m.%Y %H:%M:%S}",
+            short_description=None,
+            u_custom_export_fields=export_json(workstation=f"pc-{gap}-{hour}"),
+        )
+
+    cases = list(product(range(24), (0, 330, 360, 361), (0, 1)))
+    rows = frame(crowded_spark, OUTAGES.schema, [failing(*case) for case in cases])
+    assert dict(tuples(causes.cause_groups(rows), "outage_number", "cause_group")) == {
+        f"{gap}-{hour}-{later}": f"{gap}-{hour}-{later if gap > 360 else 0}"
+        for hour, gap, later in cases
+    }
+
+
 @pytest.mark.parametrize("others", [1000, 200_000])
 def test_a_burst_of_an_everyday_symptom_is_one_group_however_common_that_is(spark, others):
     begin = "timestamp_seconds(1700000000 + if(id < 0, 9e6 + 30 * id, pmod(hash(id), 31536000)))"
