@@ -2,7 +2,7 @@
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -16,6 +16,8 @@ from fleetlake.llm.texts import map_texts
 MAX_COLUMN_WIDTH = 80
 MAX_TABLE_WIDTH = 1000
 """Padding ends at these widths. A longer cell is kept whole and only pushes its own line aside."""
+MAX_INDENT = 256
+"""Lists and quotes beyond this column keep all lines and markers, but are indented no further."""
 
 _LINE, _PARAGRAPH = 1, 2
 _SPACED = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
@@ -54,7 +56,24 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def render_page(html: str) -> str:
     page = parse_page(html)
-    return "\n".join(_lines_of(page.body, _Context(Styles.from_sheets(page.style_sheets))))
+    context = _Context(Styles.from_sheets(page.style_sheets))
+    return "\n".join(_walk(_lines_of(page.body, context)))
+
+
+def _walk(first: Generator) -> list[str]:
+    """Run nested steps on a stack of their own, so that a page may be of any depth.
+
+    A step calls another by yielding it, and is sent what that one returns.
+    """
+    steps, result = [first], None
+    while steps:
+        try:
+            steps.append(steps[-1].send(result))
+            result = None
+        except StopIteration as finished:
+            steps.pop()
+            result = finished.value
+    return result
 
 
 class _Context(NamedTuple):
@@ -66,6 +85,7 @@ class _Context(NamedTuple):
     text_align: str = "left"
     list_style: str = "disc"
     in_list: bool = False
+    indent: int = 0
 
     def within(self, style: dict[str, str], styles: Styles) -> "_Context":
         """What an element with these properties of its own passes on."""
@@ -111,10 +131,10 @@ class _Flow:
         """Margins collapse: neighbouring blocks are as far apart as the more demanding wants."""
         self._breaks = max(self._breaks, breaks)
 
-    def write_block(self, lines: list[str], first_prefix: str = "") -> None:
-        prefixes = [first_prefix, *[" " * len(first_prefix)] * len(lines)]
+    def write_block(self, lines: list[str], first_prefix: str = "", indent: int = 0) -> None:
         self.separate(_LINE)
-        self._set("\n".join(prefix + line for prefix, line in zip(prefixes, lines)))
+        if lines:
+            self._set(first_prefix + ("\n" + " " * indent).join(lines))
         self.separate(_LINE)
 
     def lines(self) -> list[str]:
@@ -143,17 +163,23 @@ def _shown_children(parent: Element, context: _Context) -> Iterator[tuple]:
             yield child, style.get("display", "inline"), context.within(style, styles)
 
 
-def _lines_of(element: Element, context: _Context) -> list[str]:
+def _lines_of(element: Element, context: _Context) -> Generator:
     flow = _Flow()
-    _set_children(element, flow, context)
+    yield _set_children(element, flow, context)
     return flow.lines()
 
 
-def _set_children(parent: Element, flow: _Flow, context: _Context) -> None:
-    _set_shown(parent, list(_shown_children(parent, context)), flow)
+def _set_children(parent: Element, flow: _Flow, context: _Context) -> Generator:
+    return _set_shown(parent, list(_shown_children(parent, context)), flow)
+
+
+def _set_indented(element: Element, prefix: str, flow: _Flow, context: _Context) -> Generator:
+    indent = len(prefix) if context.indent < MAX_INDENT else 0
+    lines = yield _lines_of(element, context._replace(indent=context.indent + indent))
+    flow.write_block(lines, prefix if indent else prefix.lstrip(), indent)
 
 
-def _set_shown(parent: Element, children: list[tuple], flow: _Flow) -> None:
+def _set_shown(parent: Element, children: list[tuple], flow: _Flow) -> Generator:
     numbers = _item_numbers(parent, [child for child, _, _ in children])
     for child, display, inner in children:
         if isinstance(child, str):
@@ -165,18 +191,18 @@ def _set_shown(parent: Element, children: list[tuple], flow: _Flow) -> None:
         if child.tag == "br":
             flow.write("\n", "pre")
         elif child.tag == "table":
-            _set_table(child, flow, inner)
+            yield _set_table(child, flow, inner)
         elif child.tag == "li" and margin:
             marker = _marker(next(numbers), inner.list_style)
-            flow.write_block(_lines_of(child, inner._replace(in_list=True)), marker)
+            yield _set_indented(child, marker, flow, inner._replace(in_list=True))
         elif child.tag == "input":
             has_text = child.attributes.get("type", "").lower() not in _TEXTLESS_INPUTS
             if has_text and inner.is_visible:
                 flow.write(f" {child.attributes.get('value', '')} ", "normal")
         elif child.tag in ("blockquote", "dd") and margin:
-            flow.write_block(_lines_of(child, inner), _INDENT)
+            yield _set_indented(child, _INDENT, flow, inner)
         else:
-            _set_children(child, flow, inner)
+            yield _set_children(child, flow, inner)
             if child.tag in ("button", "li") or display in _BOXED_DISPLAYS:
                 flow.write(" ", "normal")
         flow.separate(margin)
@@ -217,26 +243,27 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(digits[1]) if digits else default
 
 
-def _set_table(table: Element, flow: _Flow, context: _Context) -> None:
+def _set_table(table: Element, flow: _Flow, context: _Context) -> Generator:
     """The caption and anything that strayed between the cells stand above the grid."""
     sections = {"thead": [], "tbody": [], "tfoot": []}
     strays = []
 
-    def collect(parent: Element, section: str, inherited: _Context) -> None:
+    def collect(parent: Element, section: str, inherited: _Context) -> Generator:
         for child, display, inner in _shown_children(parent, inherited):
             tag = getattr(child, "tag", "")
             if tag in ROW_GROUPS:
-                collect(child, tag, inner)
+                yield collect(child, tag, inner)
             elif tag == "tr":
                 sections[section].append([])
-                collect(child, section, inner)
+                yield collect(child, section, inner)
             elif tag in CELLS and parent.tag == "tr":
-                sections[section][-1].append((child, _lines_of(child, inner), inner.text_align))
+                lines = yield _lines_of(child, inner)
+                sections[section][-1].append((child, lines, inner.text_align))
             else:
                 strays.append((child, display, inner))
 
-    collect(table, "tbody", context)
-    _set_shown(table, strays, flow)
+    yield collect(table, "tbody", context)
+    yield _set_shown(table, strays, flow)
     flow.write_block(_align(_place([row for rows in sections.values() for row in rows])))
 
 
@@ -260,6 +287,8 @@ def _place(rows: list[list[tuple[Element, list[str], str]]]) -> list[list[_Cell]
 
 def _align(grid: list[list[_Cell]]) -> list[str]:
     cells = sorted((cell for row in grid for cell in row if cell.lines), key=lambda cell: cell.span)
+    if len(cells) == 1 and cells[0].text_align not in _SHARE_OF_ROOM_BEFORE:
+        return cells[0].lines
     widths = [0] * max((cell.column + cell.span for cell in cells), default=0)
     for column, span, lines, _ in cells:
         needed = min(max(map(_width, lines)), MAX_COLUMN_WIDTH) + _COLUMN_GAP

@@ -1,14 +1,12 @@
 """Building the tree of a web page, with the tags that its author left implied."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
-MAX_DEPTH = 128
-"""As in browsers, elements nested deeper become siblings instead. No text is lost."""
-_MAX_RESUMED = 4
-"""The unclosed formatting elements that each new paragraph inherits; more would only pile up."""
+_ALIKE_RESUMED = 3
+"""The HTML standard resumes all unclosed formatting elements, but only three equal ones."""
 
 # Element categories of the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -81,11 +79,11 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.page = Page(Element("body"), [])
         self._open = [self.page.body]
-        self._open_tags = Counter()
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._interrupted: list[Element] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _DOCUMENT_PARTS or (tag in TABLE_PARTS and not self._open_tags["table"]):
+        if tag in _DOCUMENT_PARTS or (tag in TABLE_PARTS and not self._depths["table"]):
             return
         if tag in BLOCKS:
             self._close({"p"}, _SCOPES)
@@ -103,7 +101,7 @@ class _TreeBuilder(HTMLParser):
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         """A closing slash ends an element only in SVG and MathML."""
         self.handle_starttag(tag, attrs)
-        if tag not in _VOID and (self._open_tags["svg"] or self._open_tags["math"]):
+        if tag not in _VOID and (self._depths["svg"] or self._depths["math"]):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
@@ -138,40 +136,53 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def _add(self, element: Element) -> None:
-        if len(self._open) > MAX_DEPTH:
-            self._pop()
         self._open[-1].children.append(element)
-        if element.tag == "style" and not any(map(self._open_tags.get, _INERT)):
+        if element.tag == "style" and not any(map(self._depths.get, _INERT)):
             self.page.style_sheets.append(element)
         if element.tag not in _VOID:
-            self._open.append(element)
-            self._open_tags[element.tag] += 1
+            self._push(element)
+
+    def _push(self, element: Element) -> None:
+        self._depths[element.tag].append(len(self._open))
+        self._open.append(element)
 
     def _pop(self) -> Element:
-        self._open_tags[self._open[-1].tag] -= 1
+        self._depths[self._open[-1].tag].pop()
         return self._open.pop()
 
+    def _innermost(self, tags: set[str]) -> int:
+        depth = 0
+        for depths in filter(None, map(self._depths.get, tags)):
+            depth = max(depth, depths[-1])
+        return depth
+
     def _depth_of(self, tags: set[str], shields: set[str]) -> int:
         """The depth of the innermost open element with one of the tags; 0 if none is in reach."""
-        if any(map(self._open_tags.get, tags)):
-            for depth in range(len(self._open) - 1, 0, -1):
-                if self._open[depth].tag in tags:
-                    return depth
-                if self._open[depth].tag in shields:
-                    break
-        return 0
+        if self._open[-1].tag in tags:
+            return len(self._open) - 1
+        depth = self._innermost(tags)
+        return depth if depth and depth >= self._innermost(shields) else 0
 
     def _close(self, tags: set[str], shields: set[str]) -> bool:
         """End an open element and all inside it; formatting among those goes on after it."""
         depth = self._depth_of(tags, shields)
         if depth:
             *inner, closed = (self._pop() for _ in range(len(self._open) - depth))
-            self._interrupted += [element for element in inner if element.tag in _FORMATTING]
-            del self._interrupted[_MAX_RESUMED:]
+            if inner:
+                self._interrupt(inner)
             if closed.tag in _SCOPES or closed.tag in TABLE_PARTS:
                 self._interrupted.clear()
         return bool(depth)
 
+    def _interrupt(self, ended: list[Element]) -> None:
+        waiting = self._interrupted + [element for element in ended if element.tag in _FORMATTING]
+        self._interrupted, alike = [], Counter()
+        for element in waiting:
+            kind = element.tag, frozenset(element.attributes.items())
+            alike[kind] += 1
+            if alike[kind] <= _ALIKE_RESUMED:
+                self._interrupted.append(element)
+
     def _forget_interrupted(self, tag: str) -> bool:
         before = len(self._interrupted)
         self._interrupted = [element for element in self._interrupted if element.tag != tag]
@@ -182,8 +193,9 @@ class _TreeBuilder(HTMLParser):
         depth = self._depth_of({tag}, _SCOPES)
         if not depth:
             return
-        formatting = self._open.pop(depth)
-        self._open_tags[tag] -= 1
+        *inner, formatting = (self._pop() for _ in range(len(self._open) - depth))
+        for element in reversed(inner):
+            self._push(element)
         for parent, child in zip(self._open[depth - 1 :], self._open[depth:]):
             parent.children.append(formatting.children.pop())
             formatting = Element(tag, formatting.attributes, child.children)

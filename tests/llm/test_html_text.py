@@ -65,6 +65,18 @@ def test_visibility(html):
     assert render_page(html) == HIDING[html]
 
 
+@pytest.mark.parametrize("unclosed", ["<div>", "<font>"])
+@pytest.mark.parametrize("depth", [128, 2000])
+def test_depth_changes_neither_layout_nor_visibility(unclosed, depth):
+    for html, text in {**LAYOUTS, **HIDING, "<div hidden><p>x</p></div>": ""}.items():
+        assert render_page(unclosed * depth + html) == text
+
+
+@pytest.mark.parametrize("others", ["<i><u><s><em>", "<i>" * 9, "<i a><i b><i c><i d><i e>"])
+def test_hidden_formatting_is_resumed_among_any_number_of_others(others):
+    assert render_page(f"<p><b hidden>{others}a<p>b</b>c") == "c"
+
+
 def test_no_tag_soup_loses_or_repeats_a_visible_word():
     names = "a b p div span ul ol li dd h1 h2 pre table caption tbody tr td br body button option"
     tags = [f"<{slash}{name}>" for name in names.split() for slash in ("", "", "/")]
