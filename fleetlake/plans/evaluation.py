@@ -1,11 +1,13 @@
 """Ways to say how often, and how many at a time, things are evaluated."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
+    """The rows in a copy of their session, so that no other job is affected by the settings."""
+    spark = rows.sparkSession
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A builder may have left start-up settings behind, which a running session refuses.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    view = f"rows_{uuid.uuid4().hex}"
+    # Dropping a view uncaches equal rows; the extra column keeps the caller's cache out of that.
+    rows.withColumn(view, F.lit(view)).createGlobalTempView(view)
+    try:
+        yield session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").drop(view)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def concurrently(
     spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:

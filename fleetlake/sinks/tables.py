@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake.filesystem import join_path
-from fleetlake.functions.columns import quoted
+from fleetlake.functions.columns import quoted, unused_name
 from fleetlake.functions.json_text import ANY_LENGTH
 from fleetlake.functions.text import joined_line
+from fleetlake.plans.evaluation import with_settings
 from fleetlake.sinks.staging import Staging
 
 DAY_FOLDERS = ("year", "month", "day")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The range of row ids that ``monotonically_increasing_id`` gives each task.
 _ROWS_PER_TASK = 1 << 33
+# Once a task has this many files open, Spark sorts all the rows that it has yet to write.
+_OPEN_FILES = 64
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)}
+_SHARES_PER_FOLDER = 16
 
 
 @dataclass(frozen=True)
@@ -166,11 +171,41 @@ def write_files(
 ) -> int:
     """Add the rows to a folder and count them on the way.
 
-    Partitioned output is rebalanced, unless the caller has arranged the rows already: a small
-    partition becomes one file and a large one is written by many tasks.
+    Partitioned output is rebalanced: a small partition becomes one file and a large one is
+    written by many tasks.
+
+    Without ``rebalance`` each task passes its rows straight into one open file per folder. To
+    sort them by folder, it would have to hold them all, at many times their stored size. A first
+    pass over the partition columns tells if a task has too many folders for that; only then are
+    the rows shuffled.
     """
-    if partition_by and rebalance:
-        rows = rows.hint("rebalance", *partition_by)
+    if not partition_by:
+        return _write(rows, folder, partition_by, file_format)
+    if rebalance:
+        return _write(rows.hint("rebalance", *partition_by), folder, partition_by, file_format)
+    if _has_task_with_many_folders(rows, partition_by):
+        return _write(_in_small_shares(rows, partition_by), folder, partition_by, file_format)
+    with with_settings(rows, _WITHOUT_SORTING) as unsorted:
+        return _write(unsorted, folder, partition_by, file_format)
+
+
+def _has_task_with_many_folders(rows: DataFrame, partition_by: Sequence[str]) -> bool:
+    files = rows.select(F.spark_partition_id().alias("task"), F.struct(*map(quoted, partition_by)))
+    per_task = files.distinct().groupBy("task").count()
+    return not per_task.where(F.col("count") >= _OPEN_FILES).isEmpty()
+
+
+def _in_small_shares(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rebalance by folder and a hash, as Spark cannot split what one task sends for one key."""
+    share = unused_name("_share", rows.columns)
+    row_hash = F.xxhash64(F.struct("*").cast("string"))
+    shared = rows.withColumn(share, F.pmod(row_hash, _SHARES_PER_FOLDER))
+    return shared.hint("rebalance", *partition_by, share).drop(share)
+
+
+def _write(
+    rows: DataFrame, folder: str, partition_by: Sequence[str], file_format: FileFormat
+) -> int:
     observation = Observation()
     counted = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = counted.write.options(**file_format.options).partitionBy(*partition_by)

@@ -10,15 +10,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake.errors import JobError
+from fleetlake.plans.evaluation import cached
 from fleetlake.plans.scratch import materialize, shared_folder
 from fleetlake.sinks.buckets import BucketedTable
 from fleetlake.sinks.documents import document_path, publish_documents
 from fleetlake.sinks.pages import PAGE_BYTES, land_pages
 from fleetlake.sinks.retention import list_expired_versions
 from fleetlake.sinks.staging import Staging, is_published
-from fleetlake.sinks.tables import CSV, publish, publish_day_folders, replace_partitions
+from fleetlake.sinks.tables import (
+    CSV,
+    DAY_FOLDERS,
+    in_day_folders,
+    publish,
+    publish_day_folders,
+    replace_partitions,
+)
 from tests.faults import Stopped, failing_once, stop_at_move
 from tests.records import files_under, frame, tuples
+from tests.task_memory import peak_of_writing_tasks
 
 SCHEMA = "value string, part int"
 
@@ -113,6 +122,41 @@ def test_day_folders_are_zero_padded(spark, tmp_path, rebalance):
     assert len(files_under(tmp_path / "days/year=2025/month=01/day=02")) == (1 if rebalance else 2)
 
 
+def test_day_folders_are_written_without_holding_the_rows(spark, tmp_path):
+    target, day = str(tmp_path / "days"), F.expr("make_date(2025, 1, int(id % 20) + 1)")
+    write = partial(publish_day_folders, spark.range(1000), target, day)
+    assert peak_of_writing_tasks(spark, write, tmp_path / "log") == 0
+    stored = tuples(spark.read.parquet(target), "id", "day")
+    assert sorted(stored) == [(number, number % 20 + 1) for number in range(1000)]
+
+
+def test_a_task_with_a_busy_day_among_very_many_shares_out_its_rows(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    rows = session.range(20_000, numPartitions=1).selectExpr("id", "map('a', id) AS tags")
+    day = F.expr("date_add(DATE'2025-01-01', int(least(id, 70)))")
+    stored = publish_day_folders(rows, str(tmp_path / "days"), day).read()
+    assert sorted(tuples(stored, "id")) == [(number,) for number in range(20_000)]
+    assert max(tuples(stored.groupBy(F.input_file_name()).count(), "count")) < (7000,)
+
+
+def test_writing_day_folders_follows_the_session_and_leaves_it_as_it_was(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "2")
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.executor.memory", "2g")
+    session.conf.unset("spark.sql.legacy.setCommandRejectsSparkCoreConfs")
+    settings, day = session.conf.getAll, F.lit("2025-01-02").cast("date")
+    with cached(in_day_folders(session.range(6, numPartitions=1), day)) as rows:
+        publish(rows, str(tmp_path / "days"), DAY_FOLDERS, rebalance=False)
+        assert rows.storageLevel.useMemory
+    assert len(files_under(tmp_path / "days/year=2025/month=01/day=02")) == 3
+    assert session.conf.getAll == settings
+    assert not session.catalog.listTables("global_temp")
+
+
 def test_csv_returns_exactly_what_was_written(spark, tmp_path):
     texts = [" a ", "a,b", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#a", "value", "\0"]
     rows = frame(spark, "value string, other string", [(text, text) for text in texts])
