@@ -24,7 +24,8 @@ def backfill(
     """Run a streaming job over a whole table in at least that many batches; return what it stores.
 
     Every task deals the rows that it reads, with the ``columns`` that the job needs, into
-    ``batches`` files, and these arrive. To stream files as they are, call the job itself.
+    ``batches`` open files, without sorting them, and these arrive. To stream files as they are,
+    call the job itself.
     """
     work = scratch_folder(spark, "stream")
     arrival = (F.monotonically_increasing_id() % batches).alias("arrival")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetlake.desk.landing import PAGED_OUTAGES
+from fleetlake.plans.metrics import finished
 from fleetlake.sinks.tables import quarantine_of
 from fleetlake.sources.tables import AVAILABILITY, ISSUES, LAKE_FILES, OUTAGES, QUOTES
 from fleetlake.streaming import desk, files, prices, tracker
@@ -24,6 +25,7 @@ from tests.records import (
     store,
     tuples,
 )
+from tests.task_memory import peak_of_writing_tasks
 
 
 @pytest.fixture
@@ -191,3 +193,15 @@ def test_a_backfill_takes_several_batches_and_leaves_the_sessions_settings_alone
 
     store(tmp_path, QUOTES, [quote()] * 5)
     assert tuples(backfill(session, job, QUOTES, str(tmp_path), batches=2), "quotes") == [(5,)]
+
+
+def test_a_backfill_deals_out_all_rows_without_holding_them(spark, tmp_path):
+    def job(session, source, target, files_per_batch):
+        arrived = QUOTES.read(session, source)
+        assert tuples(arrived, "converted_price") == [(float(price),) for price in range(30)]
+        assert len(arrived.inputFiles()) == 3 * files_per_batch
+        return finished("arrivals", arrived)
+
+    store(tmp_path, QUOTES, [quote(converted_price=float(price)) for price in range(30)])
+    replay = partial(backfill, spark, job, QUOTES, str(tmp_path), batches=3)
+    assert peak_of_writing_tasks(spark, replay, tmp_path / "log") == 0
